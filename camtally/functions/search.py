@@ -1,0 +1,17 @@
+"""Binary search in a sorted array column."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_below(ascending: Column, length: int, value: Column) -> Column:
+    """How many of the `length` elements of a sorted array are less than `value`."""
+    if length == 0:
+        return F.lit(0)
+    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_below = F.get(ascending, passed + stride - 1) < value
+        return F.when(is_below, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -1,0 +1,113 @@
+"""Connected components and PageRank on tables of edges."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from camtally.operators.joins import Lookup
+from camtally.sources.workspace import checkpoint, checkpoint_measured, materialize
+
+SOURCE = "source"
+TARGET = "target"
+WEIGHT = "weight"
+NODE = "node"
+COMPONENT = "component"
+SCORE = "score"
+
+# Each PageRank step moves this far towards the new scores. Stopping a little short calms the
+# swing between nodes that only feed each other, which otherwise takes the longest to settle.
+_STEP_LENGTH = 0.9
+_STEPS_PER_CHECKPOINT = 6
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each node that is connected to a lesser one to the least node of its component.
+
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014). Neither adds edges, and chains shorten by half or more in each
+    pass. It ends when no edge moves: every component is then a star around its least node.
+    """
+    stars = materialize(
+        edges.where(F.col(SOURCE) != F.col(TARGET)).select(
+            F.greatest(SOURCE, TARGET).alias(NODE), F.least(SOURCE, TARGET).alias(COMPONENT)
+        ),
+        "edges",
+    )
+    while True:
+        progress = Observation()
+        moved = _small_star(_large_star(stars)).groupBy(NODE, COMPONENT)
+        moved = moved.agg(F.bool_or("moved").alias("moved"))
+        moved = moved.observe(progress, F.count_if("moved").alias("edges"))
+        stars = materialize(moved.drop("moved"), "edges")
+        if progress.get["edges"] == 0:
+            return stars
+
+
+def _least_neighbours(edges: DataFrame) -> Lookup:
+    return Lookup(edges.groupBy(NODE).agg(F.min(COMPONENT).alias("least")), [NODE])
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move the lesser end of each edge on to that end's own least neighbour."""
+    found = _least_neighbours(edges).attach(edges, on=[COMPONENT])
+    return found.select(
+        NODE,
+        F.coalesce("least", COMPONENT).alias(COMPONENT),
+        F.col("least").isNotNull().alias("moved"),
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect all lesser neighbours of a node to the least of them."""
+    found = _least_neighbours(edges).attach(edges)
+    is_redirected = F.col(COMPONENT) != F.col("least")
+    return found.select(
+        F.when(is_redirected, F.col(COMPONENT)).otherwise(F.col(NODE)).alias(NODE),
+        F.col("least").alias(COMPONENT),
+        (F.col("moved") | is_redirected).alias("moved"),
+    )
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+    """Weighted PageRank with scores that average 1, each within `tolerance` of its exact value.
+
+    Nodes without outgoing edges spread their score over all nodes. That only scales the
+    solution, so their score is let go during the steps and made up for at the end.
+
+    If no node is further than e * (1 - damping) from solving its equation, no score is off by
+    more than the fraction e, or about twice that after scaling. The steps go on until then.
+    """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be from 0 to below 1, and tolerance positive")
+    links = checkpoint(_links(edges, damping))
+    scores = links.where("is_own").select(F.col(TARGET).alias(NODE), F.lit(1.0).alias(SCORE))
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            scores = _step(links, scores, damping)
+        summary = F.array(F.max(F.abs("residual")), F.avg(SCORE))
+        scores, (residual, mean) = checkpoint_measured(scores, summary)
+        if residual is None or residual <= (1 - damping) * tolerance / (2 + tolerance):
+            return scores.select(NODE, (F.col(SCORE) / F.lit(mean or 1.0)).alias(SCORE))
+
+
+def _links(edges: DataFrame, damping: float) -> DataFrame:
+    """The share of its source's score that each edge passes on, and a link from each node to
+    itself that passes on nothing but lets a step see the node's own score."""
+    outflow = Lookup(edges.groupBy(SOURCE).agg(F.sum(WEIGHT).alias("outflow")), [SOURCE])
+    passing = outflow.attach(edges).select(
+        SOURCE,
+        TARGET,
+        (damping * F.col(WEIGHT) / F.col("outflow")).alias("share"),
+        F.lit(False).alias("is_own"),
+    )
+    nodes = edges.select(F.explode(F.array(SOURCE, TARGET)).alias(NODE)).distinct()
+    return passing.union(nodes.select(NODE, NODE, F.lit(0.0), F.lit(True)))
+
+
+def _step(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    own = F.max(F.when(F.col("is_own"), F.col(SCORE)))
+    residual = (1 - damping) + F.sum(F.col("share") * F.col(SCORE)) - own
+    return (
+        links.join(scores, F.col(SOURCE) == F.col(NODE))
+        .groupBy(F.col(TARGET).alias(NODE))
+        .agg((own + _STEP_LENGTH * residual).alias(SCORE), residual.alias("residual"))
+    )

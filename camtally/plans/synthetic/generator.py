@@ -1,0 +1,112 @@
+"""Generating a location table and a matching detection table of any size."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from camtally.functions.draws import DEFAULT_SEED, draw_below, draw_bits, draw_from
+from camtally.model import (
+    CAMERA,
+    DETECTION,
+    DETECTION_COLUMNS,
+    ITEM,
+    LOCATION,
+    LOCATION_NAME,
+    REGISTERED_CAMERA,
+    TIME,
+)
+from camtally.operators.ordering import OrderedRows
+from camtally.operators.ranking import commonest
+from camtally.operators.sampling import as_pool, sample_exactly, with_repeated_ids
+from camtally.plans.synthetic import shape
+from camtally.sources.sinks import output_folder, publish
+from camtally.sources.tables import read_detections, read_table, table_path
+
+
+def assemble_detections(
+    ids: DataFrame, choices: Mapping[str, DataFrame], duplicate_ratio: float, seed: int
+) -> DataFrame:
+    """A detection table in time order, with one row for each of the distinct `ids`.
+
+    `choices` has the distinct locations, cameras and items from which the pools are sampled.
+    A row that repeats an id repeats nothing else: its other values are draws of its own.
+    """
+    rows = with_repeated_ids(ids.toDF("row_id"), "row_id", duplicate_ratio, seed, DETECTION)
+    gap_choices = shape.MAX_GAP_MS - shape.MIN_GAP_MS + 1
+    gap = shape.MIN_GAP_MS + draw_below(gap_choices, seed, "gap", "row_id")
+    feed = OrderedRows.of(rows, [draw_bits(seed, "arrival", "row_id"), "row_id"])
+    timed = feed.with_running_totals({"elapsed": gap}).rows()
+
+    columns = {TIME: shape.FEED_START_MS + F.col("elapsed")}
+    for column, size in shape.POOL_SIZES.items():
+        pool = as_pool(sample_exactly(choices[column], column, size, seed), column, size)
+        columns[column] = draw_from(pool, seed, column, "row_id")
+    return timed.withColumns(columns).select(*DETECTION_COLUMNS)
+
+
+def generate_locations(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """`count` locations with unique ascending ten-digit ids and unique names."""
+    index = F.col("id")
+    return spark.range(count).select(
+        shape.LOCATION_IDS.scattered(index, count, seed).alias(LOCATION),
+        shape.stand_in_name("location", index).alias(LOCATION_NAME),
+    )
+
+
+def generate_detections(
+    locations: DataFrame,
+    count: int,
+    duplicate_ratio: float = shape.DUPLICATE_RATIO,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """`count` detections at some of the `locations`, with invented ids, cameras and items."""
+    spark, index = locations.sparkSession, F.col("id")
+    cameras, items = shape.POOL_SIZES[CAMERA], shape.POOL_SIZES[ITEM]
+    camera = shape.CAMERA_IDS.scattered(index, cameras, seed)
+    choices = {
+        LOCATION: locations.select(LOCATION).distinct(),
+        CAMERA: spark.range(cameras).select(camera.alias(CAMERA)),
+        ITEM: spark.range(items).select(shape.stand_in_name("item", index).alias(ITEM)),
+    }
+    ids = spark.range(count).select(shape.DETECTION_IDS.scattered(index, count, seed))
+    return assemble_detections(ids, choices, duplicate_ratio, seed)
+
+
+def generate_tables(
+    spark: SparkSession,
+    folder: str,
+    detection_count: int = 20_000,
+    location_count: int = 10_000,
+    duplicate_ratio: float = shape.DUPLICATE_RATIO,
+    seed: int = DEFAULT_SEED,
+    prefix: str = "",
+) -> None:
+    """Write the tables `geo_locations` and `detections`, their names after `prefix`, to `folder`."""
+    locations = generate_locations(spark, location_count, seed)
+    detections = generate_detections(locations, detection_count, duplicate_ratio, seed)
+    publish(locations, table_path(folder, f"{prefix}geo_locations"))
+    publish(detections, table_path(folder, f"{prefix}detections"))
+
+
+def synth_detections(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    ratio: float = shape.DUPLICATE_RATIO,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Publish a full stand-in feed for a staging system, with one row per real detection id.
+
+    It uses listed locations, registered cameras and the commonest items, so it joins to the real
+    lookup tables, but it tells nothing about what was seen where or when.
+    """
+    detections = read_detections(spark, data_dir)
+    cameras = read_table(spark, data_dir, "video_cameras")
+    choices = {
+        LOCATION: read_table(spark, data_dir, "geo_locations").select(LOCATION).distinct(),
+        CAMERA: cameras.select(F.col(REGISTERED_CAMERA).alias(CAMERA)),
+        ITEM: commonest(detections, ITEM, shape.POOL_SIZES[ITEM]),
+    }
+    feed = assemble_detections(detections.select(DETECTION).distinct(), choices, ratio, seed)
+    return publish(feed, output_folder(spark, output, "stand-in-detections"))
