@@ -11,6 +11,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 
 # Keys with a greater share of the facts are salted. Milder skew is left to adaptive execution.
 _HOT_SHARE = 0.01
+_STREAM_SHARES = 16
 _SALT = "_salt"
 _BYTES_PER_FIELD = 8
 
@@ -44,12 +45,10 @@ class Lookup:
     shuffle join, and only the entries for those keys are copied.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows, size = checkpoint_measured(rows, F.sum(_row_bytes(rows)))
         self._keys = list(keys)
-        self._is_small = (size or 0) <= max_broadcast_bytes
+        self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def attach(
         self,
@@ -83,11 +82,17 @@ def _row_bytes(rows: DataFrame) -> Column:
 def _salted_join(
     facts: DataFrame, entries: DataFrame, keys: list[str], how: str, where: Column | None
 ) -> DataFrame:
-    """Join with the hot keys salted. One pass over the facts' keys finds at most 100 of them."""
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    hot = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.when(key_hash.isin(hot), tasks).otherwise(1)
+    """Join with the hot keys salted. One pass over the facts' keys finds at most 100 of them.
+
+    A stream cannot be looked at beforehand, so there every key is split a few ways.
+    """
+    if facts.isStreaming:
+        shares = F.lit(_STREAM_SHARES)
+    else:
+        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+        hot = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = F.when(key_hash.isin(hot), tasks).otherwise(1)
 
     # The partition number parts exact copies, and unlike a random salt is stable on retries.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), shares).cast("int")

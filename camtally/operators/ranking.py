@@ -4,6 +4,7 @@ An order is a list of ascending sort keys with nulls first. A count is negated t
 greatest first, which lets the keys also be compared as one struct.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +41,7 @@ def top_ranked(
 ) -> DataFrame:
     """The first `top_x` rows of each group, numbered from 1. Zero or less gives no rows."""
     if top_x > (MAX_GROUP_SHORTLIST if within else MAX_SHORTLIST):
-        ranked = rank_all(rows, order, within, name).where(F.col(name) <= top_x)
+        ranked = rank_all(rows, order, within, name).where(F.col(name) <= min(top_x, sys.maxsize))
         return ranked.withColumn(name, F.col(name).cast("int"))
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     if within:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from camtally.functions.epoch import utc_date
@@ -14,13 +14,12 @@ from camtally.sources.tables import read_detections
 FIRST_FORECAST_DAY = date(2024, 1, 22)
 
 _DAY = "forecast_date"
-_TRIMMED_SHARE = 0.2
 
 
 def forecast_week(detections: DataFrame, first_day: date, history_weeks: int = 3) -> DataFrame:
     """Forecast seven days from the weeks before them, next to the count that really came.
 
-    A location's workdays and its weekends each get a level: a trimmed mean, which busy days and
+    A location's workdays and its weekends each get a level: their median, which busy days and
     outages do not move. Where a weekday was above that level in every week, or always below it,
     the forecast follows as far as the nearest of those counts.
     """
@@ -39,22 +38,10 @@ def forecast_week(detections: DataFrame, first_day: date, history_weeks: int = 3
     past = F.when(F.col(_DAY) < F.lit(first_day), F.col(COUNT))
     like_days = Window.partitionBy(LOCATION, F.weekday(_DAY) >= 5)
     same_weekday = Window.partitionBy(LOCATION, F.weekday(_DAY))
-    learned = every_day.withColumns(
-        {
-            "like_days": F.collect_list(past).over(like_days),
-            "lowest": F.min(past).over(same_weekday),
-            "highest": F.max(past).over(same_weekday),
-        }
-    )
-    forecast = F.least(F.greatest(_trimmed_mean(F.col("like_days")), "lowest"), "highest")
-    coming = learned.where(F.col(_DAY) >= F.lit(first_day))
-    return coming.select(LOCATION, _DAY, COUNT, forecast.alias("forecast_count"))
-
-
-def _trimmed_mean(counts: Column) -> Column:
-    trimmed = F.floor(F.size(counts) * _TRIMMED_SHARE).cast("int")
-    middle = F.slice(F.sort_array(counts), trimmed + 1, F.size(counts) - 2 * trimmed)
-    return F.aggregate(middle, F.lit(0.0), lambda total, count: total + count) / F.size(middle)
+    level = F.median(past).over(like_days)
+    lowest, highest = F.min(past).over(same_weekday), F.max(past).over(same_weekday)
+    forecasts = every_day.withColumn("forecast_count", F.least(F.greatest(level, lowest), highest))
+    return forecasts.where(F.col(_DAY) >= F.lit(first_day))
 
 
 def location_volume_forecast(

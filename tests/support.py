@@ -1,17 +1,23 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from camtally.model import DETECTION_SCHEMA
+from camtally.statements import result_statements
 
 LOCATION_SCHEMA = "geographical_location_oid bigint, geographical_location string"
 NARROW_SCHEMA = "geographical_location_oid bigint, detection_oid bigint, item_name string"
@@ -72,6 +78,56 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     return connection.sql(statement).fetchall()
 
 
+def kept_rows(data_dir: str) -> list[tuple]:
+    return sql_rows(data_dir, result_statements()["dedup_by_key"])
+
+
+def by_key(rows: Iterable[tuple]) -> dict:
+    """Each row's last value under all its others, which must be unique."""
+    rows = list(rows)
+    values = {tuple(row[:-1]): row[-1] for row in rows}
+    assert len(values) == len(rows)
+    return values
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def exact_page_rank(edges: list[tuple]) -> dict[int, float]:
+    """The scores of (source, target, weight) edges, iterated until they no longer change."""
+    if not edges:
+        return {}
+    table = np.array(edges)
+    nodes, ends = np.unique(table[:, :2], return_inverse=True)
+    (sources, targets), weights = ends.reshape(-1, 2).T, table[:, 2]
+    outflow = np.bincount(sources, weights, len(nodes))
+    scores = np.ones(len(nodes))
+    for _ in range(250):
+        received = np.bincount(targets, scores[sources] * weights / outflow[sources], len(nodes))
+        scores = 0.15 + 0.85 * (received + scores[outflow == 0].sum() / len(nodes))
+    return dict(zip(nodes.tolist(), scores.tolist()))
+
+
+@contextmanager
+def stopping_at(folder_pattern: str) -> Iterator[None]:
+    """Expect the block to fail at a matching write, after its data but before its marker."""
+    write = DataFrameWriter.parquet
+
+    def write_or_stop(writer, path, *args, **kwargs):
+        if not re.search(f"{folder_pattern}[^/]*$", path):
+            return write(writer, path, *args, **kwargs)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        write(writer, path, *args, **kwargs)
+        raise OSError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        yield
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal in any order; floats may differ in their last digits."""
     actual, expected = in_order(actual), in_order(expected)
