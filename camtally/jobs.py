@@ -51,6 +51,7 @@ from camtally.plans.quality.duplicates import (
 from camtally.plans.quality.profiles import input_profile, location_skew_profile
 from camtally.plans.reports.daily import daily_top_items_report
 from camtally.plans.reports.top_items import (
+    project_report,
     top_flags_by_supplier_report,
     top_items_by_camera_report,
     top_items_per_location_report,
@@ -112,6 +113,7 @@ __all__ = [
     "masked_locations",
     "missing_item_prediction",
     "pair_count_bounds",
+    "project_report",
     "rank_global",
     "repeat_ids_at_ratio",
     "repeat_sighting_counts",

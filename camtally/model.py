@@ -23,6 +23,11 @@ ROWS = "row_count"
 RANK = "item_rank"
 DATE = "report_date"
 
+NODE = "node"
+SOURCE = "source"
+TARGET = "target"
+WEIGHT = "weight"
+
 PAIR = (LOCATION, ITEM)
 DETECTION_COLUMNS = (LOCATION, CAMERA, DETECTION, ITEM, TIME)
 

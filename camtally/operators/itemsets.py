@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from camtally.operators.counting import count_by
 from camtally.operators.joins import Lookup
+from camtally.session import shuffle_tasks
 from camtally.sources.workspace import materialize
 
 FIRST, SECOND, THIRD = "item_a", "item_b", "item_c"
@@ -57,7 +58,7 @@ def frequent_sets(
 
 
 def _led_baskets(members: DataFrame, basket: Sequence[str], item: str) -> DataFrame:
-    """For each item of each distinct basket: the item, the greater items and the basket's copies."""
+    """For each item of each distinct basket: the item, those after it and the copies."""
     items, width = F.col("items"), F.size("items")
     baskets = members.groupBy(*basket).agg(F.sort_array(F.collect_list(item)).alias("items"))
     tails = (
@@ -66,8 +67,7 @@ def _led_baskets(members: DataFrame, basket: Sequence[str], item: str) -> DataFr
         .select(F.slice(items, F.col("from"), width).alias("rest"))
     )
     distinct_tails = materialize(count_by(tails, "rest", name="copies"), "baskets")
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = distinct_tails.repartition(tasks, "rest")
+    spread = distinct_tails.repartition(shuffle_tasks(members.sparkSession), "rest")
     return _take_lead(spread, F.slice("rest", 1, _LEADS_PER_ROW), FIRST)
 
 

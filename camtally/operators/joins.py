@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from camtally.session import shuffle_tasks
 from camtally.sources.workspace import checkpoint_measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -31,22 +32,23 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), conditions, how).drop(*twins.values())
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark counted rows of fixed width for broadcast, if they are few enough."""
-    fits = row_count * _fixed_bytes(rows) <= MAX_BROADCAST_BYTES
-    return F.broadcast(rows) if fits else rows
-
-
 class Lookup:
     """A table with few rows per key, ready to be joined to large and skewed facts.
 
     The table is computed and measured once. If it is small it is broadcast, and the facts are
     not shuffled at all. Otherwise the facts of each hot key are spread over all tasks of a
     shuffle join, and only the entries for those keys are copied.
+
+    A table of fixed-width columns that is known to have `at_most` so many rows needs no measuring.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows, size = checkpoint_measured(rows, F.sum(_row_bytes(rows)))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: int | None = None):
+        fixed_bytes = _BYTES_PER_FIELD * (len(rows.columns) + 1)
+        if at_most is None:
+            row_bytes = sum(_variable_bytes(rows), F.lit(fixed_bytes))
+            self.rows, size = checkpoint_measured(rows, F.sum(row_bytes))
+        else:
+            self.rows, size = rows, at_most * fixed_bytes
         self._keys = list(keys)
         self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
@@ -66,17 +68,13 @@ class Lookup:
         return _salted_join(facts, entries, on, how, where)
 
 
-def _fixed_bytes(rows: DataFrame) -> int:
-    return _BYTES_PER_FIELD * (len(rows.columns) + 1)
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    """The uncompressed size of a row. Nested values count with the length of their text."""
-    size = F.lit(_fixed_bytes(rows))
-    for name, kind in rows.dtypes:
-        if kind.startswith(("string", "binary", "array", "map", "struct")):
-            size += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    return size
+def _variable_bytes(rows: DataFrame) -> list[Column]:
+    """The sizes of a row's values of variable width. Nested ones count as their text."""
+    return [
+        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+        for name, kind in rows.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
 
 
 def _salted_join(
@@ -91,8 +89,7 @@ def _salted_join(
     else:
         key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
         hot = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        shares = F.when(key_hash.isin(hot), tasks).otherwise(1)
+        shares = F.when(key_hash.isin(hot), shuffle_tasks(facts.sparkSession)).otherwise(1)
 
     # The partition number parts exact copies, and unlike a random salt is stable on retries.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), shares).cast("int")

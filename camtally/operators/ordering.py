@@ -7,24 +7,27 @@ a hot group is spread like any other stretch of rows.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from camtally.functions.draws import DEFAULT_SEED, draw_chance
-from camtally.functions.search import count_below
 from camtally.operators.joins import join_on
-from camtally.sources.workspace import checkpoint_counted
+from camtally.sources.workspace import checkpoint, checkpoint_counted
 
 ROWS_PER_RANGE = 4_000_000
 
 # Part files are numbered with five digits, so with no more ranges their names sort in order.
 _MAX_RANGES = 50_000
-_SAMPLES_PER_RANGE = 32
+_SAMPLES_PER_RANGE = 200
+_MAX_SAMPLES = 1_000_000
 _RANGE = "_range"
 
+# The low 33 bits of `monotonically_increasing_id` count the rows of a partition.
+_PLACE_IN_PARTITION = 2**33 - 1
+
 
 @dataclass(frozen=True)
 class OrderedRows:
@@ -56,12 +59,11 @@ class OrderedRows:
             rows, size = checkpoint_counted(rows)
         parallelism = rows.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(parallelism, math.ceil(size / ROWS_PER_RANGE)), _MAX_RANGES)
+        chance = min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES, size) / max(size, 1)
         key = F.struct(*within, *order)
-        chance = min(1.0, wanted * _SAMPLES_PER_RANGE / max(size, 1))
         sample = rows.where(draw_chance(chance, DEFAULT_SEED, "range ends", identity or key))
         ends, end_count = _evenly_spaced(sample.select(key.alias("key")), wanted)
-        ranged = rows.withColumn(_RANGE, count_below(ends, end_count, key))
-        return cls(ranged, order, within, ends, end_count + 1)
+        return cls(_with_range(rows, key, ends, end_count), order, within, ends, end_count + 1)
 
     def with_previous(self, name: str) -> "OrderedRows":
         """Add a struct with the sort keys of the row before, null for the first of a group."""
@@ -75,41 +77,46 @@ class OrderedRows:
         )
         return replace(self, _rows=self._placed().withColumn(name, previous), _is_placed=True)
 
-    def with_running_totals(self, amounts: Mapping[str, Column]) -> "OrderedRows":
-        """Add, under each name, the sum of the amount up to and including the row."""
-        groups = [*self._within, _RANGE]
+    def with_position(self, name: str) -> "OrderedRows":
+        """Add the row's position in its group, from 1."""
+        if self._within:
+            return self.with_running_total(name, F.lit(1))
+        place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) + 1
+        return self._carry_over(self._sorted().withColumn(name, place), name, F.lit(1))
+
+    def with_running_total(self, name: str, amount: Column) -> "OrderedRows":
+        """Add the sum of `amount` in the group, up to and including the row."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self._placed().withColumns(
-            {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-        )
+        in_range = self._placed().withColumn(name, F.sum(amount).over(so_far))
+        return self._carry_over(in_range, name, amount)
+
+    def rows(self) -> DataFrame:
+        """The rows with their added columns."""
+        return self._rows.drop(_RANGE)
+
+    def sorted_rows(self) -> DataFrame:
+        """The rows with their added columns, sorted across and within partitions."""
+        return self._sorted().drop(_RANGE)
+
+    def _carry_over(self, in_range: DataFrame, name: str, amount: Column) -> "OrderedRows":
+        """Add to each range's own running total the amounts of the group's earlier ranges."""
+        amounts = self._rows
+        if self._is_placed:
+            amounts = in_range = checkpoint(in_range)
+        groups = [*self._within, _RANGE]
+        by_range = Window.partitionBy(*self._within).orderBy(_RANGE)
+        earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
 
         # Only one group can run across each cut, so there are fewer of these rows than ranges.
-        earlier = (
-            Window.partitionBy(*self._within)
-            .orderBy(_RANGE)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
         carried = (
-            self._rows.groupBy(*groups)
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .select(
-                *groups,
-                F.count("*").over(earlier).alias("_earlier_ranges"),
-                F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts)).alias(
-                    "_carried"
-                ),
-            )
-            .where(F.col("_earlier_ranges") > 0)
-        )
-        totals = join_on(local, F.broadcast(carried), groups, "left").withColumns(
-            {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in amounts}
+            amounts.groupBy(*groups)
+            .agg(F.sum(amount).alias("_carried"))
+            .withColumn("_carried", F.sum("_carried").over(earlier))
+            .where(F.col("_carried").isNotNull())
         )
-        return replace(self, _rows=totals.select(*local.columns), _is_placed=True)
-
-    def rows(self) -> DataFrame:
-        """The rows with their added columns, sorted across and within partitions."""
-        in_order = self._placed().sortWithinPartitions(*self._within, _RANGE, *self._order)
-        return in_order.drop(_RANGE)
+        total = F.col(name) + F.coalesce("_carried", F.lit(0))
+        totals = join_on(in_range, F.broadcast(carried), groups, "left").withColumn(name, total)
+        return replace(self, _rows=totals.drop("_carried"), _is_placed=True)
 
     def _placed(self) -> DataFrame:
         """The rows with range i in partition i."""
@@ -117,6 +124,9 @@ class OrderedRows:
             return self._rows
         return self._rows.repartitionById(self._range_count, _RANGE)
 
+    def _sorted(self) -> DataFrame:
+        return self._placed().sortWithinPartitions(*self._within, *self._order)
+
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._within, _RANGE).orderBy(*self._order)
 
@@ -129,8 +139,20 @@ def _evenly_spaced(sample: DataFrame, ranges: int) -> tuple[Column, int]:
         share = F.lit(ranges) / (F.size(keys) + 1)
         return F.floor((at + 1) * share) > F.floor(at * share)
 
-    ends = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).select(
-        F.filter(keys, ends_a_range).alias("ends")
-    )
+    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    ends = in_order.select(F.filter(keys, ends_a_range).alias("ends"))
     as_json, count = ends.select(F.to_json("ends"), F.size("ends")).first()
     return F.from_json(F.lit(as_json), ends.schema["ends"].dataType), count
+
+
+def _with_range(rows: DataFrame, key: Column, ends: Column, end_count: int) -> DataFrame:
+    """Add how many of the `ends` lie below the row's key, by a binary search.
+
+    Each halving is a projection of its own, which keeps the search in generated code.
+    """
+    passed = F.col(_RANGE)
+    rows = rows.withColumns({"_key": key, _RANGE: F.lit(0)})
+    for bit in reversed(range(end_count.bit_length())):
+        is_beyond = F.get(ends, passed + (2**bit - 1)) < F.col("_key")
+        rows = rows.withColumn(_RANGE, passed + F.when(is_beyond, 2**bit).otherwise(0))
+    return rows.drop("_key")

@@ -28,8 +28,8 @@ def most_first(*ties: str, count: str = COUNT) -> list[Column | str]:
 def rank_all(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = RANK
 ) -> DataFrame:
-    """Number all rows of each group from 1, as a bigint, and return them sorted."""
-    return OrderedRows.of(rows, order, within).with_running_totals({name: F.lit(1)}).rows()
+    """Number all rows of each group from 1, as a bigint."""
+    return OrderedRows.of(rows, order, within).with_position(name).rows()
 
 
 def top_ranked(

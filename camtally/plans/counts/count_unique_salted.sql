@@ -5,5 +5,6 @@ WITH kept AS (
         PARTITION BY detection_oid
         ORDER BY geographical_location_oid NULLS FIRST, item_name NULLS FIRST) = 1),
 counts AS (
-    SELECT geographical_location_oid, item_name, count(*) AS detection_count FROM kept GROUP BY ALL)
+    SELECT geographical_location_oid, item_name, count(*) AS detection_count
+    FROM kept GROUP BY ALL)
 SELECT * FROM counts

@@ -6,7 +6,8 @@ WITH kept AS (
         ORDER BY timestamp_detected, geographical_location_oid, item_name NULLS FIRST,
             video_camera_oid) = 1),
 counts AS (
-    SELECT geographical_location_oid, item_name, count(*) AS detection_count FROM kept GROUP BY ALL),
+    SELECT geographical_location_oid, item_name, count(*) AS detection_count
+    FROM kept GROUP BY ALL),
 ranked AS (
     SELECT *, row_number() OVER (
         ORDER BY detection_count DESC, geographical_location_oid NULLS FIRST, item_name NULLS FIRST

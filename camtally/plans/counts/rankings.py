@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from camtally.functions.arithmetic import whole_quotient
 from camtally.model import COUNT, PAIR, RANK
 from camtally.operators.counting import count_by, unique_pair_counts
-from camtally.operators.ranking import most_first, rank_all, top_ranked
+from camtally.operators.ordering import OrderedRows
+from camtally.operators.ranking import most_first, top_ranked
 from camtally.sources.sinks import output_folder, publish
 from camtally.sources.tables import read_detections
 
 
 def complete_ranking(detections: DataFrame) -> DataFrame:
     """Every pair with its rank by unique detections, in rank order."""
-    ranked = rank_all(unique_pair_counts(detections), most_first(*PAIR))
-    return ranked.withColumn(RANK, F.col(RANK).cast("int"))
+    pairs = OrderedRows.of(unique_pair_counts(detections), most_first(*PAIR))
+    return pairs.with_position(RANK).sorted_rows().withColumn(RANK, F.col(RANK).cast("int"))
 
 
 def coverage_by_percent(pair_counts: DataFrame) -> DataFrame:

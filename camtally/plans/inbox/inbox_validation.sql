@@ -1,5 +1,5 @@
 -- Each delivery's gravest fault and its number of faults.
-WITH judged AS (
+WITH checked AS (
     SELECT delivery_oid, batch_no, [fault FOR fault IN [
         CASE WHEN detection_oid IS NULL THEN 'missing_id' END,
         CASE WHEN geographical_location_oid IS NULL THEN 'missing_location' END,
@@ -10,4 +10,4 @@ WITH judged AS (
     FROM detection_inbox)
 SELECT delivery_oid, batch_no, coalesce(faults[1], 'accepted') AS outcome,
     len(faults)::INTEGER AS fault_count
-FROM judged
+FROM checked

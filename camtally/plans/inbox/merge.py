@@ -32,7 +32,7 @@ def merge_deliveries(store: DetectionStore, inbox: DataFrame) -> DataFrame:
         .when(F.col(LAST_LOAD) != STARTING_LOAD, "replaced")
         .otherwise("unchanged")
     )
-    stored = store.table.lookup(valid.select(DETECTION).distinct())
+    stored = store.table.lookup(valid.select(DETECTION))
     return stored.select(*DETECTION_COLUMNS, action.alias("action"))
 
 
@@ -41,7 +41,7 @@ def apply_batches(counts: RunningCounts, inbox: DataFrame) -> DataFrame:
 
     Batches that were applied in an earlier run are listed but not applied again.
     """
-    changes = [counts.table.read().limit(0).select(F.lit(0).alias(BATCH), "*")]
+    changes = [counts.changed_by().select(F.lit(0).alias(BATCH), "*")]
     for (number,) in sorted(inbox.select(BATCH).distinct().collect()):
         load = f"batch-{number}"
         counts.apply(inbox.where((F.col(BATCH) == number) & is_valid()), load)

@@ -1,6 +1,6 @@
 """Stored unique detections and their counts, brought up to date one load at a time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.functions.epoch import utc_date
@@ -9,7 +9,6 @@ from camtally.model import (
     COUNT,
     DATE,
     DETECTION,
-    DETECTION_COLUMNS,
     DETECTION_SCHEMA,
     ITEM,
     LOCATION,
@@ -17,11 +16,8 @@ from camtally.model import (
     SURVIVOR_ORDER,
     TIME,
 )
-from camtally.operators.dedup import unique_detections
-from camtally.operators.joins import broadcast_if_few, join_on
 from camtally.sources.tables import require_schema
-from camtally.sources.upsert_table import UpsertTable
-from camtally.sources.workspace import checkpoint_counted
+from camtally.sources.upsert_table import STORED, UpsertTable
 
 STARTING_LOAD = "start"
 
@@ -44,28 +40,24 @@ class DetectionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, folder, _STORE_SCHEMA, [DETECTION])
+        self.table = UpsertTable(spark, folder, _STORE_SCHEMA, [DETECTION], notes=[DISPLACED])
 
     def merge(self, detections: DataFrame, load: str) -> None:
-        """Write the rows that are new or precede the stored ones. A known `load` is skipped.
-
-        If the load's ids are few enough to broadcast, the store is scanned but not shuffled.
-        """
+        """Write the rows that are new or precede the stored ones. A known `load` is skipped."""
         require_schema(detections, DETECTION_SCHEMA)
-        merged_loads = self.table.labels()
-        if load in merged_loads:
-            return
-        arrivals = unique_detections(detections.select(*DETECTION_COLUMNS))
-        ids = arrivals.select(DETECTION)
-        if merged_loads:
-            arrivals, count = checkpoint_counted(arrivals)
-            ids = broadcast_if_few(arrivals.select(DETECTION), count)
-        values = F.struct(*SURVIVOR_ORDER)
-        stored = self.table.lookup(ids).select(DETECTION, FIRST_LOAD, values.alias(DISPLACED))
+        incoming = detections.select(DETECTION, F.struct(*SURVIVOR_ORDER).alias("offer"))
+        stored = F.col(STORED)
+        held = F.when(stored.isNotNull(), F.struct(*(stored[c].alias(c) for c in SURVIVOR_ORDER)))
         changes = (
-            arrivals.join(stored, DETECTION, "left")
-            .where(F.col(DISPLACED).isNull() | (values < F.col(DISPLACED)))
-            .withColumns({FIRST_LOAD: F.coalesce(FIRST_LOAD, F.lit(load)), LAST_LOAD: F.lit(load)})
+            self.table.compare(incoming, F.min("offer").alias("offer"))
+            .where(stored.isNull() | (F.col("offer") < held))
+            .select(
+                DETECTION,
+                "offer.*",
+                F.coalesce(stored[FIRST_LOAD], F.lit(load)).alias(FIRST_LOAD),
+                F.lit(load).alias(LAST_LOAD),
+                held.alias(DISPLACED),
+            )
         )
         self.table.upsert(changes, load)
 
@@ -83,7 +75,7 @@ class RunningCounts:
         if daily:
             schema = f"{DATE} date, {schema}"
         self.detections = DetectionStore(spark, f"{folder}/detections")
-        self.table = UpsertTable(spark, f"{folder}/counts", schema, self._keys)
+        self.table = UpsertTable(spark, f"{folder}/counts", schema, self._keys, notes=[CHANGE])
 
     def apply(self, detections: DataFrame, load: str) -> None:
         """Count in the valid `detections` of a load, unless that load was applied before."""
@@ -97,28 +89,27 @@ class RunningCounts:
         """The loads that the counts include, oldest first."""
         return self.table.labels()
 
-    def changed_by(self, load: str) -> DataFrame:
-        """The counts that a load changed: their new value, possibly 0, and the difference."""
-        return self.table.written_by(load)
+    def changed_by(self, *loads: str) -> DataFrame:
+        """The counts that the loads changed: their new value, possibly 0, and the difference."""
+        return self.table.written_by(*loads)
 
     def current(self) -> DataFrame:
         """All counts above 0."""
-        return self.table.read().where(F.col(COUNT) > 0).drop(CHANGE)
+        return self.table.read().where(F.col(COUNT) > 0)
 
     def _recount(self, load: str) -> DataFrame:
-        def entry(values: Column, change: int) -> Column:
-            return F.struct(values.alias("values"), F.lit(change).alias(CHANGE))
-
-        entries = F.array(entry(F.struct(*SURVIVOR_ORDER), 1), entry(F.col(DISPLACED), -1))
+        """Add one for each row that the load wrote, and take one back for each it displaced."""
+        new_and_old = F.array(F.struct(*SURVIVOR_ORDER), F.col(DISPLACED))
         differences = (
             self.detections.table.written_by(load)
-            .select(F.inline(entries))
+            .select(F.posexplode(new_and_old).alias("at", "values"))
             .where(F.col("values").isNotNull())
-            .select("values.*", utc_date(f"values.{TIME}").alias(DATE), CHANGE)
+            .select("values.*", F.when(F.col("at") == 0, 1).otherwise(-1).alias(CHANGE))
+            .withColumn(DATE, utc_date(TIME))
             .groupBy(*self._keys)
             .agg(F.sum(CHANGE).alias(CHANGE))
             .where(F.col(CHANGE) != 0)
         )
-        before = self.table.lookup(differences.select(*self._keys)).drop(CHANGE)
-        after = F.coalesce(COUNT, F.lit(0)) + F.col(CHANGE)
-        return join_on(differences, before, self._keys, "left").withColumn(COUNT, after)
+        compared = self.table.compare(differences, F.sum(CHANGE).alias(CHANGE))
+        before = F.coalesce(F.col(STORED)[COUNT], F.lit(0))
+        return compared.withColumn(COUNT, before + F.col(CHANGE))

@@ -6,7 +6,8 @@ WITH kept AS (
         ORDER BY timestamp_detected, geographical_location_oid, item_name NULLS FIRST,
             video_camera_oid) = 1),
 counts AS (
-    SELECT geographical_location_oid, item_name, count(*) AS detection_count FROM kept GROUP BY ALL),
+    SELECT geographical_location_oid, item_name, count(*) AS detection_count
+    FROM kept GROUP BY ALL),
 totals AS (
     SELECT *, sum(detection_count) OVER (PARTITION BY geographical_location_oid) AS at_location,
         sum(detection_count) OVER (PARTITION BY item_name) AS of_item,

@@ -6,7 +6,8 @@ WITH kept AS (
         ORDER BY timestamp_detected, geographical_location_oid, item_name NULLS FIRST,
             video_camera_oid) = 1),
 members AS (
-    SELECT DISTINCT [video_camera_oid, floor(timestamp_detected / 60000)::BIGINT] AS scene, item_name
+    SELECT DISTINCT [video_camera_oid, floor(timestamp_detected / 60000)::BIGINT] AS scene,
+        item_name
     FROM kept WHERE item_name IS NOT NULL),
 scenes AS (SELECT count(DISTINCT scene) FROM members),
 shares AS (SELECT item_name, count(*) / (FROM scenes) AS part FROM members GROUP BY item_name),

@@ -71,7 +71,8 @@ def _shares_and_lifts(pairs: DataFrame) -> DataFrame:
     Lift is measured against the rhythm of the item's locations, which tells nothing about which
     of a location's items was seen.
     """
-    totals = _sum_weights(pairs, LOCATION).select(LOCATION, F.struct("weight", *_PARTS).alias("all"))
+    totals = _sum_weights(pairs, LOCATION)
+    totals = totals.select(LOCATION, F.struct("weight", *_PARTS).alias("all"))
     shared = Lookup(totals, [LOCATION]).attach(pairs)
     shared = shared.withColumn("share", F.col("weight") / F.col("all.weight"))
 

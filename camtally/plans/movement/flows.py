@@ -4,11 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.functions.epoch import MINUTE_MS
-from camtally.model import CAMERA, DETECTION, ITEM, PAIR, SURVIVOR_ORDER, TIME
+from camtally.model import (
+    CAMERA,
+    DETECTION,
+    ITEM,
+    NODE,
+    PAIR,
+    SOURCE,
+    SURVIVOR_ORDER,
+    TARGET,
+    TIME,
+    WEIGHT,
+)
 from camtally.operators.counting import count_by, side_by_side
 from camtally.operators.dedup import unique_detections
-from camtally.operators.graph import NODE, SOURCE, TARGET, WEIGHT, page_rank
 from camtally.operators.ordering import OrderedRows
+from camtally.operators.page_rank import page_rank
 from camtally.sources.tables import read_detections
 from camtally.sources.workspace import checkpoint
 

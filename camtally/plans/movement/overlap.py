@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.model import CAMERA, DETECTION, SURVIVOR_ORDER
+from camtally.model import CAMERA, DETECTION, NODE, SOURCE, SURVIVOR_ORDER, TARGET
+from camtally.operators.components import COMPONENT, connected_components
 from camtally.operators.counting import count_by
-from camtally.operators.graph import COMPONENT, NODE, SOURCE, TARGET, connected_components
 from camtally.operators.joins import Lookup
 from camtally.sources.tables import read_detections
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from camtally.functions.epoch import HOUR_MS
 from camtally.model import CAMERA, DETECTION, LOCATION, LOCATION_NAME, REGISTERED_CAMERA, ROWS, TIME
-from camtally.operators.counting import count_by
 from camtally.operators.joins import Lookup
 from camtally.operators.spans import gaps_over
 from camtally.sources.tables import read_detections, read_table
@@ -13,7 +12,7 @@ from camtally.sources.tables import read_detections, read_table
 
 def naming_problems(detections: DataFrame, locations: DataFrame) -> DataFrame:
     """The detected locations that lack a clear name, with the rows and ids that this affects."""
-    listings = Lookup(_judge_listings(locations), [LOCATION])
+    listings = Lookup(_listing_problems(locations), [LOCATION])
     is_unlisted = F.col("listing_count").isNull()
     return (
         listings.attach(detections.select(LOCATION, DETECTION))
@@ -24,7 +23,7 @@ def naming_problems(detections: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _judge_listings(locations: DataFrame) -> DataFrame:
+def _listing_problems(locations: DataFrame) -> DataFrame:
     """Each listed id's gravest naming problem, if any, and its number of listings."""
     name_use = locations.groupBy(LOCATION_NAME).agg(
         (F.min(LOCATION) != F.max(LOCATION)).alias("is_shared")

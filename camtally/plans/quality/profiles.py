@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from camtally.model import DETECTION_COLUMNS, LOCATION, ROWS
 from camtally.operators.counting import count_by
+from camtally.operators.joins import Lookup
 from camtally.operators.ordering import OrderedRows
 from camtally.operators.ranking import most_first
 from camtally.sources.tables import read_table
@@ -42,21 +43,36 @@ def profile_columns(tables: Mapping[str, DataFrame], columns: Sequence[str]) ->
 
 
 def profile_skew(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each location's rank, share and running share of its table, and its multiple of the median."""
+    """Each location's rank, share and running share of its table, and its multiple of the median.
+
+    Locations with equal loads form a tier. The totals come from windows over the few tiers.
+    """
     loads = (
         count_by(rows, LOCATION, name=ROWS).select(F.lit(table).alias(_TABLE), "*")
         for table, rows in tables.items()
     )
     loads, size = checkpoint_counted(reduce(DataFrame.union, loads))
-    ordered = OrderedRows.of(loads, most_first(LOCATION, count=ROWS), [_TABLE], size)
-    ranked = ordered.with_running_totals({"load_rank": F.lit(1), "so_far": F.col(ROWS)}).rows()
-    per_table = loads.groupBy(_TABLE).agg(F.sum(ROWS).alias("all"), F.median(ROWS).alias("median"))
-    return ranked.join(F.broadcast(per_table), _TABLE).select(
+    ranked = OrderedRows.of(loads, most_first(LOCATION, count=ROWS), [_TABLE], size)
+
+    load, members, rank = F.col(ROWS), F.col("members"), F.col("load_rank")
+    table = Window.partitionBy(_TABLE)
+    down_to_here = table.orderBy(load.desc())
+    tiers = count_by(loads, _TABLE, ROWS, name="members").withColumns(
+        {
+            "last_rank": F.sum(members).over(down_to_here),
+            "tier_end": F.sum(load * members).over(down_to_here),
+            "total": F.sum(load * members).over(table),
+            "median": F.percentile(load, 0.5, members).over(table),
+        }
+    )
+    so_far = F.col("tier_end") - (F.col("last_rank") - rank) * load
+    profiled = Lookup(tiers, [_TABLE, ROWS]).attach(ranked.with_position("load_rank").rows())
+    return profiled.select(
         *loads.columns,
-        F.col("load_rank").cast("int"),
-        (F.col(ROWS) / F.col("all")).alias("row_share"),
-        (F.col("so_far") / F.col("all")).alias("running_share"),
-        (F.col(ROWS) / F.col("median")).alias("times_median"),
+        rank.cast("int"),
+        (load / F.col("total")).alias("row_share"),
+        (so_far / F.col("total")).alias("running_share"),
+        (load / F.col("median")).alias("times_median"),
     )
 
 

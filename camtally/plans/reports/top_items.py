@@ -4,6 +4,8 @@ Detections are shuffled once, by id. The counts, the cut to the top X and the na
 work on aggregates.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from camtally.model import CAMERA, CAMERA_NAME, COUNT, ITEM, LOCATION, PAIR, RANK, REGISTERED_CAMERA
@@ -84,6 +86,11 @@ def top_items_report(
     return run_report(spark, *inputs, output, top_x)
 
 
+def project_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Report every pair, without a cut-off, in the main report's three columns."""
+    return top_items_report(spark, data_dir, output, top_x=sys.maxsize)
+
+
 def top_items_report_rerun(
     spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 5
 ) -> DataFrame:

@@ -33,8 +33,8 @@ def location_masks(detections: DataFrame, locations: DataFrame) -> DataFrame:
         [LOCATION], count_by(detections, LOCATION, name=ROWS), locations.select(LOCATION)
     )
     known, size = checkpoint_counted(known)
-    numbered = OrderedRows.of(known, [LOCATION], size=size).with_running_totals({"n": F.lit(1)})
-    index = F.col("n") - 1
+    numbered = OrderedRows.of(known, [LOCATION], size=size).with_position("position")
+    index = F.col("position") - 1
     return numbered.rows().select(
         LOCATION,
         LOCATION_IDS.evenly(index, size).alias("masked_oid"),

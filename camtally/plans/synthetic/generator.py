@@ -36,7 +36,7 @@ def assemble_detections(
     gap_choices = shape.MAX_GAP_MS - shape.MIN_GAP_MS + 1
     gap = shape.MIN_GAP_MS + draw_below(gap_choices, seed, "gap", "row_id")
     feed = OrderedRows.of(rows, [draw_bits(seed, "arrival", "row_id"), "row_id"])
-    timed = feed.with_running_totals({"elapsed": gap}).rows()
+    timed = feed.with_running_total("elapsed", gap).sorted_rows()
 
     columns = {TIME: shape.FEED_START_MS + F.col("elapsed")}
     for column, size in shape.POOL_SIZES.items():
@@ -82,7 +82,7 @@ def generate_tables(
     seed: int = DEFAULT_SEED,
     prefix: str = "",
 ) -> None:
-    """Write the tables `geo_locations` and `detections`, their names after `prefix`, to `folder`."""
+    """Write `geo_locations` and `detections` to `folder`, with `prefix` before their names."""
     locations = generate_locations(spark, location_count, seed)
     detections = generate_detections(locations, detection_count, duplicate_ratio, seed)
     publish(locations, table_path(folder, f"{prefix}geo_locations"))

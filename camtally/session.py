@@ -25,3 +25,8 @@ def build_session(environment: str = "local") -> SparkSession:
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell whether all of the session's tasks run on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -26,30 +26,40 @@ class BatchLog:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
+        self._paths: dict[str, str] = {}
+        self._next_number = 0
         self.schema = StructType.fromDDL(schema)
 
     def labels(self) -> list[str]:
-        """The labels of the finished batches, oldest first."""
-        return list(self._paths())
+        """The labels of the finished batches, oldest first. Only new batches are looked for."""
+        while names := finished_subfolders(self._spark, self._folder, self._unseen()):
+            for name in names:
+                number, _, label = name.partition("-")
+                self._paths[label] = f"{self._folder}/{name}"
+                self._next_number = int(number) + 1
+        return list(self._paths)
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, rows_per_file: int | None = None) -> None:
         """Add a batch, over whatever a stopped attempt at it left. A known label is skipped."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-': {label!r}")
-        labels = self.labels()
-        if label not in labels:
-            writer = rows.select(*self.schema.names).write.mode("overwrite")
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self._folder}/{len(labels):09d}-{label}")
+        if label in self.labels():
+            return
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if rows_per_file is not None:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{self._folder}/{self._next_number:09d}-{label}")
 
     def read(self, labels: Sequence[str]) -> DataFrame:
         """The rows of the finished batches with these labels."""
         if not labels:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self._spark.range(0).select(*nulls).limit(0)
-        paths = self._paths()
-        return self._spark.read.schema(self.schema).parquet(*(paths[label] for label in labels))
+        if any(label not in self._paths for label in labels):
+            self.labels()
+        paths = (self._paths[label] for label in labels)
+        return self._spark.read.schema(self.schema).parquet(*paths)
 
-    def _paths(self) -> dict[str, str]:
-        names = finished_subfolders(self._spark, self._folder)
-        return {name.partition("-")[2]: f"{self._folder}/{name}" for name in names}
+    def _unseen(self) -> str:
+        return f"{self._next_number:09d}-*" if self._paths else "[0-9]*-*"

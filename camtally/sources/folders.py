@@ -5,14 +5,14 @@ from pyspark.sql import SparkSession
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system of `path`, and the path in its absolute form."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(hadoop_path)
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders that a Spark write has completed."""
-    file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
+def finished_subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names of the matching subfolders that a Spark write has completed."""
+    file_system, markers = _resolve(spark, f"{folder}/{pattern}/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 

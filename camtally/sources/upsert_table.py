@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.operators.dedup import greatest_per_key
 from camtally.operators.joins import join_on
 from camtally.sources.batch_log import BatchLog
 
+STORED = "stored"
+
+# After this many upserts all current rows are written as one batch, so that reads stay short.
+SNAPSHOT_EVERY = 16
+
 _VERSION = "_version"
 _SNAPSHOT = "snapshot-after-"
 
@@ -18,8 +23,7 @@ class UpsertTable:
     """The table in `folder`, with one current row per value of `keys`.
 
     Every upsert is one batch of a `BatchLog`, and a key's current row is the one in its latest
-    batch. After `snapshot_every` upserts all current rows are written as one batch, so that a
-    reader never has to combine more than that.
+    batch. The columns `notes` describe a change and not the row, so only `written_by` has them.
     """
 
     def __init__(
@@ -28,11 +32,11 @@ class UpsertTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        notes: Sequence[str] = (),
     ):
         self._log = BatchLog(spark, folder, schema)
         self._keys = keys
-        self._snapshot_every = snapshot_every
+        self._columns = [name for name in self._log.schema.names if name not in notes]
 
     def labels(self) -> list[str]:
         """The labels of the finished upserts, oldest first."""
@@ -42,12 +46,12 @@ class UpsertTable:
         """Make `rows`, at most one per key, current. A label that was applied before is skipped."""
         self._log.append(rows, label)
         live = self._live_labels()
-        if len(live) > self._snapshot_every:
+        if len(live) > SNAPSHOT_EVERY:
             self._log.append(self.read(), _SNAPSHOT + live[-1])
 
-    def written_by(self, label: str) -> DataFrame:
-        """The rows of one finished upsert."""
-        return self._log.read([label])
+    def written_by(self, *labels: str) -> DataFrame:
+        """The rows of these finished upserts."""
+        return self._log.read(labels)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -55,21 +59,35 @@ class UpsertTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of `wanted`, whose columns are some of the keys."""
-        return self.latest(join_on(self.versions(), wanted, wanted.columns, "left_semi"))
+        return self.latest(self._versions_of(wanted))
+
+    def compare(self, incoming: DataFrame, summary: Column) -> DataFrame:
+        """Aggregate the `incoming` rows of each key to a `summary`, next to its current row.
+
+        That row is the struct `STORED`, which is null for a new key.
+        """
+        values = [name for name in self._columns if name not in self._keys]
+        stored = self._versions_of(incoming.select(*self._keys)).select(
+            *self._keys, F.struct(_VERSION, *values).alias(STORED)
+        )
+        together = incoming.unionByName(stored, allowMissingColumns=True)
+        return together.groupBy(*self._keys).agg(summary, F.max(STORED).alias(STORED))
 
     def versions(self) -> DataFrame:
         """Current and superseded rows. Narrow them down, then pass them to `latest`."""
-        batches = [
-            self._log.read([label]).withColumn(_VERSION, F.lit(version))
-            for version, label in enumerate(self._live_labels())
-        ]
-        return reduce(DataFrame.union, batches) if batches else self._log.read([])
+        batches = [self.written_by(label) for label in self._live_labels()] or [self.written_by()]
+        numbered = (rows.withColumn(_VERSION, F.lit(at)) for at, rows in enumerate(batches))
+        return reduce(DataFrame.union, numbered).select(*self._columns, _VERSION)
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """The newest of each key's rows among `versions`."""
         if len(self._live_labels()) > 1:
             versions = greatest_per_key(versions, self._keys, [_VERSION])
-        return versions.select(*self._log.schema.names)
+        return versions.drop(_VERSION)
+
+    def _versions_of(self, wanted: DataFrame) -> DataFrame:
+        """If `wanted` passes Spark's size check for a broadcast, the table is not shuffled."""
+        return join_on(self.versions(), wanted.distinct(), wanted.columns, "left_semi")
 
     def _live_labels(self) -> list[str]:
         """The latest snapshot, if any, and the upserts after it."""

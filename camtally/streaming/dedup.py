@@ -1,7 +1,10 @@
 """Dropping repeated detections from a stream: for good, or for an hour."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,11 +18,10 @@ from camtally.model import (
     DETECTION_SCHEMA,
     INBOX_SCHEMA,
     RECEIVED,
-    TIME,
 )
 from camtally.sources.batch_log import BatchLog
 from camtally.sources.sinks import output_folder
-from camtally.sources.tables import read_detections, read_table
+from camtally.sources.tables import table_path
 from camtally.sources.workspace import checkpoint_measured
 from camtally.streaming.job import StreamJob, batch_label
 
@@ -30,10 +32,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key on a stream.
 
     Streaming deduplication combines nothing before its shuffle, so a hot key would go to one
-    task whole. It is therefore first thinned to one row per input partition.
+    task whole. Each Arrow batch of input is therefore first thinned to one row per key.
     """
-    salted = stream.withColumn("_input", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_input"]).drop("_input").dropDuplicates([*keys])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_at", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
 
 
 class UniqueDetections(StreamJob):
@@ -75,6 +83,16 @@ class ResendFilter(StreamJob):
     def result(self) -> DataFrame:
         return self.passed.read(self.passed.labels())
 
+    def replay(self, table: str, batches: int = 3) -> DataFrame:
+        """Land the stored `table` as consecutive periods of receipt, and run after each one."""
+        rows, received = self._read_stored(table), F.col(RECEIVED)
+        cuts = rows.approxQuantile(RECEIVED, [n / batches for n in range(1, batches)], 0.01)
+        for number, cut in enumerate([*map(int, cuts), sys.maxsize]):
+            self._landed.append(rows.where(received <= cut), f"period-{number}")
+            self.catch_up(self._landing)
+            rows = rows.where(received > cut)
+        return self.result()
+
     def _filter(self, batch: DataFrame, batch_id: int) -> None:
         # Of an id's rows in one slot only the first can pass, so a hot id shrinks to one row
         # per slot before the window sees it.
@@ -100,10 +118,10 @@ class ResendFilter(StreamJob):
 def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the detections, passing on each id once."""
     job = UniqueDetections(spark, output_folder(spark, output, "stream-unique"))
-    return job.replay(read_detections(spark, data_dir), TIME)
+    return job.replay(table_path(data_dir, "detections"))
 
 
 def stream_dedup_recent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the inbox, suppressing resends while remembering each id for only an hour."""
     job = ResendFilter(spark, output_folder(spark, output, "stream-resends"))
-    return job.replay(read_table(spark, data_dir, "detection_inbox"), RECEIVED)
+    return job.replay(table_path(data_dir, "detection_inbox"))

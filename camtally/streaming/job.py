@@ -1,16 +1,16 @@
 """What all streaming jobs share: their source, their checkpoint and how they are started."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from camtally.session import is_single_machine
+from camtally.sources.batch_log import BatchLog
 from camtally.sources.tables import require_schema
-from camtally.sources.workspace import new_folder
 
 # State without a watermark outgrows the heap, so it is kept on disk and saved as change logs.
 _STATE_DEFAULTS = {
@@ -30,6 +30,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._landed = BatchLog(spark, f"{folder}/landing", self.input_schema)
+        self._landing = f"{folder}/landing/*"
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -55,22 +57,25 @@ class StreamJob(ABC):
         """Process the files that have landed since the last run, then stop."""
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()
 
-    def replay(self, table: DataFrame, time: str, deliveries: int = 3) -> DataFrame:
-        """Feed a stored table to a new job as consecutive periods of `time`; return the result.
+    def replay(self, table: str, batches: int = 3) -> DataFrame:
+        """Stream the stored Parquet `table` through the job in `batches`, and return the result.
 
-        The job is run once after each period has landed, as a scheduler would run it.
+        A folder with enough files is read where it lies. Otherwise it is first copied into more.
         """
-        require_schema(table, self.input_schema)
-        landing = new_folder(self.spark, "landing")
-        cuts = table.approxQuantile(time, [n / deliveries for n in range(1, deliveries)], 0.01)
-        for cut in map(int, cuts):
-            table.where(F.col(time) <= cut).write.mode("append").parquet(landing)
-            self.catch_up(landing)
-            table = table.where(F.col(time).isNull() | (F.col(time) > cut))
-        table.write.mode("append").parquet(landing)
-        self.catch_up(landing)
+        rows = self._read_stored(table)
+        file_count = len(rows.inputFiles())
+        if file_count < batches:
+            wanted = batches * self.spark.sparkContext.defaultParallelism
+            self._landed.append(rows, "table", rows_per_file=rows.count() // wanted + 1)
+            table, file_count = self._landing, len(self._landed.read(["table"]).inputFiles())
+        self.catch_up(table, files_per_batch=math.ceil(file_count / batches))
         return self.result()
 
+    def _read_stored(self, table: str) -> DataFrame:
+        rows = self.spark.read.parquet(table)
+        require_schema(rows, self.input_schema)
+        return rows
+
 
 def batch_label(batch_id: int) -> str:
     """The label under which a micro-batch's writes are recognised if it is run again."""

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from camtally.functions.validity import is_valid
-from camtally.model import COUNT, INBOX_SCHEMA, ITEM, LOCATION_NAME, PAIR, RANK, RECEIVED
+from camtally.model import COUNT, INBOX_SCHEMA, ITEM, LOCATION_NAME, PAIR, RANK
 from camtally.operators.names import with_location_names
 from camtally.operators.ranking import most_first, top_ranked
 from camtally.plans.inbox.store import RunningCounts
 from camtally.sources.sinks import output_folder, publish
-from camtally.sources.tables import read_table
+from camtally.sources.tables import read_table, table_path
 from camtally.streaming.job import StreamJob, batch_label
 
 _REPORT_SCHEMA = f"{LOCATION_NAME} string, {RANK} int, {ITEM} string, {COUNT} bigint"
@@ -49,4 +49,4 @@ def stream_top_items_report(
     """Stream the inbox, and return the last report published."""
     locations = read_table(spark, data_dir, "geo_locations")
     job = LiveReport(spark, output_folder(spark, output, "stream-report"), locations, top_x)
-    return job.replay(read_table(spark, data_dir, "detection_inbox"), RECEIVED)
+    return job.replay(table_path(data_dir, "detection_inbox"))

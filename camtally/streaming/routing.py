@@ -10,7 +10,7 @@ from camtally.model import DELIVERY, INBOX_SCHEMA, LOCATION, LOCATION_NAME, RECE
 from camtally.operators.joins import Lookup
 from camtally.operators.names import location_names
 from camtally.sources.sinks import output_folder
-from camtally.sources.tables import read_table
+from camtally.sources.tables import read_table, table_path
 from camtally.streaming.job import StreamJob
 
 _ROUTED_SCHEMA = f"{INBOX_SCHEMA}, {LOCATION_NAME} string, delay_ms bigint, route string"
@@ -44,9 +44,11 @@ class InboxRouter(StreamJob):
         return self.spark.read.schema(_ROUTED_SCHEMA).parquet(f"{self.folder}/routes")
 
 
-def stream_inbox_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_inbox_routing(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream the inbox into one folder per route, and list where each delivery went."""
     locations = read_table(spark, data_dir, "geo_locations")
     job = InboxRouter(spark, output_folder(spark, output, "stream-routes"), locations)
-    routed = job.replay(read_table(spark, data_dir, "detection_inbox"), RECEIVED)
+    routed = job.replay(table_path(data_dir, "detection_inbox"))
     return routed.select(DELIVERY, "route", "delay_ms", LOCATION_NAME)

@@ -17,7 +17,7 @@ from camtally.operators.spans import (
     with_run_start,
 )
 from camtally.sources.sinks import output_folder
-from camtally.sources.tables import read_detections
+from camtally.sources.tables import table_path
 from camtally.sources.upsert_table import UpsertTable
 from camtally.sources.workspace import checkpoint
 from camtally.streaming.job import StreamJob, batch_label
@@ -113,4 +113,4 @@ def stream_camera_sessions(
 ) -> DataFrame:
     """Stream the detections into each camera's periods of continuous activity."""
     job = CameraSessions(spark, output_folder(spark, output, "stream-sessions"))
-    return job.replay(read_detections(spark, data_dir), TIME)
+    return job.replay(table_path(data_dir, "detections"))

@@ -16,14 +16,13 @@ from camtally.model import (
     LOCATION,
     PAIR,
     RANK,
-    RECEIVED,
     ROWS,
     TIME,
 )
 from camtally.operators.counting import count_by
 from camtally.operators.ranking import most_first, top_ranked
 from camtally.sources.sinks import output_folder
-from camtally.sources.tables import read_detections, read_table
+from camtally.sources.tables import table_path
 from camtally.sources.upsert_table import UpsertTable
 from camtally.sources.workspace import checkpoint
 from camtally.streaming.dedup import first_arrivals
@@ -125,21 +124,26 @@ class TrendingItems(LiveTally):
     def rows_to_store(self, changed: DataFrame) -> DataFrame:
         """Counts only grow, so a window's new leaders are among its old and its changed items."""
         changed = checkpoint(changed)
-        leaders = self.table.lookup(changed.select(_WINDOW).distinct()).drop(RANK)
-        contenders = leaders.unionByName(changed).groupBy(_WINDOW, ITEM).agg(F.max(_IDS).alias(_IDS))
-        return top_ranked(contenders, most_first(ITEM, count=_IDS), self.top_x, [_WINDOW])
+        leaders = self.table.lookup(changed.select(_WINDOW)).drop(RANK)
+        contenders = leaders.unionByName(changed)
+        counts = contenders.groupBy(_WINDOW, ITEM).agg(F.max(_IDS).alias(_IDS))
+        return top_ranked(counts, most_first(ITEM, count=_IDS), self.top_x, [_WINDOW])
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream the detections into hourly counts per location, correcting hours as late rows come."""
     job = HourlyCounts(spark, output_folder(spark, output, "stream-hourly"))
-    return job.replay(read_detections(spark, data_dir), TIME)
+    return job.replay(table_path(data_dir, "detections"))
 
 
-def stream_pair_register(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_pair_register(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream the detections into a register of each pair's first and last sighting."""
     job = PairRegister(spark, output_folder(spark, output, "stream-register"))
-    return job.replay(read_detections(spark, data_dir), TIME)
+    return job.replay(table_path(data_dir, "detections"))
 
 
 def stream_sliding_top_items(
@@ -147,4 +151,4 @@ def stream_sliding_top_items(
 ) -> DataFrame:
     """Stream the inbox into the top items of the last hour, for every quarter of an hour."""
     job = TrendingItems(spark, output_folder(spark, output, "stream-trending"))
-    return job.replay(read_table(spark, data_dir, "detection_inbox"), RECEIVED)
+    return job.replay(table_path(data_dir, "detection_inbox"))

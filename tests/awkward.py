@@ -16,7 +16,7 @@ LOCATIONS = [-7, 0, *range(1, 22), 2**40]
 PLAIN_ITEMS = ["cat", "dog", "bus", "van", "kite", "pram"]
 ODD_ITEMS = [
     *(None, None, "", " ", "\t\n", "Cat", " cat\t", "c  at", "c at", "a:b", ":", '"quoted"\n'),
-    *("café", "café", "CAFÉ", "ｖ", "\U0001f6f4", " cat", "x" * 5000),
+    *("caf\u00e9", "cafe\u0301", "CAF\u00c9", "\uff56", "\U0001f6f4", "\u00a0cat", "x" * 5000),
 ]
 THRESHOLDS_MS = [1000, 5000, MINUTE_MS, HOUR_MS, 72 * HOUR_MS]
 GAPS_MS = [0, 1, *(limit + off for limit in THRESHOLDS_MS for off in (-1, 0, 1))]
@@ -139,7 +139,7 @@ def _locations() -> list[tuple]:
         4: ["", None],
         5: ["Cedar", "Cedar"],
         6: ["", "Elm"],
-        7: ["ｖ", "\U0001f6f4"],
+        7: ["\uff56", "\U0001f6f4"],
         8: ["cedar"],
         9: [" "],
         10: ["Fir"],

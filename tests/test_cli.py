@@ -47,8 +47,9 @@ def test_a_report_per_location_with_a_renamed_column(stop, awkward_dir, tmp_path
 
 
 def test_the_session_is_stopped_after_a_failure(stop, awkward_dir, tmp_path):
+    options = ["--top-x", "1", "--role", "item=absent"]
     with pytest.raises(SchemaError):
-        cli.main(report_arguments(awkward_dir, tmp_path) + ["--top-x", "1", "--role", "item=absent"])
+        cli.main(report_arguments(awkward_dir, tmp_path) + options)
     stop.assert_called_once()
 
 
@@ -62,7 +63,8 @@ def test_wrong_arguments_start_no_session(stop, tmp_path, options):
 @pytest.mark.parametrize("job", ["top_x_global", "top_items_report"])
 def test_a_job_runs_by_name_on_generated_tables(stop, tmp_path, job):
     tables, output = str(tmp_path / "tables"), tmp_path / "out"
-    cli.main(["generate", "--output", tables, "--detection-count", "300", "--location-count", "150"])
+    sizes = ["--detection-count", "300", "--location-count", "150"]
+    cli.main(["generate", "--output", tables, *sizes])
     cli.main([job, "--data-dir", tables, "--output", str(output), "--top-x", "4"])
     assert len(rows_in_file_order(output)) == 4
 

@@ -99,12 +99,14 @@ def test_sampled_counts(spark, data_dir):
 def test_the_sample_ignores_order_and_repeats(spark, awkward_dir):
     detections = read_detections(spark, awkward_dir)
     sampled = rows_of(frequencies.sample_counts(detections))
-    assert rows_of(frequencies.sample_counts(detections.union(detections).repartition(7))) == sampled
+    doubled = detections.union(detections).repartition(7)
+    assert rows_of(frequencies.sample_counts(doubled)) == sampled
     assert rows_of(frequencies.sample_counts(detections, seed=1)) != sampled
 
 
 def test_the_screen_misses_no_known_id_and_passes_few_others(spark, data_dir, tmp_path):
-    exact = """SELECT detection_oid, count(*), detection_oid IN (SELECT detection_oid FROM detections)
+    exact = """SELECT detection_oid, count(*),
+            detection_oid IN (SELECT detection_oid FROM detections)
         FROM detection_inbox WHERE detection_oid IS NOT NULL GROUP BY detection_oid"""
     is_known = by_key(sql_rows(data_dir, exact))
     flagged = by_key(jobs.seen_id_screen(spark, data_dir, tmp_path).collect())

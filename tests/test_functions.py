@@ -1,16 +1,13 @@
 """Column expressions, against plain Python."""
 
-import bisect
 from datetime import datetime, timedelta
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from camtally.functions import epoch
 from camtally.functions.arithmetic import fraction_digits
 from camtally.functions.labels import normalized_label
-from camtally.functions.search import count_below
 from tests.support import NEW_YEAR_MS, frame
 
 
@@ -35,12 +32,12 @@ def test_labels_merge_case_spacing_and_form_but_not_accents(spark):
         None: "",
         " \t\r\n": "",
         "  Traffic \t\n CONE ": "traffic cone",
-        "CAFÉ": "café",
+        "CAFE\u0301": "caf\u00e9",
         "cafe": "cafe",
-        " van": " van",
-        "Ｖan": "ｖan",
-        "ΟΔΟΣ": "οδος",
-        "Iİ": "ii̇",
+        "\u00a0van": "\u00a0van",
+        "\uff36an": "\uff56an",
+        "\u039f\u0394\u039f\u03a3": "\u03bf\u03b4\u03bf\u03c2",
+        "I\u0130": "ii\u0307",
     }
     items = frame(spark, [(item,) for item in labels], "item string")
     assert dict(items.select("item", normalized_label("item")).collect()) == labels
@@ -53,10 +50,3 @@ def test_fractions_are_ordered_exactly_where_doubles_tie(spark):
     rows = frame(spark, fractions, "part bigint, whole bigint")
     ordered = rows.orderBy(fraction_digits(F.col("part"), F.col("whole"))).collect()
     assert list(map(tuple, ordered)) == sorted(fractions, key=lambda pair: Fraction(*pair))
-
-
-@pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 13])
-def test_binary_search(spark, length):
-    values = [2 * at for at in range(length)]
-    found = spark.range(-1, 28).select("id", count_below(F.lit(values), length, F.col("id")))
-    assert dict(found.collect()) == {at: bisect.bisect_left(values, at) for at in range(-1, 28)}

@@ -1,4 +1,4 @@
-"""Learned results, judged on held-out rows, against exact solutions, or on planted faults."""
+"""Learned results, checked on held-out rows, against exact solutions, or on planted faults."""
 
 import math
 import random
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from camtally import jobs
 from camtally.functions.epoch import DAY_MS, HOUR_MS
+from camtally.operators.dedup import unique_detections
 from camtally.plans.learning.clusters import cluster_locations
 from camtally.plans.learning.faults import score_cameras
 from camtally.plans.learning.forecast import forecast_week
@@ -120,12 +121,10 @@ def test_suggestions_beat_the_commonest_item_on_later_rows(spark, data_dir):
 
 
 def test_held_out_items_never_inform_a_suggestion(spark, awkward_dir):
-    detections = read_detections(spark, awkward_dir).groupBy("detection_oid").agg(
-        F.min(F.struct("*")).alias("row")
-    )
-    detections = detections.select("row.*")
+    detections = unique_detections(read_detections(spark, awkward_dir))
     is_later = F.col("timestamp_detected") >= FOURTH_WEEK_MS
-    altered = detections.withColumn("item_name", F.when(is_later, "x").otherwise(F.col("item_name")))
+    relabelled = F.when(is_later, "x").otherwise(F.col("item_name"))
+    altered = detections.withColumn("item_name", relabelled)
     first, second = (suggest_items(rows, FOURTH_WEEK) for rows in (detections, altered))
     assert rows_of(first.drop("item_name")) == rows_of(second.drop("item_name"))
 
@@ -156,12 +155,12 @@ def test_planted_faults_are_found_and_named(spark):
     for camera in range(60):
         for day in range(28):
             fault = faults.get(camera) if day >= 21 else None
+            location = 99 if fault == "moved" else camera % 5
             hours = range(6) if fault == "rhythm" else range(6, 24)
             items = "uvwxyz" if fault == "mix" else "a" if fault == "stuck" else "abcdef"
             for hour in chance.sample(hours, 0 if fault == "quiet" else 4):
                 time = (0 if fault == "clock" else NEW_YEAR_MS) + day * DAY_MS + hour * HOUR_MS
-                burst = [(99 if fault == "moved" else camera % 5, camera, chance.choice(items), time)]
-                seen += burst * chance.randint(1, 3)
+                seen += [(location, camera, chance.choice(items), time)] * chance.randint(1, 3)
     register = frame(spark, [(camera, "name", camera % 5) for camera in range(60)], CAMERA_SCHEMA)
     scores = score_cameras(frame(spark, numbered(seen)), register).collect()
     assert {row[0]: row.likely_fault for row in scores if row.likely_fault} == faults

@@ -9,8 +9,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from camtally.operators import joins, neighbours, ordering
-from camtally.operators.graph import connected_components, page_rank
+from camtally.operators import joins, neighbours, ordering, page_rank
+from camtally.operators.components import connected_components
 from camtally.operators.itemsets import frequent_sets
 from camtally.operators.joins import Lookup
 from camtally.operators.ordering import OrderedRows
@@ -28,21 +28,23 @@ def largest_partition(rows):
 
 
 @pytest.mark.parametrize("within", [[], ["label"]])
-def test_running_totals_and_predecessors_cross_range_borders(spark, chance, monkeypatch, within):
+def test_positions_totals_and_predecessors_cross_range_borders(spark, chance, monkeypatch, within):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 50)
-    labels = ["hot"] * 6 + [None, "", '"\n', "ｖ", "\U0001f6f4"]
+    labels = ["hot"] * 6 + [None, "", '"\n', "\uff56", "\U0001f6f4"]
     data = [(chance.choice(labels), chance.choice([None, 1, 1, 2]), at) for at in range(1000)]
-    rows = OrderedRows.of(frame(spark, data, "label string, tie int, id int"), ["tie", "id"], within)
-    result = rows.with_previous("before").with_running_totals({"total": F.col("id")}).rows()
-
-    expected, totals, last = [], Counter(), {}
+    expected, passed = [], defaultdict(list)
     for label, _, at in sorted(data, key=lambda row: (row[1] or 0, row[2])):
-        group = label if within else None
-        totals[group] += at
-        expected.append((at, last.get(group), totals[group]))
-        last[group] = at
-    assert_same_rows(result.select("id", "before.id", "total").collect(), expected)
-    assert largest_partition(result) < 100
+        earlier = passed[label if within else None]
+        expected.append((at, len(earlier) + 1, sum(earlier) + at, earlier[-1] if earlier else None))
+        earlier.append(at)
+
+    rows = frame(spark, data, "label string, tie int, id int")
+    ordered = OrderedRows.of(rows, ["tie", "id"], within)
+    numbered = ordered.with_position("position").rows()
+    summed = ordered.with_previous("before").with_running_total("total", F.col("id")).rows()
+    result = numbered.join(summed, "id").select("id", "position", "total", "before.id")
+    assert_same_rows(result.collect(), expected)
+    assert largest_partition(summed) < 100
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -97,13 +99,16 @@ def test_components_of_long_chains_and_a_hub(spark, chance):
     assert rows_of(found) == expected
 
 
-def test_page_rank_with_cycles_a_hub_and_dead_ends(spark, chance):
+@pytest.mark.parametrize("edges_per_part", [1000, 20])
+def test_page_rank_with_cycles_hubs_and_dead_ends(spark, chance, monkeypatch, edges_per_part):
+    monkeypatch.setattr(page_rank, "_EDGES_PER_PART", edges_per_part)
     weights = {(1, 2): 1, (2, 1): 1, (3, 4): 1, (4, 5): 1, (5, 3): 1, (6, 3): 2, (6, 7): 5}
     weights |= {(leaf, 1): 1 for leaf in range(100, 300)}
+    weights |= {(360, leaf): leaf for leaf in range(100, 300)}
     weights |= {(node, node + 1): 1 for node in range(300, 360)}
     weights |= {tuple(chance.sample(range(10, 40), 2)): chance.randint(1, 9) for _ in range(60)}
     edges = [(*edge, weight) for edge, weight in weights.items()]
-    scores = page_rank(frame(spark, edges, "source bigint, target bigint, weight bigint"))
+    scores = page_rank.page_rank(frame(spark, edges, "source bigint, target bigint, weight bigint"))
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(edges), rel=0.01)
 
 
@@ -129,7 +134,8 @@ def test_frequent_sets_with_baskets_wider_than_one_row_takes(spark, chance):
     ]
     data = [(at, item) for at, basket in enumerate(baskets) for item in [*basket, basket[0], None]]
     rows = frame(spark, [*data, (-1, None)], "basket int, item string")
-    assert_same_rows(frequent_sets(rows, ["basket"], "item", 2, Fraction(1, 100)).collect(), expected)
+    found = frequent_sets(rows, ["basket"], "item", min_count=2, min_share=Fraction(1, 100))
+    assert_same_rows(found.collect(), expected)
 
 
 def test_nearest_neighbours_across_blocks_with_ties_and_loners(spark, chance, monkeypatch):

@@ -17,7 +17,7 @@ from tests.support import (
     write_file,
 )
 
-SEEN = [(1, 10, "cat"), (1, 11, "cat"), (1, 12, "cat"), (2, 20, "dog"), (2, 21, "dog"), (3, 30, "owl")]
+SEEN = [(1, 1, "cat"), (1, 2, "cat"), (1, 3, "cat"), (2, 4, "dog"), (2, 5, "dog"), (3, 6, "owl")]
 PLACES = [(1, "Harbour"), (2, "Market"), (3, "Park")]
 REPORT = [("Harbour", 1, "cat"), ("Market", 2, "dog"), ("Park", 3, "owl")]
 REPORT_TYPES = [("geographical_location", "string"), ("item_rank", "int"), ("item_name", "string")]

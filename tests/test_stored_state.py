@@ -25,8 +25,9 @@ from tests.support import (
 ENTRY = "key string, value int"
 
 
-def test_the_latest_upsert_of_each_key_wins_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ENTRY, ["key"], snapshot_every=2)
+def test_the_latest_upsert_of_each_key_wins_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("camtally.sources.upsert_table.SNAPSHOT_EVERY", 2)
+    table = UpsertTable(spark, str(tmp_path), ENTRY, ["key"])
     expected = {}
     for number, keys in enumerate([["a", "b", None], ["a"], [], [None, "c"], ["b"], ["a"]]):
         table.upsert(frame(spark, [(key, number) for key in keys], ENTRY), f"load-{number}")
@@ -129,7 +130,8 @@ def test_a_backfill_touches_only_the_affected_dates(spark, tmp_path):
         return set((tmp_path / "reports" / f"report_date=1970-01-0{day + 1}").glob("*.parquet"))
 
     reports = DailyReports(spark, str(tmp_path))
-    reports.apply(frame(spark, [(1, 1, n, "cat", n * DAY_MS + 9) for n in (1, 2, 3)]), STARTING_LOAD)
+    one_a_day = [(1, 1, day, "cat", day * DAY_MS + 9) for day in (1, 2, 3)]
+    reports.apply(frame(spark, one_a_day), STARTING_LOAD)
     before = {day: files(day) for day in (1, 2)}
     late = [(1, 1, 1, "cat", DAY_MS), (1, 1, 9, "cat", 2 * DAY_MS), (1, 1, 3, "cat", 0)]
     for load in ("late", "resent"):

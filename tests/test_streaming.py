@@ -72,7 +72,7 @@ def test_the_live_report_recovers_from_a_stop_between_its_writes(spark, awkward_
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_BYTES, 0])
-def test_routes_hold_every_whole_row_once(spark, awkward_dir, tmp_path, monkeypatch, broadcast_limit):
+def test_routes_hold_every_row_once(spark, awkward_dir, tmp_path, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     job = InboxRouter(spark, str(tmp_path / "job"), read_table(spark, awkward_dir, "geo_locations"))
     land_with_a_lost_commit(job, tmp_path, deliveries(awkward_dir, "detection_inbox", 3))
