@@ -13,8 +13,7 @@ from camtally.operators.roles import ColumnRoles
 from camtally.plans.reports.top_items import run_report
 from camtally.plans.synthetic.generator import generate_tables
 from camtally.session import ENVIRONMENTS, build_session
-from camtally.sources.folders import require_apart
-from camtally.sources.sinks import publish
+from camtally.sources.sinks import output_folder, publish
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -102,7 +101,7 @@ def _run_job(
     job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, output: str, **settings
 ) -> None:
     """Let a job that writes use `output`; publish the result of any other there."""
-    require_apart(spark, output, data_dir)
+    output = output_folder(spark, output, data_dir)
     if "output" in inspect.signature(job).parameters:
         job(spark, data_dir, output, **settings)
     else:

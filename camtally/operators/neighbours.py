@@ -75,7 +75,7 @@ def _blocked_unit_vectors(entries: DataFrame) -> tuple[DataFrame, int]:
     block_size = min(_MAX_BLOCK_SIZE, 4 * math.isqrt(count) + 1)
     in_order = OrderedRows.of(owners, ["strongest", "strength", OWNER], size=count)
     block = F.floor((F.col("position") - 1) / block_size).alias("block")
-    blocks = in_order.with_position("position").rows()
+    blocks = in_order.numbered("position")
 
     shared = count_by(entries, FEATURE, name="owners").where(F.col("owners") > 1)
     numbers = shared.select(FEATURE, F.monotonically_increasing_id().alias("number"))

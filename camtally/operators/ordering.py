@@ -77,31 +77,29 @@ class OrderedRows:
         )
         return replace(self, _rows=self._placed().withColumn(name, previous), _is_placed=True)
 
-    def with_position(self, name: str) -> "OrderedRows":
-        """Add the row's position in its group, from 1."""
+    def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
+        return self._rows.drop(_RANGE)
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows in order, across and within partitions, with their position in the group."""
         if self._within:
-            return self.with_running_total(name, F.lit(1))
+            return self.summed(name, F.lit(1))
         place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) + 1
-        return self._carry_over(self._sorted().withColumn(name, place), name, F.lit(1))
+        in_range = self._placed().sortWithinPartitions(*self._order).withColumn(name, place)
+        return self._carry_over(in_range, name, F.lit(1))
 
-    def with_running_total(self, name: str, amount: Column) -> "OrderedRows":
-        """Add the sum of `amount` in the group, up to and including the row."""
+    def summed(self, name: str, amount: Column) -> DataFrame:
+        """The rows in order, with the group's sum of `amount` up to and including each."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         in_range = self._placed().withColumn(name, F.sum(amount).over(so_far))
         return self._carry_over(in_range, name, amount)
 
-    def rows(self) -> DataFrame:
-        """The rows with their added columns."""
-        return self._rows.drop(_RANGE)
-
-    def sorted_rows(self) -> DataFrame:
-        """The rows with their added columns, sorted across and within partitions."""
-        return self._sorted().drop(_RANGE)
-
-    def _carry_over(self, in_range: DataFrame, name: str, amount: Column) -> "OrderedRows":
+    def _carry_over(self, in_range: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add to each range's own running total the amounts of the group's earlier ranges."""
         amounts = self._rows
         if self._is_placed:
+            # The amounts may come from the predecessors, which are too costly to find twice.
             amounts = in_range = checkpoint(in_range)
         groups = [*self._within, _RANGE]
         by_range = Window.partitionBy(*self._within).orderBy(_RANGE)
@@ -116,7 +114,7 @@ class OrderedRows:
         )
         total = F.col(name) + F.coalesce("_carried", F.lit(0))
         totals = join_on(in_range, F.broadcast(carried), groups, "left").withColumn(name, total)
-        return replace(self, _rows=totals.drop("_carried"), _is_placed=True)
+        return totals.drop("_carried", _RANGE)
 
     def _placed(self) -> DataFrame:
         """The rows with range i in partition i."""
@@ -124,9 +122,6 @@ class OrderedRows:
             return self._rows
         return self._rows.repartitionById(self._range_count, _RANGE)
 
-    def _sorted(self) -> DataFrame:
-        return self._placed().sortWithinPartitions(*self._within, *self._order)
-
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._within, _RANGE).orderBy(*self._order)
 

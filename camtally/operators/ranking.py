@@ -29,7 +29,7 @@ def rank_all(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), name: str = RANK
 ) -> DataFrame:
     """Number all rows of each group from 1, as a bigint."""
-    return OrderedRows.of(rows, order, within).with_position(name).rows()
+    return OrderedRows.of(rows, order, within).numbered(name)
 
 
 def top_ranked(

@@ -41,7 +41,7 @@ def with_repeated_ids(rows: DataFrame, key: str, ratio: float, seed: int, name:
     size = rows.count()
     fresh = max(1, math.floor(size * (1 - Fraction(str(ratio)))))
     shuffled = OrderedRows.of(rows, [draw_bits(seed, "shuffle", key), key], size=size)
-    placed = materialize(shuffled.with_position("_place").rows(), "shuffled")
+    placed = materialize(shuffled.numbered("_place"), "shuffled")
 
     keepers = placed.where(F.col("_place") <= fresh).withColumn(name, F.col(key))
     borrowers = (

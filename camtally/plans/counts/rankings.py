@@ -15,7 +15,7 @@ from camtally.sources.tables import read_detections
 def complete_ranking(detections: DataFrame) -> DataFrame:
     """Every pair with its rank by unique detections, in rank order."""
     pairs = OrderedRows.of(unique_pair_counts(detections), most_first(*PAIR))
-    return pairs.with_position(RANK).sorted_rows().withColumn(RANK, F.col(RANK).cast("int"))
+    return pairs.numbered(RANK).withColumn(RANK, F.col(RANK).cast("int"))
 
 
 def coverage_by_percent(pair_counts: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def coverage_by_percent(pair_counts: DataFrame) -> DataFrame:
 def rank_global(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the ranking of all pairs; its files, read in name order, are in rank order."""
     ranking = complete_ranking(read_detections(spark, data_dir))
-    return publish(ranking, output_folder(spark, output, "ranking"))
+    return publish(ranking, output_folder(spark, output, data_dir))
 
 
 def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def counts_across_feeds(*feeds: DataFrame) -> DataFrame:
 def dedup_by_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the detections with exactly one whole row per id."""
     kept = unique_detections(read_detections(spark, data_dir))
-    return publish(kept, output_folder(spark, output, "unique-detections"))
+    return publish(kept, output_folder(spark, output, data_dir))
 
 
 def count_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

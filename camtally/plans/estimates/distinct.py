@@ -47,4 +47,4 @@ def approx_weekly_item_reach(
 ) -> DataFrame:
     """Store daily sketches, and estimate from them how many cameras saw each item per week."""
     sketches = daily_camera_sketches(read_detections(spark, data_dir))
-    return weekly_reach(publish(sketches, output_folder(spark, output, "camera-sketches")))
+    return weekly_reach(publish(sketches, output_folder(spark, output, data_dir)))

@@ -64,7 +64,7 @@ def daily_report_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 25
 ) -> DataFrame:
     """Publish the daily reports, then redo and return those that the inbox affects."""
-    reports = DailyReports(spark, output_folder(spark, output, "daily-reports"), top_x)
+    reports = DailyReports(spark, output_folder(spark, output, data_dir), top_x)
     reports.apply(read_detections(spark, data_dir), STARTING_LOAD)
     inbox = read_table(spark, data_dir, "detection_inbox")
     reports.apply(inbox.where(is_valid()), new_label("inbox"))

@@ -26,4 +26,4 @@ def validate_deliveries(inbox: DataFrame, folder: str) -> DataFrame:
 def inbox_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass on the inbox's valid rows and quarantine the rest with a reason."""
     inbox = read_table(spark, data_dir, "detection_inbox")
-    return validate_deliveries(inbox, output_folder(spark, output, "validated-inbox"))
+    return validate_deliveries(inbox, output_folder(spark, output, data_dir))

@@ -1,6 +1,9 @@
 """Kinds of location, learned by k-means from their mix of items."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from camtally.sources.tables import read_detections
 from camtally.sources.workspace import checkpoint_counted
 
 _CLUSTER = "cluster_no"
+_STARTS = 3
 _MAX_ITERATIONS = 100
 
 # The starting centres are sampled per partition, so reruns agree only on a fixed layout.
@@ -41,8 +45,7 @@ def cluster_locations(detections: DataFrame, kinds: int = 8, seed: int = DEFAULT
     if location_count == 0:
         return mixes.select(LOCATION, COUNT, F.lit(0).alias(_CLUSTER), F.lit(0.0).alias("distance"))
     points = mixes.withColumn("features", array_to_vector(F.col("mix")))
-    k_means = KMeans(k=kinds, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol=_CLUSTER)
-    assigned = k_means.fit(points).transform(points)
+    assigned = _tightest_model(points, kinds, seed).transform(points)
 
     means = (
         assigned.select(_CLUSTER, F.posexplode("mix").alias("at", "share"))
@@ -58,6 +61,22 @@ def cluster_locations(detections: DataFrame, kinds: int = 8, seed: int = DEFAULT
     )
 
 
+def _tightest_model(points: DataFrame, kinds: int, seed: int) -> KMeansModel:
+    """The best of a few fits side by side, since a single start can settle on a poor split."""
+
+    def fit(start: int) -> KMeansModel:
+        k_means = KMeans(k=kinds, seed=seed + start, maxIter=_MAX_ITERATIONS)
+        return k_means.setPredictionCol(_CLUSTER).fit(points)
+
+    with ThreadPoolExecutor(_STARTS) as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(points.sparkSession)(fit), start)
+            for start in range(_STARTS)
+        ]
+    models = [fitted.result() for fitted in fits]
+    return min(models, key=lambda model: round(model.summary.trainingCost, 6))
+
+
 def location_clusters(
     spark: SparkSession, data_dir: str, kinds: int = 8, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -5,12 +5,13 @@ quiet and busy cameras. Detections come in bursts and are far from independent,
 is counted in effective hours of activity instead of in rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from camtally.functions.epoch import DAY_MS, HOUR_MS, part_of_day, slot_number
+from camtally.functions.epoch import DAY_MS, HOUR_MS, part_of_day, slot_number, slot_start
 from camtally.functions.surprise import excess_chi_square, excess_share
-from camtally.model import CAMERA, CAMERA_NAME, ITEM, LOCATION, REGISTERED_CAMERA, TIME
+from camtally.model import CAMERA, CAMERA_NAME, COUNT, ITEM, LOCATION, REGISTERED_CAMERA, TIME
+from camtally.operators.counting import count_by
 from camtally.operators.dedup import unique_detections
 from camtally.operators.joins import Lookup
 from camtally.operators.ranking import leading
@@ -19,7 +20,7 @@ from camtally.sources.workspace import checkpoint
 
 ALARM_SCORE = 3.5
 
-# A time this far outside the period that holds nearly all rows comes from a wrong clock.
+# A time this far outside the period of the feed comes from a wrong clock.
 _CLOCK_SLACK_MS = 30 * DAY_MS
 # The share of stray locations or times that a sound camera may have.
 _STRAY_SHARE = 0.05
@@ -37,7 +38,7 @@ def score_cameras(detections: DataFrame, cameras: DataFrame, recent_days: int =
     """Score each reporting or registered camera for six faults, and name the likeliest.
 
     moved: it reports from elsewhere than its registered, or else its earlier, location.
-    stuck: one label fills far more of its reports than is usual in the fleet.
+    stuck: one label fills far more of its reports than before, or than is usual in the fleet.
     clock: its times lie far outside the period of the feed.
     quiet: it is active in fewer hours than its own past and the fleet's trend suggest.
     mix, rhythm: its items, or its times of day, have changed more than the fleet's do.
@@ -53,9 +54,10 @@ def score_cameras(detections: DataFrame, cameras: DataFrame, recent_days: int =
     evidence, timed = F.col("recent_evidence"), F.col("timed_hours")
     all_hours = timed + F.col("off_clock_hours")
     dominant = F.when(F.col("top_share") >= _STUCK_SHARE, F.col("top_share"))
+    expected = (F.least("top_share_before", F.lit(fleet["top_share"])) + fleet["top_share"]) / 2
     scores = {
         "moved": excess_share(F.col("away_share"), _STRAY_SHARE, evidence),
-        "stuck": excess_share(dominant, fleet["top_share"], evidence),
+        "stuck": excess_share(dominant, expected, evidence),
         "clock": excess_share(F.try_divide("off_clock_hours", all_hours), _STRAY_SHARE, all_hours),
         "quiet": excess_share(F.try_divide("earlier_hours", timed), fleet["earlier_share"], timed),
         "mix": excess_chi_square(F.col("mix") / fleet["mix"], F.col("mix_degrees")),
@@ -79,10 +81,18 @@ def score_cameras(detections: DataFrame, cameras: DataFrame, recent_days: int =
     )
 
 
+def _feed_period(detections: DataFrame) -> tuple[int, int]:
+    """The start and end of the days with real traffic: a tenth of the median row's day or more."""
+    days = count_by(detections, slot_start(TIME, DAY_MS).alias("day"))
+    usual = F.percentile(COUNT, 0.5, F.col(COUNT)).over(Window.partitionBy())
+    busy = days.withColumn("usual", usual).where(10 * F.col(COUNT) >= F.col("usual"))
+    first, last = busy.agg(F.min("day"), F.max("day")).fillna(0).first()
+    return first, last + DAY_MS
+
+
 def _breakdowns(detections: DataFrame, recent_days: int) -> DataFrame:
     """Each camera's unique detections per period, by item, part of day, location and hour."""
-    first, last = map(int, detections.approxQuantile(TIME, [0.01, 0.99], 0.001) or (0, 0))
-    end = (last // DAY_MS + 1) * DAY_MS
+    first, end = _feed_period(detections)
     period = (
         F.when(~F.col(TIME).between(first - _CLOCK_SLACK_MS, end + _CLOCK_SLACK_MS), _OFF_CLOCK)
         .when(F.col(TIME) >= end - recent_days * DAY_MS, _RECENT)
@@ -126,11 +136,14 @@ def _profiles(breakdowns: DataFrame, cameras: DataFrame) -> DataFrame:
         [CAMERA],
     )
     recent_share = F.try_divide(_RECENT, "recent_count")
+    shares = F.array(recent_share, F.try_divide(_EARLIER, "earlier_count"))
+    top_label = F.max(F.when(F.col("facet") == ITEM, shares))
     changes = (
         known.attach(breakdowns.where(F.col("facet") != _HOUR))
         .groupBy(CAMERA)
         .agg(
-            F.max(F.when(F.col("facet") == ITEM, recent_share)).alias("top_share"),
+            top_label[0].alias("top_share"),
+            top_label[1].alias("top_share_before"),
             F.sum(F.when(F.col(LOCATION) != F.col("home"), recent_share)).alias("away_share"),
             *_drift(ITEM, "mix"),
             *_drift(_PART, "rhythm"),

@@ -51,7 +51,7 @@ class LocationDirectory:
 
 def build_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the location list and merge all updates into it; the last change wins."""
-    directory = LocationDirectory(spark, output_folder(spark, output, "location-directory"))
+    directory = LocationDirectory(spark, output_folder(spark, output, data_dir))
     directory.start_from(read_table(spark, data_dir, "geo_locations"))
     directory.apply(read_table(spark, data_dir, "location_updates"))
     return directory.names()

@@ -28,4 +28,4 @@ def daily_top_items_report(
     """Publish the top pairs of every day in one run, with one folder per date."""
     locations = read_table(spark, data_dir, "geo_locations")
     report = daily_report(read_detections(spark, data_dir), locations, top_x)
-    return publish(report, output_folder(spark, output, "daily-report"), partition_by=DATE)
+    return publish(report, output_folder(spark, output, data_dir), partition_by=DATE)

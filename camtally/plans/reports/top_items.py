@@ -13,7 +13,6 @@ from camtally.operators.counting import unique_pair_counts
 from camtally.operators.names import with_location_names
 from camtally.operators.ranking import most_first, top_ranked
 from camtally.operators.roles import STANDARD_ROLES, ColumnRoles
-from camtally.sources.folders import require_apart
 from camtally.sources.sinks import output_folder, publish
 from camtally.sources.tables import table_path
 
@@ -70,8 +69,7 @@ def run_report(
     per_location: bool = False,
 ) -> DataFrame:
     """Read two Parquet inputs, replace `output` with the report and return it as written."""
-    output = output_folder(spark, output, "report")
-    require_apart(spark, output, detections_path, locations_path)
+    output = output_folder(spark, output, detections_path, locations_path)
     build = per_location_report if per_location else overall_report
     detections = spark.read.parquet(detections_path)
     locations = spark.read.parquet(locations_path)
@@ -95,7 +93,7 @@ def top_items_report_rerun(
     spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 5
 ) -> DataFrame:
     """Publish the usual report, then replace it in the same folder with one of another length."""
-    output = output_folder(spark, output, "report")
+    output = output_folder(spark, output, data_dir)
     top_items_report(spark, data_dir, output)
     return top_items_report(spark, data_dir, output, top_x)
 

@@ -33,9 +33,9 @@ def location_masks(detections: DataFrame, locations: DataFrame) -> DataFrame:
         [LOCATION], count_by(detections, LOCATION, name=ROWS), locations.select(LOCATION)
     )
     known, size = checkpoint_counted(known)
-    numbered = OrderedRows.of(known, [LOCATION], size=size).with_position("position")
+    numbered = OrderedRows.of(known, [LOCATION], size=size).numbered("position")
     index = F.col("position") - 1
-    return numbered.rows().select(
+    return numbered.select(
         LOCATION,
         LOCATION_IDS.evenly(index, size).alias("masked_oid"),
         stand_in_name("location", index).alias("masked_name"),
@@ -74,14 +74,14 @@ def sample_keys(
 ) -> DataFrame:
     """Draw a repeatable sample of locations and extract all their detections."""
     locations = read_table(spark, data_dir, "geo_locations")
-    folder = output_folder(spark, output, "sampled-detections")
+    folder = output_folder(spark, output, data_dir)
     return extract_sample(read_detections(spark, data_dir), locations, folder, size, seed)
 
 
 def masked_locations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the detections and their locations without the real places."""
     locations = read_table(spark, data_dir, "geo_locations")
-    folder = output_folder(spark, output, "masked")
+    folder = output_folder(spark, output, data_dir)
     return write_masked(read_detections(spark, data_dir), locations, folder)
 
 

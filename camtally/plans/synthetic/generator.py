@@ -36,7 +36,7 @@ def assemble_detections(
     gap_choices = shape.MAX_GAP_MS - shape.MIN_GAP_MS + 1
     gap = shape.MIN_GAP_MS + draw_below(gap_choices, seed, "gap", "row_id")
     feed = OrderedRows.of(rows, [draw_bits(seed, "arrival", "row_id"), "row_id"])
-    timed = feed.with_running_total("elapsed", gap).sorted_rows()
+    timed = feed.summed("elapsed", gap)
 
     columns = {TIME: shape.FEED_START_MS + F.col("elapsed")}
     for column, size in shape.POOL_SIZES.items():
@@ -109,4 +109,4 @@ def synth_detections(
         ITEM: commonest(detections, ITEM, shape.POOL_SIZES[ITEM]),
     }
     feed = assemble_detections(detections.select(DETECTION).distinct(), choices, ratio, seed)
-    return publish(feed, output_folder(spark, output, "stand-in-detections"))
+    return publish(feed, output_folder(spark, output, data_dir))

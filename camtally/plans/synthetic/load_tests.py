@@ -30,7 +30,7 @@ def paced_feed(detections: DataFrame, locations: DataFrame) -> DataFrame:
     timeline = OrderedRows.of(kept, [TIME, DETECTION], size=detections.count(), identity=DETECTION)
     real_gap = F.col(TIME) - F.col("before")[TIME]
     gap = F.least(F.greatest(real_gap, F.lit(MIN_GAP_MS)), F.lit(MAX_GAP_MS))
-    paced = timeline.with_previous("before").with_running_total("elapsed", gap).sorted_rows()
+    paced = timeline.with_previous("before").summed("elapsed", gap)
     replayed = (FEED_START_MS + F.col("elapsed")).alias("timestamp_replayed")
     return paced.select(*detections.columns, replayed)
 
@@ -46,4 +46,4 @@ def replay_timeline(spark: SparkSession, data_dir: str, output: str | None = Non
     """Publish the detections as one paced feed; its files, in name order, are in replay order."""
     locations = read_table(spark, data_dir, "geo_locations")
     feed = paced_feed(read_detections(spark, data_dir), locations)
-    return publish(feed, output_folder(spark, output, "replay"))
+    return publish(feed, output_folder(spark, output, data_dir))

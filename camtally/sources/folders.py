@@ -17,12 +17,7 @@ def finished_subfolders(spark: SparkSession, folder: str, pattern: str) -> list[
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
-def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Fail if replacing the folder `output` would destroy one of the inputs."""
-
-    def prefix(path: str) -> str:
-        return _resolve(spark, path)[1].toString().rstrip("/") + "/"
-
-    for path in inputs:
-        if prefix(path).startswith(prefix(output)):
-            raise ValueError(f"the output folder {output} holds the input {path}")
+def holds(spark: SparkSession, folder: str, path: str) -> bool:
+    """Tell whether `path` is `folder` or lies inside it, however the two are spelled."""
+    outer, inner = (_resolve(spark, name)[1].toString().rstrip("/") for name in (folder, path))
+    return f"{inner}/".startswith(f"{outer}/")

@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from camtally.sources.folders import holds
 from camtally.sources.workspace import new_folder
 
 
-def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """The folder that the caller asked for, or else a new one in the shared folder."""
-    return new_folder(spark, job) if output is None else str(output)
+def output_folder(spark: SparkSession, output: str | None, *inputs: str) -> str:
+    """The folder that the caller asked for, or else a new one in the shared folder.
+
+    A folder that holds one of the `inputs` is refused, since writing could replace it.
+    """
+    if output is None:
+        return new_folder(spark, "output")
+    for path in inputs:
+        if holds(spark, output, path):
+            raise ValueError(f"the output folder {output} holds the input {path}")
+    return str(output)
 
 
 def publish(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from camtally.model import DETECTION_COLUMNS
+
 
 class SchemaError(ValueError):
     """An input lacks a column that a job needs, or stores it with another type."""
@@ -21,8 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw detections, repeats included."""
-    return read_table(spark, data_dir, "detections")
+    """Read the raw detections, repeats included, with their columns in the standard order."""
+    return read_table(spark, data_dir, "detections").select(*DETECTION_COLUMNS)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:

@@ -20,7 +20,7 @@ from camtally.model import (
     RECEIVED,
 )
 from camtally.sources.batch_log import BatchLog
-from camtally.sources.sinks import output_folder
+from camtally.sources.sinks import output_folder, publish
 from camtally.sources.tables import table_path
 from camtally.sources.workspace import checkpoint_measured
 from camtally.streaming.job import StreamJob, batch_label
@@ -73,9 +73,6 @@ class ResendFilter(StreamJob):
         self.passed = BatchLog(
             spark, f"{folder}/passed", f"{DELIVERY} bigint, {RECEIVED} bigint, {DETECTION_SCHEMA}"
         )
-        self.recent_ids = BatchLog(
-            spark, f"{folder}/recent_ids", f"{DETECTION} bigint, {_LAST_RECEIVED} bigint"
-        )
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.where(is_valid()).writeStream.foreachBatch(self._filter)
@@ -93,35 +90,49 @@ class ResendFilter(StreamJob):
             rows = rows.where(received > cut)
         return self.result()
 
+    def remembered_after(self, batch_id: int) -> DataFrame:
+        """The ids, with their last receipt, that one of the two latest batches handed on."""
+        schema = f"{DETECTION} bigint, {_LAST_RECEIVED} bigint"
+        return self.spark.read.schema(schema).parquet(self._memory_folder(batch_id))
+
+    def _memory_folder(self, batch_id: int) -> str:
+        """Two folders take turns. Only the latest batch is ever run again, and finds its input."""
+        return f"{self.folder}/memory/{batch_id % 2}"
+
     def _filter(self, batch: DataFrame, batch_id: int) -> None:
-        # Of an id's rows in one slot only the first can pass, so a hot id shrinks to one row
-        # per slot before the window sees it.
-        bursts = batch.groupBy(DETECTION, slot_number(RECEIVED, self._memory_ms)).agg(
-            F.min(F.struct(RECEIVED, DELIVERY, *DETECTION_COLUMNS)).alias("first"),
-            F.max(RECEIVED).alias(_LAST_RECEIVED),
-        )
-        remembered = self.recent_ids.read(self.recent_ids.labels()[-1:])
+        history = self._bursts(batch)
+        if batch_id > 0:
+            remembered = self.remembered_after(batch_id - 1)
+            history = history.unionByName(remembered, allowMissingColumns=True)
         in_order = Window.partitionBy(DETECTION).orderBy(F.col("first")[RECEIVED])
-        history, now = checkpoint_measured(
-            bursts.select(DETECTION, "first", _LAST_RECEIVED)
-            .unionByName(remembered, allowMissingColumns=True)
-            .withColumn("quiet_ms", F.col("first")[RECEIVED] - F.lag(_LAST_RECEIVED).over(in_order))
-            .withColumn("is_latest", F.lead(_LAST_RECEIVED).over(in_order).isNull()),
-            F.max(_LAST_RECEIVED),
-        )
+        neighbours = {
+            "quiet_ms": F.col("first")[RECEIVED] - F.lag(_LAST_RECEIVED).over(in_order),
+            "is_latest": F.lead(_LAST_RECEIVED).over(in_order).isNull(),
+        }
+        history, now = checkpoint_measured(history.withColumns(neighbours), F.max(_LAST_RECEIVED))
+
         was_quiet = F.coalesce(F.col("quiet_ms") > self._memory_ms, F.col("first").isNotNull())
-        is_recent = F.lit(now) - F.col(_LAST_RECEIVED) <= self._memory_ms
         self.passed.append(history.where(was_quiet).select("first.*"), batch_label(batch_id))
-        self.recent_ids.append(history.where(F.col("is_latest") & is_recent), batch_label(batch_id))
+        is_recent = F.col("is_latest") & (F.lit(now) - F.col(_LAST_RECEIVED) <= self._memory_ms)
+        memory = history.where(is_recent).select(DETECTION, _LAST_RECEIVED)
+        publish(memory, self._memory_folder(batch_id))
+
+    def _bursts(self, batch: DataFrame) -> DataFrame:
+        """Each id's first row and last receipt per time slot; no other row of a slot can pass."""
+        slots = batch.groupBy(DETECTION, slot_number(RECEIVED, self._memory_ms)).agg(
+            F.min(F.struct(RECEIVED, DELIVERY, *DETECTION_COLUMNS)).alias("first"),
+            F.max(RECEIVED).alias(_LAST_RECEIVED),
+        )
+        return slots.select(DETECTION, "first", _LAST_RECEIVED)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the detections, passing on each id once."""
-    job = UniqueDetections(spark, output_folder(spark, output, "stream-unique"))
+    job = UniqueDetections(spark, output_folder(spark, output, data_dir))
     return job.replay(table_path(data_dir, "detections"))
 
 
 def stream_dedup_recent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the inbox, suppressing resends while remembering each id for only an hour."""
-    job = ResendFilter(spark, output_folder(spark, output, "stream-resends"))
+    job = ResendFilter(spark, output_folder(spark, output, data_dir))
     return job.replay(table_path(data_dir, "detection_inbox"))

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from camtally.session import is_single_machine
+from camtally.session import is_single_machine, shuffle_tasks
 from camtally.sources.batch_log import BatchLog
 from camtally.sources.tables import require_schema
 
@@ -84,15 +84,22 @@ def batch_label(batch_id: int) -> str:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query starts."""
-    defaults = dict(_STATE_DEFAULTS)
+    """Fill in the state settings that the session leaves open, just while a query starts.
+
+    Every state partition writes files in every batch, so one machine gets no more than its cores.
+    """
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
     if is_single_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_tasks(spark), cores))
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -48,5 +48,5 @@ def stream_top_items_report(
 ) -> DataFrame:
     """Stream the inbox, and return the last report published."""
     locations = read_table(spark, data_dir, "geo_locations")
-    job = LiveReport(spark, output_folder(spark, output, "stream-report"), locations, top_x)
+    job = LiveReport(spark, output_folder(spark, output, data_dir), locations, top_x)
     return job.replay(table_path(data_dir, "detection_inbox"))

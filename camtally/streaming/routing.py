@@ -49,6 +49,6 @@ def stream_inbox_routing(
 ) -> DataFrame:
     """Stream the inbox into one folder per route, and list where each delivery went."""
     locations = read_table(spark, data_dir, "geo_locations")
-    job = InboxRouter(spark, output_folder(spark, output, "stream-routes"), locations)
+    job = InboxRouter(spark, output_folder(spark, output, data_dir), locations)
     routed = job.replay(table_path(data_dir, "detection_inbox"))
     return routed.select(DELIVERY, "route", "delay_ms", LOCATION_NAME)

@@ -112,5 +112,5 @@ def stream_camera_sessions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the detections into each camera's periods of continuous activity."""
-    job = CameraSessions(spark, output_folder(spark, output, "stream-sessions"))
+    job = CameraSessions(spark, output_folder(spark, output, data_dir))
     return job.replay(table_path(data_dir, "detections"))

@@ -134,7 +134,7 @@ def stream_hourly_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the detections into hourly counts per location, correcting hours as late rows come."""
-    job = HourlyCounts(spark, output_folder(spark, output, "stream-hourly"))
+    job = HourlyCounts(spark, output_folder(spark, output, data_dir))
     return job.replay(table_path(data_dir, "detections"))
 
 
@@ -142,7 +142,7 @@ def stream_pair_register(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the detections into a register of each pair's first and last sighting."""
-    job = PairRegister(spark, output_folder(spark, output, "stream-register"))
+    job = PairRegister(spark, output_folder(spark, output, data_dir))
     return job.replay(table_path(data_dir, "detections"))
 
 
@@ -150,5 +150,5 @@ def stream_sliding_top_items(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the inbox into the top items of the last hour, for every quarter of an hour."""
-    job = TrendingItems(spark, output_folder(spark, output, "stream-trending"))
+    job = TrendingItems(spark, output_folder(spark, output, data_dir))
     return job.replay(table_path(data_dir, "detection_inbox"))

@@ -40,8 +40,8 @@ def test_positions_totals_and_predecessors_cross_range_borders(spark, chance, mo
 
     rows = frame(spark, data, "label string, tie int, id int")
     ordered = OrderedRows.of(rows, ["tie", "id"], within)
-    numbered = ordered.with_position("position").rows()
-    summed = ordered.with_previous("before").with_running_total("total", F.col("id")).rows()
+    numbered = ordered.numbered("position")
+    summed = ordered.with_previous("before").summed("total", F.col("id"))
     result = numbered.join(summed, "id").select("id", "position", "total", "before.id")
     assert_same_rows(result.collect(), expected)
     assert largest_partition(summed) < 100

@@ -98,7 +98,7 @@ def test_a_passed_row_is_never_withdrawn_or_doubled(spark, tmp_path):
     assert rows_of(job.result()) == [cat, dog, owl]
 
 
-@pytest.mark.parametrize("write", ["passed/.*batch-1", "recent_ids/.*batch-1"])
+@pytest.mark.parametrize("write", ["passed/.*batch-1", "memory/1"])
 def test_resends_are_suppressed_across_batches_and_a_stop(spark, awkward_dir, tmp_path, write):
     job = ResendFilter(spark, str(tmp_path / "job"))
     parts = deliveries(awkward_dir, "detection_inbox", 3, by=["timestamp_received", "delivery_oid"])
@@ -114,8 +114,7 @@ def test_ids_are_forgotten_after_a_quiet_hour(spark, tmp_path):
     job = ResendFilter(spark, str(tmp_path / "job"))
     land(job, tmp_path, [(1, 1, 0, 1, 1, 10, "cat", 0), (2, 1, 1, 1, 1, 11, "cat", 0)])
     land(job, tmp_path, [(3, 1, HOUR_MS + 1, 1, 1, 12, "cat", 0)])
-    remembered = job.recent_ids.read(job.recent_ids.labels()[-1:])
-    assert rows_of(remembered) == [(11, 1), (12, HOUR_MS + 1)]
+    assert rows_of(job.remembered_after(1)) == [(11, 1), (12, HOUR_MS + 1)]
 
 
 def test_a_late_row_joins_two_sessions_despite_a_stop(spark, tmp_path):
@@ -130,6 +129,18 @@ def test_a_late_row_joins_two_sessions_despite_a_stop(spark, tmp_path):
     assert job.sessions.written_by("batch-1").count() == 2
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_takes_several_batches_and_doubles_nothing_when_run_again(spark, tmp_path, files):
+    for number in range(files):
+        rows = [(1, 7, time, "cat", time) for time in range(number, 60, files)]
+        write_file(tmp_path / "in" / "detections.parquet" / f"{number}.parquet", rows)
+    for _ in range(2):
+        register = jobs.stream_pair_register(spark, tmp_path / "in", tmp_path / "job")
+        assert rows_of(register) == [(1, "cat", 0, 7, 59, 7, 60)]
+    assert len(PairRegister(spark, str(tmp_path / "job")).table.labels()) == 3
+    assert (tmp_path / "job" / "landing").exists() == (files == 1)
+
+
 def test_a_running_job_takes_files_as_they_come_and_leaves_the_session_as_it_was(spark, tmp_path):
     settings = dict(spark.conf.getAll)
     job = ResendFilter(spark, str(tmp_path / "job"))
