@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtally.model import LOCATION, LOCATION_NAME
-from camtally.operators.joins import join_on
+from camtally.operators.joins import Lookup, join_on
+
+_FEW_ROWS = 10_000
 
 
 def location_names(locations: DataFrame) -> DataFrame:
@@ -12,10 +14,15 @@ def location_names(locations: DataFrame) -> DataFrame:
     return locations.groupBy(LOCATION).agg(F.max(LOCATION_NAME).alias(LOCATION_NAME))
 
 
-def with_location_names(summary: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the name to already aggregated rows; it is null for an id that is not listed.
+def with_location_names(
+    rows: DataFrame, locations: DataFrame, per_location: int | None = None
+) -> DataFrame:
+    """Add the location's name, which is null for an id that is not listed.
 
-    Spark broadcasts the names if they pass its size check, and shuffles both sides otherwise.
-    Raw detections are too skewed for that, and go through `joins.Lookup`.
+    Rows known to number at most a few `per_location`, such as a top list, cannot be skewed. They
+    take a plain join, whose names Spark prepares while it is still computing the rows.
     """
-    return join_on(summary, location_names(locations), [LOCATION], "left")
+    names = location_names(locations)
+    if per_location is not None and per_location <= _FEW_ROWS:
+        return join_on(rows, names, [LOCATION], "left")
+    return Lookup(names, [LOCATION]).attach(rows)

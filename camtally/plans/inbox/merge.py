@@ -1,7 +1,5 @@
 """Merging deliveries into the stored detections and their counts."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +39,15 @@ def apply_batches(counts: RunningCounts, inbox: DataFrame) -> DataFrame:
 
     Batches that were applied in an earlier run are listed but not applied again.
     """
-    changes = [counts.changed_by().select(F.lit(0).alias(BATCH), "*")]
-    for (number,) in sorted(inbox.select(BATCH).distinct().collect()):
-        load = f"batch-{number}"
-        counts.apply(inbox.where((F.col(BATCH) == number) & is_valid()), load)
-        changes.append(counts.changed_by(load).select(F.lit(number).alias(BATCH), "*"))
-    return reduce(DataFrame.union, changes)
+    numbers = sorted(number for (number,) in inbox.select(BATCH).distinct().collect())
+    loads = {f"batch-{number}": F.lit(number) for number in numbers}
+    valid = inbox.where(is_valid())
+    counts.apply_all({load: valid.where(F.col(BATCH) == number) for load, number in loads.items()})
+
+    changes = counts.changed_by().select(F.lit(0).alias(BATCH), "*")
+    for load, number in loads.items():
+        changes = changes.union(counts.changed_by(load).select(number.alias(BATCH), "*"))
+    return changes
 
 
 def inbox_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

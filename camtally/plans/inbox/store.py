@@ -1,5 +1,8 @@
 """Stored unique detections and their counts, brought up to date one load at a time."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +88,16 @@ class RunningCounts:
             if merged not in counted:
                 self.table.upsert(self._recount(merged), merged)
 
+    def apply_all(self, loads: Mapping[str, DataFrame]) -> None:
+        """Apply the loads one after the other, with one scan of the stored detections for all."""
+        applied = set(self.applied_loads())
+        pending = {load: rows for load, rows in loads.items() if load not in applied}
+        if pending:
+            ids = reduce(DataFrame.union, (rows.select(DETECTION) for rows in pending.values()))
+            with self.detections.table.prefetching(ids):
+                for load, rows in pending.items():
+                    self.apply(rows, load)
+
     def applied_loads(self) -> list[str]:
         """The loads that the counts include, oldest first."""
         return self.table.labels()

@@ -45,7 +45,7 @@ def overall_report(
     """
     counts = unique_pair_counts(roles.bind_facts(detections))
     leaders = top_ranked(counts, most_first(*PAIR), top_x)
-    named = with_location_names(leaders, roles.bind_lookup(locations))
+    named = with_location_names(leaders, roles.bind_lookup(locations), per_location=top_x)
     return named.orderBy(RANK).select(*roles.report_columns())
 
 
@@ -55,7 +55,7 @@ def per_location_report(
     """Each location's `top_x` items. It also shows the id, since locations can share a name."""
     counts = unique_pair_counts(roles.bind_facts(detections))
     leaders = top_ranked(counts, most_first(ITEM), top_x, within=[LOCATION])
-    named = with_location_names(leaders, roles.bind_lookup(locations))
+    named = with_location_names(leaders, roles.bind_lookup(locations), per_location=top_x)
     return named.select(named[LOCATION].alias(roles.location), *roles.report_columns(), COUNT)
 
 

@@ -1,6 +1,7 @@
 """A keyed Parquet table that takes upserts without rewriting its other rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from camtally.operators.dedup import greatest_per_key
 from camtally.operators.joins import join_on
 from camtally.sources.batch_log import BatchLog
+from camtally.sources.workspace import materialize
 
 STORED = "stored"
 
@@ -37,6 +39,7 @@ class UpsertTable:
         self._log = BatchLog(spark, folder, schema)
         self._keys = keys
         self._columns = [name for name in self._log.schema.names if name not in notes]
+        self._prefetched: tuple[DataFrame, int] | None = None
 
     def labels(self) -> list[str]:
         """The labels of the finished upserts, oldest first."""
@@ -73,11 +76,19 @@ class UpsertTable:
         together = incoming.unionByName(stored, allowMissingColumns=True)
         return together.groupBy(*self._keys).agg(summary, F.max(STORED).alias(STORED))
 
+    @contextmanager
+    def prefetching(self, wanted: DataFrame) -> Iterator[None]:
+        """Scan the table once for a block that looks up and compares only keys in `wanted`."""
+        self._prefetched = materialize(self.lookup(wanted), "prefetched"), len(self.labels())
+        try:
+            yield
+        finally:
+            self._prefetched = None
+
     def versions(self) -> DataFrame:
         """Current and superseded rows. Narrow them down, then pass them to `latest`."""
-        batches = [self.written_by(label) for label in self._live_labels()] or [self.written_by()]
-        numbered = (rows.withColumn(_VERSION, F.lit(at)) for at, rows in enumerate(batches))
-        return reduce(DataFrame.union, numbered).select(*self._columns, _VERSION)
+        batches = [self.written_by(label) for label in self._live_labels()]
+        return self._stack(batches or [self.written_by()])
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """The newest of each key's rows among `versions`."""
@@ -87,7 +98,19 @@ class UpsertTable:
 
     def _versions_of(self, wanted: DataFrame) -> DataFrame:
         """If `wanted` passes Spark's size check for a broadcast, the table is not shuffled."""
-        return join_on(self.versions(), wanted.distinct(), wanted.columns, "left_semi")
+        if self._prefetched is None:
+            versions = self.versions()
+        else:
+            fetched, covered = self._prefetched
+            versions = self._stack([fetched, *map(self.written_by, self.labels()[covered:])])
+        return join_on(versions, wanted.distinct(), wanted.columns, "left_semi")
+
+    def _stack(self, oldest_first: list[DataFrame]) -> DataFrame:
+        numbered = (
+            rows.select(*self._columns, F.lit(version).alias(_VERSION))
+            for version, rows in enumerate(oldest_first)
+        )
+        return reduce(DataFrame.union, numbered)
 
     def _live_labels(self) -> list[str]:
         """The latest snapshot, if any, and the upserts after it."""

@@ -1,6 +1,7 @@
 """What all streaming jobs share: their source, their checkpoint and how they are started."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting a query briefly changes the session's settings, so only one may start at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its results in `folder`."""
@@ -50,7 +54,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(reader.parquet(landing)).trigger(**trigger)
-        with _state_defaults(self.spark):
+        with _STARTING, _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, landing: str, files_per_batch: int | None = None) -> None:

@@ -39,7 +39,7 @@ class LiveReport(StreamJob):
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.apply(batch, batch_label(batch_id))
         leaders = top_ranked(self.counts.current(), most_first(*PAIR), self._top_x)
-        report = with_location_names(leaders, self._locations).orderBy(RANK)
+        report = with_location_names(leaders, self._locations, self._top_x).orderBy(RANK)
         publish(report.select(LOCATION_NAME, RANK, ITEM, COUNT), f"{self.folder}/report")
 
 

@@ -1,5 +1,8 @@
 """Every job with an exact result returns what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from camtally import jobs
@@ -9,6 +12,20 @@ from tests.support import assert_matches_statement
 STATEMENTS = result_statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons on a set of tables side by side, as small jobs mostly wait."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def compare(name, data_dir):
+        assert_matches_statement(getattr(jobs, name)(spark, data_dir), data_dir, STATEMENTS[name])
+
+    pool = ThreadPoolExecutor(6)
+    yield cache(lambda data_dir: {name: pool.submit(compare, name, data_dir) for name in names})
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(getattr(jobs, name)(spark, data_dir), data_dir, STATEMENTS[name])
+def test_job_matches_its_statement(comparisons, data_dir, name):
+    comparisons(data_dir)[name].result()
