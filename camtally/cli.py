@@ -68,11 +68,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_settings(options: argparse.ArgumentParser, function: Callable) -> None:
-    """Offer an option for each parameter of `function` that has a default value."""
+    """Offer an option for each parameter of `function` that has a default, except `output`."""
+    parsers = {date: date.fromisoformat, type(None): str}
     for name, parameter in inspect.signature(function).parameters.items():
         default = parameter.default
-        if default not in (None, parameter.empty):
-            parse = date.fromisoformat if isinstance(default, date) else type(default)
+        if default is not parameter.empty and name != "output":
+            parse = parsers.get(type(default), type(default))
             flag = "--" + name.replace("_", "-")
             options.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 

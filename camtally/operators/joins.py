@@ -24,7 +24,7 @@ def join_on(
     how: str = "inner",
     where: Column | None = None,
 ) -> DataFrame:
-    """An inner or left join on `keys` and `where`, with null as a key like any other."""
+    """An inner, left, semi or anti join on `keys` and `where`; null is a key like any other."""
     twins = {key: f"_right_{key}" for key in keys}
     conditions = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     if where is not None:

@@ -1,6 +1,7 @@
 """PageRank of a directed graph, given as a table of weighted edges."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain, islice, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,6 @@ from camtally.sources.workspace import checkpoint_measured
 
 SCORE = "score"
 
-# Each step moves this far towards the new scores. Stopping a little short calms the swing
-# between nodes that only feed each other, which otherwise takes the longest to settle.
-_STEP_LENGTH = 0.9
 _STEPS_PER_CHECKPOINT = 6
 
 # A node with more outgoing edges is a hub, whose edges are split into parts for separate tasks.
@@ -36,15 +34,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     scores = links.where(F.col("own_parts").isNotNull()).select(
         F.col(TARGET).alias(NODE), F.col("own_parts").alias("parts"), F.lit(1.0).alias(SCORE)
     )
+    lengths = _step_lengths(damping)
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores)
+        for length in islice(lengths, _STEPS_PER_CHECKPOINT):
+            scores = step(scores, length)
         summary = F.array(F.max(F.abs("residual")), F.avg(SCORE))
         scores, (residual, mean) = checkpoint_measured(scores, summary)
         if residual is None or residual <= (1 - damping) * tolerance / (2 + tolerance):
             return scores.select(NODE, (F.col(SCORE) / F.lit(mean)).alias(SCORE))
 
 
+def _step_lengths(damping: float) -> Iterator[float]:
+    """How far each step moves towards the new scores, where 1 is a plain power iteration.
+
+    Two kinds of error fade slowly. Score that trickles into closed groups of nodes is put there
+    by two long first steps. The swing between nodes that feed each other is calmed by keeping
+    all further steps short, and those converge from any start.
+    """
+    return chain([1 / (1 - damping), 1 / (1 - 0.92 * damping)], repeat(0.8))
+
+
 def _links(edges: DataFrame, damping: float) -> DataFrame:
     """The edges, each with its part and the share of its source's score that it passes on.
 
@@ -64,25 +73,23 @@ def _links(edges: DataFrame, damping: float) -> DataFrame:
     return passing.union(nodes.rows.select(SOURCE, SOURCE, F.lit(0), F.lit(0.0), "own_parts"))
 
 
-def _stepper(links: DataFrame, damping: float, has_hubs: bool) -> Callable[[DataFrame], DataFrame]:
-    """A function from scores to better scores.
+def _stepper(
+    links: DataFrame, damping: float, has_hubs: bool
+) -> Callable[[DataFrame, float], DataFrame]:
+    """A function from scores and a step length to the next scores.
 
     Without hubs it costs one shuffle, since scores stay where the step before summed them up.
     """
     own = F.max(F.when(F.col("own_parts").isNotNull(), F.col(SCORE)))
     residual = (1 - damping) + F.sum(F.col("share") * F.col(SCORE)) - own
-    results = (
-        F.max("own_parts").alias("parts"),
-        (own + _STEP_LENGTH * residual).alias(SCORE),
-        residual.alias("residual"),
-    )
+    carried = F.max("own_parts").alias("parts"), residual.alias("residual")
 
-    def step(scores: DataFrame) -> DataFrame:
+    def step(scores: DataFrame, length: float) -> DataFrame:
         senders, keys = scores.withColumnRenamed(NODE, SOURCE), [SOURCE]
         if has_hubs:
             each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
             senders, keys = senders.withColumn("part", each_part), [SOURCE, "part"]
-        sent = links.join(senders.hint("merge"), keys)
-        return sent.groupBy(F.col(TARGET).alias(NODE)).agg(*results)
+        received = links.join(senders.hint("merge"), keys).groupBy(F.col(TARGET).alias(NODE))
+        return received.agg((own + length * residual).alias(SCORE), *carried)
 
     return step

@@ -42,8 +42,8 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_quantiles(read_table(spark, data_dir, "detection_inbox"))
 
 
-def seen_id_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def seen_id_screen(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Store a summary of all known ids, and mark the delivered ones that need an exact check."""
     summary = summarize_ids(read_detections(spark, data_dir))
-    stored = publish(summary, output_folder(spark, output, data_dir))
+    stored = publish(summary, output_folder(spark, summary_dir, data_dir))
     return screen_ids(read_table(spark, data_dir, "detection_inbox"), stored)

@@ -43,8 +43,8 @@ def approx_unique_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weekly_item_reach(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, sketch_dir: str | None = None
 ) -> DataFrame:
     """Store daily sketches, and estimate from them how many cameras saw each item per week."""
     sketches = daily_camera_sketches(read_detections(spark, data_dir))
-    return weekly_reach(publish(sketches, output_folder(spark, output, data_dir)))
+    return weekly_reach(publish(sketches, output_folder(spark, sketch_dir, data_dir)))

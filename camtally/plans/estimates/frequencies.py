@@ -30,7 +30,7 @@ def heavy_pairs(detections: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.call_function("approx_top_k_accumulate", pair, tracked).alias("sketch"),
             F.count("*").alias(ROWS),
         )
-        .groupBy(F.lit(True))
+        .groupBy(F.lit("one group, unless there are no rows"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum(ROWS).alias(ROWS),

@@ -36,8 +36,8 @@ class DailyReports:
         logged = set(self.log.labels())
         for counted in self.counts.applied_loads():
             if counted not in logged:
-                dates = checkpoint(self.counts.changed_by(counted).select(DATE).distinct())
-                self._rewrite(dates)
+                dates = self.counts.changed_by(counted).select(DATE).distinct()
+                self._rewrite(_days_of(dates))
                 self.log.upsert(dates.withColumn(LAST_LOAD, F.lit(counted)), counted)
 
     def read(self) -> DataFrame:
@@ -50,16 +50,20 @@ class DailyReports:
         dates = self.log.read().where(F.col(LAST_LOAD) != STARTING_LOAD)
         return self.read().join(dates, DATE, "left_semi")
 
-    def _rewrite(self, dates: DataFrame) -> None:
-        """Replace the reports of `dates`; one that has no detections left becomes empty."""
-        counts = self.counts.table.lookup(dates).where(F.col(COUNT) > 0)
+    def _rewrite(self, days: set[str]) -> None:
+        """Replace the reports of these days; one that has no detections left becomes empty."""
+        counts = self.counts.current().where(F.col(DATE).cast("string").isin(days))
         reports = checkpoint(daily_leaders(counts, self._top_x))
         replace_partitions(reports, self._reports_folder, DATE)
-        emptied = dates.join(reports, DATE, "left_anti").select(F.col(DATE).cast("string"))
-        for (day,) in emptied.collect():
+        for day in days - _days_of(reports):
             publish(reports.drop(DATE).limit(0), f"{self._reports_folder}/{DATE}={day}")
 
 
+def _days_of(rows: DataFrame) -> set[str]:
+    """The rows' distinct dates, spelled as in the names of the report folders."""
+    return {day for (day,) in rows.select(F.col(DATE).cast("string")).distinct().collect()}
+
+
 def daily_report_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 25
 ) -> DataFrame:

@@ -24,13 +24,14 @@ def merge_deliveries(store: DetectionStore, inbox: DataFrame) -> DataFrame:
     often, and in whatever portions, the deliveries were merged.
     """
     valid = inbox.where(is_valid())
-    store.merge(valid, new_label("inbox"))
+    with store.table.prefetching(valid.select(DETECTION)):
+        store.merge(valid, new_label("inbox"))
+        stored = store.table.lookup(valid.select(DETECTION))
     action = (
         F.when(F.col(FIRST_LOAD) != STARTING_LOAD, "inserted")
         .when(F.col(LAST_LOAD) != STARTING_LOAD, "replaced")
         .otherwise("unchanged")
     )
-    stored = store.table.lookup(valid.select(DETECTION))
     return stored.select(*DETECTION_COLUMNS, action.alias("action"))
 
 

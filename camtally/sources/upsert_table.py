@@ -50,7 +50,8 @@ class UpsertTable:
         self._log.append(rows, label)
         live = self._live_labels()
         if len(live) > SNAPSHOT_EVERY:
-            self._log.append(self.read(), _SNAPSHOT + live[-1])
+            without_notes = self.written_by().unionByName(self.read(), allowMissingColumns=True)
+            self._log.append(without_notes, _SNAPSHOT + live[-1])
 
     def written_by(self, *labels: str) -> DataFrame:
         """The rows of these finished upserts."""
@@ -92,7 +93,7 @@ class UpsertTable:
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """The newest of each key's rows among `versions`."""
-        if len(self._live_labels()) > 1:
+        if len(self.labels()) > 1:
             versions = greatest_per_key(versions, self._keys, [_VERSION])
         return versions.drop(_VERSION)
 

@@ -1,6 +1,5 @@
 """Dropping repeated detections from a stream: for good, or for an hour."""
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -82,12 +81,13 @@ class ResendFilter(StreamJob):
 
     def replay(self, table: str, batches: int = 3) -> DataFrame:
         """Land the stored `table` as consecutive periods of receipt, and run after each one."""
-        rows, received = self._read_stored(table), F.col(RECEIVED)
-        cuts = rows.approxQuantile(RECEIVED, [n / batches for n in range(1, batches)], 0.01)
-        for number, cut in enumerate([*map(int, cuts), sys.maxsize]):
-            self._landed.append(rows.where(received <= cut), f"period-{number}")
+        rows = self._read_stored(table)
+        first, last = rows.agg(F.min(RECEIVED), F.max(RECEIVED)).fillna(0).first()
+        length = (last - first) // batches + 1
+        for start in range(first, last + 1, length):
+            period = rows.where(F.col(RECEIVED).between(start, start + length - 1))
+            self._landed.append(period, f"from-{start}")
             self.catch_up(self._landing)
-            rows = rows.where(received > cut)
         return self.result()
 
     def remembered_after(self, batch_id: int) -> DataFrame:

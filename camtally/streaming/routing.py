@@ -6,9 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from camtally.functions.epoch import HOUR_MS
 from camtally.functions.validity import is_valid
-from camtally.model import DELIVERY, INBOX_SCHEMA, LOCATION, LOCATION_NAME, RECEIVED, TIME
-from camtally.operators.joins import Lookup
-from camtally.operators.names import location_names
+from camtally.model import DELIVERY, INBOX_SCHEMA, LOCATION_NAME, RECEIVED, TIME
+from camtally.operators.names import with_location_names
 from camtally.sources.sinks import output_folder
 from camtally.sources.tables import read_table, table_path
 from camtally.streaming.job import StreamJob
@@ -25,7 +24,7 @@ class InboxRouter(StreamJob):
         self, spark: SparkSession, folder: str, locations: DataFrame, late_after_ms: int = HOUR_MS
     ):
         super().__init__(spark, folder)
-        self._names = Lookup(location_names(locations), [LOCATION])
+        self._locations = locations
         self._late_after_ms = late_after_ms
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -36,7 +35,8 @@ class InboxRouter(StreamJob):
             .when(delay > self._late_after_ms, "late")
             .otherwise("on_time")
         )
-        routed = self._names.attach(arrivals).withColumns({"delay_ms": delay, "route": route})
+        named = with_location_names(arrivals, self._locations)
+        routed = named.withColumns({"delay_ms": delay, "route": route})
         writer = routed.writeStream.format("parquet").partitionBy("route")
         return writer.option("path", f"{self.folder}/routes")
 

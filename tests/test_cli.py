@@ -69,6 +69,13 @@ def test_a_job_runs_by_name_on_generated_tables(stop, tmp_path, job):
     assert len(rows_in_file_order(output)) == 4
 
 
+def test_a_job_with_a_stored_summary_also_publishes_its_answer(stop, awkward_dir, tmp_path):
+    folders = ["--output", str(tmp_path / "answer"), "--summary-dir", str(tmp_path / "summary")]
+    cli.main(["seen_id_screen", "--data-dir", awkward_dir, *folders])
+    assert "maybe_seen" in rows_in_file_order(tmp_path / "answer")[0]
+    assert "block" in rows_in_file_order(tmp_path / "summary")[0]
+
+
 def session_without_checkpoints(master, setting=None):
     session = Mock()
     session.sparkContext.master = master

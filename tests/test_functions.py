@@ -28,6 +28,7 @@ def test_calendar_fields_are_in_utc_on_both_sides_of_the_epoch(spark):
 
 
 def test_labels_merge_case_spacing_and_form_but_not_accents(spark):
+    # Odd spellings, made up for the test.
     labels = {
         None: "",
         " \t\r\n": "",

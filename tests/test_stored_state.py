@@ -125,6 +125,20 @@ def test_a_correction_moves_a_count_once(spark, tmp_path):
     assert rows_of(counts.current()) == [(1, "dog", 2)]
 
 
+def test_counts_and_lookups_stay_right_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("camtally.sources.upsert_table.SNAPSHOT_EVERY", 2)
+    counts = RunningCounts(spark, str(tmp_path))
+    start = frame(spark, [(1, 1, 10, "cat", 9), (1, 1, 11, "cat", 9)])
+    counts.apply(start, STARTING_LOAD)
+    corrected = frame(spark, [(10,)], "detection_oid bigint")
+    with counts.detections.table.prefetching(corrected):
+        counts.apply(frame(spark, [(1, 1, 10, "dog", 8)]), "monday")
+        counts.apply(frame(spark, [(1, 1, 10, "owl", 7)]), "tuesday")
+        assert rows_of(counts.detections.table.lookup(corrected).select("item_name")) == [("owl",)]
+    counts.apply(start, "wednesday")
+    assert rows_of(counts.current()) == [(1, "cat", 1), (1, "owl", 1)]
+
+
 def test_a_backfill_touches_only_the_affected_dates(spark, tmp_path):
     def files(day):
         return set((tmp_path / "reports" / f"report_date=1970-01-0{day + 1}").glob("*.parquet"))
