@@ -23,11 +23,11 @@ class DailyReports:
     after its reports are, so a stopped run writes the same reports again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, top_x: int = 25):
+    def __init__(self, spark: SparkSession, folder: str, top_x: int = 25, buckets: int = 0):
         self._spark = spark
         self._reports_folder = f"{folder}/reports"
         self._top_x = top_x
-        self.counts = RunningCounts(spark, folder, daily=True)
+        self.counts = RunningCounts(spark, folder, daily=True, buckets=buckets)
         self.log = UpsertTable(spark, f"{folder}/log", f"{DATE} date, {LAST_LOAD} string", [DATE])
 
     def apply(self, detections: DataFrame, load: str) -> None:
@@ -65,10 +65,10 @@ def _days_of(rows: DataFrame) -> set[str]:
 
 
 def daily_report_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 25
+    spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 25, buckets: int = 0
 ) -> DataFrame:
     """Publish the daily reports, then redo and return those that the inbox affects."""
-    reports = DailyReports(spark, output_folder(spark, output, data_dir), top_x)
+    reports = DailyReports(spark, output_folder(spark, output, data_dir), top_x, buckets)
     reports.apply(read_detections(spark, data_dir), STARTING_LOAD)
     inbox = read_table(spark, data_dir, "detection_inbox")
     reports.apply(inbox.where(is_valid()), new_label("inbox"))

@@ -51,17 +51,19 @@ def apply_batches(counts: RunningCounts, inbox: DataFrame) -> DataFrame:
     return changes
 
 
-def inbox_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def inbox_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = 0
+) -> DataFrame:
     """Store the unique detections, then upsert the inbox's late rows and corrections."""
-    store = DetectionStore(spark, output_folder(spark, output, data_dir))
+    store = DetectionStore(spark, output_folder(spark, output, data_dir), buckets=buckets)
     store.merge(read_detections(spark, data_dir), STARTING_LOAD)
     return merge_deliveries(store, read_table(spark, data_dir, "detection_inbox"))
 
 
 def incremental_pair_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = 0
 ) -> DataFrame:
     """Store the unique counts per pair, then keep them current through the inbox's batches."""
-    counts = RunningCounts(spark, output_folder(spark, output, data_dir))
+    counts = RunningCounts(spark, output_folder(spark, output, data_dir), buckets=buckets)
     counts.apply(read_detections(spark, data_dir), STARTING_LOAD)
     return apply_batches(counts, read_table(spark, data_dir, "detection_inbox"))

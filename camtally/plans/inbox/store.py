@@ -29,9 +29,10 @@ LAST_LOAD = "last_load"
 DISPLACED = "displaced"
 CHANGE = "count_change"
 
+_VALUES = f"{TIME} bigint, {LOCATION} bigint, {ITEM} string, {CAMERA} bigint"
 _STORE_SCHEMA = (
-    f"{DETECTION_SCHEMA}, {FIRST_LOAD} string, {LAST_LOAD} string, "
-    f"{DISPLACED} struct<{TIME} bigint, {LOCATION} bigint, {ITEM} string, {CAMERA} bigint>"
+    f"{DETECTION} bigint NOT NULL, {_VALUES}, {FIRST_LOAD} string, {LAST_LOAD} string, "
+    f"{DISPLACED} struct<{_VALUES}>"
 )
 
 
@@ -40,15 +41,20 @@ class DetectionStore:
 
     A row also names the load that first brought its id and the load that wrote it, and keeps
     the values that it displaced. Counts can thus be corrected from a load's changes alone.
+
+    A load whose ids are too many to broadcast shuffles the store, unless it has `buckets`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = UpsertTable(spark, folder, _STORE_SCHEMA, [DETECTION], notes=[DISPLACED])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 0):
+        self.table = UpsertTable(spark, folder, _STORE_SCHEMA, [DETECTION], [DISPLACED], buckets)
 
     def merge(self, detections: DataFrame, load: str) -> None:
         """Write the rows that are new or precede the stored ones. A known `load` is skipped."""
         require_schema(detections, DETECTION_SCHEMA)
-        incoming = detections.select(DETECTION, F.struct(*SURVIVOR_ORDER).alias("offer"))
+        known_id = F.coalesce(DETECTION, F.raise_error("a stored detection needs an id"))
+        incoming = detections.select(
+            known_id.alias(DETECTION), F.struct(*SURVIVOR_ORDER).alias("offer")
+        )
         stored = F.col(STORED)
         held = F.when(stored.isNotNull(), F.struct(*(stored[c].alias(c) for c in SURVIVOR_ORDER)))
         changes = (
@@ -72,12 +78,12 @@ class RunningCounts:
     next call finishes it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, daily: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, daily: bool = False, buckets: int = 0):
         self._keys = [DATE, *PAIR] if daily else [*PAIR]
         schema = f"{LOCATION} bigint, {ITEM} string, {COUNT} bigint, {CHANGE} bigint"
         if daily:
             schema = f"{DATE} date, {schema}"
-        self.detections = DetectionStore(spark, f"{folder}/detections")
+        self.detections = DetectionStore(spark, f"{folder}/detections", buckets)
         self.table = UpsertTable(spark, f"{folder}/counts", schema, self._keys, notes=[CHANGE])
 
     def apply(self, detections: DataFrame, load: str) -> None:

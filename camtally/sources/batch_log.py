@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from camtally.sources.buckets import read_bucketed, write_bucketed
 from camtally.sources.folders import finished_subfolders
 
 
@@ -21,12 +22,17 @@ def new_label(purpose: str) -> str:
 
 
 class BatchLog:
-    """The labelled batches in `folder`, all with the DDL `schema`."""
+    """The labelled batches in `folder`, all with the DDL `schema`.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    A batch may be bucketed by `keys`. Its folder's name holds its number, its buckets or 0, and
+    its label.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = ()):
         self._spark = spark
         self._folder = folder
-        self._paths: dict[str, str] = {}
+        self._keys = keys
+        self._batches: dict[str, tuple[str, int]] = {}
         self._next_number = 0
         self.schema = StructType.fromDDL(schema)
 
@@ -34,32 +40,39 @@ class BatchLog:
         """The labels of the finished batches, oldest first. Only new batches are looked for."""
         while names := finished_subfolders(self._spark, self._folder, self._unseen()):
             for name in names:
-                number, _, label = name.partition("-")
-                self._paths[label] = f"{self._folder}/{name}"
+                number, buckets, label = name.split("-", 2)
+                self._batches[label] = f"{self._folder}/{name}", int(buckets)
                 self._next_number = int(number) + 1
-        return list(self._paths)
+        return list(self._batches)
 
-    def append(self, rows: DataFrame, label: str, rows_per_file: int | None = None) -> None:
+    def append(self, rows: DataFrame, label: str, rows_per_file: int = 0, buckets: int = 0) -> None:
         """Add a batch, over whatever a stopped attempt at it left. A known label is skipped."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-': {label!r}")
         if label in self.labels():
             return
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if rows_per_file is not None:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(f"{self._folder}/{self._next_number:09d}-{label}")
+        path = f"{self._folder}/{self._next_number:09d}-{buckets}-{label}"
+        rows = rows.select(*self.schema.names)
+        writer = (rows.repartition(buckets, *self._keys) if buckets else rows).write
+        writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if rows_per_file:
+            writer.option("maxRecordsPerFile", rows_per_file)
+        if buckets:
+            write_bucketed(self._spark, writer, path, self._keys, buckets)
+        else:
+            writer.parquet(path)
 
     def read(self, labels: Sequence[str]) -> DataFrame:
         """The rows of the finished batches with these labels."""
         if not labels:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self._spark.range(0).select(*nulls).limit(0)
-        if any(label not in self._paths for label in labels):
+        if any(label not in self._batches for label in labels):
             self.labels()
-        paths = (self._paths[label] for label in labels)
+        paths, buckets = zip(*(self._batches[label] for label in labels))
+        if len(labels) == 1 and buckets[0]:
+            return read_bucketed(self._spark, self.schema, paths[0], self._keys, buckets[0])
         return self._spark.read.schema(self.schema).parquet(*paths)
 
     def _unseen(self) -> str:
-        return f"{self._next_number:09d}-*" if self._paths else "[0-9]*-*"
+        return f"{self._next_number:09d}-*" if self._batches else "[0-9]*-*"

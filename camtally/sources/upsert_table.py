@@ -26,6 +26,10 @@ class UpsertTable:
 
     Every upsert is one batch of a `BatchLog`, and a key's current row is the one in its latest
     batch. The columns `notes` describe a change and not the row, so only `written_by` has them.
+
+    With `buckets`, the batches that hold the whole table are bucketed by key: the first, and the
+    snapshots. Looking up any number of keys then leaves them unshuffled, provided that the
+    schema declares the keys NOT NULL.
     """
 
     def __init__(
@@ -35,8 +39,10 @@ class UpsertTable:
         schema: str,
         keys: Sequence[str],
         notes: Sequence[str] = (),
+        buckets: int = 0,
     ):
-        self._log = BatchLog(spark, folder, schema)
+        self._log = BatchLog(spark, folder, schema, keys)
+        self._buckets = buckets
         self._keys = keys
         self._columns = [name for name in self._log.schema.names if name not in notes]
         self._prefetched: tuple[DataFrame, int] | None = None
@@ -47,11 +53,11 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Make `rows`, at most one per key, current. A label that was applied before is skipped."""
-        self._log.append(rows, label)
+        self._log.append(rows, label, buckets=0 if self.labels() else self._buckets)
         live = self._live_labels()
         if len(live) > SNAPSHOT_EVERY:
             without_notes = self.written_by().unionByName(self.read(), allowMissingColumns=True)
-            self._log.append(without_notes, _SNAPSHOT + live[-1])
+            self._log.append(without_notes, _SNAPSHOT + live[-1], buckets=self._buckets)
 
     def written_by(self, *labels: str) -> DataFrame:
         """The rows of these finished upserts."""
@@ -104,7 +110,9 @@ class UpsertTable:
         else:
             fetched, covered = self._prefetched
             versions = self._stack([fetched, *map(self.written_by, self.labels()[covered:])])
-        return join_on(versions, wanted.distinct(), wanted.columns, "left_semi")
+        has_nulls = any(self._log.schema[key].nullable for key in wanted.columns)
+        join = join_on if has_nulls else DataFrame.join
+        return join(versions, wanted.distinct(), wanted.columns, "left_semi")
 
     def _stack(self, oldest_first: list[DataFrame]) -> DataFrame:
         numbered = (

@@ -24,11 +24,18 @@ class LiveReport(StreamJob):
 
     input_schema = INBOX_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str, locations: DataFrame, top_x: int = 25):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        locations: DataFrame,
+        top_x: int = 25,
+        buckets: int = 0,
+    ):
         super().__init__(spark, folder)
         self._locations = locations
         self._top_x = top_x
-        self.counts = RunningCounts(spark, folder)
+        self.counts = RunningCounts(spark, folder, buckets=buckets)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.where(is_valid()).writeStream.foreachBatch(self._refresh)
@@ -44,9 +51,9 @@ class LiveReport(StreamJob):
 
 
 def stream_top_items_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 25
+    spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 25, buckets: int = 0
 ) -> DataFrame:
     """Stream the inbox, and return the last report published."""
     locations = read_table(spark, data_dir, "geo_locations")
-    job = LiveReport(spark, output_folder(spark, output, data_dir), locations, top_x)
+    job = LiveReport(spark, output_folder(spark, output, data_dir), locations, top_x, buckets)
     return job.replay(table_path(data_dir, "detection_inbox"))

@@ -1,5 +1,7 @@
 """Stored tables and the jobs that update them: repeats, other orders, and stops half-way."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tests.support import (
     UPDATE_SCHEMA,
     assert_matches_statement,
     frame,
+    plan_of,
     rows_of,
     stopping_at,
 )
@@ -115,6 +118,34 @@ def test_a_stopped_job_can_be_run_again(spark, awkward_dir, tmp_path, name, writ
     assert_matches_statement(result, awkward_dir, result_statements()[name])
 
 
+@pytest.mark.parametrize("name", ["incremental_pair_counts", "stream_top_items_report"])
+def test_buckets_change_no_result_and_leave_no_table(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("camtally.sources.upsert_table.SNAPSHOT_EVERY", 1)
+    result = getattr(jobs, name)(spark, awkward_dir, buckets=3)
+    assert_matches_statement(result, awkward_dir, result_statements()[name])
+    assert not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize("buckets, shuffled", [(0, 2), (4, 1)])
+def test_a_large_lookup_does_not_shuffle_a_bucketed_store(spark, tmp_path, buckets, shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folder = str(tmp_path / "it's a store")
+    store = DetectionStore(session, folder, buckets)
+    store.merge(frame(session, [(1, 1, number, "cat", 9) for number in range(50)]), STARTING_LOAD)
+    store.merge(frame(session, [(1, 1, 7, "dog", 8)]), "monday")
+    found = DetectionStore(session, folder).table.lookup(session.range(5, 9).toDF("detection_oid"))
+    assert len(re.findall(r"Exchange.*\n.*Filter.*\n.*FileScan", plan_of(found))) == shuffled
+    assert [row[3] for row in rows_of(found)] == ["cat", "cat", "dog", "cat"]
+
+
+def test_a_detection_without_an_id_cannot_be_stored(spark, tmp_path):
+    store = DetectionStore(spark, str(tmp_path))
+    with pytest.raises(Exception, match="needs an id"):
+        store.merge(frame(spark, [(1, 1, None, "cat", 9)]), STARTING_LOAD)
+    assert not store.table.labels()
+
+
 def test_a_correction_moves_a_count_once(spark, tmp_path):
     counts = RunningCounts(spark, str(tmp_path))
     counts.apply(frame(spark, [(1, 1, 10, "cat", 5), (1, 1, 11, "dog", 5)]), STARTING_LOAD)
