@@ -1,5 +1,7 @@
 """A keyed Parquet table that takes upserts without rewriting its other rows."""
 
+import itertools
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -14,11 +16,12 @@ from camtally.sources.workspace import materialize
 
 STORED = "stored"
 
-# After this many upserts all current rows are written as one batch, so that reads stay short.
-SNAPSHOT_EVERY = 16
+# So that reads stay short, this many upserts are merged into one batch, then as many of those
+# batches, and so on. A row is thus rewritten only a few times, and the first upsert never is.
+MERGE_EVERY = 8
 
 _VERSION = "_version"
-_SNAPSHOT = "snapshot-after-"
+_MERGED = re.compile(r"merged-(\d+)-to-\d+")
 
 
 class UpsertTable:
@@ -27,9 +30,8 @@ class UpsertTable:
     Every upsert is one batch of a `BatchLog`, and a key's current row is the one in its latest
     batch. The columns `notes` describe a change and not the row, so only `written_by` has them.
 
-    With `buckets`, the batches that hold the whole table are bucketed by key: the first, and the
-    snapshots. Looking up any number of keys then leaves them unshuffled, provided that the
-    schema declares the keys NOT NULL.
+    With `buckets`, the large batches are bucketed by key: the first, and the merged ones. Looking
+    up any number of keys then leaves them unshuffled, if the schema declares the keys NOT NULL.
     """
 
     def __init__(
@@ -49,15 +51,12 @@ class UpsertTable:
 
     def labels(self) -> list[str]:
         """The labels of the finished upserts, oldest first."""
-        return [label for label in self._log.labels() if not label.startswith(_SNAPSHOT)]
+        return [label for label in self._log.labels() if not _MERGED.fullmatch(label)]
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Make `rows`, at most one per key, current. A label that was applied before is skipped."""
         self._log.append(rows, label, buckets=0 if self.labels() else self._buckets)
-        live = self._live_labels()
-        if len(live) > SNAPSHOT_EVERY:
-            without_notes = self.written_by().unionByName(self.read(), allowMissingColumns=True)
-            self._log.append(without_notes, _SNAPSHOT + live[-1], buckets=self._buckets)
+        self._merge_if_due()
 
     def written_by(self, *labels: str) -> DataFrame:
         """The rows of these finished upserts."""
@@ -94,7 +93,7 @@ class UpsertTable:
 
     def versions(self) -> DataFrame:
         """Current and superseded rows. Narrow them down, then pass them to `latest`."""
-        batches = [self.written_by(label) for label in self._live_labels()]
+        batches = [self.written_by(label) for label in self._live_batches()]
         return self._stack(batches or [self.written_by()])
 
     def latest(self, versions: DataFrame) -> DataFrame:
@@ -121,8 +120,23 @@ class UpsertTable:
         )
         return reduce(DataFrame.union, numbered)
 
-    def _live_labels(self) -> list[str]:
-        """The latest snapshot, if any, and the upserts after it."""
-        labels = self._log.labels()
-        snapshots = [at for at, label in enumerate(labels) if label.startswith(_SNAPSHOT)]
-        return labels[max(snapshots, default=0) :]
+    def _live_batches(self) -> dict[str, int]:
+        """The batches that no merge has replaced, each with the number of its oldest upsert."""
+        live, numbers = {}, itertools.count()
+        for label in self._log.labels():
+            merged = _MERGED.fullmatch(label)
+            oldest = int(merged[1]) if merged else next(numbers)
+            live = {batch: first for batch, first in live.items() if first < oldest}
+            live[label] = oldest
+        return live
+
+    def _merge_if_due(self) -> None:
+        newest, length = len(self.labels()) - 1, 1
+        while newest and newest % (length * MERGE_EVERY) == 0:
+            length *= MERGE_EVERY
+        oldest = newest - length + 1
+        due = [batch for batch, first in self._live_batches().items() if first >= oldest]
+        if len(due) > 1:
+            rows = self.latest(self._stack([self.written_by(batch) for batch in due]))
+            without_notes = self.written_by().unionByName(rows, allowMissingColumns=True)
+            self._log.append(without_notes, f"merged-{oldest}-to-{newest}", buckets=self._buckets)

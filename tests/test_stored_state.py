@@ -1,6 +1,7 @@
 """Stored tables and the jobs that update them: repeats, other orders, and stops half-way."""
 
 import re
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,17 +29,20 @@ from tests.support import (
 ENTRY = "key string, value int"
 
 
-def test_the_latest_upsert_of_each_key_wins_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("camtally.sources.upsert_table.SNAPSHOT_EVERY", 2)
+def test_the_latest_upsert_of_each_key_wins_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("camtally.sources.upsert_table.MERGE_EVERY", 2)
     table = UpsertTable(spark, str(tmp_path), ENTRY, ["key"])
+    loads = [["a", "b", "z", None], ["a"], [], [None, "c"], ["a", "c"], ["b"], ["b"], ["a"]]
     expected = {}
-    for number, keys in enumerate([["a", "b", None], ["a"], [], [None, "c"], ["b"], ["a"]]):
+    for number, keys in enumerate(loads):
         table.upsert(frame(spark, [(key, number) for key in keys], ENTRY), f"load-{number}")
         expected |= dict.fromkeys(keys, number)
         assert dict(table.read().collect()) == expected
-    assert table.labels() == [f"load-{number}" for number in range(6)]
-    assert table.versions().count() == len(expected) + 1
-    assert rows_of(table.lookup(frame(spark, [(None,), ("z",)], "key string"))) == [(None, 3)]
+    assert table.labels() == [f"load-{number}" for number in range(8)]
+    assert rows_of(table.lookup(frame(spark, [(None,), ("y",)], "key string"))) == [(None, 3)]
+
+    # What is still read: load 0, loads 1 to 4 as one, loads 5 and 6 as one, and load 7.
+    assert table.versions().count() == 4 + 3 + 1 + 1
 
 
 def test_an_unfinished_upsert_is_unseen_and_a_repeated_one_skipped(spark, tmp_path):
@@ -52,6 +56,16 @@ def test_an_unfinished_upsert_is_unseen_and_a_repeated_one_skipped(spark, tmp_pa
     assert rows_of(table.read()) == [("a", 3)]
 
 
+def test_a_stopped_merge_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("camtally.sources.upsert_table.MERGE_EVERY", 2)
+    table = UpsertTable(spark, str(tmp_path), ENTRY, ["key"])
+    for number in range(5):
+        rows = frame(spark, [("a", number), (str(number), number)], ENTRY)
+        with stopping_at("merged-") if number == 2 else nullcontext():
+            table.upsert(rows, f"load-{number}")
+        assert rows_of(table.read()) == [(str(n), n) for n in range(number + 1)] + [("a", number)]
+
+
 def test_a_label_cannot_name_a_path(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         UpsertTable(spark, str(tmp_path), ENTRY, ["key"]).upsert(frame(spark, [], ENTRY), "../x")
@@ -120,7 +134,7 @@ def test_a_stopped_job_can_be_run_again(spark, awkward_dir, tmp_path, name, writ
 
 @pytest.mark.parametrize("name", ["incremental_pair_counts", "stream_top_items_report"])
 def test_buckets_change_no_result_and_leave_no_table(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("camtally.sources.upsert_table.SNAPSHOT_EVERY", 1)
+    monkeypatch.setattr("camtally.sources.upsert_table.MERGE_EVERY", 2)
     result = getattr(jobs, name)(spark, awkward_dir, buckets=3)
     assert_matches_statement(result, awkward_dir, result_statements()[name])
     assert not spark.catalog.listTables()
@@ -156,8 +170,8 @@ def test_a_correction_moves_a_count_once(spark, tmp_path):
     assert rows_of(counts.current()) == [(1, "dog", 2)]
 
 
-def test_counts_and_lookups_stay_right_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("camtally.sources.upsert_table.SNAPSHOT_EVERY", 2)
+def test_counts_and_lookups_stay_right_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("camtally.sources.upsert_table.MERGE_EVERY", 2)
     counts = RunningCounts(spark, str(tmp_path))
     start = frame(spark, [(1, 1, 10, "cat", 9), (1, 1, 11, "cat", 9)])
     counts.apply(start, STARTING_LOAD)
