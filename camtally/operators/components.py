@@ -1,11 +1,11 @@
 """Connected components of an undirected graph, given as a table of edges."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtally.model import NODE, SOURCE, TARGET
 from camtally.operators.joins import Lookup
-from camtally.sources.workspace import materialize
+from camtally.sources.workspace import checkpoint_measured, materialize
 
 COMPONENT = "component"
 
@@ -33,11 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, int, int]:
     """Write the distinct edges, and count all of them and those that have just moved."""
-    progress = Observation()
     distinct = edges.groupBy(NODE, COMPONENT).agg(F.bool_or("moved").alias("moved"))
-    counts = F.count("*").alias("all"), F.count_if("moved").alias("moved")
-    stored = materialize(distinct.observe(progress, *counts).drop("moved"), "edges")
-    return stored, progress.get["all"], progress.get["moved"]
+    counts = F.array(F.count("*"), F.count_if("moved"))
+
+    # A checkpoint would keep the plan's size estimate, which every self-join squares.
+    stored, (total, moved) = checkpoint_measured(distinct, counts, materialize)
+    return stored.drop("moved"), total, moved
 
 
 def _least_neighbours(edges: DataFrame, edge_count: int) -> Lookup:

@@ -33,7 +33,7 @@ def frequent_sets(
     baskets divided by the product of its items' shares.
     """
     members = rows.where(F.col(item).isNotNull()).select(*basket, item).distinct()
-    members = materialize(members, "basket-members")
+    members = materialize(members)
     basket_count = members.select(*basket).distinct().count()
     is_frequent = F.col(SUPPORT) >= max(min_count, math.ceil(min_share * basket_count))
 
@@ -66,7 +66,7 @@ def _led_baskets(members: DataFrame, basket: Sequence[str], item: str) -> DataFr
         .withColumn("from", F.explode(F.sequence(F.lit(1), width - 1, F.lit(_LEADS_PER_ROW))))
         .select(F.slice(items, F.col("from"), width).alias("rest"))
     )
-    distinct_tails = materialize(count_by(tails, "rest", name="copies"), "baskets")
+    distinct_tails = materialize(count_by(tails, "rest", name="copies"))
     spread = distinct_tails.repartition(shuffle_tasks(members.sparkSession), "rest")
     return _take_lead(spread, F.slice("rest", 1, _LEADS_PER_ROW), FIRST)
 

@@ -60,21 +60,18 @@ class OrderedRows:
         parallelism = rows.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(parallelism, math.ceil(size / ROWS_PER_RANGE)), _MAX_RANGES)
         chance = min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES, size) / max(size, 1)
-        key = F.struct(*within, *order)
+        key = F.struct(*within, F.struct(*order).alias("order"))
         sample = rows.where(draw_chance(chance, DEFAULT_SEED, "range ends", identity or key))
         ends, end_count = _evenly_spaced(sample.select(key.alias("key")), wanted)
         return cls(_with_range(rows, key, ends, end_count), order, within, ends, end_count + 1)
 
     def with_previous(self, name: str) -> "OrderedRows":
         """Add a struct with the sort keys of the row before, null for the first of a group."""
-        handed_over = F.get(self._range_ends, F.col(_RANGE) - 1)
-        same_group = F.lit(True)
+        last_end = F.get(self._range_ends, F.col(_RANGE) - 1)
+        handed_over = last_end["order"]
         for column in self._within:
-            same_group &= handed_over[column].eqNullSafe(F.col(column))
-        previous = F.coalesce(
-            F.lag(F.struct(*self._within, *self._order)).over(self._window()),
-            F.when(same_group, handed_over),
-        )
+            handed_over = F.when(last_end[column].eqNullSafe(F.col(column)), handed_over)
+        previous = F.coalesce(F.lag(F.struct(*self._order)).over(self._window()), handed_over)
         return replace(self, _rows=self._placed().withColumn(name, previous), _is_placed=True)
 
     def rows(self) -> DataFrame:

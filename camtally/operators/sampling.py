@@ -37,11 +37,11 @@ def with_repeated_ids(rows: DataFrame, key: str, ratio: float, seed: int, name:
     """
     if not 0 <= ratio <= 1:
         raise ValueError(f"the duplicate ratio must be from 0 to 1, not {ratio}")
-    rows = materialize(rows, "id-owners")
+    rows = materialize(rows)
     size = rows.count()
     fresh = max(1, math.floor(size * (1 - Fraction(str(ratio)))))
     shuffled = OrderedRows.of(rows, [draw_bits(seed, "shuffle", key), key], size=size)
-    placed = materialize(shuffled.numbered("_place"), "shuffled")
+    placed = materialize(shuffled.numbered("_place"))
 
     keepers = placed.where(F.col("_place") <= fresh).withColumn(name, F.col(key))
     borrowers = (

@@ -98,7 +98,7 @@ def suggest_items(detections: DataFrame, first_day: date) -> DataFrame:
 
     Only the others are trained on, so the later rows that have an item are a fair test.
     """
-    kept = materialize(unique_detections(detections), "unique-detections")
+    kept = materialize(unique_detections(detections))
     is_training = F.col(ITEM).isNotNull() & (F.col(TIME) < midnight_ms(first_day))
     suggester = ItemSuggester(kept.where(is_training), midnight_ms(first_day))
     return suggester.suggest(kept.where(~is_training)).select(DETECTION, ITEM, "predicted_item")

@@ -85,7 +85,7 @@ class UpsertTable:
     @contextmanager
     def prefetching(self, wanted: DataFrame) -> Iterator[None]:
         """Scan the table once for a block that looks up and compares only keys in `wanted`."""
-        self._prefetched = materialize(self.lookup(wanted), "prefetched"), len(self.labels())
+        self._prefetched = materialize(self.lookup(wanted)), len(self.labels())
         try:
             yield
         finally:

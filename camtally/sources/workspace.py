@@ -1,7 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import queue
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,8 @@ from camtally.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_EVENT_WAIT_SECONDS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, made ready for checkpoints.
@@ -39,11 +44,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint `rows`, and evaluate the aggregate `measure` in the same pass."""
-    observation = Observation()
-    stored = checkpoint(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+def checkpoint_measured(
+    rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, Any]:
+    """Checkpoint or otherwise `store` the rows, and evaluate an aggregate in the same pass.
+
+    The value travels as a listener event, which an overloaded cluster may drop. If it does not
+    arrive, it is computed from the stored rows instead.
+    """
+    observation, replies = Observation(), queue.SimpleQueue()
+    stored = store(rows.observe(observation, measure.alias("measure")))
+    threading.Thread(target=lambda: replies.put(observation.get["measure"]), daemon=True).start()
+    try:
+        return stored, replies.get(timeout=_EVENT_WAIT_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(measure).first()[0]
 
 
 def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -51,11 +66,11 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_measured(rows, F.count("*"))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` as a scratch table and read them back.
 
     Suits large results: later readers prune its columns, and the planner knows its true size.
     """
-    folder = new_folder(rows.sparkSession, purpose)
+    folder = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

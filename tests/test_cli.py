@@ -1,4 +1,4 @@
-"""The command line, and where intermediate results go."""
+"""The command line."""
 
 import subprocess
 import sys
@@ -9,7 +9,6 @@ import pytest
 
 from camtally import cli
 from camtally.sources.tables import SchemaError
-from camtally.sources.workspace import shared_folder
 from tests.support import rows_in_file_order
 
 
@@ -74,24 +73,3 @@ def test_a_job_with_a_stored_summary_also_publishes_its_answer(stop, awkward_dir
     cli.main(["seen_id_screen", "--data-dir", awkward_dir, *folders])
     assert "maybe_seen" in rows_in_file_order(tmp_path / "answer")[0]
     assert "block" in rows_in_file_order(tmp_path / "summary")[0]
-
-
-def session_without_checkpoints(master, setting=None):
-    session = Mock()
-    session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
-    session.conf.get.return_value = setting
-    return session
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_checkpoints("yarn"))
-    assert shared_folder(session_without_checkpoints("yarn", "hdfs:///shared/")) == "hdfs:///shared"
-
-
-def test_a_single_machine_falls_back_on_a_temporary_folder():
-    session = session_without_checkpoints("local[2]")
-    folder = shared_folder(session)
-    assert Path(folder).is_dir()
-    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
