@@ -20,8 +20,3 @@ def finished_subfolders(spark: SparkSession, folder: str, pattern: str) -> list[
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system, without a closing slash."""
     return _resolve(spark, path)[1].toString().rstrip("/")
-
-
-def holds(spark: SparkSession, folder: str, path: str) -> bool:
-    """Tell whether `path` is `folder` or lies inside it, however the two are spelled."""
-    return f"{absolute(spark, path)}/".startswith(f"{absolute(spark, folder)}/")

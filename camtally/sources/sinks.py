@@ -2,20 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from camtally.sources.folders import holds
+from camtally.sources.folders import absolute
 from camtally.sources.workspace import new_folder
 
 
 def output_folder(spark: SparkSession, output: str | None, *inputs: str) -> str:
     """The folder that the caller asked for, or else a new one in the shared folder.
 
-    A folder that holds one of the `inputs` is refused, since writing could replace it.
+    Writing may replace the folder. It must therefore not hold one of the `inputs`, nor be a table
+    or file named `*.parquet` within one.
     """
     if output is None:
         return new_folder(spark, "output")
+    target = absolute(spark, output)
     for path in inputs:
-        if holds(spark, output, path):
+        source = absolute(spark, path)
+        if f"{source}/".startswith(f"{target}/"):
             raise ValueError(f"the output folder {output} holds the input {path}")
+        if target.startswith(f"{source}/") and target.endswith(".parquet"):
+            raise ValueError(f"the output folder {output} is named like the input in {path}")
     return str(output)
 
 

@@ -165,6 +165,13 @@ def test_an_output_that_holds_an_input_is_refused(spark, inputs):
     assert Path(inputs[0]).exists()
 
 
+def test_an_output_that_is_an_input_table_is_refused(spark, tmp_path):
+    table = write_file(tmp_path / "detections.parquet", [(1, 1, 1, "cat", 0)])
+    with pytest.raises(ValueError, match="named like the input"):
+        jobs.rank_global(spark, tmp_path, table)
+    assert Path(table).is_file()
+
+
 def test_deduplicating_twice_changes_nothing(spark, awkward_dir, tmp_path):
     once = jobs.dedup_by_key(spark, awkward_dir, tmp_path / "detections.parquet")
     assert rows_of(jobs.dedup_by_key(spark, tmp_path)) == rows_of(once)
