@@ -23,9 +23,12 @@ def draw_below(bound: Column | int, seed: int, purpose: str, *identity: Column |
     return F.pmod(draw_bits(seed, purpose, *identity), F.lit(bound))
 
 
-def draw_chance(probability: float, seed: int, purpose: str, *identity: Column | str) -> Column:
+def draw_chance(
+    probability: Column | float, seed: int, purpose: str, *identity: Column | str
+) -> Column:
     """True with the given probability."""
-    return draw_below(_RESOLUTION, seed, purpose, *identity) < int(probability * _RESOLUTION)
+    lucky_draws = (F.lit(probability) * _RESOLUTION).cast("long")
+    return draw_below(_RESOLUTION, seed, purpose, *identity) < lucky_draws
 
 
 def draw_from(pool: Column, seed: int, purpose: str, *identity: Column | str) -> Column:

@@ -1,19 +1,18 @@
 """Joins in which null matches null, and lookups for skewed fact tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from camtally.session import shuffle_tasks
-from camtally.sources.workspace import checkpoint_measured
+from camtally.sources.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 16 * 2**20
 
-# Keys with a greater share of the facts are salted. Milder skew is left to adaptive execution.
-_HOT_SHARE = 0.01
+_SAMPLES_PER_TASK = 100
 _STREAM_SHARES = 16
-_SALT = "_salt"
+_SALT, _SHARES, _KEY_HASH = "_salt", "_shares", "_key_hash"
 _BYTES_PER_FIELD = 8
 
 
@@ -35,20 +34,27 @@ def join_on(
 class Lookup:
     """A table with few rows per key, ready to be joined to large and skewed facts.
 
-    The table is computed and measured once. If it is small it is broadcast, and the facts are
-    not shuffled at all. Otherwise the facts of each hot key are spread over all tasks of a
-    shuffle join, and only the entries for those keys are copied.
+    The table is computed, put into `store` and measured once. If it is small it is broadcast,
+    and the facts are not shuffled at all. Otherwise the facts of each hot key are spread over
+    several tasks of a shuffle join, and only the entries for those keys are copied.
 
     A table of fixed-width columns that is known to have `at_most` so many rows needs no measuring.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], at_most: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        at_most: int | None = None,
+        store: Callable[[DataFrame], DataFrame] = checkpoint,
+    ):
         fixed_bytes = _BYTES_PER_FIELD * (len(rows.columns) + 1)
         if at_most is None:
             row_bytes = sum(_variable_bytes(rows), F.lit(fixed_bytes))
-            self.rows, size = checkpoint_measured(rows, F.sum(row_bytes))
+            self.rows, size = checkpoint_measured(rows, F.sum(row_bytes), store)
         else:
             self.rows, size = rows, at_most * fixed_bytes
+        self.is_empty = not size
         self._keys = list(keys)
         self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
@@ -58,14 +64,36 @@ class Lookup:
         how: str = "left",
         on: Sequence[str] | None = None,
         where: Column | None = None,
+        like: DataFrame | None = None,
     ) -> DataFrame:
-        """Join `facts` to the table; `on` names their key columns if these are called otherwise."""
+        """Join `facts` to the table; `on` names their key columns if these are called otherwise.
+
+        Hot keys are found in a sample of the facts. If those are costly to compute, name a stored
+        table whose keys are skewed `like` theirs, and that is sampled instead.
+        """
         on = list(on or self._keys)
         values = [name for name in self.rows.columns if name not in self._keys]
         entries = self.rows.select(*self._keys, *values).toDF(*on, *values)
         if self._is_small:
             return join_on(facts, F.broadcast(entries), on, how, where)
-        return _salted_join(facts, entries, on, how, where)
+        if facts.isStreaming:
+            # A stream cannot be looked at beforehand, so every key is split a few ways.
+            sides = (side.withColumn(_SHARES, F.lit(_STREAM_SHARES)) for side in (facts, entries))
+            return _salted_join(*sides, on, how, where)
+        hot, hot_count = checkpoint_counted(_hot_keys(facts if like is None else like, on))
+        if not hot_count:
+            return join_on(facts, entries, on, how, where)
+        sides = (_with_shares(side, on, hot) for side in (facts, entries))
+        return _salted_join(*sides, on, how, where)
+
+    def attach_to_wide(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Join facts that are far wider than the entries, by keys that all but identify them.
+
+        Such facts are neither sampled nor sorted. Should a row be repeated very often, adaptive
+        execution splits its partition.
+        """
+        strategy = "broadcast" if self._is_small else "shuffle_hash"
+        return join_on(facts, self.rows.hint(strategy), self._keys, how)
 
 
 def _variable_bytes(rows: DataFrame) -> list[Column]:
@@ -77,21 +105,39 @@ def _variable_bytes(rows: DataFrame) -> list[Column]:
     ]
 
 
-def _salted_join(
-    facts: DataFrame, entries: DataFrame, keys: list[str], how: str, where: Column | None
-) -> DataFrame:
-    """Join with the hot keys salted. One pass over the facts' keys finds at most 100 of them.
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias(_KEY_HASH)
+
+
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with over half of an even task's rows, and the shares that make them that small.
 
-    A stream cannot be looked at beforehand, so there every key is split a few ways.
+    There are fewer than two such keys per task, so they can be broadcast.
     """
-    if facts.isStreaming:
-        shares = F.lit(_STREAM_SHARES)
-    else:
-        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-        hot = facts.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        shares = F.when(key_hash.isin(hot), shuffle_tasks(facts.sparkSession)).otherwise(1)
+    tasks = shuffle_tasks(facts.sparkSession)
+    size = max(facts.count(), 1)
+    sample_size = min(tasks * _SAMPLES_PER_TASK, size)
+    rows_per_share = max(sample_size / tasks / 2, 1)
+    return (
+        facts.select(_key_hash(keys))
+        .sample(sample_size / size, seed=0)
+        .groupBy(_KEY_HASH)
+        .agg(F.ceil(F.count("*") / rows_per_share).cast("int").alias(_SHARES))
+        .where(F.col(_SHARES) > 1)
+    )
 
+
+def _with_shares(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    found = rows.select("*", _key_hash(keys)).join(F.broadcast(hot), _KEY_HASH, "left")
+    return found.withColumn(_SHARES, F.coalesce(_SHARES, F.lit(1))).drop(_KEY_HASH)
+
+
+def _salted_join(
+    facts: DataFrame, entries: DataFrame, keys: list[str], how: str, where: Column | None
+) -> DataFrame:
+    """Deal each key's facts into its number of shares, and copy its entries to all of them."""
     # The partition number parts exact copies, and unlike a random salt is stable on retries.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), shares).cast("int")
-    copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return join_on(facts.withColumn(_SALT, salt), copies, [*keys, _SALT], how, where).drop(_SALT)
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), _SHARES).cast("int")
+    dealt = facts.withColumn(_SALT, salt).drop(_SHARES)
+    copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1)))
+    return join_on(dealt, copies.drop(_SHARES), [*keys, _SALT], how, where).drop(_SALT)
