@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +46,15 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one example of each distinct value, and for every value its example's number."""
+    numbered = pa.array(values).dictionary_encode()
+    numbers = numbered.indices.to_numpy()
+    examples = np.empty(len(numbered.dictionary), np.int64)
+    examples[numbers] = np.arange(len(values))
+    return examples, numbers
+
+
 @dataclass(frozen=True)
 class Ragged:
     """List `i` is `values[offsets[i]:offsets[i + 1]]`."""

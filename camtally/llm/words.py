@@ -73,10 +73,10 @@ class Words:
         """The hashes of each text's words."""
         return Ragged(hash_spans(self.data, self.starts, self.ends), self.offsets)
 
-    def strings(self) -> pa.Array:
-        """The words of all texts."""
-        sizes = self.ends - self.starts
-        return as_strings(Ragged(self.data[ranges(self.starts, sizes)], offsets_of(sizes)))
+    def spellings(self, chosen: np.ndarray) -> Ragged:
+        """The bytes of the words with these numbers."""
+        sizes = self.ends[chosen] - self.starts[chosen]
+        return Ragged(self.data[ranges(self.starts[chosen], sizes)], offsets_of(sizes))
 
 
 class Alphabet:
