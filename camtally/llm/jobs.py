@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from camtally.llm.boilerplate import remove_boilerplate
 from camtally.llm.decontamination import find_benchmark_items
 from camtally.llm.documents import DOC_ID, TEXT, word_count
+from camtally.llm.language_id import identify_language, learn_languages
 from camtally.llm.line_dedup import remove_repeated_runs
 from camtally.llm.mixing import SOURCE, plan_mix, weights_in_turn
+from camtally.llm.near_dedup import near_duplicate_classes
+from camtally.llm.quality_classifier import train_classifier, with_quality_score
 from camtally.llm.secret_scan import FORMS, RANDOM, find_secrets
 from camtally.llm.text_statistics import is_short_or_repetitive, with_text_statistics
+from camtally.llm.token_counts import with_token_counts
 from camtally.llm.token_store import ids_checksum, read_token_store, write_token_store
 from camtally.llm.tokenizer_files import tokenizer_path
 from camtally.sources.tables import read_table
 from camtally.sources.workspace import materialize, new_folder
 
+COUNTING_TOKENIZER = "word_bpe_49k.json"
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -48,6 +53,21 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(
+    spark: SparkSession, data_dir: str, limit: int = 2048, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count every document's bytes and tokens, and mark those with more than `limit` tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    counted = with_token_counts(docs, tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+    over_limit = (F.col("n_tokens") > limit).alias("over_limit")
+    return counted.select(DOC_ID, "n_bytes", "n_tokens", over_limit)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document into its class of exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def token_ids(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -73,6 +93,22 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_runs(read_table(spark, data_dir, "documents").select(DOC_ID, TEXT))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict those of all."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    identified = identify_language(docs, learn_languages(docs.where(~held_out)))
+    return identified.select(DOC_ID, held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, min_score: float = 0.3) -> DataFrame:
+    """Learn quality from four fifths of the labels, and score all documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = train_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
+    scored = with_quality_score(docs, model)
+    return scored.select(DOC_ID, held_out.alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document a mix with the weights 5, 2, 1 in turn takes."""
     docs = read_table(spark, data_dir, "documents")
@@ -98,3 +134,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*FORMS)), 256).alias("base_sha256"),
         listed(of_kind(*FORMS, RANDOM)).alias("spans"),
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Deal documents into folds by the CRC-32 of their id. A null id is in none."""
+    return (F.crc32(F.col(DOC_ID).cast("string")) % of).eqNullSafe(fold)
