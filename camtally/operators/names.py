@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from camtally.model import LOCATION, LOCATION_NAME
 from camtally.operators.joins import Lookup, join_on
+from camtally.session import fits_broadcast
 
 _FEW_ROWS = 10_000
 
@@ -26,3 +27,15 @@ def with_location_names(
     if per_location is not None and per_location <= _FEW_ROWS:
         return join_on(rows, names, [LOCATION], "left")
     return Lookup(names, [LOCATION]).attach(rows)
+
+
+def with_shortlist_names(rows: DataFrame, locations: DataFrame, at_most: int) -> DataFrame:
+    """As `with_location_names`, for a list of `at_most` so many rows in all.
+
+    A location table that is too large to broadcast is first cut down, where it lies, to the ids
+    on a short list. Only their names then cross a shuffle.
+    """
+    if at_most > _FEW_ROWS or fits_broadcast(locations):
+        return with_location_names(rows, locations, at_most)
+    listed = join_on(locations, F.broadcast(rows.select(LOCATION)), [LOCATION], "left_semi")
+    return join_on(rows, F.broadcast(location_names(listed)), [LOCATION], "left")

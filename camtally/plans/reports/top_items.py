@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from camtally.model import CAMERA, CAMERA_NAME, COUNT, ITEM, LOCATION, PAIR, RANK, REGISTERED_CAMERA
 from camtally.operators.counting import unique_pair_counts
-from camtally.operators.names import with_location_names
+from camtally.operators.names import with_location_names, with_shortlist_names
 from camtally.operators.ranking import most_first, top_ranked
 from camtally.operators.roles import STANDARD_ROLES, ColumnRoles
-from camtally.sources.sinks import output_folder, publish
+from camtally.sources.sinks import output_apart_from, output_folder, publish
 from camtally.sources.tables import table_path
+from camtally.sources.workspace import shared_folder
 
 CAMERA_ROLES = ColumnRoles(
     location=CAMERA,
@@ -45,7 +46,7 @@ def overall_report(
     """
     counts = unique_pair_counts(roles.bind_facts(detections))
     leaders = top_ranked(counts, most_first(*PAIR), top_x)
-    named = with_location_names(leaders, roles.bind_lookup(locations), per_location=top_x)
+    named = with_shortlist_names(leaders, roles.bind_lookup(locations), top_x)
     return named.orderBy(RANK).select(*roles.report_columns())
 
 
@@ -68,8 +69,12 @@ def run_report(
     roles: ColumnRoles = STANDARD_ROLES,
     per_location: bool = False,
 ) -> DataFrame:
-    """Read two Parquet inputs, replace `output` with the report and return it as written."""
-    output = output_folder(spark, output, detections_path, locations_path)
+    """Read two Parquet inputs, replace `output` with the report and return it as written.
+
+    A cluster must name its shared folder, although only a long report makes use of it.
+    """
+    shared_folder(spark)
+    output = output_apart_from(spark, output, detections_path, locations_path)
     build = per_location_report if per_location else overall_report
     detections = spark.read.parquet(detections_path)
     locations = spark.read.parquet(locations_path)

@@ -1,6 +1,8 @@
 """Spark sessions for the command line. Library functions use their caller's session."""
 
-from pyspark.sql import SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 
 ENVIRONMENTS = ("local", "prod")
 
@@ -11,6 +13,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Every state partition of a stream writes files in every batch, so one machine gets few of them.
+_LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": os.cpu_count() or 1}
+
 
 def build_session(environment: str = "local") -> SparkSession:
     """Start a session on this machine's cores (`local`) or where it was submitted (`prod`)."""
@@ -18,7 +23,7 @@ def build_session(environment: str = "local") -> SparkSession:
         raise ValueError(f"environment must be one of {ENVIRONMENTS}, not {environment!r}")
     builder = SparkSession.builder.appName(f"camtally ({environment})").config(map=_SETTINGS)
     if environment == "local":
-        builder = builder.master("local[*]").config("spark.ui.enabled", "false")
+        builder = builder.master("local[*]").config(map=_LOCAL_SETTINGS)
     return builder.getOrCreate()
 
 
@@ -30,3 +35,9 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle before adaptive execution merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark's estimate of the size of `rows` is within the session's threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -20,3 +20,21 @@ def finished_subfolders(spark: SparkSession, folder: str, pattern: str) -> list[
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system, without a closing slash."""
     return _resolve(spark, path)[1].toString().rstrip("/")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether the path is that of an existing folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved) and file_system.getFileStatus(resolved).isDirectory()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The absolute paths of the files and folders that a path, possibly with wildcards, names."""
+    file_system, resolved = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(resolved) or []]
+
+
+def discard_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application has made removed when the application ends."""
+    file_system, resolved = _resolve(spark, folder)
+    file_system.deleteOnExit(resolved)

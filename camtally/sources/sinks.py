@@ -2,25 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from camtally.sources.folders import absolute
+from camtally.sources.folders import absolute, matching
 from camtally.sources.workspace import new_folder
 
 
-def output_folder(spark: SparkSession, output: str | None, *inputs: str) -> str:
+def output_apart_from(spark: SparkSession, output: str | None, *tables: str) -> str:
     """The folder that the caller asked for, or else a new one in the shared folder.
 
-    Writing may replace the folder. It must therefore not hold one of the `inputs`, nor be a table
-    or file named `*.parquet` within one.
+    Writing may replace the folder, so it must not be, hold or lie within one of the `tables`.
     """
     if output is None:
         return new_folder(spark, "output")
     target = absolute(spark, output)
-    for path in inputs:
-        source = absolute(spark, path)
-        if f"{source}/".startswith(f"{target}/"):
-            raise ValueError(f"the output folder {output} holds the input {path}")
-        if target.startswith(f"{source}/") and target.endswith(".parquet"):
-            raise ValueError(f"the output folder {output} is named like the input in {path}")
+    for table in tables:
+        for source in {absolute(spark, table), *matching(spark, table)}:
+            if _lies_within(source, target):
+                raise ValueError(f"the output folder {output} holds the input {table}")
+            if _lies_within(target, source):
+                raise ValueError(f"the output folder {output} is part of the input {table}")
+    return str(output)
+
+
+def output_folder(spark: SparkSession, output: str | None, data_dir: str) -> str:
+    """As `output_apart_from`, for all the `<name>.parquet` tables that `data_dir` may have."""
+    if output is None:
+        return new_folder(spark, "output")
+    target, tables = absolute(spark, output), absolute(spark, data_dir)
+    if _lies_within(tables, target):
+        raise ValueError(f"the output folder {output} holds the input {data_dir}")
+    if _lies_within(target, tables) and target[len(tables) :].split("/")[1].endswith(".parquet"):
+        raise ValueError(f"the output folder {output} is in or named like the input in {data_dir}")
     return str(output)
 
 
@@ -36,3 +47,7 @@ def replace_partitions(rows: DataFrame, folder: str, partition_by: str) -> None:
     """Replace the partitions for which there are `rows`, and leave all others untouched."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, partitionBy=partition_by)
+
+
+def _lies_within(path: str, folder: str) -> bool:
+    return f"{path}/".startswith(f"{folder}/")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.session import is_single_machine
+from camtally.sources.folders import discard_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -70,7 +71,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` as a scratch table and read them back.
 
     Suits large results: later readers prune its columns, and the planner knows its true size.
+    The table lasts until the application ends.
     """
     folder = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(folder)
+    discard_at_exit(rows.sparkSession, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

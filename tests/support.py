@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
@@ -96,6 +97,21 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session in which Spark broadcasts nothing of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def session_without_checkpoints(master: str, setting: str | None = None) -> Mock:
+    session = Mock()
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.conf.get.return_value = setting
+    return session
+
+
 def exact_page_rank(edges: list[tuple]) -> dict[int, float]:
     """The scores of (source, target, weight) edges, iterated until they no longer change."""
     if not edges:

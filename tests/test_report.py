@@ -172,6 +172,29 @@ def test_an_output_that_is_an_input_table_is_refused(spark, tmp_path):
     assert Path(table).is_file()
 
 
+@pytest.mark.parametrize("table", ["seen", "places"])
+@pytest.mark.parametrize("wildcard", ["", "/day=*"])
+def test_a_partition_of_an_input_is_refused_and_survives(spark, tmp_path, table, wildcard):
+    files = [
+        write_file(tmp_path / "seen" / "day=1" / "part.parquet", SEEN, NARROW_SCHEMA),
+        write_file(tmp_path / "places" / "day=1" / "part.parquet", PLACES, LOCATION_SCHEMA),
+    ]
+    tables = f"{tmp_path}/seen{wildcard}", f"{tmp_path}/places{wildcard}"
+    for output in (tmp_path / table / "day=1", tmp_path / table / "day=1" / "report"):
+        with pytest.raises(ValueError, match="the input"):
+            run_report(spark, *tables, output, 3)
+    assert all(Path(file).is_file() for file in files)
+
+
+def test_a_job_refuses_a_partition_of_a_table_but_not_a_folder_beside_it(spark, tmp_path):
+    partition = tmp_path / "detections.parquet" / "day=1"
+    file = write_file(partition / "part.parquet", [(1, 1, 1, "cat", 0)])
+    with pytest.raises(ValueError, match="the input"):
+        jobs.rank_global(spark, tmp_path, partition)
+    assert jobs.rank_global(spark, tmp_path, tmp_path / "ranking").count() == 1
+    assert Path(file).is_file()
+
+
 def test_deduplicating_twice_changes_nothing(spark, awkward_dir, tmp_path):
     once = jobs.dedup_by_key(spark, awkward_dir, tmp_path / "detections.parquet")
     assert rows_of(jobs.dedup_by_key(spark, tmp_path)) == rows_of(once)

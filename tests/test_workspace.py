@@ -2,20 +2,12 @@
 
 import threading
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Observation
 
 from camtally.sources.workspace import checkpoint_counted, shared_folder
-
-
-def session_without_checkpoints(master, setting=None):
-    session = Mock()
-    session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
-    session.conf.get.return_value = setting
-    return session
+from tests.support import session_without_checkpoints
 
 
 def test_a_cluster_must_name_its_shared_folder():
