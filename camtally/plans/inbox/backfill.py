@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from camtally.functions.validity import is_valid
 from camtally.model import COUNT, DATE, ITEM, LOCATION, RANK
+from camtally.plans.inbox.merge import starting_detections
 from camtally.plans.inbox.store import LAST_LOAD, STARTING_LOAD, RunningCounts
 from camtally.plans.reports.daily import daily_leaders
 from camtally.sources.batch_log import new_label
 from camtally.sources.sinks import output_folder, publish, replace_partitions
-from camtally.sources.tables import read_detections, read_table
+from camtally.sources.tables import read_table
 from camtally.sources.upsert_table import UpsertTable
 from camtally.sources.workspace import checkpoint
 
@@ -36,8 +37,8 @@ class DailyReports:
         logged = set(self.log.labels())
         for counted in self.counts.applied_loads():
             if counted not in logged:
-                dates = self.counts.changed_by(counted).select(DATE).distinct()
-                self._rewrite(_days_of(dates))
+                dates = checkpoint(self.counts.changed_by(counted).select(DATE).distinct())
+                self._rewrite(dates)
                 self.log.upsert(dates.withColumn(LAST_LOAD, F.lit(counted)), counted)
 
     def read(self) -> DataFrame:
@@ -50,26 +51,26 @@ class DailyReports:
         dates = self.log.read().where(F.col(LAST_LOAD) != STARTING_LOAD)
         return self.read().join(dates, DATE, "left_semi")
 
-    def _rewrite(self, days: set[str]) -> None:
-        """Replace the reports of these days; one that has no detections left becomes empty."""
-        counts = self.counts.current().where(F.col(DATE).cast("string").isin(days))
-        reports = checkpoint(daily_leaders(counts, self._top_x))
+    def _rewrite(self, dates: DataFrame) -> None:
+        """Replace the reports of these dates. One without detections keeps a folder of no rows."""
+        reports = checkpoint(daily_leaders(self.counts.current(dates), self._top_x))
         replace_partitions(reports, self._reports_folder, DATE)
-        for day in days - _days_of(reports):
+        emptied = dates.subtract(reports.select(DATE)).select(F.col(DATE).cast("string"))
+        for (day,) in emptied.collect():
             publish(reports.drop(DATE).limit(0), f"{self._reports_folder}/{DATE}={day}")
 
 
-def _days_of(rows: DataFrame) -> set[str]:
-    """The rows' distinct dates, spelled as in the names of the report folders."""
-    return {day for (day,) in rows.select(F.col(DATE).cast("string")).distinct().collect()}
-
-
 def daily_report_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 25, buckets: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    top_x: int = 25,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Publish the daily reports, then redo and return those that the inbox affects."""
-    reports = DailyReports(spark, output_folder(spark, output, data_dir), top_x, buckets)
-    reports.apply(read_detections(spark, data_dir), STARTING_LOAD)
+    folder = output_folder(spark, output, data_dir)
+    reports = DailyReports(spark, folder, top_x, buckets)
+    reports.apply(starting_detections(folder, spark, data_dir), STARTING_LOAD)
     inbox = read_table(spark, data_dir, "detection_inbox")
     reports.apply(inbox.where(is_valid()), new_label("inbox"))
     return reports.revised()

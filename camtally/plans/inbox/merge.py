@@ -13,8 +13,9 @@ from camtally.plans.inbox.store import (
     RunningCounts,
 )
 from camtally.sources.batch_log import new_label
+from camtally.sources.ledger import FileLedger
 from camtally.sources.sinks import output_folder
-from camtally.sources.tables import read_detections, read_table
+from camtally.sources.tables import read_detections, read_table, table_path
 
 
 def merge_deliveries(store: DetectionStore, inbox: DataFrame) -> DataFrame:
@@ -41,29 +42,34 @@ def apply_batches(counts: RunningCounts, inbox: DataFrame) -> DataFrame:
     Batches that were applied in an earlier run are listed but not applied again.
     """
     numbers = sorted(number for (number,) in inbox.select(BATCH).distinct().collect())
-    loads = {f"batch-{number}": F.lit(number) for number in numbers}
     valid = inbox.where(is_valid())
-    counts.apply_all({load: valid.where(F.col(BATCH) == number) for load, number in loads.items()})
+    loads = {f"batch-{number}": valid.where(F.col(BATCH) == number) for number in numbers}
+    counts.apply_all(loads)
+    number = F.replace(LAST_LOAD, F.lit("batch-")).cast("int")
+    return counts.history(*loads).select(number.alias(BATCH), "*").drop(LAST_LOAD)
 
-    changes = counts.changed_by().select(F.lit(0).alias(BATCH), "*")
-    for load, number in loads.items():
-        changes = changes.union(counts.changed_by(load).select(number.alias(BATCH), "*"))
-    return changes
+
+def starting_detections(folder: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detections for the state in `folder`. Fails if they are not those it started from."""
+    FileLedger(spark, folder, table_path(data_dir, "detections")).require_unchanged()
+    return read_detections(spark, data_dir)
 
 
 def inbox_merge(
-    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = 0
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store the unique detections, then upsert the inbox's late rows and corrections."""
-    store = DetectionStore(spark, output_folder(spark, output, data_dir), buckets=buckets)
-    store.merge(read_detections(spark, data_dir), STARTING_LOAD)
+    folder = output_folder(spark, output, data_dir)
+    store = DetectionStore(spark, folder, buckets=buckets)
+    store.merge(starting_detections(folder, spark, data_dir), STARTING_LOAD)
     return merge_deliveries(store, read_table(spark, data_dir, "detection_inbox"))
 
 
 def incremental_pair_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = 0
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store the unique counts per pair, then keep them current through the inbox's batches."""
-    counts = RunningCounts(spark, output_folder(spark, output, data_dir), buckets=buckets)
-    counts.apply(read_detections(spark, data_dir), STARTING_LOAD)
+    folder = output_folder(spark, output, data_dir)
+    counts = RunningCounts(spark, folder, buckets=buckets)
+    counts.apply(starting_detections(folder, spark, data_dir), STARTING_LOAD)
     return apply_batches(counts, read_table(spark, data_dir, "detection_inbox"))

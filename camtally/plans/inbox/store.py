@@ -19,8 +19,10 @@ from camtally.model import (
     SURVIVOR_ORDER,
     TIME,
 )
+from camtally.session import shuffle_tasks
 from camtally.sources.tables import require_schema
 from camtally.sources.upsert_table import STORED, UpsertTable
+from camtally.sources.workspace import checkpoint
 
 STARTING_LOAD = "start"
 
@@ -34,6 +36,9 @@ _STORE_SCHEMA = (
     f"{DETECTION} bigint NOT NULL, {_VALUES}, {FIRST_LOAD} string, {LAST_LOAD} string, "
     f"{DISPLACED} struct<{_VALUES}>"
 )
+_COUNT_SCHEMA = (
+    f"{LOCATION} bigint, {ITEM} string, {COUNT} bigint, {CHANGE} bigint, {LAST_LOAD} string"
+)
 
 
 class DetectionStore:
@@ -42,10 +47,12 @@ class DetectionStore:
     A row also names the load that first brought its id and the load that wrote it, and keeps
     the values that it displaced. Counts can thus be corrected from a load's changes alone.
 
-    A load whose ids are too many to broadcast shuffles the store, unless it has `buckets`.
+    The store is laid out by id, so a load is brought to it and it is never shuffled. It has
+    `buckets` of ids, by default as many as the session has shuffle partitions; 0 turns that off.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 0):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        buckets = shuffle_tasks(spark) if buckets is None else buckets
         self.table = UpsertTable(spark, folder, _STORE_SCHEMA, [DETECTION], [DISPLACED], buckets)
 
     def merge(self, detections: DataFrame, load: str) -> None:
@@ -78,13 +85,19 @@ class RunningCounts:
     next call finishes it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, daily: bool = False, buckets: int = 0):
+    def __init__(
+        self, spark: SparkSession, folder: str, daily: bool = False, buckets: int | None = None
+    ):
         self._keys = [DATE, *PAIR] if daily else [*PAIR]
-        schema = f"{LOCATION} bigint, {ITEM} string, {COUNT} bigint, {CHANGE} bigint"
-        if daily:
-            schema = f"{DATE} date, {schema}"
         self.detections = DetectionStore(spark, f"{folder}/detections", buckets)
-        self.table = UpsertTable(spark, f"{folder}/counts", schema, self._keys, notes=[CHANGE])
+        self.table = UpsertTable(
+            spark,
+            f"{folder}/counts",
+            f"{DATE} date, {_COUNT_SCHEMA}" if daily else _COUNT_SCHEMA,
+            self._keys,
+            notes=[CHANGE, LAST_LOAD],
+            partition_by=DATE if daily else None,
+        )
 
     def apply(self, detections: DataFrame, load: str) -> None:
         """Count in the valid `detections` of a load, unless that load was applied before."""
@@ -110,11 +123,15 @@ class RunningCounts:
 
     def changed_by(self, *loads: str) -> DataFrame:
         """The counts that the loads changed: their new value, possibly 0, and the difference."""
+        return self.history(*loads).drop(LAST_LOAD)
+
+    def history(self, *loads: str) -> DataFrame:
+        """As `changed_by`, with the load that made each change."""
         return self.table.written_by(*loads)
 
-    def current(self) -> DataFrame:
-        """All counts above 0."""
-        return self.table.read().where(F.col(COUNT) > 0)
+    def current(self, dates: DataFrame | None = None) -> DataFrame:
+        """All counts above 0, or those of some `dates`, whose folders alone are then read."""
+        return self.table.latest(self.table.versions(dates)).where(F.col(COUNT) > 0)
 
     def _recount(self, load: str) -> DataFrame:
         """Add one for each row that the load wrote, and take one back for each it displaced."""
@@ -129,6 +146,6 @@ class RunningCounts:
             .agg(F.sum(CHANGE).alias(CHANGE))
             .where(F.col(CHANGE) != 0)
         )
-        compared = self.table.compare(differences, F.sum(CHANGE).alias(CHANGE))
+        compared = self.table.compare(checkpoint(differences), F.sum(CHANGE).alias(CHANGE))
         before = F.coalesce(F.col(STORED)[COUNT], F.lit(0))
-        return compared.withColumn(COUNT, before + F.col(CHANGE))
+        return compared.withColumns({COUNT: before + F.col(CHANGE), LAST_LOAD: F.lit(load)})

@@ -8,8 +8,9 @@ from camtally.operators.dedup import greatest_per_key
 from camtally.operators.joins import join_on
 from camtally.operators.names import location_names
 from camtally.sources.batch_log import new_label
+from camtally.sources.ledger import FileLedger
 from camtally.sources.sinks import output_folder
-from camtally.sources.tables import read_table, require_schema
+from camtally.sources.tables import read_table, require_schema, table_path
 from camtally.sources.upsert_table import UpsertTable
 
 _SCHEMA = (
@@ -51,7 +52,9 @@ class LocationDirectory:
 
 def build_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the location list and merge all updates into it; the last change wins."""
-    directory = LocationDirectory(spark, output_folder(spark, output, data_dir))
+    folder = output_folder(spark, output, data_dir)
+    FileLedger(spark, folder, table_path(data_dir, "geo_locations")).require_unchanged()
+    directory = LocationDirectory(spark, folder)
     directory.start_from(read_table(spark, data_dir, "geo_locations"))
     directory.apply(read_table(spark, data_dir, "location_updates"))
     return directory.names()

@@ -7,6 +7,7 @@ write as complete. Finished batches are never changed. There must be only one wr
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,21 @@ class BatchLog:
     """The labelled batches in `folder`, all with the DDL `schema`.
 
     A batch may be bucketed by `keys`. Its folder's name holds its number, its buckets or 0, and
-    its label.
+    its label. Instead, all batches may have a subfolder for each value of `partition_by`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        partition_by: str | None = None,
+    ):
         self._spark = spark
         self._folder = folder
         self._keys = keys
+        self._partition_by = partition_by
         self._batches: dict[str, tuple[str, int]] = {}
         self._next_number = 0
         self.schema = StructType.fromDDL(schema)
@@ -53,6 +62,8 @@ class BatchLog:
             return
         path = f"{self._folder}/{self._next_number:09d}-{buckets}-{label}"
         rows = rows.select(*self.schema.names)
+        if self._partition_by:
+            rows = rows.hint("rebalance", self._partition_by)
         writer = (rows.repartition(buckets, *self._keys) if buckets else rows).write
         writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if rows_per_file:
@@ -60,7 +71,7 @@ class BatchLog:
         if buckets:
             write_bucketed(self._spark, writer, path, self._keys, buckets)
         else:
-            writer.parquet(path)
+            writer.parquet(path, partitionBy=self._partition_by)
 
     def read(self, labels: Sequence[str]) -> DataFrame:
         """The rows of the finished batches with these labels."""
@@ -72,7 +83,10 @@ class BatchLog:
         paths, buckets = zip(*(self._batches[label] for label in labels))
         if len(labels) == 1 and buckets[0]:
             return read_bucketed(self._spark, self.schema, paths[0], self._keys, buckets[0])
-        return self._spark.read.schema(self.schema).parquet(*paths)
+        reader = self._spark.read.schema(self.schema)
+        if self._partition_by:
+            return reduce(DataFrame.union, map(reader.parquet, paths)).select(*self.schema.names)
+        return reader.parquet(*paths)
 
     def _unseen(self) -> str:
         return f"{self._next_number:09d}-*" if self._batches else "[0-9]*-*"

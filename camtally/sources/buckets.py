@@ -17,9 +17,10 @@ from camtally.sources.folders import absolute
 def write_bucketed(
     spark: SparkSession, writer: DataFrameWriter, folder: str, keys: Sequence[str], buckets: int
 ) -> None:
-    """Finish a write into `buckets`. Its rows should already be partitioned the same way."""
+    """Finish a write into sorted `buckets`. Its rows should already be partitioned the same way."""
     with _passing_table(spark) as table:
-        writer.bucketBy(buckets, *keys).saveAsTable(table, "parquet", path=absolute(spark, folder))
+        writer.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(table, "parquet", path=absolute(spark, folder))
 
 
 def read_bucketed(

@@ -20,6 +20,9 @@ STORED = "stored"
 # batches, and so on. A row is thus rewritten only a few times, and the first upsert never is.
 MERGE_EVERY = 8
 
+# Up to this many keys are looked up by a filter, which skips the files and pages without them.
+_FEW_KEYS = 1000
+
 _VERSION = "_version"
 _MERGED = re.compile(r"merged-(\d+)-to-\d+")
 
@@ -32,6 +35,9 @@ class UpsertTable:
 
     With `buckets`, the large batches are bucketed by key: the first, and the merged ones. Looking
     up any number of keys then leaves them unshuffled, if the schema declares the keys NOT NULL.
+    With `partition_by`, one of the keys, a lookup reads only the folders of the values it has.
+
+    A row whose boolean column `removed` is true deletes its key.
     """
 
     def __init__(
@@ -42,8 +48,12 @@ class UpsertTable:
         keys: Sequence[str],
         notes: Sequence[str] = (),
         buckets: int = 0,
+        partition_by: str | None = None,
+        removed: str | None = None,
     ):
-        self._log = BatchLog(spark, folder, schema, keys)
+        self._log = BatchLog(spark, folder, schema, keys, partition_by)
+        self._partition_by = partition_by
+        self._removed = removed
         self._buckets = buckets
         self._keys = keys
         self._columns = [name for name in self._log.schema.names if name not in notes]
@@ -91,23 +101,43 @@ class UpsertTable:
         finally:
             self._prefetched = None
 
-    def versions(self) -> DataFrame:
-        """Current and superseded rows. Narrow them down, then pass them to `latest`."""
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """Current and superseded rows. Narrow them down, then pass them to `latest`.
+
+        Files that cannot hold a match for a row of `near` are left out.
+        """
         batches = [self.written_by(label) for label in self._live_batches()]
-        return self._stack(batches or [self.written_by()])
+        versions = self._stack(batches or [self.written_by()])
+        return versions if near is None or not batches else self._pruned(versions, near)
 
     def latest(self, versions: DataFrame) -> DataFrame:
-        """The newest of each key's rows among `versions`."""
+        """The newest of each key's rows among `versions`, unless it deletes the key."""
+        rows = self._newest(versions)
+        return rows.where(~F.col(self._removed)).drop(self._removed) if self._removed else rows
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         if len(self.labels()) > 1:
             versions = greatest_per_key(versions, self._keys, [_VERSION])
         return versions.drop(_VERSION)
 
+    def _pruned(self, versions: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Filter by the wanted partitions, which are no more than the folders that Spark lists."""
+        if self._partition_by in wanted.columns:
+            column, values = self._partition_by, wanted.select(self._partition_by).distinct()
+            return versions.where(F.col(column).isin([value for (value,) in values.collect()]))
+        if self._buckets and wanted.columns == [*self._keys[:1]]:
+            keys = [key for (key,) in wanted.take(_FEW_KEYS + 1)]
+            if len(keys) <= _FEW_KEYS:
+                return versions.where(F.col(self._keys[0]).isin(keys))
+        return versions
+
     def _versions_of(self, wanted: DataFrame) -> DataFrame:
-        """If `wanted` passes Spark's size check for a broadcast, the table is not shuffled."""
         if self._prefetched is None:
-            versions = self.versions()
+            versions = self.versions(wanted)
         else:
             fetched, covered = self._prefetched
+            if self._removed:
+                fetched = fetched.withColumn(self._removed, F.lit(False))
             versions = self._stack([fetched, *map(self.written_by, self.labels()[covered:])])
         has_nulls = any(self._log.schema[key].nullable for key in wanted.columns)
         join = join_on if has_nulls else DataFrame.join
@@ -135,8 +165,18 @@ class UpsertTable:
         while newest and newest % (length * MERGE_EVERY) == 0:
             length *= MERGE_EVERY
         oldest = newest - length + 1
-        due = [batch for batch, first in self._live_batches().items() if first >= oldest]
+        live = self._live_batches()
+        due = [batch for batch, first in live.items() if first >= oldest]
         if len(due) > 1:
-            rows = self.latest(self._stack([self.written_by(batch) for batch in due]))
+            rows = self._newest(self._stack([self.written_by(batch) for batch in due]))
+            if self._removed:
+                rows = self._without_spent_removals(rows, self.written_by(*live.keys() - due))
             without_notes = self.written_by().unionByName(rows, allowMissingColumns=True)
             self._log.append(without_notes, f"merged-{oldest}-to-{newest}", buckets=self._buckets)
+
+    def _without_spent_removals(self, rows: DataFrame, older: DataFrame) -> DataFrame:
+        """A removal is kept only while an `older` batch has a row for it to hide."""
+        removals = rows.where(F.col(self._removed))
+        hidden = self._pruned(older, removals.select(*self._keys)).select(*self._keys)
+        needed = join_on(removals, hidden, self._keys, "left_semi")
+        return rows.where(~F.col(self._removed)).union(needed)

@@ -1,18 +1,22 @@
 """Stored tables and the jobs that update them: repeats, other orders, and stops half-way."""
 
 import re
+import shutil
 from contextlib import nullcontext
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from camtally import jobs
 from camtally.functions.epoch import DAY_MS
+from camtally.model import DETECTION_SCHEMA
 from camtally.plans.inbox.backfill import DailyReports
 from camtally.plans.inbox.merge import merge_deliveries
 from camtally.plans.inbox.store import STARTING_LOAD, DetectionStore, RunningCounts
 from camtally.plans.inbox.validation import validate_deliveries
 from camtally.plans.locations.directory import LocationDirectory
+from camtally.sources.ledger import InputChanged
 from camtally.sources.tables import SchemaError, read_detections, read_table
 from camtally.sources.upsert_table import UpsertTable
 from camtally.statements import result_statements
@@ -24,6 +28,8 @@ from tests.support import (
     plan_of,
     rows_of,
     stopping_at,
+    without_broadcasts,
+    write_file,
 )
 
 ENTRY = "key string, value int"
@@ -140,7 +146,7 @@ def test_buckets_change_no_result_and_leave_no_table(spark, awkward_dir, monkeyp
     assert not spark.catalog.listTables()
 
 
-@pytest.mark.parametrize("buckets, shuffled", [(0, 2), (4, 1)])
+@pytest.mark.parametrize("buckets, shuffled", [(0, 2), (4, 1), (None, 1)])
 def test_a_large_lookup_does_not_shuffle_a_bucketed_store(spark, tmp_path, buckets, shuffled):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -200,3 +206,42 @@ def test_a_backfill_touches_only_the_affected_dates(spark, tmp_path):
     assert files(1) == before[1]
     assert not files(2) & before[2]
     assert {row.report_date.day - 1 for row in reports.revised().collect()} == {0, 2}
+
+    # The date that lost its only detection keeps a folder, in which there is no row.
+    assert spark.read.parquet(*map(str, files(3))).isEmpty()
+
+
+def test_a_load_of_any_size_is_brought_to_the_store(spark, tmp_path):
+    session = without_broadcasts(spark)
+    store = DetectionStore(session, str(tmp_path))
+    store.merge(frame(session, [(1, 1, number, "cat", 9) for number in range(50)]), STARTING_LOAD)
+    many, one = (store.table.lookup(session.range(n).toDF("detection_oid")) for n in (5000, 1))
+    assert not re.search(r"Exchange.*\n(.*Filter.*\n)?.*FileScan", plan_of(many))
+    assert "SelectedBucketsCount: 1 out of 4" in plan_of(one)
+    assert (many.count(), one.count()) == (50, 1)
+
+
+def test_daily_counts_are_read_by_date(spark, tmp_path):
+    counts = RunningCounts(spark, str(tmp_path), daily=True)
+    counts.apply(frame(spark, [(1, 1, day, "cat", day * DAY_MS) for day in range(3)]), "monday")
+    found = counts.current(frame(spark, [(date(1970, 1, 2),)], "report_date date"))
+    assert re.search(r"PartitionFilters: \[[^]]*1970-01-02", plan_of(found))
+    assert rows_of(found) == [(date(1970, 1, 2), 1, "cat", 1)]
+
+
+@pytest.mark.parametrize(
+    "name, table, row, schema",
+    [
+        ("inbox_merge", "detections", (1, 1, 1, "cat", 0), DETECTION_SCHEMA),
+        ("incremental_pair_counts", "detections", (1, 1, 1, "cat", 0), DETECTION_SCHEMA),
+        ("daily_report_backfill", "detections", (1, 1, 1, "cat", 0), DETECTION_SCHEMA),
+        ("build_lookup", "geo_locations", (1, "Harbour"), LOCATION_SCHEMA),
+    ],
+)
+def test_a_changed_starting_table_is_refused(spark, empty_dir, tmp_path, name, table, row, schema):
+    tables = shutil.copytree(empty_dir, tmp_path / "in", ignore=lambda *_: [f"{table}.parquet"])
+    write_file(tables / f"{table}.parquet" / "first.parquet", [row], schema)
+    getattr(jobs, name)(spark, tables, tmp_path / "state")
+    write_file(tables / f"{table}.parquet" / "second.parquet", [row], schema)
+    with pytest.raises(InputChanged, match="second.parquet"):
+        getattr(jobs, name)(spark, tables, tmp_path / "state")
