@@ -1,44 +1,66 @@
-"""The command line: `report` and `generate` on any paths, and every job by its name."""
+"""The command line: `report` on any paths, and every job by its name."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import typing
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from camtally import jobs
+from camtally.jobs import JOBS, Job
 from camtally.operators.roles import ColumnRoles
 from camtally.plans.reports.top_items import run_report
-from camtally.plans.synthetic.generator import generate_tables
 from camtally.session import ENVIRONMENTS, build_session
 from camtally.sources.sinks import output_folder, publish
+from camtally.sources.workspace import shared_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in a session of its own, which is stopped even if the command fails."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    spark = build_session(options.pop("env"))
-    try:
-        command(spark, **options)
-    finally:
-        spark.stop()
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """A parser that gives a `command` function, an `env`, and that function's other arguments."""
-    parser = argparse.ArgumentParser(prog="camtally")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add_command(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=summary, description=summary)
+    """Run `report` or one of the jobs on detections."""
+    commands = Commands("camtally")
+    _add_report(commands)
+    commands.add_jobs(JOBS)
+    commands.run(arguments)
+
+
+class Commands:
+    """A program's commands. Each is a function of a session and of its options."""
+
+    def __init__(self, program: str):
+        self._parser = argparse.ArgumentParser(prog=program)
+        self._commands = self._parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(self, name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
+        """Add a command, and return the parser for its options."""
+        options = self._commands.add_parser(name, help=summary, description=summary)
         options.add_argument("--env", choices=ENVIRONMENTS, default="local")
         options.set_defaults(command=command)
         return options
 
-    report = add_command("report", _report, "Rank the pairs of any two Parquet inputs.")
+    def add_jobs(self, jobs: Mapping[str, Job]) -> None:
+        """Add a command for each job, with an option for each of its settings."""
+        for name, job in sorted(jobs.items()):
+            options = self.add(name, partial(_run_job, job), job.__doc__.splitlines()[0])
+            options.add_argument("--data-dir", required=True, help="folder of the input tables")
+            options.add_argument("--output", required=True, help="folder for the job's results")
+            _add_settings(options, job)
+
+    def run(self, arguments: Sequence[str] | None = None) -> None:
+        """Run one command in a session of its own, which is stopped even if the command fails."""
+        options = vars(self._parser.parse_args(arguments))
+        command = options.pop("command")
+        spark = build_session(options.pop("env"))
+        try:
+            shared_folder(spark)
+            command(spark, **options)
+        finally:
+            spark.stop()
+
+
+def _add_report(commands: Commands) -> None:
+    report = commands.add("report", _report, "Rank the pairs of any two Parquet inputs.")
     report.add_argument("--detections", "--file1", required=True, help="Parquet file or folder")
     report.add_argument("--locations", "--file2", required=True, help="Parquet file or folder")
     report.add_argument("--output", "--output_path", required=True, help="folder to replace")
@@ -54,26 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
         help=f"use another column as one of: {', '.join(vars(ColumnRoles()))}",
     )
 
-    generate = add_command("generate", generate_tables, "Generate locations and detections.")
-    generate.add_argument("--output", dest="folder", required=True, help="folder for both tables")
-    _add_settings(generate, generate_tables)
 
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
-        options = add_command(name, partial(_run_job, job), job.__doc__.splitlines()[0])
-        options.add_argument("--data-dir", required=True, help="folder of the input tables")
-        options.add_argument("--output", required=True, help="folder for the job's results")
-        _add_settings(options, job)
-    return parser
-
-
-def _add_settings(options: argparse.ArgumentParser, function: Callable) -> None:
-    """Offer an option for each parameter of `function` that has a default, except `output`."""
-    parsers = {date: date.fromisoformat, type(None): str}
-    for name, parameter in inspect.signature(function).parameters.items():
+def _add_settings(options: argparse.ArgumentParser, job: Job) -> None:
+    """Offer an option for each parameter of `job` that has a default, except `output`."""
+    for name, parameter in inspect.signature(job).parameters.items():
         default = parameter.default
         if default is not parameter.empty and name != "output":
-            parse = parsers.get(type(default), type(default))
+            kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+            parse = date.fromisoformat if kind is date else kind
             flag = "--" + name.replace("_", "-")
             options.add_argument(flag, type=parse, default=default, help="default: %(default)s")
 
@@ -98,9 +108,7 @@ def _report(
     run_report(spark, detections, locations, output, top_x, columns, per_location)
 
 
-def _run_job(
-    job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, output: str, **settings
-) -> None:
+def _run_job(job: Job, spark: SparkSession, data_dir: str, output: str, **settings) -> None:
     """Let a job that writes use `output`; publish the result of any other there."""
     output = output_folder(spark, output, data_dir)
     if "output" in inspect.signature(job).parameters:

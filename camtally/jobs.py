@@ -1,148 +1,41 @@
-"""Every job under one roof. Each takes a session and the folder of the input tables."""
+"""Every job by its name, as `JOBS[name]` or as an attribute of this module.
 
-from camtally.plans.counts.rankings import rank_global, sort_by_count, top_x_coverage, top_x_global
-from camtally.plans.counts.totals import item_location_totals
-from camtally.plans.counts.unique import (
-    all_feeds_pair_counts,
-    count_pairs,
-    count_unique,
-    count_unique_salted,
-    dedup_by_key,
-)
-from camtally.plans.estimates.deliveries import approx_delay_quantiles, seen_id_screen
-from camtally.plans.estimates.distinct import approx_unique_by_location, approx_weekly_item_reach
-from camtally.plans.estimates.frequencies import approx_heavy_pairs, sampled_pair_counts
-from camtally.plans.inbox.backfill import daily_report_backfill
-from camtally.plans.inbox.merge import inbox_merge, incremental_pair_counts
-from camtally.plans.inbox.validation import inbox_validation
-from camtally.plans.insights.associations import frequent_item_sets, similar_locations
-from camtally.plans.insights.leaders import (
-    distinctive_items,
-    top_items_normalized,
-    top_items_with_ties,
-    top_locations_per_item,
-)
-from camtally.plans.insights.trends import (
-    busiest_hours,
-    daily_spikes,
-    trailing_week_top_items,
-    weekly_rank_changes,
-)
-from camtally.plans.learning.clusters import location_clusters
-from camtally.plans.learning.faults import faulty_camera_scores
-from camtally.plans.learning.forecast import location_volume_forecast
-from camtally.plans.learning.suggestions import missing_item_prediction
-from camtally.plans.locations.directory import build_lookup
-from camtally.plans.locations.naming import detections_by_name_in_force, enrich_lookup
-from camtally.plans.locations.summary import location_summary
-from camtally.plans.movement.flows import camera_handoffs, camera_traffic_rank
-from camtally.plans.movement.overlap import camera_overlap_groups
-from camtally.plans.movement.sightings import repeat_sighting_counts
-from camtally.plans.quality.audits import (
-    camera_registry_audit,
-    camera_silences,
-    location_name_audit,
-)
-from camtally.plans.quality.duplicates import (
-    duplicate_conflicts,
-    duplicate_rate_by_camera,
-    pair_count_bounds,
-)
-from camtally.plans.quality.profiles import input_profile, location_skew_profile
-from camtally.plans.reports.daily import daily_top_items_report
-from camtally.plans.reports.top_items import (
-    project_report,
-    top_flags_by_supplier_report,
-    top_items_by_camera_report,
-    top_items_per_location_report,
-    top_items_report,
-    top_items_report_rerun,
-    top_items_report_skewed,
-)
-from camtally.plans.synthetic.extracts import assign_from_pool, masked_locations, sample_keys
-from camtally.plans.synthetic.generator import synth_detections
-from camtally.plans.synthetic.load_tests import repeat_ids_at_ratio, replay_timeline
-from camtally.streaming.dedup import stream_dedup, stream_dedup_recent
-from camtally.streaming.report import stream_top_items_report
-from camtally.streaming.routing import stream_inbox_routing
-from camtally.streaming.sessions import stream_camera_sessions
-from camtally.streaming.tallies import (
-    stream_hourly_counts,
-    stream_pair_register,
-    stream_sliding_top_items,
-)
+A job is a public function whose first two parameters are `spark` and `data_dir`.
+"""
 
-__all__ = [
-    "all_feeds_pair_counts",
-    "approx_delay_quantiles",
-    "approx_heavy_pairs",
-    "approx_unique_by_location",
-    "approx_weekly_item_reach",
-    "assign_from_pool",
-    "build_lookup",
-    "busiest_hours",
-    "camera_handoffs",
-    "camera_overlap_groups",
-    "camera_registry_audit",
-    "camera_silences",
-    "camera_traffic_rank",
-    "count_pairs",
-    "count_unique",
-    "count_unique_salted",
-    "daily_report_backfill",
-    "daily_spikes",
-    "daily_top_items_report",
-    "dedup_by_key",
-    "detections_by_name_in_force",
-    "distinctive_items",
-    "duplicate_conflicts",
-    "duplicate_rate_by_camera",
-    "enrich_lookup",
-    "faulty_camera_scores",
-    "frequent_item_sets",
-    "inbox_merge",
-    "inbox_validation",
-    "incremental_pair_counts",
-    "input_profile",
-    "item_location_totals",
-    "location_clusters",
-    "location_name_audit",
-    "location_skew_profile",
-    "location_summary",
-    "location_volume_forecast",
-    "masked_locations",
-    "missing_item_prediction",
-    "pair_count_bounds",
-    "project_report",
-    "rank_global",
-    "repeat_ids_at_ratio",
-    "repeat_sighting_counts",
-    "replay_timeline",
-    "sample_keys",
-    "sampled_pair_counts",
-    "seen_id_screen",
-    "similar_locations",
-    "sort_by_count",
-    "stream_camera_sessions",
-    "stream_dedup",
-    "stream_dedup_recent",
-    "stream_hourly_counts",
-    "stream_inbox_routing",
-    "stream_pair_register",
-    "stream_sliding_top_items",
-    "stream_top_items_report",
-    "synth_detections",
-    "top_flags_by_supplier_report",
-    "top_items_by_camera_report",
-    "top_items_normalized",
-    "top_items_per_location_report",
-    "top_items_report",
-    "top_items_report_rerun",
-    "top_items_report_skewed",
-    "top_items_with_ties",
-    "top_locations_per_item",
-    "top_x_coverage",
-    "top_x_global",
-    "trailing_week_top_items",
-    "weekly_rank_changes",
-]
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from camtally import plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = {
+    name: job
+    for package in (plans, streaming)
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    for name, job in jobs_in(importlib.import_module(found.name)).items()
+}
+
+
+def __getattr__(name: str) -> Job:
+    if name not in JOBS:
+        raise AttributeError(f"there is no job named {name!r}")
+    return JOBS[name]

@@ -93,18 +93,17 @@ class OrderedRows:
         return self._carry_over(in_range, name, amount)
 
     def _carry_over(self, in_range: DataFrame, name: str, amount: Column) -> DataFrame:
-        """Add to each range's own running total the amounts of the group's earlier ranges."""
-        amounts = self._rows
-        if self._is_placed:
-            # The amounts may come from the predecessors, which are too costly to find twice.
-            amounts = in_range = checkpoint(in_range)
+        """Add to each range's own running total the amounts of the group's earlier ranges.
+
+        Those come from a pass of their own, over no other columns than the keys and the amount.
+        """
         groups = [*self._within, _RANGE]
         by_range = Window.partitionBy(*self._within).orderBy(_RANGE)
         earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
 
         # Only one group can run across each cut, so there are fewer of these rows than ranges.
         carried = (
-            amounts.groupBy(*groups)
+            self._rows.groupBy(*groups)
             .agg(F.sum(amount).alias("_carried"))
             .withColumn("_carried", F.sum("_carried").over(earlier))
             .where(F.col("_carried").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from camtally.functions.draws import draw_below, draw_bits
 from camtally.operators.ordering import OrderedRows
 from camtally.operators.ranking import top_ranked
-from camtally.sources.workspace import materialize
+from camtally.sources.workspace import checkpoint, checkpoint_counted
 
 SLOT = "slot"
 
@@ -29,24 +29,21 @@ def as_pool(values: DataFrame, column: str, size: int) -> Column:
     return values.agg(F.sort_array(F.collect_list(column))).scalar()
 
 
-def with_repeated_ids(rows: DataFrame, key: str, ratio: float, seed: int, name: str) -> DataFrame:
-    """Add an id column `name` in which the share `ratio` of the rows repeat another row's id.
+def repeated_ids(ids: DataFrame, key: str, ratio: float, seed: int, name: str) -> DataFrame:
+    """Map the share `ratio` of the distinct values of `key` to one of the others, as `name`.
 
-    The rows are shuffled. The leading ones, at least one, keep their own unique `key`, and each
-    of the others takes that of a leading row drawn with replacement.
+    The ids are shuffled. The leading ones, at least one, stay as they are and are not listed.
+    Each of the others is mapped to a leading one, drawn with replacement.
     """
     if not 0 <= ratio <= 1:
         raise ValueError(f"the duplicate ratio must be from 0 to 1, not {ratio}")
-    rows = materialize(rows)
-    size = rows.count()
+    ids, size = checkpoint_counted(ids.select(key).distinct())
     fresh = max(1, math.floor(size * (1 - Fraction(str(ratio)))))
-    shuffled = OrderedRows.of(rows, [draw_bits(seed, "shuffle", key), key], size=size)
-    placed = materialize(shuffled.numbered("_place"))
-
-    keepers = placed.where(F.col("_place") <= fresh).withColumn(name, F.col(key))
-    borrowers = (
-        placed.where(F.col("_place") > fresh)
-        .withColumn("_place", draw_below(fresh, seed, "repeat", key) + 1)
-        .join(keepers.select("_place", name), "_place")
+    shuffled = OrderedRows.of(ids, [draw_bits(seed, "shuffle", key), key], size=size)
+    placed = checkpoint(shuffled.numbered("place"))
+
+    keepers = placed.where(F.col("place") <= fresh).withColumnRenamed(key, name)
+    borrowers = placed.where(F.col("place") > fresh).withColumn(
+        "place", draw_below(fresh, seed, "repeat", key) + 1
     )
-    return keepers.unionByName(borrowers).drop("_place")
+    return borrowers.hint("shuffle_hash").join(keepers, "place").select(key, name)

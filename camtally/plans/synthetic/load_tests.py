@@ -8,16 +8,20 @@ from camtally.model import DETECTION, LOCATION, PAIR, TIME
 from camtally.operators.dedup import unique_detections
 from camtally.operators.joins import Lookup
 from camtally.operators.ordering import OrderedRows
-from camtally.operators.sampling import with_repeated_ids
+from camtally.operators.sampling import repeated_ids
 from camtally.plans.synthetic.shape import DUPLICATE_RATIO, FEED_START_MS, MAX_GAP_MS, MIN_GAP_MS
 from camtally.sources.sinks import output_folder, publish
 from camtally.sources.tables import read_detections, read_table
+from camtally.sources.workspace import materialize
+
+_REPLAYED = "timestamp_replayed"
 
 
 def with_test_ids(detections: DataFrame, ratio: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """The unique detections with a `test_oid` that the share `ratio` of them merely repeat."""
-    kept = unique_detections(detections, *PAIR)
-    return with_repeated_ids(kept, DETECTION, ratio, seed, "test_oid")
+    changes = repeated_ids(detections, DETECTION, ratio, seed, "test_oid").hint("shuffle_hash")
+    kept = unique_detections(detections, *PAIR).join(changes, DETECTION, "left")
+    return kept.withColumn("test_oid", F.coalesce("test_oid", DETECTION))
 
 
 def paced_feed(detections: DataFrame, locations: DataFrame) -> DataFrame:
@@ -25,14 +29,32 @@ def paced_feed(detections: DataFrame, locations: DataFrame) -> DataFrame:
 
     The real gaps are stretched or shortened to the feed's pace and added up.
     """
+    kept = _of_listed_locations(detections, locations)
+    return _paced(kept, detections.count()).select(*detections.columns, _REPLAYED)
+
+
+def staging_feed(
+    detections: DataFrame, locations: DataFrame, ratio: float, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The paced feed in the layout of `detections`, with the share `ratio` of its ids repeated."""
+    kept = materialize(_of_listed_locations(detections, locations))
+    changes = repeated_ids(kept, DETECTION, ratio, seed, "test_oid")
+    paced = _paced(kept.join(changes, DETECTION, "left"), kept.count())
+    staged = {DETECTION: F.coalesce("test_oid", DETECTION), TIME: F.col(_REPLAYED)}
+    return paced.withColumns(staged).select(*detections.columns)
+
+
+def _of_listed_locations(detections: DataFrame, locations: DataFrame) -> DataFrame:
     listed = Lookup(locations.select(LOCATION).distinct(), [LOCATION])
-    kept = listed.attach(unique_detections(detections), "left_semi")
-    timeline = OrderedRows.of(kept, [TIME, DETECTION], size=detections.count(), identity=DETECTION)
+    return listed.attach(unique_detections(detections), "left_semi", like=detections)
+
+
+def _paced(kept: DataFrame, size: int) -> DataFrame:
+    timeline = OrderedRows.of(kept, [TIME, DETECTION], size=size, identity=DETECTION)
     real_gap = F.col(TIME) - F.col("before")[TIME]
     gap = F.least(F.greatest(real_gap, F.lit(MIN_GAP_MS)), F.lit(MAX_GAP_MS))
     paced = timeline.with_previous("before").summed("elapsed", gap)
-    replayed = (FEED_START_MS + F.col("elapsed")).alias("timestamp_replayed")
-    return paced.select(*detections.columns, replayed)
+    return paced.withColumn(_REPLAYED, FEED_START_MS + F.col("elapsed"))
 
 
 def repeat_ids_at_ratio(
@@ -47,3 +69,16 @@ def replay_timeline(spark: SparkSession, data_dir: str, output: str | None = Non
     locations = read_table(spark, data_dir, "geo_locations")
     feed = paced_feed(read_detections(spark, data_dir), locations)
     return publish(feed, output_folder(spark, output, data_dir))
+
+
+def synth_detections(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    ratio: float = DUPLICATE_RATIO,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Publish the real sightings as a staging input: steadily paced, with a set repeat ratio."""
+    locations = read_table(spark, data_dir, "geo_locations")
+    feed = staging_feed(read_detections(spark, data_dir), locations, ratio, seed)
+    return publish(feed, output_folder(spark, output, data_dir))

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from camtally.functions.draws import draw_below
 from camtally.model import CAMERA, ITEM, LOCATION
 
 # How many different values each column takes.
@@ -28,21 +27,12 @@ class IdRange:
 
     def evenly(self, index: Column, count: int) -> Column:
         """The id with this index, from 0, among `count` evenly spaced ascending ids."""
-        return self.first + index * self._stride(count)
+        stride = max(1, (self.end - self.first) // max(count, 1))
+        return self.first + index * stride
 
-    def scattered(self, index: Column, count: int, seed: int) -> Column:
-        """Like `evenly`, but each id lies at a random place before the next one's."""
-        offset = draw_below(self._stride(count), seed, f"id from {self.first}", index)
-        return self.evenly(index, count) + offset
 
-    def _stride(self, count: int) -> int:
-        return max(1, (self.end - self.first) // max(count, 1))
-
-
-# Ten digits for locations, eight for cameras and nine for detections.
+# Location ids have ten digits.
 LOCATION_IDS = IdRange(1_000_000_000, 9_999_999_999)
-CAMERA_IDS = IdRange(10_000_000, 99_999_999)
-DETECTION_IDS = IdRange(100_000_000, 999_999_999)
 
 
 def stand_in_name(kind: str, index: Column) -> Column:

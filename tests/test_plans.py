@@ -5,8 +5,10 @@ import re
 import pytest
 
 from camtally import jobs, overall_report, per_location_report
+from camtally.plans.reports.top_items import CAMERA_ROLES
+from camtally.plans.synthetic.load_tests import paced_feed
 from camtally.sources.tables import read_detections, read_table
-from tests.support import plan_of
+from tests.support import plan_of, without_broadcasts
 
 
 @pytest.fixture
@@ -38,3 +40,22 @@ def test_jobs_on_volumes_do_not_read_the_items(spark, sample_dir, job):
 def test_the_sample_is_drawn_before_the_shuffle(spark, sample_dir):
     plan = plan_of(jobs.sampled_pair_counts(spark, sample_dir))
     assert plan.index("xxhash64") > plan.rindex("Exchange")
+
+
+def test_only_the_leaders_names_cross_a_shuffle(spark, sample_dir):
+    session = without_broadcasts(spark)
+    cameras = read_table(session, sample_dir, "video_cameras")
+    report = overall_report(read_detections(session, sample_dir), cameras, 25, CAMERA_ROLES)
+    plan = plan_of(report)
+    below_the_shuffle = plan[plan.index("partial_max") : plan.index("FileScan parquet [camera_oid")]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_the_shuffle)
+    assert "Exchange" not in below_the_shuffle and "SortMergeJoin" not in plan
+
+    assert report.collect() == jobs.top_items_by_camera_report(spark, sample_dir, top_x=25).collect()
+    assert "ReusedExchange" in plan_of(report)
+
+
+def test_the_totals_of_a_paced_feed_sort_only_times_and_ids(tables):
+    plan = plan_of(paced_feed(*tables))
+    totals = plan[plan.index("partial_sum") :]
+    assert "item_name" not in totals[: totals.index("SortAggregate")]

@@ -1,4 +1,4 @@
-"""Samples, masks, scrambles and generated tables: exact in size, even, and repeatable."""
+"""Samples, masks, scrambles and test feeds: exact in size, even, and repeatable."""
 
 import itertools
 import math
@@ -8,11 +8,6 @@ import pytest
 
 from camtally import jobs, run_report
 from camtally.plans.synthetic.extracts import extract_sample, scramble
-from camtally.plans.synthetic.generator import (
-    generate_detections,
-    generate_locations,
-    generate_tables,
-)
 from camtally.plans.synthetic.load_tests import with_test_ids
 from tests.support import (
     LOCATION_SCHEMA,
@@ -139,40 +134,12 @@ def test_the_replay_files_are_in_replay_order(spark, sample_dir, tmp_path):
     assert_paced(row["timestamp_replayed"] for row in rows_in_file_order(tmp_path))
 
 
-def test_the_stand_in_feed_joins_to_the_real_lookups(spark, data_dir, tmp_path):
+def test_the_staging_feed_has_the_real_sightings_and_feeds_the_report(spark, data_dir, tmp_path):
     rows = jobs.synth_detections(spark, data_dir, tmp_path).collect()
-    assert len(rows) == len(kept_rows(data_dir))
+    listed = listed_locations(data_dir)
+    real = [row for row in kept_rows(data_dir) if row[0] in listed]
+    assert Counter((r[0], r[1], r[3]) for r in rows) == Counter((r[0], r[1], r[3]) for r in real)
     assert len({row.detection_oid for row in rows}) == 4 * len(rows) // 5
-    assert {row[0] for row in rows} <= listed_locations(data_dir)
-    assert {row[1] for row in rows} <= {row[0] for row in sql_rows(data_dir, "FROM video_cameras")}
     assert_paced(row["timestamp_detected"] for row in rows_in_file_order(tmp_path))
-
-
-def test_generated_tables_have_the_stated_shape_and_feed_the_report(spark, tmp_path):
-    generate_tables(spark, str(tmp_path))
-    places = rows_in_file_order(tmp_path / "geo_locations.parquet")
-    ids = [place["geographical_location_oid"] for place in places]
-    assert ids == sorted(set(ids)) and {len(str(place)) for place in ids} == {10}
-    assert len({place["geographical_location"] for place in places}) == len(ids) == 10_000
-
-    rows = [tuple(row.values()) for row in rows_in_file_order(tmp_path / "detections.parquet")]
-    locations, cameras, detections, items, times = zip(*rows)
-    variety = [len(set(values)) for values in (locations, cameras, detections, items, times)]
-    assert variety == [100, 500, 16_000, 40, 20_000]
-    assert set(locations) <= set(ids)
-    assert {len(str(camera)) for camera in cameras} == {8}
-    assert {len(str(detection)) for detection in detections} == {9}
-    assert abs(len(set(detections[:10_000])) - len(set(detections[10_000:]))) < 300
-    assert_even(items, set(items))
-    assert_paced(times)
-
-    inputs = str(tmp_path / "detections.parquet"), str(tmp_path / "geo_locations.parquet")
-    report = run_report(spark, *inputs, None, 5).collect()
-    assert len(report) == 5 and all(row.geographical_location for row in report)
-
-
-def test_generated_detections_follow_only_the_seed(spark):
-    locations = generate_locations(spark, 300)
-    rows = generate_detections(locations, 500).collect()
-    assert generate_detections(locations.repartition(7), 500).collect() == rows
-    assert generate_detections(locations, 500, seed=1).collect() != rows
+    report = run_report(spark, str(tmp_path), f"{data_dir}/geo_locations.parquet", None, 5)
+    assert report.count() == min(5, len(rows))
