@@ -19,12 +19,14 @@ from camtally.model import (
     RECEIVED,
 )
 from camtally.sources.batch_log import BatchLog
+from camtally.sources.ledger import FileLedger
 from camtally.sources.sinks import output_folder, publish
 from camtally.sources.tables import table_path
 from camtally.sources.workspace import checkpoint_measured
 from camtally.streaming.job import StreamJob, batch_label
 
 _LAST_RECEIVED = "last_received"
+_PASSED_SCHEMA = f"{DELIVERY} bigint, {RECEIVED} bigint, {DETECTION_SCHEMA}"
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,6 +64,9 @@ class ResendFilter(StreamJob):
     Deliveries must land in order of receipt. A suppressed resend renews the memory of its id,
     which Spark's own deduplication within a watermark would not do. So the ids of the last
     `memory_ms` are handed from batch to batch as a table, and all older ones are forgotten.
+
+    A delivery received in the latest millisecond can still lose to one with a lesser number. It
+    waits in the subfolder `passed/latest`, which each batch replaces, until the clock moves on.
     """
 
     input_schema = INBOX_SCHEMA
@@ -69,30 +74,47 @@ class ResendFilter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, memory_ms: int = HOUR_MS):
         super().__init__(spark, folder)
         self._memory_ms = memory_ms
-        self.passed = BatchLog(
-            spark, f"{folder}/passed", f"{DELIVERY} bigint, {RECEIVED} bigint, {DETECTION_SCHEMA}"
-        )
+        self._latest_folder = f"{folder}/passed/latest"
+        self.passed = BatchLog(spark, f"{folder}/passed", _PASSED_SCHEMA)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.where(is_valid()).writeStream.foreachBatch(self._filter)
 
     def result(self) -> DataFrame:
-        return self.passed.read(self.passed.labels())
+        settled = self.passed.read(self.passed.labels())
+        if not self.passed.labels():
+            return settled
+        return settled.union(self.spark.read.schema(_PASSED_SCHEMA).parquet(self._latest_folder))
 
     def replay(self, table: str, batches: int = 3) -> DataFrame:
-        """Land the stored `table` as consecutive periods of receipt, and run after each one."""
-        rows = self._read_stored(table)
-        first, last = rows.agg(F.min(RECEIVED), F.max(RECEIVED)).fillna(0).first()
-        length = (last - first) // batches + 1
-        for start in range(first, last + 1, length):
-            period = rows.where(F.col(RECEIVED).between(start, start + length - 1))
-            self._landed.append(period, f"from-{start}")
+        """Land the table's new files as consecutive periods of receipt, and run after each one."""
+        self._read_stored(table)
+        files = FileLedger(self.spark, self.folder, table)
+        if self._landed.labels():
             self.catch_up(self._landing)
+        for load in files.loads():
+            if f"{load}-rest" not in self._landed.labels():
+                self._land_in_order(files.read(load), load, batches)
         return self.result()
 
     def remembered_after(self, batch_id: int) -> DataFrame:
         """The ids, with their last receipt, that one of the two latest batches handed on."""
-        schema = f"{DETECTION} bigint, {_LAST_RECEIVED} bigint"
+        return self._memory(batch_id).drop("first")
+
+    def _land_in_order(self, rows: DataFrame, load: str, batches: int) -> None:
+        """Each period's label names its end, which is where a stopped run goes on."""
+        received, prefix = F.col(RECEIVED), f"{load}-before"
+        ends = (int(x.removeprefix(prefix)) for x in self._landed.labels() if x.startswith(prefix))
+        first, last = rows.agg(F.min(received), F.max(received)).fillna(0).first()
+        length = (last - first) // batches + 1
+        for start in range(max(ends, default=first), last + 1, length):
+            end = start + length
+            label = f"{prefix}{end}" if end <= last else f"{load}-rest"
+            self._landed.append(rows.where(received.between(start, end - 1)), label)
+            self.catch_up(self._landing)
+
+    def _memory(self, batch_id: int) -> DataFrame:
+        schema = f"{DETECTION} bigint, first struct<{_PASSED_SCHEMA}>, {_LAST_RECEIVED} bigint"
         return self.spark.read.schema(schema).parquet(self._memory_folder(batch_id))
 
     def _memory_folder(self, batch_id: int) -> str:
@@ -100,28 +122,36 @@ class ResendFilter(StreamJob):
         return f"{self.folder}/memory/{batch_id % 2}"
 
     def _filter(self, batch: DataFrame, batch_id: int) -> None:
-        history = self._bursts(batch)
-        if batch_id > 0:
-            remembered = self.remembered_after(batch_id - 1)
-            history = history.unionByName(remembered, allowMissingColumns=True)
-        in_order = Window.partitionBy(DETECTION).orderBy(F.col("first")[RECEIVED])
-        neighbours = {
-            "quiet_ms": F.col("first")[RECEIVED] - F.lag(_LAST_RECEIVED).over(in_order),
-            "is_latest": F.lead(_LAST_RECEIVED).over(in_order).isNull(),
+        first, last_received = F.col("first"), F.col(_LAST_RECEIVED)
+        in_order = Window.partitionBy(DETECTION).orderBy(first[RECEIVED])
+        quiet_ms = first[RECEIVED] - F.lag(last_received).over(in_order)
+        verdicts = {
+            "passes": F.coalesce(quiet_ms > self._memory_ms, first.isNotNull()),
+            "is_last": F.lead(last_received).over(in_order).isNull(),
         }
-        history, now = checkpoint_measured(history.withColumns(neighbours), F.max(_LAST_RECEIVED))
-
-        was_quiet = F.coalesce(F.col("quiet_ms") > self._memory_ms, F.col("first").isNotNull())
-        self.passed.append(history.where(was_quiet).select("first.*"), batch_label(batch_id))
-        is_recent = F.col("is_latest") & (F.lit(now) - F.col(_LAST_RECEIVED) <= self._memory_ms)
-        memory = history.where(is_recent).select(DETECTION, _LAST_RECEIVED)
+        bursts = self._bursts(batch, batch_id).withColumns(verdicts)
+        history, now = checkpoint_measured(bursts, F.max(last_received))
+
+        waits = F.col("passes") & (first[RECEIVED] == F.lit(now))
+        publish(history.where(waits).select("first.*"), self._latest_folder)
+        settled = history.where(F.col("passes") & ~waits).select("first.*")
+        self.passed.append(settled, batch_label(batch_id))
+        recent = history.where(F.col("is_last") & (F.lit(now) - last_received <= self._memory_ms))
+        memory = recent.select(DETECTION, F.when(waits, first).alias("first"), last_received)
         publish(memory, self._memory_folder(batch_id))
 
-    def _bursts(self, batch: DataFrame) -> DataFrame:
-        """Each id's first row and last receipt per time slot; no other row of a slot can pass."""
-        slots = batch.groupBy(DETECTION, slot_number(RECEIVED, self._memory_ms)).agg(
-            F.min(F.struct(RECEIVED, DELIVERY, *DETECTION_COLUMNS)).alias("first"),
-            F.max(RECEIVED).alias(_LAST_RECEIVED),
+    def _bursts(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each id's first row and last receipt per time slot; no other row of a slot can pass.
+
+        Waiting rows compete again. Other remembered ids have no first row, and so come first.
+        """
+        whole_row = F.struct(DELIVERY, RECEIVED, *DETECTION_COLUMNS).alias("first")
+        rows = batch.select(DETECTION, whole_row, F.col(RECEIVED).alias(_LAST_RECEIVED))
+        if batch_id > 0:
+            rows = rows.unionByName(self._memory(batch_id - 1))
+        arrival = F.struct(f"first.{RECEIVED}", f"first.{DELIVERY}")
+        slots = rows.groupBy(DETECTION, slot_number(f"first.{RECEIVED}", self._memory_ms)).agg(
+            F.min_by("first", arrival).alias("first"), F.max(_LAST_RECEIVED).alias(_LAST_RECEIVED)
         )
         return slots.select(DETECTION, "first", _LAST_RECEIVED)
 

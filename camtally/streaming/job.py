@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from camtally.session import is_single_machine, shuffle_tasks
 from camtally.sources.batch_log import BatchLog
+from camtally.sources.folders import is_folder
+from camtally.sources.ledger import FileLedger
 from camtally.sources.tables import require_schema
 
 # State without a watermark outgrows the heap, so it is kept on disk and saved as change logs.
@@ -64,15 +65,17 @@ class StreamJob(ABC):
     def replay(self, table: str, batches: int = 3) -> DataFrame:
         """Stream the stored Parquet `table` through the job in `batches`, and return the result.
 
-        A folder with enough files is read where it lies. Otherwise it is first copied into more.
+        A folder is streamed where it lies, and a later run takes the files that have arrived
+        since. A table that is one file cannot grow. It is split into the job's landing folder,
+        and a later run fails if it has been replaced.
         """
         rows = self._read_stored(table)
-        file_count = len(rows.inputFiles())
-        if file_count < batches:
-            wanted = batches * self.spark.sparkContext.defaultParallelism
-            self._landed.append(rows, "table", rows_per_file=rows.count() // wanted + 1)
-            table, file_count = self._landing, len(self._landed.read(["table"]).inputFiles())
-        self.catch_up(table, files_per_batch=math.ceil(file_count / batches))
+        if self._landed.labels() or not is_folder(self.spark, table):
+            FileLedger(self.spark, self.folder, table).require_unchanged()
+            pieces = batches * self.spark.sparkContext.defaultParallelism
+            self._landed.append(rows, "pieces", rows_per_file=rows.count() // pieces + 1)
+            table, rows = self._landing, self._landed.read(["pieces"])
+        self.catch_up(table, files_per_batch=math.ceil(len(rows.inputFiles()) / batches))
         return self.result()
 
     def _read_stored(self, table: str) -> DataFrame:
@@ -88,14 +91,8 @@ def batch_label(batch_id: int) -> str:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query starts.
-
-    Every state partition writes files in every batch, so one machine gets no more than its cores.
-    """
+    """Fill in the state settings that the session leaves open, just while a query starts."""
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
-    if is_single_machine(spark):
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_tasks(spark), cores))
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -1,18 +1,22 @@
 """The top pairs report, kept current while deliveries stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from camtally.functions.validity import is_valid
-from camtally.model import COUNT, INBOX_SCHEMA, ITEM, LOCATION_NAME, PAIR, RANK
-from camtally.operators.names import with_location_names
+from camtally.model import COUNT, INBOX_SCHEMA, ITEM, LOCATION, LOCATION_NAME, PAIR, RANK
+from camtally.operators.joins import join_on
+from camtally.operators.names import with_shortlist_names
 from camtally.operators.ranking import most_first, top_ranked
-from camtally.plans.inbox.store import RunningCounts
+from camtally.plans.inbox.store import CHANGE, RunningCounts
+from camtally.sources.batch_log import BatchLog
 from camtally.sources.sinks import output_folder, publish
 from camtally.sources.tables import read_table, table_path
 from camtally.streaming.job import StreamJob, batch_label
 
 _REPORT_SCHEMA = f"{LOCATION_NAME} string, {RANK} int, {ITEM} string, {COUNT} bigint"
+_LEADER_SCHEMA = f"{LOCATION} bigint, {ITEM} string, {COUNT} bigint, {RANK} int"
 
 
 class LiveReport(StreamJob):
@@ -30,12 +34,13 @@ class LiveReport(StreamJob):
         folder: str,
         locations: DataFrame,
         top_x: int = 25,
-        buckets: int = 0,
+        buckets: int | None = None,
     ):
         super().__init__(spark, folder)
         self._locations = locations
         self._top_x = top_x
         self.counts = RunningCounts(spark, folder, buckets=buckets)
+        self._leaders = BatchLog(spark, f"{folder}/leaders-{max(top_x, 0)}", _LEADER_SCHEMA)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.where(is_valid()).writeStream.foreachBatch(self._refresh)
@@ -44,14 +49,32 @@ class LiveReport(StreamJob):
         return self.spark.read.schema(_REPORT_SCHEMA).parquet(f"{self.folder}/report")
 
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.apply(batch, batch_label(batch_id))
-        leaders = top_ranked(self.counts.current(), most_first(*PAIR), self._top_x)
-        report = with_location_names(leaders, self._locations, self._top_x).orderBy(RANK)
-        publish(report.select(LOCATION_NAME, RANK, ITEM, COUNT), f"{self.folder}/report")
+        label = batch_label(batch_id)
+        self.counts.apply(batch, label)
+        contenders = self._contenders(label, batch_label(batch_id - 1))
+        self._leaders.append(top_ranked(contenders, most_first(*PAIR), self._top_x), label)
+        named = with_shortlist_names(self._leaders.read([label]), self._locations, self._top_x)
+        report = named.orderBy(RANK).select(LOCATION_NAME, RANK, ITEM, COUNT)
+        publish(report, f"{self.folder}/report")
+
+    def _contenders(self, label: str, previous: str) -> DataFrame:
+        """The last leaders and the changed pairs; all pairs only if a leader has lost ground."""
+        if previous not in self._leaders.labels():
+            return self.counts.current()
+        leaders, changed = self._leaders.read([previous]).drop(RANK), self.counts.changed_by(label)
+        losers = join_on(changed.where(F.col(CHANGE) < 0), leaders.select(*PAIR), PAIR, "left_semi")
+        if not losers.isEmpty():
+            return self.counts.current()
+        both = leaders.unionByName(changed.drop(CHANGE)).where(F.col(COUNT) > 0)
+        return both.groupBy(*PAIR).agg(F.max(COUNT).alias(COUNT))
 
 
 def stream_top_items_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, top_x: int = 25, buckets: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    top_x: int = 25,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Stream the inbox, and return the last report published."""
     locations = read_table(spark, data_dir, "geo_locations")

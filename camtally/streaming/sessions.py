@@ -1,10 +1,10 @@
 """Each camera's periods of continuous activity, kept current as rows arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from camtally.functions.epoch import MINUTE_MS
+from camtally.functions.epoch import DAY_MS, MINUTE_MS, slot_number
 from camtally.model import CAMERA, DETECTION_SCHEMA, ITEM, ROWS, TIME
 from camtally.operators.joins import join_on
 from camtally.operators.spans import (
@@ -22,6 +22,7 @@ from camtally.sources.upsert_table import UpsertTable
 from camtally.sources.workspace import checkpoint
 from camtally.streaming.job import StreamJob, batch_label
 
+_DAY = "day"
 _ITEMS = "item_count"
 _ABSORBED = "is_absorbed"
 
@@ -32,6 +33,9 @@ class CameraSessions(StreamJob):
     Spark's session windows either drop late rows or rewrite every session in every batch. Here a
     batch rewrites only the sessions it touches, and marks those that an earlier one absorbs.
     A session's distinct items are rows of a second table, so it may hold any number of them.
+
+    Both tables have a folder per day, and a batch reads only the days that it reaches. A session
+    is filed under every day that it spans, and its items under the day of its start.
     """
 
     input_schema = DETECTION_SCHEMA
@@ -39,39 +43,52 @@ class CameraSessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_gap_ms: int = MINUTE_MS):
         super().__init__(spark, folder)
         self._max_gap_ms = max_gap_ms
-        key = f"{CAMERA} bigint, {START} bigint"
-        session = f"{key}, {END} bigint, {ROWS} bigint, {_ITEMS} bigint, {_ABSORBED} boolean"
-        self.sessions = UpsertTable(spark, f"{folder}/sessions", session, [CAMERA, START])
-        self.items = UpsertTable(
-            spark, f"{folder}/items", f"{key}, {ITEM} string", [CAMERA, START, ITEM]
-        )
+
+        def table(name: str, values: str, *more_keys: str) -> UpsertTable:
+            key = f"{_DAY} bigint, {CAMERA} bigint, {START} bigint"
+            layout = f"{key}, {values}, {_ABSORBED} boolean", [_DAY, CAMERA, START, *more_keys]
+            path = f"{folder}/{name}"
+            return UpsertTable(spark, path, *layout, partition_by=_DAY, removed=_ABSORBED)
+
+        self.sessions = table("sessions", f"{END} bigint, {ROWS} bigint, {_ITEMS} bigint")
+        self.items = table("items", f"{ITEM} string", ITEM)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.select(CAMERA, TIME, ITEM).writeStream.foreachBatch(self._absorb)
 
     def result(self) -> DataFrame:
-        sessions = self.sessions.read().where(~F.col(_ABSORBED)).drop(_ABSORBED)
+        sessions = self.sessions.read().where(F.col(_DAY) == _day_of(START)).drop(_DAY)
         return sessions.withColumnsRenamed({START: "session_start", END: "session_end"})
 
+    def sessions_near(self, rows: DataFrame) -> DataFrame:
+        """The stored sessions within reach of the times that a camera has in `rows` on some day."""
+        reach = checkpoint(
+            rows.groupBy(CAMERA, _day_of(TIME))
+            .agg(
+                (F.min(TIME) - self._max_gap_ms).alias("from"),
+                (F.max(TIME) + self._max_gap_ms).alias("to"),
+            )
+            .select(CAMERA, "from", "to", _each_day("from", "to"))
+        )
+
+        # A session's end never moves back, so if any version is in reach, the latest is too.
+        in_reach = (F.col(END) >= F.col("from")) & (F.col(START) <= F.col("to"))
+        versions = self.sessions.versions(reach)
+        nearby = join_on(versions, reach, [CAMERA, _DAY], "left_semi", in_reach)
+        return self.sessions.latest(nearby).drop(_DAY).distinct()
+
     def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Write the items first: a batch is complete once its sessions are written."""
         label = batch_label(batch_id)
         if label not in self.sessions.labels():
             spans = checkpoint(self._touched_spans(batch))
             self.items.upsert(self._session_items(batch, spans), label)
-            self.sessions.upsert(self._session_rows(spans, self.items.written_by(label)), label)
+            items = self.items.written_by(label).where(~F.col(_ABSORBED))
+            self.sessions.upsert(self._session_rows(spans, items), label)
 
     def _touched_spans(self, batch: DataFrame) -> DataFrame:
         """The batch's spans, and the stored sessions that join them, with their new session."""
-        reach = batch.groupBy(CAMERA).agg(
-            (F.min(TIME) - self._max_gap_ms).alias("from"),
-            (F.max(TIME) + self._max_gap_ms).alias("to"),
-        )
-
-        # A session's end never moves back, so if any version is in reach, the latest is too.
-        in_reach = (F.col(END) >= F.col("from")) & (F.col(START) <= F.col("to"))
-        nearby = join_on(self.sessions.versions(), reach, [CAMERA], "left_semi", in_reach)
-        stored = self.sessions.latest(nearby).where(~F.col(_ABSORBED)).drop(_ITEMS, _ABSORBED)
+        stored = self.sessions_near(batch).drop(_ITEMS)
         arrived = slot_spans(batch, [CAMERA], self._max_gap_ms)
         spans = arrived.unionByName(stored, allowMissingColumns=True)
         run = Window.partitionBy(CAMERA, RUN_START)
@@ -83,16 +100,20 @@ class CameraSessions(StreamJob):
         )
 
     def _session_items(self, batch: DataFrame, spans: DataFrame) -> DataFrame:
-        """All distinct items of the touched sessions, under their new start."""
+        """All distinct items of the touched sessions, under their new start and not their old."""
         arrived = (
             batch.where(F.col(ITEM).isNotNull())
             .select(CAMERA, gapless_slot(self._max_gap_ms), ITEM)
             .distinct()
             .join(spans, [CAMERA, SLOT])
         )
-        stored = self.items.versions().join(spans.where(F.col(SLOT).isNull()), [CAMERA, START])
-        columns = CAMERA, F.col(RUN_START).alias(START), ITEM
-        return arrived.select(*columns).union(stored.select(*columns)).distinct()
+        touched = spans.where(F.col(SLOT).isNull()).withColumn(_DAY, _day_of(START))
+        stored = self.items.versions(touched).join(touched, [_DAY, CAMERA, START])
+        columns = CAMERA, F.col(RUN_START).alias(START), ITEM, F.lit(False).alias(_ABSORBED)
+        current = arrived.select(*columns).union(stored.select(*columns))
+        moved = stored.where(F.col(START) != F.col(RUN_START))
+        marks = moved.select(CAMERA, START, ITEM, F.lit(True))
+        return current.union(marks).distinct().withColumn(_DAY, _day_of(START))
 
     def _session_rows(self, spans: DataFrame, items: DataFrame) -> DataFrame:
         """The touched sessions as they are now, and a mark for each one that was absorbed."""
@@ -105,7 +126,16 @@ class CameraSessions(StreamJob):
         )
         absorbed = spans.where(F.col(SLOT).isNull() & (F.col(START) != F.col(RUN_START)))
         marks = absorbed.select(CAMERA, START, END, F.lit(True).alias(_ABSORBED))
-        return current.unionByName(marks, allowMissingColumns=True)
+        sessions = current.unionByName(marks, allowMissingColumns=True)
+        return sessions.select("*", _each_day(START, END))
+
+
+def _day_of(time: str) -> Column:
+    return slot_number(time, DAY_MS)
+
+
+def _each_day(first: str, last: str) -> Column:
+    return F.explode(F.sequence(_day_of(first), _day_of(last))).alias(_DAY)
 
 
 def stream_camera_sessions(

@@ -1,14 +1,17 @@
 """Streaming jobs under late rows, other batch borders, stops and repeated batches."""
 
 import random
+import re
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from camtally import jobs
-from camtally.functions.epoch import HOUR_MS
-from camtally.model import INBOX_SCHEMA
+from camtally.functions.epoch import DAY_MS, HOUR_MS
+from camtally.model import DETECTION_SCHEMA, INBOX_SCHEMA
 from camtally.operators import joins
+from camtally.sources.ledger import InputChanged
 from camtally.sources.tables import read_table
 from camtally.statements import result_statements
 from camtally.streaming.dedup import ResendFilter, UniqueDetections
@@ -16,7 +19,16 @@ from camtally.streaming.report import LiveReport
 from camtally.streaming.routing import InboxRouter
 from camtally.streaming.sessions import CameraSessions
 from camtally.streaming.tallies import HourlyCounts, PairRegister, TrendingItems
-from tests.support import assert_matches_statement, rows_of, sql_rows, stopping_at, write_file
+from tests.support import (
+    NEW_YEAR_MS,
+    assert_matches_statement,
+    frame,
+    plan_of,
+    rows_of,
+    sql_rows,
+    stopping_at,
+    write_file,
+)
 
 
 def deliveries(data_dir, table, count, by=None):
@@ -101,7 +113,7 @@ def test_a_passed_row_is_never_withdrawn_or_doubled(spark, tmp_path):
 @pytest.mark.parametrize("write", ["passed/.*batch-1", "memory/1"])
 def test_resends_are_suppressed_across_batches_and_a_stop(spark, awkward_dir, tmp_path, write):
     job = ResendFilter(spark, str(tmp_path / "job"))
-    parts = deliveries(awkward_dir, "detection_inbox", 3, by=["timestamp_received", "delivery_oid"])
+    parts = deliveries(awkward_dir, "detection_inbox", 3, by=["timestamp_received"])
     land(job, tmp_path, parts[0])
     with stopping_at(write):
         land(job, tmp_path, parts[1])
@@ -127,13 +139,60 @@ def test_a_late_row_joins_two_sessions_despite_a_stop(spark, tmp_path):
     job.catch_up(str(tmp_path / "landing"))
     assert rows_of(job.result()) == [(7, 0, 120_001, 4, 3), (7, 180_002, 180_002, 1, 0)]
     assert job.sessions.written_by("batch-1").count() == 2
+    assert rows_of(job.items.read()) == [(0, 7, 0, item) for item in ("cat", "dog", "owl")]
+
+
+def test_sessions_merge_across_midnight_and_are_read_by_day(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("camtally.sources.upsert_table.MERGE_EVERY", 2)
+    job, midnight = CameraSessions(spark, str(tmp_path / "job")), NEW_YEAR_MS + 9 * DAY_MS
+    land(job, tmp_path, [(1, 7, 1, "cat", NEW_YEAR_MS + day * DAY_MS) for day in range(5)])
+    land(job, tmp_path, [(1, 7, 2, "dog", midnight - 70_000), (1, 7, 3, "owl", midnight + 30_000)])
+    land(job, tmp_path, [(1, 7, 4, "dog", midnight - 20_000)])
+    land(job, tmp_path, [(1, 7, 5, "bus", midnight + 80_000)])
+    assert rows_of(job.result())[5:] == [(7, midnight - 70_000, midnight + 80_000, 4, 3)]
+    assert job.items.versions().where(f"span_start = {midnight + 30_000}").isEmpty()
+
+    far_apart = frame(spark, [(1, 7, 6, "cat", HOUR_MS), (1, 7, 7, "cat", midnight + HOUR_MS)])
+    filters = re.findall(r"PartitionFilters: .*?IN \((.*?)\)", plan_of(job.sessions_near(far_apart)))
+    assert {frozenset(days.split(",")) for days in filters} == {frozenset(["0", "19732"])}
+
+
+@pytest.mark.parametrize("name", [name for name in jobs.JOBS if name.startswith("stream_")])
+def test_a_rerun_takes_exactly_the_files_that_have_arrived(spark, awkward_dir, tmp_path, name):
+    statement = result_statements().get(name, "SELECT DISTINCT detection_oid FROM detections")
+    table, schema, order = "detections", DETECTION_SCHEMA, None
+    if "detection_inbox" in statement:
+        table, schema, order = "detection_inbox", INBOX_SCHEMA, ["timestamp_received"]
+    tables = shutil.copytree(awkward_dir, tmp_path / "in", ignore=lambda *_: [f"{table}.parquet"])
+    for number, rows in enumerate(deliveries(awkward_dir, table, 4, order)):
+        write_file(tables / f"{table}.parquet" / f"part {number}.parquet", rows, schema)
+        result = jobs.JOBS[name](spark, tables, tmp_path / "job")
+        result = result.select("detection_oid") if name == "stream_dedup" else result
+        assert_matches_statement(result, tables, statement)
+
+
+@pytest.mark.parametrize("job_class", [TrendingItems, ResendFilter])
+def test_a_replaced_file_is_refused(spark, tmp_path, job_class):
+    job, row = job_class(spark, str(tmp_path / "job")), (1, 1, 0, 1, 1, 10, "cat", 0)
+    job.replay(write_file(tmp_path / "inbox.parquet", [row], INBOX_SCHEMA))
+    with pytest.raises(InputChanged):
+        job.replay(write_file(tmp_path / "inbox.parquet", [row, row], INBOX_SCHEMA))
+
+
+def test_equal_receipt_times_may_be_split_across_batches(spark, tmp_path):
+    job = ResendFilter(spark, str(tmp_path / "job"))
+    for delivery, received, passed in [(9, 5, 9), (3, 5, 3), (7, 5, 3), (1, 6, 3)]:
+        land(job, tmp_path, [(delivery, 1, received, 1, 1, 10, "cat", 0)])
+        assert [row.delivery_oid for row in job.result().collect()] == [passed]
+    assert spark.read.parquet(f"{tmp_path}/job/passed/*").count() == 1
 
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_takes_several_batches_and_doubles_nothing_when_run_again(spark, tmp_path, files):
     for number in range(files):
         rows = [(1, 7, time, "cat", time) for time in range(number, 60, files)]
-        write_file(tmp_path / "in" / "detections.parquet" / f"{number}.parquet", rows)
+        table = tmp_path / "in" / "detections.parquet"
+        write_file(table if files == 1 else table / f"{number}.parquet", rows)
     for _ in range(2):
         register = jobs.stream_pair_register(spark, tmp_path / "in", tmp_path / "job")
         assert rows_of(register) == [(1, "cat", 0, 7, 59, 7, 60)]
