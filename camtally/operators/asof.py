@@ -10,7 +10,13 @@ from camtally.operators.joins import Lookup, join_on
 
 
 def count_in_force(
-    events: DataFrame, changes: DataFrame, key: str, time: str, change: str, effective: str
+    events: DataFrame,
+    changes: DataFrame,
+    key: str,
+    time: str,
+    change: str,
+    effective: str,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Count the events per `key` and `change` in force; the change is null before the first.
 
@@ -18,6 +24,8 @@ def count_in_force(
     or before the event's `time`. Single events are compared only with the changes of their own
     day. The rest are counted per day first, and take the change in force at its start. A busy
     key with a long history therefore does not cost its events times its changes.
+
+    `like` may name a stored table with the events' keys and times, in which to look for hot keys.
     """
     history = Window.partitionBy(key).orderBy("_from")
     periods = Lookup(
@@ -27,10 +35,10 @@ def count_in_force(
         .withColumn("_day", slot_start("_from", DAY_MS)),
         [key, "_day"],
     )
-    dated = events.select(key, time, slot_start(time, DAY_MS).alias("_day"))
-    daily = count_by(
-        periods.attach(dated, where=_holds_at(time)), key, "_day", F.col("_change").alias(change)
-    )
+    day = slot_start(time, DAY_MS).alias("_day")
+    skew = None if like is None else like.select(key, day)
+    met = periods.attach(events.select(key, time, day), where=_holds_at(time), like=skew)
+    daily = count_by(met, key, "_day", F.col("_change").alias(change))
     inherits = F.col(change).isNull() & _holds_at("_day")
     return (
         join_on(daily, periods.rows.drop("_day"), [key], "left", inherits)

@@ -1,9 +1,10 @@
 """Exact nearest neighbours of sparse positive vectors, by cosine.
 
 Vectors with the same strongest feature are put into blocks of bounded size. Each is first
-compared within its own block, which gives it a similarity to beat. It then visits only the
-blocks whose upper bound reaches that bar. A comparison is a matrix product inside a task, and
-only each vector's best few matches leave it.
+compared within its own block, which gives it a similarity to beat. Blocks whose cones lie too far
+apart for that are ruled out as a whole. Of the others, a vector visits only those whose upper
+bound reaches its bar. A comparison is a matrix product inside a task, and only each vector's best
+few matches leave it.
 """
 
 import math
@@ -26,6 +27,9 @@ PLACE, NEIGHBOUR, SIMILARITY = "place", "neighbour", "similarity"
 # Similarities that agree to this many decimals are a tie, which the lesser id wins.
 DECIMALS = 9
 
+# Covers the angle that such a tie can span.
+_ANGLE_SLACK = 1e-4
+
 _MAX_BLOCK_SIZE = 2048
 _VISITORS_PER_TASK = 4096
 _FEATURES_PER_PRODUCT = 1024
@@ -42,14 +46,16 @@ def nearest_by_cosine(entries: DataFrame, how_many: int) -> DataFrame:
     at_home = checkpoint(
         vectors.groupBy("block").applyInArrow(lambda own: best_matches(own, own), _MATCH_SCHEMA)
     )
+    visitors = checkpoint(_visitors(vectors, at_home, how_many))
 
-    # A block that many want to visit receives them in several parties.
-    parties = max(1, math.ceil(owner_count / _VISITORS_PER_TASK))
-    visitors = _visitors(vectors, at_home, how_many).withColumn(
-        "party", F.pmod(F.xxhash64(OWNER), F.lit(parties)).cast("int")
+    # A block receives its visitors in parties, and is copied once for each party that comes.
+    needed = F.ceil(F.count_distinct(OWNER) / _VISITORS_PER_TASK).alias("parties")
+    parties = Lookup(visitors.groupBy("block").agg(needed), ["block"])
+    visitors = parties.attach(visitors, "inner").select(
+        *vectors.columns, F.pmod(F.xxhash64(OWNER), "parties").alias("party")
     )
-    hosts = vectors.toDF(*vectors.columns).withColumn(
-        "party", F.explode(F.sequence(F.lit(0), F.lit(parties - 1)))
+    hosts = parties.attach(vectors.toDF(*vectors.columns), "inner").select(
+        *vectors.columns, F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
     )
     meetings = visitors.groupBy("block", "party").cogroup(hosts.groupBy("block", "party"))
     matches = at_home.union(meetings.applyInArrow(best_matches, _MATCH_SCHEMA))
@@ -87,13 +93,17 @@ def _blocked_unit_vectors(entries: DataFrame) -> tuple[DataFrame, int]:
 
 def _visitors(vectors: DataFrame, at_home: DataFrame, how_many: int) -> DataFrame:
     """Each vector's entries, once for every other block that may hold one of its neighbours."""
-    ceilings = vectors.groupBy(FEATURE, "block").agg(F.max(WEIGHT).alias("ceiling"))
-    offers = Lookup(ceilings, [FEATURE]).attach(
-        vectors.withColumnRenamed("block", "home"), "inner", where=F.col("block") != F.col("home")
-    )
     bars = at_home.groupBy(OWNER).agg(
         F.when(F.count("*") >= how_many, F.min(SIMILARITY)).alias("bar")
     )
+    profiles = checkpoint(
+        vectors.groupBy(FEATURE, "block").agg(
+            F.max(WEIGHT).alias("ceiling"), F.sum(WEIGHT).alias("total")
+        )
+    )
+    routes = Lookup(_routes(vectors, profiles, bars), ["block"])
+    ceilings = Lookup(routes.attach(profiles.drop("total"), "inner"), [FEATURE, "home"])
+    offers = ceilings.attach(vectors.withColumnRenamed("block", "home"), "inner")
     visits = (
         offers.groupBy(OWNER, "block")
         .agg(_upper_bound(F.col(WEIGHT), F.col("ceiling")).alias("bound"))
@@ -101,8 +111,45 @@ def _visitors(vectors: DataFrame, at_home: DataFrame, how_many: int) -> DataFram
         .where(F.col("bar").isNull() | (F.col("bound") >= F.col("bar") - 2 * 10.0**-DECIMALS))
         .select(OWNER, "block")
     )
-    accepted = Lookup(visits, [OWNER, "block"]).attach(offers, "left_semi")
-    return accepted.select(*vectors.columns)
+    return vectors.drop("block").join(visits, OWNER).select(*vectors.columns)
+
+
+def _routes(vectors: DataFrame, profiles: DataFrame, bars: DataFrame) -> DataFrame:
+    """The pairs `home`, `block` in which a vector of the first may find a neighbour in the second.
+
+    A block lies within an angle, its radius, of its centroid. A vector's neighbours lie within
+    the angle of its bar. By the triangle inequality, the two centroids must then be close.
+    """
+    norms = profiles.groupBy("block").agg(F.sqrt(F.sum(F.pow("total", 2))).alias("norm"))
+    centroids = profiles.join(norms, "block").select(
+        "block", FEATURE, (F.col("total") / F.col("norm")).alias("axis")
+    )
+    cones = checkpoint(
+        vectors.join(centroids, ["block", FEATURE])
+        .groupBy("block", OWNER)
+        .agg(_angle(F.sum(F.col(WEIGHT) * F.col("axis"))).alias("offset"))
+        .join(bars, OWNER, "left")
+        .groupBy("block")
+        .agg(
+            F.max("offset").alias("radius"),
+            F.max(F.col("offset") + _angle(F.coalesce("bar", F.lit(0.0)))).alias("reach"),
+        )
+    )
+    return (
+        Lookup(centroids, [FEATURE])
+        .attach(centroids.toDF("home", FEATURE, "home_axis"), "inner", like=profiles)
+        .where(F.col("home") != F.col("block"))
+        .groupBy("home", "block")
+        .agg(_angle(F.sum(F.col("axis") * F.col("home_axis"))).alias("apart"))
+        .join(cones.select("block", "radius"), "block")
+        .join(cones.select(F.col("block").alias("home"), "reach"), "home")
+        .where(F.col("apart") <= F.col("reach") + F.col("radius") + _ANGLE_SLACK)
+        .select("home", "block")
+    )
+
+
+def _angle(cosine: Column) -> Column:
+    return F.acos(F.least(cosine, F.lit(1.0)))
 
 
 def _upper_bound(weight: Column, ceiling: Column) -> Column:
@@ -123,7 +170,7 @@ def _matcher(how_many: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The in-task comparison, as a closure so that executors need not have this package."""
 
     def best_matches(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        features = np.unique(visitors[FEATURE].to_numpy())
+        features = np.intersect1d(visitors[FEATURE].to_numpy(), hosts[FEATURE].to_numpy())
 
         def dense(side: pa.Table, owners: np.ndarray, columns: np.ndarray) -> np.ndarray:
             part = side.filter(np.isin(side[FEATURE].to_numpy(), columns))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camtally.model import CAMERA, COUNT, PAIR
+from camtally.operators.counting import count_by
 from camtally.operators.dedup import unique_detections
 from camtally.sources.tables import read_detections
 
@@ -14,11 +15,11 @@ TOTAL_LEVELS = ["pair", "location", "item", "all"]
 def totals_at_every_level(detections: DataFrame) -> DataFrame:
     """Unique detections and distinct cameras per pair, per location, per item and in all."""
     totals = (
-        unique_detections(detections, *PAIR, CAMERA)
+        count_by(unique_detections(detections, *PAIR, CAMERA), *PAIR, CAMERA)
         .cube(*PAIR)
         .agg(
             F.get(F.lit(TOTAL_LEVELS), F.grouping_id().cast("int")).alias("total_level"),
-            F.count("*").alias(COUNT),
+            F.sum(COUNT).alias(COUNT),
             F.count_distinct(CAMERA).alias("camera_count"),
         )
     )

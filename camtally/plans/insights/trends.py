@@ -7,6 +7,7 @@ from camtally.functions.epoch import day_of_week, hour_of_day, utc_date, week_st
 from camtally.model import COUNT, DATE, ITEM, LOCATION, PAIR, RANK, TIME
 from camtally.operators.counting import count_by, daily_pair_counts
 from camtally.operators.dedup import unique_detections
+from camtally.operators.joins import Lookup
 from camtally.operators.ranking import leading, most_first, rank_all, top_ranked
 from camtally.sources.tables import read_detections
 from camtally.sources.workspace import checkpoint
@@ -38,6 +39,8 @@ def weekly_movements(detections: DataFrame, top_x: int = 25) -> DataFrame:
     kept = unique_detections(detections, TIME, *PAIR)
     weekly = count_by(kept, week_start(utc_date(TIME)).alias(_WEEK), *PAIR)
     ranked = checkpoint(rank_all(weekly, most_first(*PAIR), [_WEEK]))
+    ever_top = Lookup(ranked.where(F.col(RANK) <= top_x).select(*PAIR).distinct(), PAIR)
+    ranked = ever_top.attach(ranked, "left_semi")
     carried_over = ranked.select(
         F.date_add(_WEEK, 7).alias(_WEEK),
         *PAIR,

@@ -25,7 +25,7 @@ def counts_by_name_in_force(
     Before a location's first update its listed name holds; after a removal it has none.
     """
     kept = unique_detections(detections, TIME, LOCATION)
-    counts = count_in_force(kept, updates, LOCATION, TIME, UPDATE, EFFECTIVE)
+    counts = count_in_force(kept, updates, LOCATION, TIME, UPDATE, EFFECTIVE, like=detections)
     given_name = F.when(~F.col(REMOVED), F.col(LOCATION_NAME)).alias(LOCATION_NAME)
     names = updates.select(LOCATION, UPDATE, given_name).unionByName(
         location_names(locations), allowMissingColumns=True
