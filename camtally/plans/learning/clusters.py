@@ -17,7 +17,7 @@ from camtally.sources.workspace import checkpoint_counted
 
 _CLUSTER = "cluster_no"
 _STARTS = 3
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 1000
 
 # The starting centres are sampled per partition, so reruns agree only on a fixed layout.
 _MIN_PARTITIONS = 4
@@ -39,13 +39,24 @@ def item_mixes(detections: DataFrame, item_count: int = 40) -> DataFrame:
     return mixes.repartition(partitions, LOCATION).sortWithinPartitions(LOCATION)
 
 
-def cluster_locations(detections: DataFrame, kinds: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each location's cluster, and the distance of its item mix from that cluster's mean."""
+def cluster_locations(
+    detections: DataFrame,
+    kinds: int = 8,
+    seed: int = DEFAULT_SEED,
+    max_iterations: int = _MAX_ITERATIONS,
+) -> DataFrame:
+    """Each location's cluster, and the distance of its item mix from that cluster's mean.
+
+    Fails if the best fit has not settled in fewer than `max_iterations`.
+    """
     mixes, location_count = checkpoint_counted(item_mixes(detections))
     if location_count == 0:
         return mixes.select(LOCATION, COUNT, F.lit(0).alias(_CLUSTER), F.lit(0.0).alias("distance"))
     points = mixes.withColumn("features", array_to_vector(F.col("mix")))
-    assigned = _tightest_model(points, kinds, seed).transform(points)
+    model = _tightest_model(points, kinds, seed, max_iterations)
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"the clusters have not settled after {max_iterations} iterations")
+    assigned = model.transform(points)
 
     means = (
         assigned.select(_CLUSTER, F.posexplode("mix").alias("at", "share"))
@@ -61,11 +72,11 @@ def cluster_locations(detections: DataFrame, kinds: int = 8, seed: int = DEFAULT
     )
 
 
-def _tightest_model(points: DataFrame, kinds: int, seed: int) -> KMeansModel:
+def _tightest_model(points: DataFrame, kinds: int, seed: int, max_iterations: int) -> KMeansModel:
     """The best of a few fits side by side, since a single start can settle on a poor split."""
 
     def fit(start: int) -> KMeansModel:
-        k_means = KMeans(k=kinds, seed=seed + start, maxIter=_MAX_ITERATIONS)
+        k_means = KMeans(k=kinds, seed=seed + start, maxIter=max_iterations)
         return k_means.setPredictionCol(_CLUSTER).fit(points)
 
     with ThreadPoolExecutor(_STARTS) as pool:
@@ -78,7 +89,11 @@ def _tightest_model(points: DataFrame, kinds: int, seed: int) -> KMeansModel:
 
 
 def location_clusters(
-    spark: SparkSession, data_dir: str, kinds: int = 8, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    kinds: int = 8,
+    seed: int = DEFAULT_SEED,
+    max_iterations: int = _MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn kinds of location from their mix of detected items."""
-    return cluster_locations(read_detections(spark, data_dir), kinds, seed)
+    return cluster_locations(read_detections(spark, data_dir), kinds, seed, max_iterations)

@@ -5,6 +5,8 @@ quiet and busy cameras. Detections come in bursts and are far from independent,
 is counted in effective hours of activity instead of in rows.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,9 @@ _HOUR, _PART = "hour", "part_of_day"
 
 
 def score_cameras(detections: DataFrame, cameras: DataFrame, recent_days: int = 7) -> DataFrame:
-    """Score each reporting or registered camera for six faults, and name the likeliest.
+    """Score each reporting or registered camera for seven faults, and name the likeliest.
 
+    silent: it is registered, but has no detection of its own at all. This always is an alarm.
     moved: it reports from elsewhere than its registered, or else its earlier, location.
     stuck: one label fills far more of its reports than before, or than is usual in the fleet.
     clock: its times lie far outside the period of the feed.
@@ -49,13 +52,16 @@ def score_cameras(detections: DataFrame, cameras: DataFrame, recent_days: int =
         F.try_divide(F.sum("earlier_hours"), F.sum("timed_hours")).alias("earlier_share"),
         F.greatest(F.percentile_approx("mix", 0.5), F.lit(_MIN_DISPERSION)).alias("mix"),
         F.greatest(F.percentile_approx("rhythm", 0.5), F.lit(_MIN_DISPERSION)).alias("rhythm"),
+        F.percentile_approx("timed_hours", 0.5).alias("usual_hours"),
     ).first()
 
     evidence, timed = F.col("recent_evidence"), F.col("timed_hours")
     all_hours = timed + F.col("off_clock_hours")
     dominant = F.when(F.col("top_share") >= _STUCK_SHARE, F.col("top_share"))
     expected = (F.least("top_share_before", F.lit(fleet["top_share"])) + fleet["top_share"]) / 2
+    silence = max(math.sqrt(fleet["usual_hours"] or 0), ALARM_SCORE)
     scores = {
+        "silent": F.when(all_hours > 0, 0.0).otherwise(silence),
         "moved": excess_share(F.col("away_share"), _STRAY_SHARE, evidence),
         "stuck": excess_share(dominant, expected, evidence),
         "clock": excess_share(F.try_divide("off_clock_hours", all_hours), _STRAY_SHARE, all_hours),

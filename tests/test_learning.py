@@ -161,6 +161,12 @@ def test_planted_faults_are_found_and_named(spark):
             for hour in chance.sample(hours, 0 if fault == "quiet" else 4):
                 time = (0 if fault == "clock" else NEW_YEAR_MS) + day * DAY_MS + hour * HOUR_MS
                 seen += [(location, camera, chance.choice(items), time)] * chance.randint(1, 3)
-    register = frame(spark, [(camera, "name", camera % 5) for camera in range(60)], CAMERA_SCHEMA)
+    register = frame(spark, [(camera, "name", camera % 5) for camera in range(61)], CAMERA_SCHEMA)
+    faults[60] = "silent"
     scores = score_cameras(frame(spark, numbered(seen)), register).collect()
     assert {row[0]: row.likely_fault for row in scores if row.likely_fault} == faults
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="not settled"):
+        jobs.location_clusters(spark, sample_dir, max_iterations=1)
