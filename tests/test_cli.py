@@ -6,10 +6,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from camtally import cli
+from camtally.session import build_session
 from camtally.sources.tables import SchemaError
-from tests.support import rows_in_file_order
+from tests.support import rows_in_file_order, session_without_checkpoints
 
 
 @pytest.fixture
@@ -60,12 +62,35 @@ def test_wrong_arguments_start_no_session(stop, tmp_path, options):
 
 
 @pytest.mark.parametrize("job", ["top_x_global", "top_items_report"])
-def test_a_job_runs_by_name_on_generated_tables(stop, tmp_path, job):
-    tables, output = str(tmp_path / "tables"), tmp_path / "out"
-    sizes = ["--detection-count", "300", "--location-count", "150"]
-    cli.main(["generate", "--output", tables, *sizes])
-    cli.main([job, "--data-dir", tables, "--output", str(output), "--top-x", "4"])
-    assert len(rows_in_file_order(output)) == 4
+def test_a_job_runs_by_name(stop, awkward_dir, tmp_path, job):
+    cli.main([job, "--data-dir", awkward_dir, "--output", str(tmp_path), "--top-x", "4"])
+    assert len(rows_in_file_order(tmp_path)) == 4
+
+
+def test_settings_are_parsed_by_their_declared_type(stop, awkward_dir, tmp_path):
+    def run(job, *settings):
+        cli.main([job, "--data-dir", awkward_dir, "--output", str(tmp_path / job), *settings])
+
+    run("detection_retention", "--cut-off", "2100-01-01")
+    assert not rows_in_file_order(tmp_path / "detection_retention" / "retained")
+    run("inbox_merge", "--buckets", "3")
+    assert list((tmp_path / "inbox_merge").glob("*-3-start"))
+
+
+def test_a_production_session_leaves_the_master_to_the_submission(monkeypatch):
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", lambda builder: builder._options)
+    production, local = build_session("prod"), build_session("local")
+    assert "spark.master" not in production and local["spark.master"] == "local[*]"
+    assert "spark.sql.shuffle.partitions" not in production
+    assert production["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_a_cluster_without_a_shared_folder_fails_at_once(monkeypatch, tmp_path):
+    cluster = session_without_checkpoints("yarn")
+    monkeypatch.setattr(cli, "build_session", {"prod": cluster}.get)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        cli.main(report_arguments(tmp_path, tmp_path / "out") + ["--top-x", "1", "--env", "prod"])
+    cluster.read.parquet.assert_not_called()
 
 
 def test_a_job_with_a_stored_summary_also_publishes_its_answer(stop, awkward_dir, tmp_path):

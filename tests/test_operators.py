@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from camtally.operators import joins, neighbours, ordering, page_rank
 from camtally.operators.components import connected_components
 from camtally.operators.itemsets import frequent_sets
 from camtally.operators.joins import Lookup
+from camtally.operators.medians import lower_medians
 from camtally.operators.ordering import OrderedRows
 from camtally.operators.spans import run_statistics
 from tests.support import assert_same_rows, exact_page_rank, frame, plan_of, rows_of
@@ -72,6 +74,21 @@ def test_a_salted_lookup_spreads_even_exact_copies(spark, monkeypatch):
     assert largest_partition(joined) < 3200
 
 
+def test_a_key_with_a_small_share_is_split_among_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    key = F.when(F.col("id") % 500 == 0, 0).otherwise(F.col("id")).alias("key")
+    ((_, shares),) = joins._hot_keys(session.range(1_000_000).select(key), ["key"]).collect()
+    assert 15 <= shares <= 25
+
+
+def test_lower_medians(spark, chance):
+    groups = {None: [5], 1: [3, 9], 2: [7, 7, 7, 1], 3: [chance.randrange(99) for _ in range(500)]}
+    data = [(key, value) for key, values in groups.items() for value in values]
+    medians = lower_medians(frame(spark, data, "key int, value bigint"), "key", "value")
+    assert dict(medians.collect()) == {key: median_low(values) for key, values in groups.items()}
+
+
 def test_runs_are_joined_across_stretches(spark, chance):
     steps = {"unbroken": [0, 1, 2], "broken": [0, 1, 2, 2, 3], None: [2] * 999 + [3]}
     data, expected = [], []
