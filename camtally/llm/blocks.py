@@ -13,12 +13,16 @@ from camtally.llm.documents import whole_text
 
 BLOCK_BYTES = 2**19
 
+# A row needs working memory even if its text is empty.
+ROW_BYTES = 512
+
 BlockFunction = Callable[[pa.Array], pa.Array]
 
 
 def block_slices(*columns: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Cut rows into blocks that hold at most `block_bytes` of text, plus their last row."""
-    sizes = sum(pc.binary_length(texts).to_numpy().astype(np.int64) for texts in columns)
+    """Cut rows into blocks that weigh at most `block_bytes`, plus their last row."""
+    lengths = (pc.binary_length(texts).to_numpy().astype(np.int64) for texts in columns)
+    sizes = sum(lengths, ROW_BYTES)
     blocks = (np.cumsum(sizes) - sizes) // block_bytes
     starts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))

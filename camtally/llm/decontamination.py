@@ -41,7 +41,7 @@ class ContainmentSearch:
     """An item is found in a document that has the share `threshold` of its distinct shingles.
 
     An item at the threshold is overlooked with a probability of at most `miss_rate`. A part of the
-    benchmark holds up to `part_bytes` of text, and its index is some five times as large.
+    benchmark weighs up to `part_bytes`, and its index about four times as much.
     """
 
     threshold: float = 0.8
@@ -201,25 +201,18 @@ class _BenchmarkIndex:
         """
         if not self._partitions or not len(docs.values):
             return
-        segment = self._partitions[0].segment
-        places, offsets = _segments(docs.offsets, segment)
-        grid = _odd_halves(docs.values)[places]
-        functions = max(partition.functions for partition in self._partitions)
-        minima = np.stack([_permuted(grid, f).min(axis=0) for f in range(functions)])
+        values, borders = _odd_halves(docs.values), _segment_starts(docs, self._partitions[0])
+        functions = range(max(partition.functions for partition in self._partitions))
+        minima = np.stack([np.minimum.reduceat(_permuted(values, f), borders) for f in functions])
         for partition in self._partitions:
-            if partition.segment > segment:
-                places, offsets = _segments(offsets, partition.segment // segment)
-                minima, segment = minima.take(places, axis=1).min(axis=1), partition.segment
+            starts = _segment_starts(docs, partition)
+            if len(starts) < len(borders):
+                minima = np.minimum.reduceat(minima, np.searchsorted(borders, starts), axis=1)
+                borders = starts
             segments, items = partition.collisions(minima)
-            yield (np.searchsorted(offsets, segments, "right") - 1) << 32 | items
+            yield (np.searchsorted(docs.offsets, starts[segments], "right") - 1) << 32 | items
 
 
-def _segments(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut lists into segments: a column of places for each, and which segments each list has.
-
-    The last segment of a list is filled up by repeating its last place.
-    """
-    counts = -(-np.diff(offsets) // size)
-    starts = np.repeat(offsets[:-1], counts) + size * ranges(0, counts)
-    last_places = np.repeat(offsets[1:] - 1, counts)
-    return np.minimum(starts + np.arange(size)[:, None], last_places), offsets_of(counts)
+def _segment_starts(docs: Ragged, partition: _SizePartition) -> np.ndarray:
+    counts = -(-docs.sizes() // partition.segment)
+    return np.repeat(docs.offsets[:-1], counts) + partition.segment * ranges(0, counts)

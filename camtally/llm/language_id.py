@@ -21,7 +21,7 @@ from camtally.llm.blocks import block_slices, map_texts, structs
 from camtally.llm.documents import TEXT, pack, unpack, whole_text, with_fields
 from camtally.llm.words import GAP, LETTER, Alphabet, as_strings, hash_spans, utf8_bytes
 from camtally.operators.joins import Lookup
-from camtally.sources.workspace import checkpoint, materialize
+from camtally.sources.workspace import materialize
 
 LANG = "lang"
 UNDETERMINED = "und"
@@ -62,9 +62,9 @@ def learn_languages(
     Unknown features count as a tenth of `min_frequency`. Without any word, no language is learned.
     """
     labelled = docs.where(F.col(LANG).isNotNull()).select(LANG, whole_text().alias(TEXT))
-    counted = labelled.mapInArrow(_count_words, f"{LANG} string, feature string, count long")
-    words = materialize(_summed(counted.withColumn("order", F.lit(_WORDS))))
-    features = words.unionByName(checkpoint(_summed(_ngrams(words, max_ngram))))
+    words = _summed(labelled.mapInArrow(_count_words, f"{LANG} string, word string, count long"))
+    hashed = f"{LANG} string, order int, feature long, count long"
+    features = materialize(_summed(words.mapInArrow(partial(_count_features, max_ngram), hashed)))
 
     totals = features.groupBy(LANG, "order").agg(F.sum("count").alias("total"))
     entries = (
@@ -113,26 +113,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 {
                     LANG: labels.dictionary.take(languages[examples]),
-                    "feature": as_strings(words.spellings(examples)).cast(batch[TEXT].type),
+                    "word": as_strings(words.spellings(examples)).cast(batch[TEXT].type),
                     "count": np.bincount(numbers),
                 }
             )
 
 
-def _summed(features: DataFrame) -> DataFrame:
-    return features.groupBy(LANG, "order", "feature").agg(F.sum("count").alias("count"))
-
-
-def _ngrams(words: DataFrame, max_ngram: int) -> DataFrame:
-    """The n-grams of the distinct words, with a space on either side, and the words' counts."""
-    padded, order = F.col("padded"), F.col("order")
-    return (
-        words.withColumn("padded", F.concat(F.lit(" "), "feature", F.lit(" ")))
-        .withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(max_ngram))))
-        .where(order <= F.length(padded))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(padded) - order + 1)))
-        .select(LANG, "order", F.substring(padded, "start", order).alias("feature"), "count")
-    )
+def _count_features(max_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass each distinct word's count on to its own hash, and to the hashes of its n-grams."""
+    for batch in batches:
+        for block in block_slices(batch["word"], block_bytes=_COUNTING_BLOCK_BYTES):
+            labels, words = batch[LANG][block].dictionary_encode(), utf8_bytes(batch["word"][block])
+            for order in range(max_ngram + 1):
+                features = _feature_hashes(words, order)
+                languages = np.repeat(labels.indices.to_numpy(), features.sizes())
+                counts = np.repeat(batch["count"][block].to_numpy(), features.sizes())
+                examples, numbers = distinct(salted(features.values, languages))
+                yield pa.record_batch(
+                    {
+                        LANG: labels.dictionary.take(languages[examples]),
+                        "order": np.full(len(examples), order, np.int32),
+                        "feature": features.values[examples].view(np.int64),
+                        "count": np.bincount(numbers, counts).astype(np.int64),
+                    }
+                )
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
 def _as_model(entries: pa.Table, max_ngram: int, unknown_frequency: float) -> LanguageModel:
@@ -140,8 +148,7 @@ def _as_model(entries: pa.Table, max_ngram: int, unknown_frequency: float) -> La
     tables = []
     for order in range(max_ngram + 1):
         rows = entries.filter(pc.field("order") == order)
-        features = utf8_bytes(rows["feature"].combine_chunks())
-        hashes = hash_spans(features.values, features.offsets[:-1], features.offsets[1:])
+        hashes = rows["feature"].to_numpy().view(np.uint64)
         known, sizes = np.unique(hashes, return_counts=True)
         by_hash = np.argsort(hashes)
         languages = pc.index_in(rows[LANG], names).to_numpy()[by_hash]
@@ -165,7 +172,7 @@ class _Identifier:
         one_each = Ragged(hashes.values[examples], np.arange(len(examples) + 1))
         gains, unseen = self._mean_gains(_WORDS, one_each)
         for order in range(len(self._tables) - 1, _WORDS, -1):
-            ngrams = _ngram_hashes(words.spellings(examples[unseen]), order)
+            ngrams = _feature_hashes(words.spellings(examples[unseen]), order)
             gains[unseen], still_unseen = self._mean_gains(order, ngrams)
             unseen = unseen[still_unseen]
 
@@ -192,8 +199,11 @@ class _Identifier:
         return sums / np.maximum(known, 1)[:, None], np.flatnonzero(known == 0)
 
 
-def _ngram_hashes(words: Ragged, order: int) -> Ragged:
-    """For each word's bytes, the hashes of its n-grams, with a space on either side."""
+def _feature_hashes(words: Ragged, order: int) -> Ragged:
+    """For each word's bytes, its own hash, or those of its n-grams with a space on either side."""
+    if order == _WORDS:
+        hashes = hash_spans(words.values, words.offsets[:-1], words.offsets[1:])
+        return Ragged(hashes, np.arange(len(words) + 1))
     padded = np.insert(words.values, words.offsets, ord(" "))
     chars = np.append(np.flatnonzero(padded & 0xC0 != 0x80), len(padded))
     spaces = np.searchsorted(chars, words.offsets + np.arange(len(words) + 1))

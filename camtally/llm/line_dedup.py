@@ -45,10 +45,11 @@ class RunLength:
         if self.lines < 1 or self.chars < 1:
             raise ValueError(f"a run needs at least one line and one character, not {self}")
 
-    def is_reached(self, lengths: Column, start: Column, size: Column) -> Column:
-        """Tell whether `size` lines from `start` exist and count, given all lines' `lengths`."""
-        chars = F.aggregate(F.slice(lengths, start + 1, size), F.lit(0), lambda sum_, n: sum_ + n)
-        exists = (start >= 0) & (start + size <= F.size(lengths))
+    def is_reached(self, lines: Column, start: Column, size: Column) -> Column:
+        """Tell whether the array has `size` of its `lines` from `start` on, and they count."""
+        lengths = F.slice(lines, start + 1, size)["length"]
+        chars = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+        exists = (start >= 0) & (start + size <= F.size(lines))
         return F.when(exists, (size >= self.lines) | (chars >= self.chars)).otherwise(False)
 
 
@@ -100,27 +101,25 @@ def _winnowed(profiles: DataFrame, min_run: RunLength) -> DataFrame:
 
     The window at a line is the shortest run from there that counts.
     """
-    hashes, lengths, position = F.col("hashes"), F.col("lengths"), F.col("position")
+    lines = F.col("lines")
 
     def least_in_window(_: Column, start: Column) -> Column:
         sizes = map(F.lit, range(1, min_run.lines + 1))
-        size = F.coalesce(*(F.when(min_run.is_reached(lengths, start, n), n) for n in sizes))
-        window = F.slice(hashes, start + 1, size)
+        size = F.coalesce(*(F.when(min_run.is_reached(lines, start, n), n) for n in sizes))
+        window = F.slice(lines, start + 1, size)["hash"]
         return (start + F.array_position(window, F.array_min(window)) - 1).cast("int")
 
-    minima = F.array_distinct(F.array_compact(F.transform(hashes, least_in_window)))
-    above = F.least(position, F.lit(min_run.lines - 1))
-    return (
-        profiles.withColumns({"hashes": F.col("lines.hash"), "lengths": F.col("lines.length")})
-        .select(*DOCUMENT_KEY, "lines", F.explode(minima).alias("position"))
-        .select(
-            *DOCUMENT_KEY,
-            "position",
-            F.col("lines")[position]["hash"].alias("fingerprint"),
+    def with_surroundings(position: Column) -> Column:
+        above = F.least(position, F.lit(min_run.lines - 1))
+        return F.struct(
+            position.alias("position"),
+            lines[position]["hash"].alias("fingerprint"),
             above.alias("above"),
-            F.slice("lines", position - above + 1, above + min_run.lines).alias("around"),
+            F.slice(lines, position - above + 1, above + min_run.lines).alias("around"),
         )
-    )
+
+    minima = F.array_distinct(F.array_compact(F.transform(lines, least_in_window)))
+    return profiles.select(*DOCUMENT_KEY, F.inline(F.transform(minima, with_surroundings)))
 
 
 def _extended(matches: DataFrame, min_run: RunLength) -> DataFrame:
@@ -137,7 +136,7 @@ def _extended(matches: DataFrame, min_run: RunLength) -> DataFrame:
     run = F.slice("around", start + 1, "size")
     return (
         matches.select("*", F.inline(F.array(*extensions)))
-        .where(min_run.is_reached(F.col("around.length"), start, F.col("size")))
+        .where(min_run.is_reached(F.col("around"), start, F.col("size")))
         .select(
             *DOCUMENT_KEY,
             "fingerprint",

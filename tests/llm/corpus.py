@@ -42,7 +42,7 @@ ODD_ROWS = [
     (904, prose(905, 30), "en", None),
     (-(2**63), "İstanbul ΣΟΦΟΣ é 漢字 😀 x\x1cy\0z <|endoftext|> it's 3½", "xx", "é"),
     (2**63 - 1, "\n".join(prose(1000 + line, 900) for line in range(100)), "en", "a"),
-    (906, "w" * 30_000, "en", "a"),
+    (906, "w" * 100_000, "en", "a"),
 ]
 
 

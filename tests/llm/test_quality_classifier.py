@@ -46,7 +46,8 @@ def test_weak_evidence_leaves_a_weight_at_zero():
 def test_shards_learn_word_order_whatever_the_layout_and_despite_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "_EXAMPLES_PER_SHARD", 40)
     docs = with_clashes(documents(spark, [*map(example, range(200)), *ODD_ROWS]))
-    marks = [(n, n % 2) for n in range(150)] + [(None, 1), (151, None), (900, 0), (904, 0), (904, 1)]
+    marks = [(n, n % 2) for n in range(150)]
+    marks += [(None, 1), (151, None), (900, 0), (904, 0), (904, 1)]
     labels, training = with_clashes(frame(spark, marks, LABEL_SCHEMA)), Training(max_examples=120)
     model = train_classifier(docs, labels, training=training)
     again = train_classifier(docs.repartition(7), labels.union(labels), training=training)

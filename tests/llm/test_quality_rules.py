@@ -73,4 +73,5 @@ def test_the_job_keeps_what_passes_both_rules(spark, tmp_path):
     rows = [(n, text, "en", "a") for n, text in enumerate(texts)]
     write_file(tmp_path / "documents.parquet", rows, SCHEMA)
     verdicts = rows_of(jobs.quality_rules(spark, tmp_path).select("doc_id", "base_failed", "kept"))
-    assert [row[1:] for row in verdicts] == [(False, True), *[(True, False)] * 3, *[(False,) * 2] * 4]
+    expected = [(False, True)] + [(True, False)] * 3 + [(False, False)] * 4
+    assert [row[1:] for row in verdicts] == expected

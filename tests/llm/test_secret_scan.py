@@ -20,7 +20,9 @@ from camtally.llm.secret_scan import choose_cut_off, find_secrets
 from tests.llm.corpus import ODD_ROWS, SCHEMA, documents, with_clashes
 from tests.support import assert_same_rows, write_file
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 NAMES = "get set user account default session factory request handler message buffer".split()
 
 
@@ -44,7 +46,7 @@ def test_random_strings_have_evenly_spread_p_values(encoding):
 
 def test_patterns_fail_the_battery():
     assert runs([0, 15] * 16, 16) < 1e-6 and serial_correlation(list(range(32)), 32) < 1e-6
-    for token in ["a1" * 16, "0123456789abcdefghijklmnopqrstuv", "donaudampfschifffahrt", "7" * 9999]:
+    for token in ["a1" * 16, "0123456789abcdefghijklmnopqrstuv", "dampfschifffahrtsweg", "7" * 999]:
         assert randomness(token, infer_encoding(token)) < 0.001
 
 

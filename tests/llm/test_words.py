@@ -9,15 +9,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from camtally.llm.blocks import block_slices
+from camtally.llm.blocks import ROW_BYTES, block_slices
 from camtally.llm.words import GAP, Alphabet, as_strings, between_spaces, letters_and_digits
 
 quickly = settings(max_examples=60, deadline=None, database=None, derandomize=True)
+string_types = st.sampled_from([pa.string(), pa.large_string()])
+similar_words = st.sampled_from(["a", "a\0", "b" * 8, "b" * 9, "b" * 16 + "c"])
 
 
 @pytest.mark.parametrize("classify", [between_spaces, letters_and_digits])
 @quickly
-@given(texts=st.lists(st.text(), max_size=5), kind=st.sampled_from([pa.string(), pa.large_string()]))
+@given(texts=st.lists(st.text(), max_size=5), kind=string_types)
 def test_words_are_the_runs_of_one_class(classify, texts, kind):
     expected = [
         ["".join(run) for group, run in groupby(text, classify) if group != GAP] for text in texts
@@ -29,7 +31,7 @@ def test_words_are_the_runs_of_one_class(classify, texts, kind):
 
 
 @quickly
-@given(st.lists(st.lists(st.sampled_from(["a", "a\0", "b" * 8, "b" * 9, "b" * 16 + "c"])), max_size=4))
+@given(st.lists(st.lists(similar_words), max_size=4))
 def test_windows_have_equal_hashes_just_if_they_have_equal_words(texts):
     column = pa.array([" ".join(words) for words in texts], pa.string())
     windows = Alphabet(between_spaces).words(column).hashes().windows(2)
@@ -42,6 +44,7 @@ def test_windows_have_equal_hashes_just_if_they_have_equal_words(texts):
 
 
 def test_blocks_are_bounded_and_cover_all_rows():
-    texts = pa.array(["aaaa", "", "aaaa", "a" * 50, "aa"])
-    assert list(block_slices(texts, block_bytes=8)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
+    texts = pa.array(["", "", "", "a", "a" * 9 * ROW_BYTES, "aa"])
+    blocks = block_slices(texts, block_bytes=3 * ROW_BYTES)
+    assert list(blocks) == [slice(0, 3), slice(3, 5), slice(5, 6)]
     assert not list(block_slices(texts[:0]))
