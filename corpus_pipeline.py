@@ -35,9 +35,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the token ids as ORC files, and list each row's place in them."""
-    return store_and_list_tokens(docs)
+    return store_and_list_tokens(docs, output)
 
 
 STAGES = [
@@ -49,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+
+    The token ids go to the new folder `output`, by default one in the shared folder.
+    """
+    *preparing, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in preparing:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(last(spark, docs, sf_dir, output))
