@@ -51,7 +51,8 @@ def test_only_the_leaders_names_cross_a_shuffle(spark, sample_dir):
     assert re.search("BroadcastHashJoin.*LeftSemi", below_the_shuffle)
     assert "Exchange" not in below_the_shuffle and "SortMergeJoin" not in plan
 
-    assert report.collect() == jobs.top_items_by_camera_report(spark, sample_dir, top_x=25).collect()
+    usual = jobs.top_items_by_camera_report(spark, sample_dir, top_x=25)
+    assert report.collect() == usual.collect()
     assert "ReusedExchange" in plan_of(report)
 
 

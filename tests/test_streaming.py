@@ -153,7 +153,8 @@ def test_sessions_merge_across_midnight_and_are_read_by_day(spark, tmp_path, mon
     assert job.items.versions().where(f"span_start = {midnight + 30_000}").isEmpty()
 
     far_apart = frame(spark, [(1, 7, 6, "cat", HOUR_MS), (1, 7, 7, "cat", midnight + HOUR_MS)])
-    filters = re.findall(r"PartitionFilters: .*?IN \((.*?)\)", plan_of(job.sessions_near(far_apart)))
+    plan = plan_of(job.sessions_near(far_apart))
+    filters = re.findall(r"PartitionFilters: .*?IN \((.*?)\)", plan)
     assert {frozenset(days.split(",")) for days in filters} == {frozenset(["0", "19732"])}
 
 
