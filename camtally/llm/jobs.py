@@ -80,7 +80,7 @@ def store_and_list_tokens(
 ) -> DataFrame:
     """Write a token store, and read back each row's place, length and checksum.
 
-    `output` must not exist yet. By default it is a new folder in the shared one.
+    `output` must not hold a store yet. By default it is a new folder in the shared one.
     """
     folder = output or new_folder(docs.sparkSession, "tokens")
     write_token_store(docs, folder, tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))

@@ -1,9 +1,12 @@
 """Token ids in ORC files that a training job can read by stripe or by document.
 
-Every file is one shard: a range of document ids, in order. ORC stores the ids with its integer
-run-length encoding, in stripes that are read independently. Each group of rows in a stripe has an
-index entry with its least and greatest `doc_id` and a Bloom filter, so a search for a document
-skips all other files, stripes and groups.
+Every file in `ids` is one shard: a range of document ids, in order. ORC stores the ids with its
+integer run-length encoding, in stripes that are read independently. Each group of rows in a stripe
+has an index entry with its least and greatest `doc_id` and a Bloom filter, so a search for a
+document skips all other files, stripes and groups.
+
+The small table `shards` tells how many ids come before each shard. It is written last, and so
+also marks the store as complete.
 """
 
 import zlib
@@ -53,7 +56,7 @@ class OrcLayout:
 def write_token_store(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0, layout: OrcLayout = OrcLayout()
 ) -> None:
-    """Encode every row's text, append `end_id`, and write the ids to the new `folder`.
+    """Encode every row's text, append `end_id`, and write a new store into `folder`.
 
     `tokenizer` is the path of a byte-level BPE definition. Files in name order hold the rows by
     ascending `doc_id`, null last, and different texts under one id by their hash. Repeated rows
@@ -90,9 +93,15 @@ def write_token_store(
         .mapInArrow(encode_shard, _ENCODED)
         .withColumn("shard", F.spark_partition_id())
         .write.options(**layout.options())
-        .orc(folder)
+        .orc(f"{folder}/ids")
     )
 
+    # One row per file, which bounds both this window and the readers' broadcast.
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = _rows(docs.sparkSession, folder).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    shard_start = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    sizes.withColumn("shard_start", shard_start).write.orc(f"{folder}/shards")
+
 
 def read_token_store(
     spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None
@@ -101,15 +110,8 @@ def read_token_store(
 
     Gives `doc_id`, `start` (the number of ids before the row), `n_tokens`, `ids` and `shard`.
     """
-    rows = spark.read.schema(f"{_ENCODED}, shard int").orc(folder)
-
-    # One row per file, which bounds both this window and the broadcast.
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = (
-        rows.groupBy("shard")
-        .agg(F.sum("n_tokens").alias("size"))
-        .select("shard", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("shard_start"))
-    )
+    rows = _rows(spark, folder)
+    shards = spark.read.schema("shard int, shard_start long").orc(f"{folder}/shards")
     if doc_ids is not None:
         rows = rows.where(F.col(DOC_ID).isin(list(doc_ids)))
     start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
@@ -125,3 +127,7 @@ def ids_checksum(ids: Column | str) -> Column:
         return pa.array([zlib.crc32(rows[row]) for row in range(len(rows))], pa.int64())
 
     return F.arrow_udf(checksums, "long")(ids)
+
+
+def _rows(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(f"{_ENCODED}, shard int").orc(f"{folder}/ids")

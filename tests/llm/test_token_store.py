@@ -41,9 +41,9 @@ def test_odd_rows_come_back_in_order_across_shards(spark, path, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(n, prose(n, n)) for n in range(60, 0, -1)] + ODD_ROWS
-    write_token_store(with_clashes(documents(session, rows)), f"{tmp_path}/ids", path)
+    write_token_store(with_clashes(documents(session, rows)), tmp_path, path)
 
-    stored = read_token_store(session, f"{tmp_path}/ids").withColumn("crc", ids_checksum("ids"))
+    stored = read_token_store(session, tmp_path).withColumn("crc", ids_checksum("ids"))
     back = stored.orderBy("start").collect()
     expected = zip([row[0] for row in rows], library_ids(path, [row[1] or "" for row in rows]))
     assert in_order((row.doc_id, row.ids) for row in back) == in_order(expected)
@@ -57,30 +57,31 @@ def test_odd_rows_come_back_in_order_across_shards(spark, path, tmp_path):
 
 
 def test_files_have_stripes_and_filters_that_spare_a_search_most_rows(spark, path, tmp_path):
-    folder, layout = f"{tmp_path}/ids", OrcLayout(stripe_bytes=2**15, rows_per_index_entry=1000)
+    layout = OrcLayout(stripe_bytes=2**15, rows_per_index_entry=1000)
     docs = documents(spark, [(2 * n, prose(n % 50, 20)) for n in range(6000)])
-    write_token_store(docs, folder, path, layout=layout)
+    write_token_store(docs, tmp_path, path, layout=layout)
     files = [orc.ORCFile(file) for file in (tmp_path / "ids").glob("*.orc")]
     assert sum(file.nstripes for file in files) > len(files)
     assert {(file.file_version, file.row_index_stride) for file in files} == {("0.12", 1000)}
 
     def rows_scanned(doc_id):
-        search = spark.read.orc(folder).where(f"doc_id = {doc_id}")
+        search = spark.read.orc(f"{tmp_path}/ids").where(f"doc_id = {doc_id}")
         search.collect()
         scan = search._jdf.queryExecution().executedPlan().collectLeaves().head()
         return scan.metrics().apply("numOutputRows").value()
 
     # An odd id lies between an index entry's least and greatest, so only the filter rules it out.
     assert 0 < rows_scanned(5000) <= 1024 and rows_scanned(5001) == 0
-    found = read_token_store(spark, folder, doc_ids=[2, 5001])
+    found = read_token_store(spark, tmp_path, doc_ids=[2, 5001])
     assert "In(doc_id" in plan_of(found)
     (first,) = library_ids(path, [prose(0, 20)])
     assert [(row.doc_id, row.start) for row in found.collect()] == [(2, len(first))]
 
 
-def test_an_existing_folder_or_another_kind_of_tokenizer_is_refused(spark, path, tmp_path):
+def test_an_existing_store_or_another_kind_of_tokenizer_is_refused(spark, path, tmp_path):
     docs = documents(spark, [(1, "text")])
+    (tmp_path / "ids").mkdir()
     with pytest.raises(Exception, match="already exists"):
-        write_token_store(docs, str(tmp_path), path)
+        write_token_store(docs, tmp_path, path)
     with pytest.raises(ValueError, match="byte-level"):
-        write_token_store(docs, f"{tmp_path}/ids", tokenizer_path("word_bpe_49k.json"))
+        write_token_store(docs, tmp_path, tokenizer_path("word_bpe_49k.json"))
