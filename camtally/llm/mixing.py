@@ -82,16 +82,8 @@ def plan_mix(
     measures a document, by default in words; null counts as 0, and a source of size 0 gets no
     copies. Null is a source of its own. Repeated rows all count, and rows with one id draw alike.
     """
-    sizes = docs.select(SOURCE, (word_count() if size is None else size).alias("size"))
-    targets = Lookup(source_targets(sizes, weighting, max_repeats), [SOURCE])
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    one_more = draw_chance(rate - F.floor(rate), seed, "mix", packed(DOC_ID))
-    return unpack(
-        targets.attach(pack(docs, source=F.col(SOURCE)), like=docs),
-        source_size=F.col("source_size"),
-        target=F.col("target"),
-        copies=F.floor(rate) + one_more.cast("long"),
-    )
+    planned = _planned(docs, weighting, size, max_repeats, seed)
+    return unpack(planned, **{name: F.col(name) for name in ("source_size", "target", "copies")})
 
 
 def mix_sources(
@@ -102,11 +94,19 @@ def mix_sources(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Every row, unchanged, as many times as `plan_mix` says."""
-    size = word_count() if size is None else size
-    rows = pack(docs, doc_id=F.col(DOC_ID), source=F.col(SOURCE), size=size)
-    planned = plan_mix(rows, weighting, F.col("size"), max_repeats, seed)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return unpack(planned.withColumn("copy", each_copy))
+    return unpack(_planned(docs, weighting, size, max_repeats, seed).withColumn("copy", each_copy))
+
+
+def _planned(
+    docs: DataFrame, weighting: Weighting, size: Column | None, max_repeats: int, seed: int
+) -> DataFrame:
+    sizes = docs.select(SOURCE, (word_count() if size is None else size).alias("size"))
+    targets = Lookup(source_targets(sizes, weighting, max_repeats), [SOURCE])
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    one_more = draw_chance(rate - F.floor(rate), seed, "mix", packed(DOC_ID))
+    rows = targets.attach(pack(docs, source=F.col(SOURCE)), like=docs)
+    return rows.withColumn("copies", F.floor(rate) + one_more.cast("long"))
 
 
 def _require_weights(weights: Sequence[float]) -> None:
