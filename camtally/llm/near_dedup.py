@@ -4,7 +4,7 @@
 2. The nodes that share a band form a bucket. Each is compared with one hub of its bucket, and
    linked to it if their bags overlap enough. Links merge into classes.
 3. A bucket whose other nodes now lie in one class has nothing more to tell. The nodes of all other
-   buckets go through an exact prefix filter, and its candidates are verified in the same way.
+   buckets go through an exact search for the missing links (`prefix_filter`).
 
 The classes therefore hold every link that checking all pairs of every bucket would find. But a
 bucket is never gathered in one task, and a group of near copies costs in proportion to its size.
@@ -29,7 +29,7 @@ from camtally.llm.documents import (
     unpack,
     whole_text,
 )
-from camtally.llm.prefix_filter import candidates_across_classes
+from camtally.llm.prefix_filter import links_across_classes
 from camtally.model import NODE, SOURCE, TARGET
 from camtally.operators.components import COMPONENT, connected_components
 from camtally.operators.joins import Lookup
@@ -151,8 +151,7 @@ def _components(nodes: DataFrame, docs: DataFrame, rule: NearDuplicates) -> Look
     if unsettled.is_empty:
         return components
     sets = unsettled.attach_to_wide(texts.rows, "inner").select(NODE, COMPONENT, _levels(rule))
-    candidates = candidates_across_classes(materialize(sets), rule.threshold)
-    links, link_count = checkpoint_counted(_verified(candidates, texts, rule))
+    links, link_count = checkpoint_counted(links_across_classes(materialize(sets), rule.threshold))
     if not link_count:
         return components
     return Lookup(connected_components(links.union(components.rows)), [NODE])

@@ -1,62 +1,61 @@
-"""Candidates for similar sets in different classes, by prefix filtering (Xiao et al., 2008).
+"""Linking the classes that hold similar sets, exactly and without listing pairs.
 
 Order all elements from rare to common. Two similar sets share so much that their rarest common
-element comes early in both. No similar pair is lost. Sets that share nothing but a popular passage
-have it at their end, and are never paired; nor are the members of one class, however many.
+element comes early in both, in their *prefix* (Xiao et al., 2008). Sets that share nothing but a
+popular passage have it at their end, and so never meet.
+
+Sets of different classes with a common prefix element meet in an *arena*. An arena is cut into
+tiles of bounded size, and each tile compares its sets by a matrix product and gives out just the
+links that connect them. The largest class of an arena is never compared with itself.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from camtally.llm.arrays import find_sorted
 from camtally.model import NODE, SOURCE, TARGET
 from camtally.operators.components import COMPONENT
 from camtally.operators.joins import Lookup
-from camtally.sources.workspace import materialize
+from camtally.sources.workspace import checkpoint, materialize
+
+# A set's load is its number of passages, but at least the first. A tile's side takes the second.
+_MIN_LOAD = 128
+_TILE_LOAD = 1024 * _MIN_LOAD
 
-_ROUNDING = 1e-9
+_PASSAGES_PER_PRODUCT = 1024
+_ROUNDING = 1e-12
 
 
-def candidates_across_classes(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs `source`, `target` of different components that may reach the Jaccard `threshold`.
+def links_across_classes(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs `source`, `target` that connect all classes whose sets reach a Jaccard `threshold`.
 
-    `sets` is a stored table of `node`, `component` and an array of distinct `elements`.
+    `sets` is a stored table of `node`, its class `component`, and an array of distinct `elements`.
     """
     threshold -= _ROUNDING
+    profiles = materialize(_profiles(sets, threshold))
+    tiles = _tiles(checkpoint(_seats(profiles, threshold)), profiles)
+    links = tiles.groupBy("arena", "row", "column").applyInArrow(
+        lambda tile: _spanning_links(tile, threshold), f"{SOURCE} long, {TARGET} long"
+    )
+    return links.where(F.col(SOURCE) != F.col(TARGET))
 
-    def leaves_room(rest: Column, other_size: str) -> Column:
-        return rest * (1 + threshold) >= threshold * (F.col("size") + F.col(other_size))
 
-    prefixes = materialize(_shared_elements(sets).where(F.col("rest") >= threshold * F.col("size")))
-    contested = (
-        prefixes.groupBy("element", COMPONENT)
-        .agg(F.count("*").alias("holders"), F.min("size").alias("size"))
-        .groupBy("element")
-        .agg(
-            F.max_by(COMPONENT, "holders").alias("majority"),
-            F.min("size").alias("least_size"),
-            F.count("*").alias("classes"),
-        )
-        .where(F.col("classes") > 1)
-    )
-    rivals = Lookup(contested, ["element"]).attach(prefixes, "inner")
-    rivals = rivals.where(leaves_room(F.col("rest"), "least_size"))
+def _is_enough(overlap, size, other_size, threshold: float):
+    """The Jaccard rule, for columns and for arrays."""
+    return overlap * (1 + threshold) >= threshold * (size + other_size)
 
-    # Every pair has a side outside the element's largest class, so that class never meets itself.
-    outsiders = rivals.where(F.col(COMPONENT) != F.col("majority")).select(
-        "element", *(F.col(c).alias(f"other_{c}") for c in (NODE, COMPONENT, "size", "rest"))
-    )
-    can_match = (F.col(COMPONENT) != F.col("other_component")) & leaves_room(
-        F.least("rest", "other_rest"), "other_size"
-    )
-    met = Lookup(outsiders, ["element"]).attach(rivals, "inner", where=can_match, like=prefixes)
-    ends = NODE, "other_node"
-    return met.select(F.least(*ends).alias(SOURCE), F.greatest(*ends).alias(TARGET)).distinct()
 
+def _spans_classes() -> Column:
+    return (F.min(COMPONENT) != F.max(COMPONENT)).alias("spans_classes")
 
-def _shared_elements(sets: DataFrame) -> DataFrame:
-    """Each set's elements that another class has too, with the `rest`: their number from there on.
 
-    Elements that occur in exactly the same sets, as those of one passage do, act as one element.
+def _profiles(sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets that share enough with other classes, each with the `passages` that it shares.
+
+    A passage stands for the `length` elements that occur in exactly the same sets. Its `rest`
+    counts the set's shared elements from there on.
     """
     members = sets.withColumn("size", F.size("elements")).select(
         NODE, COMPONENT, "size", F.explode("elements").alias("element")
@@ -66,14 +65,106 @@ def _shared_elements(sets: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("frequency"),
             F.bit_xor(F.xxhash64(NODE)).alias("holders"),
-            (F.min(COMPONENT) != F.max(COMPONENT)).alias("crosses"),
+            _spans_classes(),
         )
-        .where("crosses")
+        .where("spans_classes")
         .groupBy("holders", "frequency")
         .agg(F.min("element").alias("element"), F.count("*").alias("length"))
         .drop("holders")
     )
     from_the_end = Window.partitionBy(NODE).orderBy(F.desc("frequency"), "element")
-    shared = Lookup(passages, ["element"]).attach(members, "inner")
-    rest = F.sum("length").over(from_the_end).alias("rest")
-    return shared.select(NODE, COMPONENT, "size", "element", rest)
+    return (
+        Lookup(passages, ["element"])
+        .attach(members, "inner")
+        .withColumn("rest", F.sum("length").over(from_the_end))
+        .groupBy(NODE, COMPONENT, "size")
+        .agg(F.collect_list(F.struct("element", "length", "rest")).alias("passages"))
+        .where(F.array_max("passages.rest") >= threshold * F.col("size"))
+    )
+
+
+def _seats(profiles: DataFrame, threshold: float) -> DataFrame:
+    """Which sets meet in which `arena`.
+
+    An element's arena is named after its fullest holder. The many elements of a family of near
+    copies mostly agree in that, so the family meets about once.
+    """
+    size, rest = F.col("size"), F.col("rest")
+    prefix = F.filter("passages", lambda passage: passage["rest"] >= threshold * size)
+    loaded = profiles.withColumn("load", F.greatest(F.size("passages"), F.lit(_MIN_LOAD)))
+    prefixes = loaded.select(NODE, COMPONENT, size, "load", F.inline(prefix))
+    arena = F.max(F.struct(rest, NODE))[NODE].alias("arena")
+    elements = prefixes.groupBy("element").agg(arena, F.min(size).alias("least"), _spans_classes())
+    return (
+        Lookup(elements.where("spans_classes"), ["element"])
+        .attach(prefixes, "inner", where=_is_enough(rest, size, F.col("least"), threshold))
+        .select("arena", NODE, COMPONENT, "load")
+        .distinct()
+    )
+
+
+def _tiles(seats: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Deal all sets of an arena into columns, and those outside its largest class into rows too."""
+    total, largest = F.sum("load"), F.max("load")
+    grids = (
+        seats.groupBy("arena", COMPONENT)
+        .agg(total.alias("load"))
+        .groupBy("arena")
+        .agg(
+            F.max_by(COMPONENT, "load").alias("majority"),
+            F.ceil((total - largest) / _TILE_LOAD).alias("rows"),
+            F.ceil(total / _TILE_LOAD).alias("columns"),
+        )
+        .where(F.col("rows") > 0)
+    )
+
+    def place(row: Column, column: Column, is_row: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(is_row).alias("is_row"))
+
+    own_row, own_column = (F.pmod(F.xxhash64(NODE), count) for count in ("rows", "columns"))
+    rows, columns = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("rows", "columns"))
+    down = F.transform(rows, lambda row: place(row, own_column, False))
+    across = F.transform(columns, lambda column: place(own_row, column, True))
+    places = F.when(F.col(COMPONENT) == F.col("majority"), down).otherwise(F.concat(down, across))
+    seated = Lookup(grids, ["arena"]).attach(seats, "inner")
+    sets = profiles.select(NODE, "size", "passages.element", "passages.length")
+    return seated.join(sets, NODE).select(
+        "arena", COMPONENT, "size", "element", "length", F.inline(places)
+    )
+
+
+def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """Link each row to every group of columns that it is similar to, and merge those groups."""
+    is_row = tile["is_row"].to_numpy()
+    rows, columns = tile.filter(is_row), tile.filter(~is_row)
+    sizes = rows["size"].to_numpy()[:, None], columns["size"].to_numpy()
+    is_similar = _is_enough(_overlaps(rows, columns), *sizes, threshold)
+    groups, sources, targets = columns[COMPONENT].to_numpy().copy(), [], []
+    for row in np.flatnonzero(is_similar.any(axis=1)):
+        reached = np.unique(groups[is_similar[row]]).tolist()
+        sources += [rows[COMPONENT][row].as_py()] * len(reached)
+        targets += reached
+        groups[np.isin(groups, reached[1:])] = reached[0]
+    return pa.table({SOURCE: pa.array(sources, pa.int64()), TARGET: pa.array(targets, pa.int64())})
+
+
+def _overlaps(rows: pa.Table, columns: pa.Table) -> np.ndarray:
+    """The number of elements that each set of `rows` shares with each set of `columns`."""
+
+    def flat(side: pa.Table, name: str) -> np.ndarray:
+        return side[name].combine_chunks().flatten().to_numpy()
+
+    def matrices(side: pa.Table):
+        owners = side["element"].combine_chunks().value_parent_indices().to_numpy()
+        parts, places = np.divmod(find_sorted(common, flat(side, "element")), width)
+        for part in range(-(-len(common) // width)):
+            matrix, chosen = np.zeros((len(side), width)), parts == part
+            matrix[owners[chosen], places[chosen]] = flat(side, "length")[chosen]
+            yield matrix
+
+    common = np.intersect1d(flat(rows, "element"), flat(columns, "element"))
+    width = min(len(common), _PASSAGES_PER_PRODUCT) or 1
+    overlaps = np.zeros((len(rows), len(columns)))
+    for left, right in zip(matrices(rows), matrices(columns), strict=True):
+        overlaps += left @ np.sign(right).T
+    return overlaps

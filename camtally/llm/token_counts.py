@@ -119,7 +119,7 @@ class TokenCounter:
 
     def _is_intricate(self, char: str) -> bool:
         """Tell whether a character may combine with another, or needs more than lower case."""
-        is_jamo = "ᄀ" <= char <= "ᇿ"
+        is_jamo = "\u1100" <= char <= "\u11ff"
         if is_jamo or unicodedata.category(char) in ("Mn", "Mc", "Me", "Cn"):
             return True
         return self._class_of(char) != GAP and self._normalize(char) != pc.utf8_lower(char).as_py()

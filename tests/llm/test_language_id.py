@@ -54,7 +54,7 @@ def test_words_come_first_and_unseen_ones_back_off(spark, model):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    docs = with_clashes(documents(spark, [(1, "42 !"), (2, "́"), *ODD_ROWS]))
+    docs = with_clashes(documents(spark, [(1, "42 !"), (2, "\u0301"), *ODD_ROWS]))
     result = identify_language(docs.withColumnRenamed("source", "score"), model)
     for row in result.collect():
         has_letter = any(map(str.isalpha, row.text or ""))

@@ -8,9 +8,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from camtally.llm import prefix_filter
 from camtally.llm.bag_minhash import Shingler, signatures
 from camtally.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from camtally.llm.prefix_filter import candidates_across_classes
+from camtally.llm.prefix_filter import links_across_classes
 from tests.llm.corpus import ODD_ROWS, documents, prose, split_words, with_clashes, words
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -26,6 +27,20 @@ def similarity(first, second):
     return (first & second).total() / (first | second).total()
 
 
+def joined(count, links):
+    """For each of `count` things, the least one that it is linked to, directly or not."""
+    classes = list(range(count))
+    for a, b in links:
+        kept, absorbed = sorted((classes[a], classes[b]))
+        classes = [kept if label == absorbed else label for label in classes]
+    return classes
+
+
+def similar_pairs(bags):
+    pairs = itertools.combinations(range(len(bags)), 2)
+    return [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8]
+
+
 @pytest.mark.parametrize(
     "first, second",
     [
@@ -65,11 +80,7 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, lookup_plan):
     texts += [prose(10, 44), prose(10, 54), prose(11, 43), prose(11, 54).upper()]
     chance.shuffle(texts)
 
-    bags, classes = list(map(bag, texts)), list(range(len(texts)))
-    for a, b in itertools.combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and similarity(bags[a], bags[b]) >= 0.8:
-            kept, absorbed = sorted((classes[a], classes[b]))
-            classes = [kept if label == absorbed else label for label in classes]
+    classes = joined(len(texts), similar_pairs(list(map(bag, texts))))
     expected = [(n, label, classes.count(label), n != label) for n, label in enumerate(classes)]
     assert rows_of(near_duplicate_classes(documents(spark, list(enumerate(texts))))) == expected
 
@@ -90,17 +101,26 @@ def test_one_unchanged_row_of_each_class_stays(spark):
     assert_same_rows(kept.collect(), with_clashes(documents(spark, expected)).collect())
 
 
-def test_the_prefix_filter_loses_no_pair(spark):
+def test_no_link_is_lost_between_tiles(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_TILE_LOAD", 9 * prefix_filter._MIN_LOAD)
+    monkeypatch.setattr(prefix_filter, "_PASSAGES_PER_PRODUCT", 4)
     chance = random.Random(6)
     sets = [chance.sample(range(14), chance.randint(1, 10)) for _ in range(150)]
-    table = frame(spark, [(n, n % 40, found) for n, found in enumerate(sets)], SET_SCHEMA)
-    candidates = set(rows_of(candidates_across_classes(table, 0.8)))
-    rivals = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if (a - b) % 40}
-    similar = {(a, b) for a, b in rivals if similarity(Counter(sets[a]), Counter(sets[b])) >= 0.8}
-    assert similar and similar <= candidates < rivals
+    sets = [found + [20, 21] * (0 in found) for found in sets]
+    table = frame(spark, [(n, n % 120, found) for n, found in enumerate(sets)], SET_SCHEMA)
+    expected = joined(120, [(a % 120, b % 120) for a, b in similar_pairs(list(map(Counter, sets)))])
+    assert 20 < len(set(expected)) < 110
+    assert joined(120, links_across_classes(table, 0.8).collect()) == expected
+
+
+def test_a_crowd_of_similar_sets_gives_links_and_not_pairs(spark):
+    crowd = frame(spark, [(n, n, [*range(50), -1 - n]) for n in range(500)], SET_SCHEMA)
+    links = links_across_classes(crowd, 0.8).collect()
+    assert len(links) < 1000 and set(joined(500, links)) == {0}
 
 
-def test_neither_a_large_class_nor_a_shared_passage_makes_pairs(spark):
+def test_neither_a_large_class_nor_a_shared_passage_makes_sets_meet(spark):
     one_class = [(n, 0, [*range(50), -n]) for n in range(1, 200)]
     quoting = [(n, n, [*range(30), *range(100 * n, 100 * n + 5)]) for n in range(200, 400)]
-    assert candidates_across_classes(frame(spark, one_class + quoting, SET_SCHEMA), 0.8).isEmpty()
+    profiles = prefix_filter._profiles(frame(spark, one_class + quoting, SET_SCHEMA), 0.8)
+    assert prefix_filter._seats(profiles, 0.8).isEmpty()

@@ -76,7 +76,7 @@ def test_known_forms_match_plain_patterns(spark, tmp_path):
             [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16],
         ]
         kinds = "assign", "access", "hex"
-        spans = sorted((m.start(), at, m.end()) for at, matches in enumerate(found) for m in matches)
+        spans = sorted((m.start(), at, m.end()) for at, kind in enumerate(found) for m in kind)
         listed = ",".join(f"{kinds[at]}:{start}:{end}" for start, at, end in spans)
         return *map(len, found), hashlib.sha256(listed.encode()).hexdigest(), listed
 

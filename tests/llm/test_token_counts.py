@@ -18,8 +18,8 @@ from tests.support import assert_same_rows, plan_of
 
 TRICKY = [
     *("a", "aa", "o", "s", "re", "'", "'s", "'ll", "'D", "!", "-", "0", "٣", "½", "</w>"),
-    *(" ", "\n", "\0", "\x1c", "\x85", "\xa0", "᠎", "​", "　", "﻿"),
-    *("É", "é", "̧", "İ", "Σ", "ß", "ẞ", "ǅ", "Å", "ᄀ", "ᅡ", "漢", "😀"),
+    *(" ", "\n", "\0", "\x1c", "\x85", "\xa0", "\u180e", "\u200b", "\u3000", "\ufeff"),
+    *("É", "é", "\u0327", "İ", "Σ", "ß", "ẞ", "ǅ", "Å", "\u1100", "\u1161", "漢", "😀"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 

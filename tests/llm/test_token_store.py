@@ -29,7 +29,7 @@ def library_ids(path, texts):
 
 def test_cached_pieces_give_the_ids_of_whole_texts(path):
     parts = ["a", "the", "'s", "'", ".", ",", "!?", "7", "é", "漢", "😀", "<|endoftext|>", "\0"]
-    parts += [" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "᠎", "　"]
+    parts += [" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "\u3000"]
     chance, encode = random.Random(2), ByteEncoder(read_definition(path), 0, cache_bytes=5000)
     for _ in range(8):
         texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(500)]
