@@ -5,6 +5,7 @@ of the corpus costs no more than its share. There may be any number of sources.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from camtally.functions.draws import DEFAULT_SEED, draw_chance
 from camtally.llm.documents import DOC_ID, pack, packed, unpack, word_count
 from camtally.operators.joins import Lookup
 from camtally.operators.ordering import OrderedRows
-from camtally.sources.workspace import checkpoint
+from camtally.sources.workspace import checkpoint, materialize
 
 SOURCE = "source"
 
@@ -21,6 +22,23 @@ SOURCE = "source"
 Weighting = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class MixRule:
+    """No document is taken more than `max_repeats` times.
+
+    Chance can leave a small source far from its target. Each source therefore tries so many
+    `seeds`, counted from `first_seed`, and uses the one that comes nearest.
+    """
+
+    max_repeats: int = 3
+    first_seed: int = DEFAULT_SEED
+    seeds: int = 32
+
+    def __post_init__(self):
+        if self.max_repeats < 1 or self.seeds < 1:
+            raise ValueError(f"a mix needs at least one repeat and one seed: {self}")
+
+
 def weights_by_name(weights: Mapping[str, float], others: float = 0.0) -> Weighting:
     """The given weights for the named sources, and `others` for each of the rest."""
     _require_weights([*weights.values(), others])
@@ -50,8 +68,6 @@ def source_targets(sizes: DataFrame, weighting: Weighting, max_repeats: int = 3)
     No target exceeds `max_repeats` times its source's size. What a source cannot supply is shared
     again among the others, by weight, until none is above its limit.
     """
-    if max_repeats < 1:
-        raise ValueError(f"max_repeats must be at least 1, not {max_repeats}")
     totals = sizes.groupBy(SOURCE).agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
     sources = checkpoint(weighting(totals))
     limit, weight = max_repeats * F.col("source_size"), F.col("weight")
@@ -69,11 +85,7 @@ def source_targets(sizes: DataFrame, weighting: Weighting, max_repeats: int = 3)
 
 
 def plan_mix(
-    docs: DataFrame,
-    weighting: Weighting,
-    size: Column | None = None,
-    max_repeats: int = 3,
-    seed: int = DEFAULT_SEED,
+    docs: DataFrame, weighting: Weighting, size: Column | None = None, rule: MixRule = MixRule()
 ) -> DataFrame:
     """Add each row's number of `copies` in the mix, and its source's `source_size` and `target`.
 
@@ -82,31 +94,42 @@ def plan_mix(
     measures a document, by default in words; null counts as 0, and a source of size 0 gets no
     copies. Null is a source of its own. Repeated rows all count, and rows with one id draw alike.
     """
-    planned = _planned(docs, weighting, size, max_repeats, seed)
+    planned = _planned(docs, weighting, size, rule)
     return unpack(planned, **{name: F.col(name) for name in ("source_size", "target", "copies")})
 
 
 def mix_sources(
-    docs: DataFrame,
-    weighting: Weighting,
-    size: Column | None = None,
-    max_repeats: int = 3,
-    seed: int = DEFAULT_SEED,
+    docs: DataFrame, weighting: Weighting, size: Column | None = None, rule: MixRule = MixRule()
 ) -> DataFrame:
     """Every row, unchanged, as many times as `plan_mix` says."""
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return unpack(_planned(docs, weighting, size, max_repeats, seed).withColumn("copy", each_copy))
+    return unpack(_planned(docs, weighting, size, rule).withColumn("copy", each_copy))
 
 
 def _planned(
-    docs: DataFrame, weighting: Weighting, size: Column | None, max_repeats: int, seed: int
+    docs: DataFrame, weighting: Weighting, size: Column | None, rule: MixRule
 ) -> DataFrame:
-    sizes = docs.select(SOURCE, (word_count() if size is None else size).alias("size"))
-    targets = Lookup(source_targets(sizes, weighting, max_repeats), [SOURCE])
+    size = word_count() if size is None else size
+    sizes = materialize(docs.select(DOC_ID, SOURCE, size.alias("size")))
+    targets = Lookup(source_targets(sizes, weighting, rule.max_repeats), [SOURCE])
+    each_seed = F.explode(F.lit(list(range(rule.first_seed, rule.first_seed + rule.seeds))))
+    miss = F.abs(F.sum(_copies(F.col(DOC_ID)) * F.col("size")) - F.col("target"))
+    seeded = (
+        targets.attach(sizes)
+        .withColumn("seed", each_seed)
+        .groupBy(*targets.rows.columns, "seed")
+        .agg(miss.alias("miss"))
+        .groupBy(*targets.rows.columns)
+        .agg(F.min(F.struct("miss", "seed"))["seed"].alias("seed"))
+    )
+    rows = Lookup(seeded, [SOURCE]).attach(pack(docs, source=F.col(SOURCE)), like=sizes)
+    return rows.withColumn("copies", _copies(packed(DOC_ID)))
+
+
+def _copies(doc_id: Column) -> Column:
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    one_more = draw_chance(rate - F.floor(rate), seed, "mix", packed(DOC_ID))
-    rows = targets.attach(pack(docs, source=F.col(SOURCE)), like=docs)
-    return rows.withColumn("copies", F.floor(rate) + one_more.cast("long"))
+    one_more = draw_chance(rate - F.floor(rate), 0, "mix", "seed", doc_id)
+    return F.floor(rate) + one_more.cast("long")
 
 
 def _require_weights(weights: Sequence[float]) -> None:

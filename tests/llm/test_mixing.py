@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from camtally.llm.mixing import (
+    MixRule,
     mix_sources,
     plan_mix,
     source_targets,
@@ -46,8 +47,7 @@ def test_copies_round_the_rate_and_come_near_the_target(spark, lookup_plan):
     source = F.when(F.col("id") % 10 < 7, "hot").when(F.col("id") % 10 < 9, "books").alias("source")
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), source)
     weighting = weights_by_name({"hot": 1, "books": 2}, others=1)
-    planned = plan_mix(docs, weighting, F.lit(1))
-    assert rows_of(plan_mix(docs.repartition(7), weighting, F.lit(1))) == rows_of(planned)
+    planned = plan_mix(docs, weighting, F.lit(1), MixRule(seeds=1))
     totals = planned.groupBy("source", "target").agg(F.sum("copies"), F.collect_set("copies"))
     for name, target, taken, copies in totals.collect():
         assert target == {"hot": 5000, "books": 10_000, None: 5000}[name]
@@ -55,6 +55,16 @@ def test_copies_round_the_rate_and_come_near_the_target(spark, lookup_plan):
         assert abs(taken - target) < 3 * math.sqrt(target)
 
 
+def test_small_sources_come_near_their_targets_in_any_layout(spark):
+    chance = random.Random(8)
+    rows = [(n, f"src{n % 12}", int(chance.lognormvariate(5, 1))) for n in range(600)]
+    docs = frame(spark, rows, "doc_id bigint, source string, size bigint")
+    planned = plan_mix(docs, IN_TURN, F.col("size"))
+    totals = planned.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")))
+    assert all(abs(taken / target - 1) < 0.05 for _, target, taken in totals.collect())
+    assert rows_of(plan_mix(docs.repartition(7), IN_TURN, F.col("size"))) == rows_of(planned)
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     rows = [(n, prose(n, 2000), "en", "b") for n in range(30)] + ODD_ROWS
     docs = with_clashes(documents(spark, rows)).withColumnRenamed("lang", "copies")
