@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from camtally.functions.draws import DEFAULT_SEED, draw_chance
 from camtally.operators.joins import join_on
@@ -23,6 +24,7 @@ ROWS_PER_RANGE = 4_000_000
 _MAX_RANGES = 50_000
 _SAMPLES_PER_RANGE = 200
 _MAX_SAMPLES = 1_000_000
+_USUAL_KEY_BYTES = 256
 _RANGE = "_range"
 
 # The low 33 bits of `monotonically_increasing_id` count the rows of a partition.
@@ -62,8 +64,10 @@ class OrderedRows:
         chance = min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES, size) / max(size, 1)
         key = F.struct(*within, F.struct(*order).alias("order"))
         sample = rows.where(draw_chance(chance, DEFAULT_SEED, "range ends", identity or key))
-        ends, end_count = _evenly_spaced(sample.select(key.alias("key")), wanted)
-        return cls(_with_range(rows, key, ends, end_count), order, within, ends, end_count + 1)
+        keys = sample.select(key.alias("key"))
+        ends, kind = _evenly_spaced(keys, wanted), keys.schema["key"].dataType
+        ranged = _with_range(rows, key, ends, kind)
+        return cls(ranged, order, within, _constant(ends, kind), len(ends) + 1)
 
     def with_previous(self, name: str) -> "OrderedRows":
         """Add a struct with the sort keys of the row before, null for the first of a group."""
@@ -122,28 +126,38 @@ class OrderedRows:
         return Window.partitionBy(*self._within, _RANGE).orderBy(*self._order)
 
 
-def _evenly_spaced(sample: DataFrame, ranges: int) -> tuple[Column, int]:
-    """Up to `ranges - 1` of the sampled keys as a constant sorted array, and their number."""
+def _evenly_spaced(sample: DataFrame, ranges: int) -> list[str]:
+    """Up to `ranges - 1` of the sampled keys, in order and as JSON.
+
+    Unusually long keys are thinned out in proportion, which bounds the sample in bytes too.
+    """
     keys = F.col("keys")
 
     def ends_a_range(_: Column, at: Column) -> Column:
         share = F.lit(ranges) / (F.size(keys) + 1)
         return F.floor((at + 1) * share) > F.floor(at * share)
 
-    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    ends = in_order.select(F.filter(keys, ends_a_range).alias("ends"))
-    as_json, count = ends.select(F.to_json("ends"), F.size("ends")).first()
-    return F.from_json(F.lit(as_json), ends.schema["ends"].dataType), count
+    chance = _USUAL_KEY_BYTES / F.octet_length(F.to_json("key"))
+    thinned = sample.where(draw_chance(chance, DEFAULT_SEED, "long keys", "key"))
+    in_order = thinned.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    ends = F.transform(F.filter(keys, ends_a_range), lambda end: F.to_json(end))
+    return in_order.select(ends).first()[0]
+
+
+def _constant(keys: list[str], kind: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(kind))
 
 
-def _with_range(rows: DataFrame, key: Column, ends: Column, end_count: int) -> DataFrame:
+def _with_range(rows: DataFrame, key: Column, ends: list[str], kind: DataType) -> DataFrame:
     """Add how many of the `ends` lie below the row's key, by a binary search.
 
-    Each halving is a projection of its own, which keeps the search in generated code.
+    Each halving is a projection of its own, which keeps the search in generated code. It holds
+    only the ends that it can meet, so the plan has every end once.
     """
     passed = F.col(_RANGE)
     rows = rows.withColumns({"_key": key, _RANGE: F.lit(0)})
-    for bit in reversed(range(end_count.bit_length())):
-        is_beyond = F.get(ends, passed + (2**bit - 1)) < F.col("_key")
+    for bit in reversed(range(len(ends).bit_length())):
+        middles = _constant(ends[2**bit - 1 :: 2 ** (bit + 1)], kind)
+        is_beyond = F.get(middles, F.shiftright(passed, bit + 1)) < F.col("_key")
         rows = rows.withColumn(_RANGE, passed + F.when(is_beyond, 2**bit).otherwise(0))
     return rows.drop("_key")
