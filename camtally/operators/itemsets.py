@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from camtally.operators.counting import count_by
 from camtally.operators.joins import Lookup
 from camtally.session import shuffle_tasks
-from camtally.sources.workspace import materialize
+from camtally.sources.workspace import checkpoint, materialize
 
 FIRST, SECOND, THIRD = "item_a", "item_b", "item_c"
 SUPPORT = "support"
@@ -49,11 +49,11 @@ def frequent_sets(
         candidates = pairs.attach(candidates, "left_semi", on=[other, THIRD])
     triples = _count_sets(candidates, FIRST, SECOND, THIRD).where(is_frequent)
 
-    sets = pairs.rows.unionByName(triples, allowMissingColumns=True)
-    sets = sets.withColumn("lift", F.col(SUPPORT) / basket_count)
+    found = checkpoint(pairs.rows.unionByName(triples, allowMissingColumns=True))
+    sets = found.withColumn("lift", F.col(SUPPORT) / basket_count)
     for member in (FIRST, SECOND, THIRD):
         lift = F.col("lift") / F.coalesce("share", F.lit(1.0))
-        sets = shares.attach(sets, on=[member]).withColumn("lift", lift).drop("share")
+        sets = shares.attach(sets, on=[member], like=found).withColumn("lift", lift).drop("share")
     return sets.select(FIRST, SECOND, THIRD, SUPPORT, "lift")
 
 

@@ -86,7 +86,7 @@ def _blocked_unit_vectors(entries: DataFrame) -> tuple[DataFrame, int]:
     shared = count_by(entries, FEATURE, name="owners").where(F.col("owners") > 1)
     numbers = shared.select(FEATURE, F.monotonically_increasing_id().alias("number"))
     numbered = Lookup(numbers, [FEATURE]).attach(entries, "inner")
-    placed = Lookup(blocks.select(OWNER, "length", block), [OWNER]).attach(numbered)
+    placed = Lookup(blocks.select(OWNER, "length", block), [OWNER]).attach(numbered, like=entries)
     vectors = placed.select("block", OWNER, "number", F.col(WEIGHT) / F.col("length"))
     return checkpoint(vectors.toDF("block", OWNER, FEATURE, WEIGHT)), count
 

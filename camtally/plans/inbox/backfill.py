@@ -70,7 +70,7 @@ def daily_report_backfill(
     """Publish the daily reports, then redo and return those that the inbox affects."""
     folder = output_folder(spark, output, data_dir)
     reports = DailyReports(spark, folder, top_x, buckets)
-    reports.apply(starting_detections(folder, spark, data_dir), STARTING_LOAD)
+    reports.apply(starting_detections(spark, folder, data_dir), STARTING_LOAD)
     inbox = read_table(spark, data_dir, "detection_inbox")
     reports.apply(inbox.where(is_valid()), new_label("inbox"))
     return reports.revised()

@@ -49,7 +49,7 @@ def apply_batches(counts: RunningCounts, inbox: DataFrame) -> DataFrame:
     return counts.history(*loads).select(number.alias(BATCH), "*").drop(LAST_LOAD)
 
 
-def starting_detections(folder: str, spark: SparkSession, data_dir: str) -> DataFrame:
+def starting_detections(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
     """The detections for the state in `folder`. Fails if they are not those it started from."""
     FileLedger(spark, folder, table_path(data_dir, "detections")).require_unchanged()
     return read_detections(spark, data_dir)
@@ -61,7 +61,7 @@ def inbox_merge(
     """Store the unique detections, then upsert the inbox's late rows and corrections."""
     folder = output_folder(spark, output, data_dir)
     store = DetectionStore(spark, folder, buckets=buckets)
-    store.merge(starting_detections(folder, spark, data_dir), STARTING_LOAD)
+    store.merge(starting_detections(spark, folder, data_dir), STARTING_LOAD)
     return merge_deliveries(store, read_table(spark, data_dir, "detection_inbox"))
 
 
@@ -71,5 +71,5 @@ def incremental_pair_counts(
     """Store the unique counts per pair, then keep them current through the inbox's batches."""
     folder = output_folder(spark, output, data_dir)
     counts = RunningCounts(spark, folder, buckets=buckets)
-    counts.apply(starting_detections(folder, spark, data_dir), STARTING_LOAD)
+    counts.apply(starting_detections(spark, folder, data_dir), STARTING_LOAD)
     return apply_batches(counts, read_table(spark, data_dir, "detection_inbox"))

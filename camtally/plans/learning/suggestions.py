@@ -54,7 +54,7 @@ class ItemSuggester:
 
     def suggest(self, detections: DataFrame) -> DataFrame:
         """Add `predicted_item`. The rows' own items are not looked at."""
-        offers = self._by_location.attach(self._by_camera.attach(detections))
+        offers = self._by_location.attach(self._by_camera.attach(detections), like=detections)
         part = part_of_day(TIME)
         best = F.least(F.get("by_camera", part), F.get("by_location", part))
         predicted = F.coalesce(best[ITEM], self._overall)
@@ -81,7 +81,7 @@ def _shares_and_lifts(pairs: DataFrame) -> DataFrame:
         return F.round((F.sum(part) + _RHYTHM_PRIOR) / (expected + _RHYTHM_PRIOR), 6)
 
     lifts = Lookup(shared.groupBy(ITEM).agg(F.array(*map(lift, _PARTS)).alias("lifts")), [ITEM])
-    return lifts.attach(shared.select(*PAIR, "share"))
+    return lifts.attach(shared.select(*PAIR, "share"), like=pairs)
 
 
 def _best_items(candidates: DataFrame, keys: list[str], strength: Column, name: str) -> Lookup:

@@ -45,10 +45,11 @@ def overlap_groups(detections: DataFrame, min_shared_ids: int = 2) -> DataFrame:
         detections.select(CAMERA)
         .distinct()
         .join(followers, F.col(CAMERA) == F.col(NODE), "left")
-        .select(CAMERA, F.coalesce(COMPONENT, CAMERA).alias("group_oid"))
+        .select(CAMERA, F.coalesce(COMPONENT, CAMERA).alias(COMPONENT))
     )
     size = (F.coalesce("followers", F.lit(0)) + 1).alias("group_size")
-    return groups.attach(grouped, on=["group_oid"]).select(CAMERA, "group_oid", size)
+    sized = groups.attach(grouped, like=followers)
+    return sized.select(CAMERA, F.col(COMPONENT).alias("group_oid"), size)
 
 
 def camera_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def profile_skew(tables: Mapping[str, DataFrame]) -> DataFrame:
         }
     )
     so_far = F.col("tier_end") - (F.col("last_rank") - rank) * load
-    profiled = Lookup(tiers, [_TABLE, ROWS]).attach(ranked.numbered("load_rank"))
+    profiled = Lookup(tiers, [_TABLE, ROWS]).attach(ranked.numbered("load_rank"), like=loads)
     return profiled.select(
         *loads.columns,
         rank.cast("int"),
