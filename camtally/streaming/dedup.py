@@ -19,7 +19,7 @@ from camtally.model import (
     RECEIVED,
 )
 from camtally.sources.batch_log import BatchLog
-from camtally.sources.ledger import FileLedger
+from camtally.sources.ledger import FileLedger, InputChanged
 from camtally.sources.sinks import output_folder, publish
 from camtally.sources.tables import table_path
 from camtally.sources.workspace import checkpoint_measured
@@ -87,7 +87,10 @@ class ResendFilter(StreamJob):
         return settled.union(self.spark.read.schema(_PASSED_SCHEMA).parquet(self._latest_folder))
 
     def replay(self, table: str, batches: int = 3) -> DataFrame:
-        """Land the table's new files as consecutive periods of receipt, and run after each one."""
+        """Land the table's new files as consecutive periods of receipt, and run after each one.
+
+        Fails on a file with deliveries from before those already landed, whose ids are forgotten.
+        """
         self._read_stored(table)
         files = FileLedger(self.spark, self.folder, table)
         if self._landed.labels():
@@ -103,9 +106,13 @@ class ResendFilter(StreamJob):
 
     def _land_in_order(self, rows: DataFrame, load: str, batches: int) -> None:
         """Each period's label names its end, which is where a stopped run goes on."""
-        received, prefix = F.col(RECEIVED), f"{load}-before"
-        ends = (int(x.removeprefix(prefix)) for x in self._landed.labels() if x.startswith(prefix))
-        first, last = rows.agg(F.min(received), F.max(received)).fillna(0).first()
+        received, prefix, labels = F.col(RECEIVED), f"{load}-before", self._landed.labels()
+        ends = (int(label.removeprefix(prefix)) for label in labels if label.startswith(prefix))
+        first, last = rows.agg(F.min(received), F.max(received)).first()
+        earlier_loads = self._landed.read([label for label in labels if label.endswith("-rest")])
+        if not earlier_loads.where(received > F.lit(first)).isEmpty():
+            raise InputChanged(f"deliveries received at {first} have come after later ones")
+        first, last = first or 0, last or 0
         length = (last - first) // batches + 1
         for start in range(max(ends, default=first), last + 1, length):
             end = start + length

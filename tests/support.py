@@ -3,7 +3,8 @@
 import io
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import Mock
@@ -97,6 +98,12 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def run_together(task: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Finish a task for all names side by side, as small jobs mostly wait."""
+    with ThreadPoolExecutor(8) as pool:
+        return {name: pool.submit(task, name) for name in names}
+
+
 def without_broadcasts(spark: SparkSession) -> SparkSession:
     """A session in which Spark broadcasts nothing of its own accord."""
     session = spark.newSession()

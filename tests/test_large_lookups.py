@@ -1,13 +1,11 @@
 """Jobs give the same rows when none of their lookups is small enough to broadcast."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from camtally import jobs
 from camtally.operators import joins
 from camtally.statements import result_statements
-from tests.support import assert_same_rows, sql_rows, without_broadcasts
+from tests.support import assert_same_rows, run_together, sql_rows, without_broadcasts
 
 JOBS_WITH_LOOKUPS = [
     "camera_overlap_groups",
@@ -45,15 +43,14 @@ def outcomes(spark, awkward_dir):
     def run(name, session):
         return jobs.JOBS[name](session, awkward_dir).collect()
 
-    with ThreadPoolExecutor(6) as pool:
-        wanted = [pool.submit(expected, name) for name in JOBS_WITH_LOOKUPS]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+    wanted = run_together(expected, JOBS_WITH_LOOKUPS)
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-        found = [pool.submit(run, name, without_broadcasts(spark)) for name in JOBS_WITH_LOOKUPS]
-    return dict(zip(JOBS_WITH_LOOKUPS, zip(found, wanted)))
+        found = run_together(lambda name: run(name, without_broadcasts(spark)), JOBS_WITH_LOOKUPS)
+    return found, wanted
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)
 def test_salted_joins_change_no_result(outcomes, name):
-    found, wanted = outcomes[name]
-    assert_same_rows(found.result(), wanted.result())
+    found, wanted = outcomes
+    assert_same_rows(found[name].result(), wanted[name].result())

@@ -25,11 +25,14 @@ from tests.support import (
     frame,
     plan_of,
     rows_of,
+    run_together,
     sql_rows,
     stopping_at,
     write_file,
 )
 
+STREAMS = [name for name in jobs.JOBS if name.startswith("stream_")]
+
 
 def deliveries(data_dir, table, count, by=None):
     """The table's rows in `count` parts, shuffled unless they are to be sorted `by` columns."""
@@ -158,8 +161,7 @@ def test_sessions_merge_across_midnight_and_are_read_by_day(spark, tmp_path, mon
     assert {frozenset(days.split(",")) for days in filters} == {frozenset(["0", "19732"])}
 
 
-@pytest.mark.parametrize("name", [name for name in jobs.JOBS if name.startswith("stream_")])
-def test_a_rerun_takes_exactly_the_files_that_have_arrived(spark, awkward_dir, tmp_path, name):
+def assert_follows_a_growing_table(spark, awkward_dir, tmp_path, name):
     statement = result_statements().get(name, "SELECT DISTINCT detection_oid FROM detections")
     table, schema, order = "detections", DETECTION_SCHEMA, None
     if "detection_inbox" in statement:
@@ -172,6 +174,19 @@ def test_a_rerun_takes_exactly_the_files_that_have_arrived(spark, awkward_dir, t
         assert_matches_statement(result, tables, statement)
 
 
+@pytest.fixture(scope="module")
+def reruns(spark, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("reruns")
+    return run_together(
+        lambda name: assert_follows_a_growing_table(spark, awkward_dir, root / name, name), STREAMS
+    )
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_rerun_takes_exactly_the_files_that_have_arrived(reruns, name):
+    reruns[name].result()
+
+
 @pytest.mark.parametrize("job_class", [TrendingItems, ResendFilter])
 def test_a_replaced_file_is_refused(spark, tmp_path, job_class):
     job, row = job_class(spark, str(tmp_path / "job")), (1, 1, 0, 1, 1, 10, "cat", 0)
@@ -180,6 +195,15 @@ def test_a_replaced_file_is_refused(spark, tmp_path, job_class):
         job.replay(write_file(tmp_path / "inbox.parquet", [row, row], INBOX_SCHEMA))
 
 
+def test_deliveries_from_before_those_already_filtered_are_refused(spark, tmp_path):
+    job, table = ResendFilter(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    write_file(table / "a.parquet", [(2, 1, 6, 1, 1, 10, "cat", 0)], INBOX_SCHEMA)
+    job.replay(str(table))
+    write_file(table / "b.parquet", [(1, 1, 5, 1, 1, 10, "cat", 0)], INBOX_SCHEMA)
+    with pytest.raises(InputChanged, match="after later ones"):
+        job.replay(str(table))
+
+
 def test_equal_receipt_times_may_be_split_across_batches(spark, tmp_path):
     job = ResendFilter(spark, str(tmp_path / "job"))
     for delivery, received, passed in [(9, 5, 9), (3, 5, 3), (7, 5, 3), (1, 6, 3)]:
