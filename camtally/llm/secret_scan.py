@@ -57,8 +57,8 @@ def find_secrets(
     """For every row, the columns `carry` and its `secrets`: `kind`, `start` and `end` of each.
 
     Positions are code points, the end exclusive; spans are ordered by start and then as in `KINDS`.
-    Each of the `FORMS` gives its leftmost matches that do not overlap. Kind `random` adds strings
-    of `min_length` or more, outside those, that pass the test battery, such that an estimated
+    Each kind gives its leftmost matches, and only different kinds overlap. Kind `random` has the
+    strings of `min_length` or more that pass the test battery, such that at most an estimated
     `false_discovery_rate` of them are ordinary text. Null and empty texts have no secrets.
     """
     if min_length < 2:
@@ -117,12 +117,9 @@ class _Scanner:
         findings = [[] for _ in range(len(texts))]
         for kind, pattern in self._patterns.items():
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-                text = texts[row].as_py()
-                matches = re.finditer(pattern, text, re.ASCII)
-                if kind == RANDOM:
-                    findings[row] += _random_spans(_outside(matches, findings[row], len(text)))
-                else:
-                    findings[row] += _known_spans(matches, kind)
+                matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
+                spans = _random_spans(matches) if kind == RANDOM else _known_spans(matches, kind)
+                findings[row] += spans
         by_start = [sorted(spans, key=lambda span: span["start"]) for spans in findings]
         return pa.array(by_start, pa.list_(_FINDING_TYPE))
 
@@ -136,15 +133,7 @@ def _known_spans(matches: Iterator[re.Match], kind: str) -> list[dict]:
     return [_span(kind, m) for m in matches if len(m[m.lastindex or 0]) >= min_length]
 
 
-def _outside(matches: Iterator[re.Match], spans: list[dict], length: int) -> list[re.Match]:
-    """The matches that the `spans` do not cover completely."""
-    covered = bytearray(length)
-    for span in spans:
-        covered[span["start"] : span["end"]] = b"\1" * (span["end"] - span["start"])
-    return [match for match in matches if covered.find(0, *match.span()) >= 0]
-
-
-def _random_spans(matches: list[re.Match]) -> Iterator[dict]:
+def _random_spans(matches: Iterator[re.Match]) -> Iterator[dict]:
     for match in matches:
         token = match[0].rstrip("=")
         encoding = infer_encoding(token)

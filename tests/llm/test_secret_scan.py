@@ -68,6 +68,12 @@ def test_keys_of_no_known_form_are_found_among_identifiers(spark):
     assert {row.findings for row in found} == {"mine"}
 
 
+def test_the_battery_tells_a_real_key_from_a_placeholder_of_the_same_form(spark):
+    rows = [(1, f"token={key(random.Random(4), 'hex', 40)}"), (2, f"token={'deadbeef' * 5}")]
+    found = find_secrets(documents(spark, rows)).select("doc_id", "secrets.kind")
+    assert dict(found.collect()) == {1: ["assign", "hex", "random"], 2: ["assign", "hex"]}
+
+
 def test_known_forms_match_plain_patterns(spark, tmp_path):
     def digest(text):
         found = [
