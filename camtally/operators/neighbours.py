@@ -8,32 +8,34 @@ few matches leave it.
 """
 
 import math
-from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from camtally.operators.counting import count_by
 from camtally.operators.joins import Lookup
 from camtally.operators.ordering import OrderedRows
 from camtally.operators.ranking import top_ranked
+from camtally.operators.vector_blocks import (
+    ANGLE_SLACK,
+    CONE_SCHEMA,
+    DECIMALS,
+    MATCH_SCHEMA,
+    NEIGHBOUR,
+    OWNER,
+    SIMILARITY,
+    VISIT_SCHEMA,
+    best_matches,
+    cone,
+    worthwhile_visits,
+)
 from camtally.sources.workspace import checkpoint, checkpoint_counted
 
-OWNER, FEATURE, WEIGHT = "owner", "feature", "weight"
-PLACE, NEIGHBOUR, SIMILARITY = "place", "neighbour", "similarity"
-
-# Similarities that agree to this many decimals are a tie, which the lesser id wins.
-DECIMALS = 9
-
-# Covers the angle that such a tie can span.
-_ANGLE_SLACK = 1e-4
+FEATURE, WEIGHT, PLACE = "feature", "weight", "place"
 
 _MAX_BLOCK_SIZE = 2048
 _VISITORS_PER_TASK = 4096
-_FEATURES_PER_PRODUCT = 1024
-_MATCH_SCHEMA = f"{OWNER} bigint, {NEIGHBOUR} bigint, {SIMILARITY} double"
+_CONES_PER_TASK = 256
 
 
 def nearest_by_cosine(entries: DataFrame, how_many: int) -> DataFrame:
@@ -41,32 +43,35 @@ def nearest_by_cosine(entries: DataFrame, how_many: int) -> DataFrame:
 
     `entries` has a bigint owner, a feature and a positive weight, once per owner and feature.
     """
-    vectors, owner_count = _blocked_unit_vectors(checkpoint(entries))
-    best_matches = _matcher(how_many)
+    vectors = _blocked_unit_vectors(checkpoint(entries))
     at_home = checkpoint(
-        vectors.groupBy("block").applyInArrow(lambda own: best_matches(own, own), _MATCH_SCHEMA)
+        vectors.groupBy("block").applyInArrow(
+            lambda block: best_matches(how_many, block, block), MATCH_SCHEMA
+        )
     )
-    visitors = checkpoint(_visitors(vectors, at_home, how_many))
+    bar = F.when(F.count("*") >= how_many, F.min(SIMILARITY)).alias("bar")
+    barred = vectors.join(at_home.groupBy(OWNER).agg(bar), OWNER, "left").fillna(0.0, ["bar"])
+    visits = checkpoint(_visits(checkpoint(barred)))
 
     # A block receives its visitors in parties, and is copied once for each party that comes.
-    needed = F.ceil(F.count_distinct(OWNER) / _VISITORS_PER_TASK).alias("parties")
-    parties = Lookup(visitors.groupBy("block").agg(needed), ["block"])
-    visitors = parties.attach(visitors, "inner").select(
-        *vectors.columns, F.pmod(F.xxhash64(OWNER), "parties").alias("party")
-    )
-    hosts = parties.attach(vectors.toDF(*vectors.columns), "inner").select(
-        *vectors.columns, F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
-    )
+    needed = F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("parties")
+    parties = Lookup(visits.groupBy("block").agg(needed), ["block"])
+    visitors = parties.attach(visits, "inner").join(vectors.drop("block"), OWNER)
+    visitors = visitors.withColumn("party", F.pmod(F.xxhash64(OWNER), "parties"))
+    hosts = parties.attach(vectors.toDF(*vectors.columns), "inner")
+    hosts = hosts.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
     meetings = visitors.groupBy("block", "party").cogroup(hosts.groupBy("block", "party"))
-    matches = at_home.union(meetings.applyInArrow(best_matches, _MATCH_SCHEMA))
+    abroad = meetings.applyInArrow(
+        lambda party, block: best_matches(how_many, party, block), MATCH_SCHEMA
+    )
 
     order = [-F.round(SIMILARITY, DECIMALS), NEIGHBOUR]
-    nearest = top_ranked(matches, order, how_many, [OWNER], PLACE)
+    nearest = top_ranked(at_home.union(abroad), order, how_many, [OWNER], PLACE)
     return nearest.select(OWNER, PLACE, NEIGHBOUR, SIMILARITY)
 
 
-def _blocked_unit_vectors(entries: DataFrame) -> tuple[DataFrame, int]:
-    """The entries scaled to unit length and given a block, and the number of owners.
+def _blocked_unit_vectors(entries: DataFrame) -> DataFrame:
+    """One row per owner, with its block and its entries, scaled to unit length.
 
     Features become numbers. Those of a single owner add to its length and are then dropped.
     """
@@ -86,112 +91,39 @@ def _blocked_unit_vectors(entries: DataFrame) -> tuple[DataFrame, int]:
     shared = count_by(entries, FEATURE, name="owners").where(F.col("owners") > 1)
     numbers = shared.select(FEATURE, F.monotonically_increasing_id().alias("number"))
     numbered = Lookup(numbers, [FEATURE]).attach(entries, "inner")
-    placed = Lookup(blocks.select(OWNER, "length", block), [OWNER]).attach(numbered, like=entries)
-    vectors = placed.select("block", OWNER, "number", F.col(WEIGHT) / F.col("length"))
-    return checkpoint(vectors.toDF("block", OWNER, FEATURE, WEIGHT)), count
-
-
-def _visitors(vectors: DataFrame, at_home: DataFrame, how_many: int) -> DataFrame:
-    """Each vector's entries, once for every other block that may hold one of its neighbours."""
-    bars = at_home.groupBy(OWNER).agg(
-        F.when(F.count("*") >= how_many, F.min(SIMILARITY)).alias("bar")
-    )
-    profiles = checkpoint(
-        vectors.groupBy(FEATURE, "block").agg(
-            F.max(WEIGHT).alias("ceiling"), F.sum(WEIGHT).alias("total")
+    listed = numbered.groupBy(OWNER).agg(F.collect_list(F.struct("number", WEIGHT)).alias("list"))
+    weights = F.transform(f"list.{WEIGHT}", lambda weight: weight / F.col("length"))
+    return checkpoint(
+        listed.join(blocks, OWNER).select(
+            block, OWNER, F.col("list.number").alias("features"), weights.alias("weights")
         )
     )
-    routes = Lookup(_routes(vectors, profiles, bars), ["block"])
-    ceilings = Lookup(routes.attach(profiles.drop("total"), "inner"), [FEATURE, "home"])
-    offers = ceilings.attach(vectors.withColumnRenamed("block", "home"), "inner")
-    visits = (
-        offers.groupBy(OWNER, "block")
-        .agg(_upper_bound(F.col(WEIGHT), F.col("ceiling")).alias("bound"))
-        .join(bars, OWNER, "left")
-        .where(F.col("bar").isNull() | (F.col("bound") >= F.col("bar") - 2 * 10.0**-DECIMALS))
-        .select(OWNER, "block")
-    )
-    return vectors.drop("block").join(visits, OWNER).select(*vectors.columns)
 
 
-def _routes(vectors: DataFrame, profiles: DataFrame, bars: DataFrame) -> DataFrame:
+def _visits(vectors: DataFrame) -> DataFrame:
+    """Each owner with every other block that may hold a vector above its bar."""
+    cones = checkpoint(vectors.groupBy("block").applyInArrow(cone, CONE_SCHEMA))
+    lot = F.floor(F.col("block") / _CONES_PER_TASK)
+    routes = checkpoint(_routes(cones).withColumn("lot", lot))
+    lots = routes.select(F.col("home").alias("own"), F.col("lot").alias("own_lot")).distinct()
+    askers = vectors.withColumnRenamed("block", "own").join(lots, "own").groupBy("own", "own_lot")
+    offers = routes.join(cones, "block").groupBy("home", "lot")
+    return askers.cogroup(offers).applyInArrow(worthwhile_visits, VISIT_SCHEMA)
+
+
+def _routes(cones: DataFrame) -> DataFrame:
     """The pairs `home`, `block` in which a vector of the first may find a neighbour in the second.
 
-    A block lies within an angle, its radius, of its centroid. A vector's neighbours lie within
-    the angle of its bar. By the triangle inequality, the two centroids must then be close.
+    By the triangle inequality, their axes are then no further apart than reach plus radius.
     """
-    norms = profiles.groupBy("block").agg(F.sqrt(F.sum(F.pow("total", 2))).alias("norm"))
-    centroids = profiles.join(norms, "block").select(
-        "block", FEATURE, (F.col("total") / F.col("norm")).alias("axis")
-    )
-    cones = checkpoint(
-        vectors.join(centroids, ["block", FEATURE])
-        .groupBy("block", OWNER)
-        .agg(_angle(F.sum(F.col(WEIGHT) * F.col("axis"))).alias("offset"))
-        .join(bars, OWNER, "left")
-        .groupBy("block")
-        .agg(
-            F.max("offset").alias("radius"),
-            F.max(F.col("offset") + _angle(F.coalesce("bar", F.lit(0.0)))).alias("reach"),
-        )
-    )
+    axes = cones.select("block", "radius", "reach", F.inline(F.arrays_zip("features", "axis")))
+    homes = axes.drop("radius").withColumnsRenamed({"block": "home", "axis": "home_axis"})
+    cosine = F.least(F.sum(F.col("axis") * F.col("home_axis")), F.lit(1.0))
     return (
-        Lookup(centroids, [FEATURE])
-        .attach(centroids.toDF("home", FEATURE, "home_axis"), "inner", like=profiles)
-        .where(F.col("home") != F.col("block"))
-        .groupBy("home", "block")
-        .agg(_angle(F.sum(F.col("axis") * F.col("home_axis"))).alias("apart"))
-        .join(cones.select("block", "radius"), "block")
-        .join(cones.select(F.col("block").alias("home"), "reach"), "home")
-        .where(F.col("apart") <= F.col("reach") + F.col("radius") + _ANGLE_SLACK)
+        Lookup(axes.drop("reach"), ["features"])
+        .attach(homes, "inner", where=F.col("home") != F.col("block"))
+        .groupBy("home", "reach", "block", "radius")
+        .agg(F.acos(cosine).alias("apart"))
+        .where(F.col("apart") <= F.col("reach") + F.col("radius") + ANGLE_SLACK)
         .select("home", "block")
     )
-
-
-def _angle(cosine: Column) -> Column:
-    return F.acos(F.least(cosine, F.lit(1.0)))
-
-
-def _upper_bound(weight: Column, ceiling: Column) -> Column:
-    """An aggregate that no unit vector x with x <= ceiling can exceed in sum(weight * x).
-
-    Adding price * (1 - sum(x^2)) / 2 changes nothing for a unit vector, and lets each feature be
-    maximised on its own. Every price gives a bound, and the best of a few is taken.
-    """
-
-    def at(price: float) -> Column:
-        best = F.least(ceiling, weight / price)
-        return price / 2 + F.sum(best * (weight - price / 2 * best))
-
-    return F.least(at(0.1), at(0.35), at(0.7))
-
-
-def _matcher(how_many: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The in-task comparison, as a closure so that executors need not have this package."""
-
-    def best_matches(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        features = np.intersect1d(visitors[FEATURE].to_numpy(), hosts[FEATURE].to_numpy())
-
-        def dense(side: pa.Table, owners: np.ndarray, columns: np.ndarray) -> np.ndarray:
-            part = side.filter(np.isin(side[FEATURE].to_numpy(), columns))
-            matrix = np.zeros((len(owners), len(columns)))
-            rows = owners.searchsorted(part[OWNER].to_numpy())
-            matrix[rows, columns.searchsorted(part[FEATURE].to_numpy())] = part[WEIGHT].to_numpy()
-            return matrix
-
-        asking, offered = np.unique(visitors[OWNER].to_numpy()), np.unique(hosts[OWNER].to_numpy())
-        cosines = np.zeros((len(asking), len(offered)))
-        for first in range(0, len(features), _FEATURES_PER_PRODUCT):
-            columns = features[first : first + _FEATURES_PER_PRODUCT]
-            cosines += dense(visitors, asking, columns) @ dense(hosts, offered, columns).T
-
-        is_candidate = (cosines > 0) & (asking[:, None] != offered)
-        merit = np.where(is_candidate, cosines.round(DECIMALS), -1)
-        best = np.argsort(-merit, axis=1, kind="stable")[:, :how_many]
-        row, place = np.nonzero(np.take_along_axis(is_candidate, best, axis=1))
-        match = best[row, place]
-        return pa.table(
-            {OWNER: asking[row], NEIGHBOUR: offered[match], SIMILARITY: cosines[row, match]}
-        )
-
-    return best_matches

@@ -157,7 +157,8 @@ def test_frequent_sets_with_baskets_wider_than_one_row_takes(spark, chance):
 
 def test_nearest_neighbours_across_blocks_with_ties_and_loners(spark, chance, monkeypatch):
     monkeypatch.setattr(neighbours, "_VISITORS_PER_TASK", 150)
-    monkeypatch.setattr(neighbours, "_FEATURES_PER_PRODUCT", 16)
+    monkeypatch.setattr(neighbours, "_CONES_PER_TASK", 4)
+    monkeypatch.setattr("camtally.operators.vector_blocks._FEATURES_PER_PRODUCT", 16)
     vectors = {
         owner: {chance.randrange(40): chance.randint(1, 9) for _ in range(chance.randint(1, 5))}
         for owner in range(-100, 200)
