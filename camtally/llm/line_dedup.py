@@ -125,18 +125,20 @@ def _winnowed(profiles: DataFrame, min_run: RunLength) -> DataFrame:
 def _extended(matches: DataFrame, min_run: RunLength) -> DataFrame:
     """Grow each match, by every split between left and right, into the runs that count.
 
-    No run needs more than `min_run.lines` lines, because longer ones are covered by those.
+    Growth stops where two shorter runs that count would cover the result, which they always do
+    beyond `min_run.lines` lines.
     """
     extensions = [
         F.struct(F.lit(left).alias("left"), F.lit(size).alias("size"))
         for size in range(1, min_run.lines + 1)
         for left in range(size)
     ]
-    start = F.col("above") - F.col("left")
-    run = F.slice("around", start + 1, "size")
+    around, start, size = F.col("around"), F.col("above") - F.col("left"), F.col("size")
+    run = F.slice(around, start + 1, size)
+    head_counts, tail_counts = (min_run.is_reached(around, start + n, size - 1) for n in (0, 1))
     return (
         matches.select("*", F.inline(F.array(*extensions)))
-        .where(min_run.is_reached(F.col("around"), start, F.col("size")))
+        .where(min_run.is_reached(around, start, size) & ~(head_counts & tail_counts))
         .select(
             *DOCUMENT_KEY,
             "fingerprint",
