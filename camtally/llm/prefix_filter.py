@@ -20,8 +20,11 @@ from camtally.operators.components import COMPONENT
 from camtally.operators.joins import Lookup
 from camtally.sources.workspace import checkpoint, materialize
 
-# A set's load is its number of passages, but at least the first. A tile's side takes the second.
+# A set's load is its number of passages, but no less than this.
 _MIN_LOAD = 128
+
+# The least load that is worth a tile's side, and the most that one takes.
+_MIN_TILE_LOAD = 64 * _MIN_LOAD
 _TILE_LOAD = 1024 * _MIN_LOAD
 
 _PASSAGES_PER_PRODUCT = 1024
@@ -104,16 +107,22 @@ def _seats(profiles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _tiles(seats: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Deal all sets of an arena into columns, and those outside its largest class into rows too."""
-    total, largest = F.sum("load"), F.max("load")
+    """Deal all sets of an arena into columns, and those outside its largest class into rows too.
+
+    A tile is about twice as wide as high at most, so a large class with a few outsiders is spread
+    over many small ones.
+    """
+    total = F.sum("load")
+    outsiders = total - F.max("load")
+    side = F.least(F.greatest(2 * outsiders, F.lit(_MIN_TILE_LOAD)), F.lit(_TILE_LOAD))
     grids = (
         seats.groupBy("arena", COMPONENT)
         .agg(total.alias("load"))
         .groupBy("arena")
         .agg(
             F.max_by(COMPONENT, "load").alias("majority"),
-            F.ceil((total - largest) / _TILE_LOAD).alias("rows"),
-            F.ceil(total / _TILE_LOAD).alias("columns"),
+            F.ceil(outsiders / side).alias("rows"),
+            F.ceil(total / side).alias("columns"),
         )
         .where(F.col("rows") > 0)
     )
