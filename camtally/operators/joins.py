@@ -56,7 +56,7 @@ class Lookup:
             self.rows, size = rows, at_most * fixed_bytes
         self.is_empty = not size
         self._keys = list(keys)
-        self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
+        self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def attach(
         self,
@@ -74,7 +74,7 @@ class Lookup:
         on = list(on or self._keys)
         values = [name for name in self.rows.columns if name not in self._keys]
         entries = self.rows.select(*self._keys, *values).toDF(*on, *values)
-        if self._is_small:
+        if self.is_small:
             return join_on(facts, F.broadcast(entries), on, how, where)
         if facts.isStreaming:
             # A stream cannot be looked at beforehand, so every key is split a few ways.
@@ -92,7 +92,7 @@ class Lookup:
         Such facts are neither sampled nor sorted. Should a row be repeated very often, adaptive
         execution splits its partition.
         """
-        strategy = "broadcast" if self._is_small else "shuffle_hash"
+        strategy = "broadcast" if self.is_small else "shuffle_hash"
         return join_on(facts, self.rows.hint(strategy), self._keys, how)
 
 
