@@ -92,7 +92,7 @@ def decontaminate(
 def _searches(benchmark: DataFrame, search: ContainmentSearch) -> Iterator[Column]:
     """For each part of the benchmark, the column with a document's matches in it."""
     for part in _parts(benchmark, search.part_bytes):
-        index = _BenchmarkIndex(part.select(ITEM_ID, TEXT).toArrow(), search)
+        index = BenchmarkIndex(part.select(ITEM_ID, TEXT).toArrow(), search)
         yield map_texts(index.start_task, _MATCHES)
 
 
@@ -130,7 +130,10 @@ def _filter_slots(minima: np.ndarray) -> np.ndarray:
 
 
 class _SizePartition:
-    """The MinHash values of the items with more than half of `bound` shingles, and no more."""
+    """The items with more than half of `bound` shingles, and no more.
+
+    They lie in buckets, one for each value of each MinHash function.
+    """
 
     def __init__(self, items: np.ndarray, shingles: Ragged, bound: int, search: ContainmentSearch):
         self.segment = _SEGMENTS_PER_BOUND * bound
@@ -144,18 +147,21 @@ class _SizePartition:
 
         keys = (np.arange(self.functions)[:, None] << 32 | minima).ravel()
         self._keys, sizes = np.unique(keys, return_counts=True)
-        self._items = Ragged(items[np.argsort(keys) % len(items)], offsets_of(sizes))
+        self._buckets = Ragged(items[np.argsort(keys) % len(items)], offsets_of(sizes))
 
     def collisions(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The segments and items that agree in a function, given minima by function and segment."""
+        """Segments and the buckets that they hit, given minima by function and segment."""
         minima = minima[: self.functions]
         functions, segments = np.nonzero(self._may_exist.take(_filter_slots(minima)))
-        keys = find_sorted(self._keys, functions << 32 | minima[functions, segments])
-        items = self._items.take(keys[keys >= 0])
-        return segments[keys >= 0][items.owners()], items.values
+        buckets = find_sorted(self._keys, functions << 32 | minima[functions, segments])
+        return segments[buckets >= 0], buckets[buckets >= 0]
+
+    def items_in(self, buckets: np.ndarray) -> np.ndarray:
+        """The items of these buckets, one bucket after the other."""
+        return self._buckets.take(buckets).values
 
 
-class _BenchmarkIndex:
+class BenchmarkIndex:
     """One part of the benchmark: its size partitions, and the shingles to verify with."""
 
     def __init__(self, items: pa.Table, search: ContainmentSearch):
@@ -176,26 +182,35 @@ class _BenchmarkIndex:
         return lambda texts: self._matches(_shingles(texts, alphabet, self._search.shingle_words))
 
     def _matches(self, docs: Ragged) -> pa.Array:
-        pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *self._candidates(docs)]))
-        rows, items = pairs >> 32, pairs & (2**32 - 1)
-        by_row = Ragged(items, np.searchsorted(rows, np.arange(len(docs) + 1)))
-        shared = Ragged(np.zeros(len(items), np.int64), by_row.offsets)
-        for row in np.unique(rows):
-            wanted = self._items.take(by_row[row])
+        found = [np.zeros((3, 0), np.int64)]
+        for row, items in self._candidates(docs):
+            wanted = self._items.take(items)
             is_shared = find_sorted(np.sort(docs[row]), wanted.values) >= 0
-            shared[row][:] = Ragged(is_shared, wanted.offsets).sums()
+            shared = Ragged(is_shared, wanted.offsets).sums()
+            is_contained = shared / wanted.sizes() >= self._search.threshold
+            found.append(np.stack([np.full(len(items), row), items, shared])[:, is_contained])
 
-        sizes = self._items.sizes()[items]
-        found = np.flatnonzero(shared.values / sizes >= self._search.threshold)
+        rows, items, shared = np.concatenate(found, axis=1)
         matches = structs(
-            item_id=self._ids.take(items[found]),
-            shared_shingles=shared.values[found],
-            item_shingles=sizes[found],
+            item_id=self._ids.take(items),
+            shared_shingles=shared,
+            item_shingles=self._items.sizes()[items],
         )
-        return lists(matches, np.searchsorted(found, by_row.offsets))
+        return lists(matches, np.searchsorted(rows, np.arange(len(docs) + 1)))
+
+    def _candidates(self, docs: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each document that hits a bucket, with the distinct items of all that it hits.
+
+        Items made from one template crowd into the same buckets. These are opened for one
+        document at a time, and once each, so candidates never take more room than the index.
+        """
+        hits = list(self._buckets_hit(docs))
+        for row in np.flatnonzero(sum(buckets.sizes() for _, buckets in hits)):
+            items = [partition.items_in(buckets[row]) for partition, buckets in hits]
+            yield row, np.unique(np.concatenate(items))
 
-    def _candidates(self, docs: Ragged) -> Iterator[np.ndarray]:
-        """Pairs of document and item, each packed into one integer.
+    def _buckets_hit(self, docs: Ragged) -> Iterator[tuple[_SizePartition, Ragged]]:
+        """Each partition, with the distinct buckets that each document hits in it.
 
         Only the shortest segments are hashed. The minima of longer ones follow from theirs.
         """
@@ -209,8 +224,10 @@ class _BenchmarkIndex:
             if len(starts) < len(borders):
                 minima = np.minimum.reduceat(minima, np.searchsorted(borders, starts), axis=1)
                 borders = starts
-            segments, items = partition.collisions(minima)
-            yield (np.searchsorted(docs.offsets, starts[segments], "right") - 1) << 32 | items
+            segments, buckets = partition.collisions(minima)
+            rows = np.searchsorted(docs.offsets, starts[segments], "right") - 1
+            rows, buckets = np.divmod(np.unique(rows << 32 | buckets), 2**32)
+            yield partition, Ragged(buckets, np.searchsorted(rows, np.arange(len(docs) + 1)))
 
 
 def _segment_starts(docs: Ragged, partition: _SizePartition) -> np.ndarray:

@@ -2,12 +2,19 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from camtally.llm.decontamination import ContainmentSearch, decontaminate, find_benchmark_items
+from camtally.llm.decontamination import (
+    BenchmarkIndex,
+    ContainmentSearch,
+    decontaminate,
+    find_benchmark_items,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes, words
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import arrow_table, assert_same_rows, frame, plan_of
 
 ITEM_SCHEMA = "item_id bigint, text string"
 ITEMS = [(n, prose(n, size)) for n, size in enumerate([5, 6, 9, 14, 21, 37, 60, 150, 400])]
@@ -59,6 +66,20 @@ def test_clean_rows_stay_as_they_are(spark, rows, part_bytes):
     assert_same_rows(kept.collect(), with_clashes(documents(spark, clean)).collect())
 
 
+def test_a_template_that_all_items_and_documents_share_takes_little_memory():
+    template = prose(0, 20)
+    items = [(n, f"{template} {prose(n, 10)}") for n in range(1, 2000)]
+    search = BenchmarkIndex(arrow_table(items, ITEM_SCHEMA), ContainmentSearch()).start_task()
+    texts = pa.array([f"{template} " * 20 + prose(n, 10) for n in range(1, 21)])
+    tracemalloc.start()
+    try:
+        found, (_, peak) = search(texts).to_pylist(), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [[match["item_id"] for match in row] for row in found] == [[n] for n in range(1, 21)]
+    assert peak < 16 * 2**20
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, ODD_ROWS), frame(spark, ITEMS, ITEM_SCHEMA)
     assert find_benchmark_items(docs.limit(0), items).isEmpty()
