@@ -26,6 +26,9 @@ from camtally.sources.workspace import checkpoint
 
 STARTING_LOAD = "start"
 
+# Each load that shares a scan of the stored detections adds a branch to the plans.
+LOADS_PER_SCAN = 8
+
 FIRST_LOAD = "first_load"
 LAST_LOAD = "last_load"
 DISPLACED = "displaced"
@@ -108,14 +111,15 @@ class RunningCounts:
                 self.table.upsert(self._recount(merged), merged)
 
     def apply_all(self, loads: Mapping[str, DataFrame]) -> None:
-        """Apply the loads one after the other, with one scan of the stored detections for all."""
+        """Apply the loads in order, with one scan of the stored detections for every few."""
         applied = set(self.applied_loads())
-        pending = {load: rows for load, rows in loads.items() if load not in applied}
-        if pending:
-            ids = reduce(DataFrame.union, (rows.select(DETECTION) for rows in pending.values()))
+        pending = [load for load in loads if load not in applied]
+        for first in range(0, len(pending), LOADS_PER_SCAN):
+            group = pending[first : first + LOADS_PER_SCAN]
+            ids = reduce(DataFrame.union, (loads[load].select(DETECTION) for load in group))
             with self.detections.table.prefetching(ids):
-                for load, rows in pending.items():
-                    self.apply(rows, load)
+                for load in group:
+                    self.apply(loads[load], load)
 
     def applied_loads(self) -> list[str]:
         """The loads that the counts include, oldest first."""

@@ -190,6 +190,14 @@ def test_counts_and_lookups_stay_right_across_merges(spark, tmp_path, monkeypatc
     assert rows_of(counts.current()) == [(1, "cat", 1), (1, "owl", 1)]
 
 
+def test_corrections_carry_over_from_one_shared_scan_to_the_next(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("camtally.plans.inbox.store.LOADS_PER_SCAN", 2)
+    counts, times = RunningCounts(spark, str(tmp_path)), {"cat": 9, "dog": 8, "owl": 7}
+    counts.apply_all({item: frame(spark, [(1, 1, 10, item, time)]) for item, time in times.items()})
+    assert counts.applied_loads() == list(times)
+    assert rows_of(counts.changed_by("owl")) == [(1, "dog", 0, -1), (1, "owl", 1, 1)]
+
+
 def test_a_backfill_touches_only_the_affected_dates(spark, tmp_path):
     def files(day):
         return set((tmp_path / "reports" / f"report_date=1970-01-0{day + 1}").glob("*.parquet"))
