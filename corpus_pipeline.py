@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Every stage takes the session, the documents that its predecessor kept, and the folder of the
-tables. All but the last return rows of `documents`, unchanged.
+tables. All but the last return rows of `documents`, unchanged, with any extra columns whatever
+their names. Texts of any length are read whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +17,49 @@ from camtally.sources.workspace import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages the corpus is tagged with."""
+    """Keep the documents that are clearly in one of the languages the corpus is tagged with.
+
+    Texts that are null or have no letter go. A row with a null `lang` teaches nothing but is judged
+    like any other, and repeated rows share their fate. If no row has a `lang`, none stays.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    First means the least id, null last, with ties going to the least digest of the text. A repeated
+    row stays once, and null, empty and blank texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no item of the table `benchmark`."""
+    """Keep the documents that contain no item of the table `benchmark`.
+
+    Texts of under five words stay, null and empty ones too, and items as short remove nothing.
+    Repeated rows share their fate.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights."""
+    """Leave out and repeat documents until the sources have their weights.
+
+    Null is a source of its own, and a null or empty text has size 0. Rows with one id and source
+    get the same number of copies, at most three each. A source without a word gets none.
+    """
     return mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS))
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the token ids as ORC files, and list each row's place in them."""
+    """Write the token ids as ORC files, and list each row's place in them.
+
+    Rows are in order of id, null last, and every repeat is written. A null or empty text gives
+    just the end id.
+    """
     return store_and_list_tokens(docs, output)
 
 
