@@ -1,18 +1,21 @@
 """Quality rules across documents: lines that a host repeats on many of its pages are boilerplate.
 
-Counting runs on line hashes alone. Texts meet their verdicts in one join at the end.
+Counting runs on line hashes alone. If the frequent lines are few enough to broadcast, they go to
+the texts, and no text is shuffled. Otherwise they are joined to the stored hashes, and the texts
+meet their verdicts in one join at the end.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from camtally.llm.arrays import Ragged, run_borders
-from camtally.llm.blocks import lists, map_texts, structs
+from camtally.llm.arrays import Ragged, find_sorted, run_borders, salted
+from camtally.llm.blocks import block_slices, lists, structs
 from camtally.llm.documents import (
     DIGEST,
     DOC_ID,
@@ -21,13 +24,14 @@ from camtally.llm.documents import (
     pack,
     packed,
     unpack,
+    whole_text,
     without_lines,
 )
 from camtally.llm.words import DIGIT, Alphabet, letters_and_digits, utf8_bytes
 from camtally.operators.joins import Lookup
 from camtally.sources.workspace import materialize
 
-_LINES = "array<struct<number: int, line: long, words: long>>"
+_PROFILE = "all_words long, lines array<struct<number: int, line: long, words: long>>"
 
 
 @dataclass(frozen=True)
@@ -56,27 +60,43 @@ def remove_boilerplate(
     A text that loses nothing, null or empty ones included, is unchanged and not depleted. Null
     is a host of its own, and repeated rows count as one document.
     """
+    n_lines = F.coalesce(F.array_size("lines"), F.lit(0)).cast("long")
+    n_words = F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, n: total + n)
+    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * F.col("all_words"))
+    return unpack(
+        _with_boilerplate(docs, host, limits),
+        text=without_lines(packed(TEXT), F.when(n_lines > 0, F.col("lines.number"))),
+        n_lines_removed=n_lines,
+        n_words_removed=F.coalesce(n_words, F.lit(0)),
+        depleted=(n_lines > 0) & (F.col("all_words") - n_words < needed),
+    )
+
+
+def _with_boilerplate(docs: DataFrame, host: str, limits: LineLimits) -> DataFrame:
+    """The packed rows. Those with frequent `lines` have them, and the count of `all_words`."""
     digest = F.xxhash64(host, F.col(host).isNull(), TEXT)
     profiles = materialize(
-        docs.select(
-            DOC_ID,
-            digest.alias(DIGEST),
-            F.xxhash64(host).alias("host"),
-            map_texts(_LineHasher, _LINES).alias("lines"),
-        ).dropDuplicates(list(DOCUMENT_KEY))
+        docs.select(DOC_ID, digest.alias(DIGEST), F.xxhash64(host).alias("host"), _profile(host))
+        .select(*DOCUMENT_KEY, "host", "profile.*")
+        .dropDuplicates(list(DOCUMENT_KEY))
     )
-    losses = Lookup(_losses(profiles, limits), DOCUMENT_KEY)
-    return unpack(
-        losses.attach_to_wide(pack(docs, doc_id=F.col(DOC_ID), digest=digest)),
-        text=without_lines(packed(TEXT), F.col("numbers")),
-        n_lines_removed=F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long"),
-        n_words_removed=F.coalesce("words_removed", F.lit(0)),
-        depleted=F.coalesce("depleted", F.lit(False)),
+    frequent = Lookup(_frequent_lines(profiles, limits), ["line"])
+    if frequent.is_small:
+        hashes = np.sort(frequent.rows.toArrow()["line"].to_numpy())
+        return pack(docs, profile=_profile(host, only=hashes)).select("*", "profile.*")
+
+    lines = profiles.select(*DOCUMENT_KEY, "all_words", F.inline("lines"))
+    losses = Lookup(
+        frequent.attach(lines, "left_semi")
+        .groupBy(*DOCUMENT_KEY, "all_words")
+        .agg(F.collect_list(F.struct("number", "words")).alias("lines")),
+        DOCUMENT_KEY,
     )
+    return losses.attach_to_wide(pack(docs, doc_id=F.col(DOC_ID), digest=digest))
 
 
 def _frequent_lines(profiles: DataFrame, limits: LineLimits) -> DataFrame:
-    """The hosts and lines above the limits. Map-side sums absorb hot lines and hot hosts."""
+    """The lines above their host's limits. Map-side sums absorb hot lines and hot hosts."""
     spread = F.col("documents")
     host_sizes = profiles.groupBy("host").agg(F.count("*").alias("host_size"))
     shared = (
@@ -87,48 +107,46 @@ def _frequent_lines(profiles: DataFrame, limits: LineLimits) -> DataFrame:
     )
     allowed = F.least(F.lit(limits.max_documents), limits.max_share * F.col("host_size"))
     sized = Lookup(host_sizes, ["host"]).attach(shared, "inner", like=profiles)
-    return sized.where(spread > allowed).select("host", "line")
+    return sized.where(spread > allowed).select("line")
 
 
-def _losses(profiles: DataFrame, limits: LineLimits) -> DataFrame:
-    """For each document with boilerplate: the line numbers, their words, and its verdict."""
-    all_words = F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, n: total + n)
-    lines = profiles.withColumn("all_words", all_words).select(
-        *DOCUMENT_KEY, "all_words", "host", F.inline("lines")
-    )
-    left = F.col("all_words") - F.col("words_removed")
-    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * F.col("all_words"))
-    return (
-        Lookup(_frequent_lines(profiles, limits), ["host", "line"])
-        .attach(lines, "left_semi")
-        .groupBy(*DOCUMENT_KEY, "all_words")
-        .agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("words_removed"))
-        .select(*DOCUMENT_KEY, "numbers", "words_removed", (left < needed).alias("depleted"))
-    )
+def _profile(host: str, only: np.ndarray | None = None) -> Column:
+    """A text's count of `all_words`, and the number, hash and word count of its `lines`.
 
+    A line's hash covers its host. All lines with a word are listed, or `only` those with one of
+    these sorted hashes.
+    """
 
-class _LineHasher:
-    """Gives the number, hash and word count of every line that has a word."""
-
-    def __init__(self):
-        self._alphabet = Alphabet(letters_and_digits)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        lowered = pc.utf8_lower(texts)
-        words = self._alphabet.words(lowered)
-        hashes = words.hashes().values
-        hashes[words.classes == DIGIT] = 0
-
-        breaks = np.flatnonzero(words.data == ord("\n"))
-        breaks_before_word = np.searchsorted(breaks, words.starts)
-        breaks_before_text = np.searchsorted(breaks, utf8_bytes(lowered).offsets[:-1])
-        lines = Ragged(hashes, run_borders(breaks_before_word, words.offsets))
-        offsets = np.searchsorted(lines.offsets, words.offsets)
-        numbers = breaks_before_word[lines.offsets[:-1]]
-        numbers -= np.repeat(breaks_before_text, np.diff(offsets))
-        found = structs(
-            number=numbers.astype(np.int32),
-            line=lines.digests().view(np.int64),
-            words=lines.sizes(),
-        )
-        return lists(found, offsets)
+    def profiles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        alphabet = Alphabet(letters_and_digits)
+        for hosts, texts in batches:
+            for block in block_slices(texts):
+                yield _profile_block(hosts[block].to_numpy(), texts[block], alphabet, only)
+
+    profile = F.arrow_udf(profiles, _PROFILE).asNondeterministic()
+    return profile(F.xxhash64(host), whole_text()).alias("profile")
+
+
+def _profile_block(
+    hosts: np.ndarray, texts: pa.Array, alphabet: Alphabet, only: np.ndarray | None
+) -> pa.Array:
+    lowered = pc.utf8_lower(texts)
+    words = alphabet.words(lowered)
+    word_hashes = words.hashes().values
+    word_hashes[words.classes == DIGIT] = 0
+
+    breaks = np.flatnonzero(words.data == ord("\n"))
+    breaks_before_word = np.searchsorted(breaks, words.starts)
+    breaks_before_text = np.searchsorted(breaks, utf8_bytes(lowered).offsets[:-1])
+    lines = Ragged(word_hashes, run_borders(breaks_before_word, words.offsets))
+    by_text = Ragged(lines.digests(), np.searchsorted(lines.offsets, words.offsets))
+    owners = by_text.owners()
+    numbers = breaks_before_word[lines.offsets[:-1]] - breaks_before_text[owners]
+    hashes = salted(by_text.values, hosts[owners]).view(np.int64)
+
+    listed = np.arange(len(lines))
+    if only is not None:
+        listed = listed[find_sorted(only, hashes) >= 0]
+    found = structs(number=numbers.astype(np.int32), line=hashes, words=lines.sizes()).take(listed)
+    offsets = np.searchsorted(listed, by_text.offsets)
+    return structs(all_words=np.diff(words.offsets), lines=lists(found, offsets))

@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     split_words,
     with_clashes,
 )
-from tests.support import assert_same_rows, rows_of, write_file
+from tests.support import assert_same_rows, plan_of, rows_of, write_file
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -61,10 +61,26 @@ def test_lines_above_their_hosts_limits_go(spark, lookup_plan):
     assert_clashes_survive(result)
 
 
-def test_a_large_host_has_an_absolute_limit(spark):
+def test_removal_matches_a_plain_count_of_lines(spark, lookup_plan):
+    chance, pool = random.Random(5), [prose(n, 1 + n % 9) for n in range(60)]
+    pages = [(n, chance.choices(pool, k=n % 9), (None, "a", "a", "b")[n % 4]) for n in range(150)]
+    spread = Counter((host, line) for _, lines, host in pages for line in set(lines))
+    expected = []
+    for doc_id, lines, host in pages:
+        kept = [line for line in lines if spread[host, line] <= 3]
+        before, left = (len(" ".join(part).split()) for part in (lines, kept))
+        depleted = left < before and left < max(10, 0.2 * before)
+        expected.append((doc_id, "\n".join(kept), len(lines) - len(kept), before - left, depleted))
+
+    docs = documents(spark, [(n, "\n".join(lines), "en", host) for n, lines, host in pages])
+    assert_same_rows(remove_boilerplate(docs).drop("lang", "source").collect(), expected)
+
+
+def test_a_line_above_the_absolute_limit_goes_without_moving_a_text(spark):
     rows = [(n, f"{prose(n, 12)}\n{prose(99, 60 * (n < 5))}") for n in range(30)]
     result = remove_boilerplate(documents(spark, rows), limits=LineLimits(4, max_share=1))
     assert rows_of(result.where("depleted").select("doc_id")) == [(n,) for n in range(5)]
+    assert "Exchange" not in plan_of(result)
 
 
 def test_the_job_keeps_what_passes_both_rules(spark, tmp_path):
