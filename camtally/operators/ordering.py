@@ -9,14 +9,16 @@ a hot group is spread like any other stretch of rows.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from camtally.functions.draws import DEFAULT_SEED, draw_chance
+from camtally.functions.draws import DEFAULT_SEED, draw_bits, draw_chance
 from camtally.operators.joins import join_on
-from camtally.sources.workspace import checkpoint_counted
+from camtally.session import shuffle_tasks
+from camtally.sources.workspace import checkpoint_counted, checkpoint_measured
 
 ROWS_PER_RANGE = 4_000_000
 
@@ -94,6 +96,8 @@ class OrderedRows:
         """The rows in order, with the group's sum of `amount` up to and including each."""
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         in_range = self._placed().withColumn(name, F.sum(amount).over(so_far))
+        if self._is_placed and not self._within:
+            return self._carry_from_last_rows(in_range, name)
         return self._carry_over(in_range, name, amount)
 
     def _carry_over(self, in_range: DataFrame, name: str, amount: Column) -> DataFrame:
@@ -116,6 +120,19 @@ class OrderedRows:
         totals = join_on(in_range, F.broadcast(carried), groups, "left").withColumn(name, total)
         return totals.drop("_carried", _RANGE)
 
+    def _carry_from_last_rows(self, in_range: DataFrame, name: str) -> DataFrame:
+        """As `_carry_over`, for amounts that depend on the row before.
+
+        A pass of their own would shuffle and sort all rows again. They are checkpointed instead,
+        and each range's total is noted as its last row goes by.
+        """
+        marked = in_range.withColumn("_is_last", F.lead(_RANGE).over(self._window()).isNull())
+        last_rows = F.collect_set(F.when(F.col("_is_last"), F.struct(_RANGE, name)))
+        stored, totals = checkpoint_measured(marked, F.map_from_entries(last_rows))
+        earlier = accumulate((totals.get(at) or 0 for at in range(self._range_count)), initial=0)
+        carried = _constant(list(map(str, earlier)), stored.schema[name].dataType)[F.col(_RANGE)]
+        return stored.withColumn(name, F.col(name) + carried).drop("_is_last", _RANGE)
+
     def _placed(self) -> DataFrame:
         """The rows with range i in partition i."""
         if self._is_placed:
@@ -126,6 +143,17 @@ class OrderedRows:
         return Window.partitionBy(*self._within, _RANGE).orderBy(*self._order)
 
 
+def numbered_at_random(rows: DataFrame, key: str, seed: int, name: str) -> DataFrame:
+    """Number the rows from 1, in the order of a hash of their unique `key`.
+
+    Hashes are spread evenly, so equal slices of their values serve as ranges, without a sample.
+    """
+    bits, ranges = draw_bits(seed, "shuffle", key), shuffle_tasks(rows.sparkSession)
+    leading = F.shiftright(bits, 32) + 2**31
+    ranged = rows.withColumn(_RANGE, F.shiftright(leading * ranges, 32).cast("int"))
+    return OrderedRows(ranged, [bits, key], (), F.array(), ranges).numbered(name)
+
+
 def _evenly_spaced(sample: DataFrame, ranges: int) -> list[str]:
     """Up to `ranges - 1` of the sampled keys, in order and as JSON.
 
@@ -144,8 +172,8 @@ def _evenly_spaced(sample: DataFrame, ranges: int) -> list[str]:
     return in_order.select(ends).first()[0]
 
 
-def _constant(keys: list[str], kind: DataType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(kind))
+def _constant(values: list[str], kind: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(kind))
 
 
 def _with_range(rows: DataFrame, key: Column, ends: list[str], kind: DataType) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from camtally.functions.draws import draw_below, draw_bits
-from camtally.operators.ordering import OrderedRows
+from camtally.operators.ordering import numbered_at_random
 from camtally.operators.ranking import top_ranked
-from camtally.sources.workspace import checkpoint, checkpoint_counted
+from camtally.sources.workspace import checkpoint_counted
 
 SLOT = "slot"
 
@@ -37,10 +37,9 @@ def repeated_ids(ids: DataFrame, key: str, ratio: float, seed: int, name: str) -
     """
     if not 0 <= ratio <= 1:
         raise ValueError(f"the duplicate ratio must be from 0 to 1, not {ratio}")
-    ids, size = checkpoint_counted(ids.select(key).distinct())
+    shuffled = numbered_at_random(ids.select(key).distinct(), key, seed, "place")
+    placed, size = checkpoint_counted(shuffled)
     fresh = max(1, math.floor(size * (1 - Fraction(str(ratio)))))
-    shuffled = OrderedRows.of(ids, [draw_bits(seed, "shuffle", key), key], size=size)
-    placed = checkpoint(shuffled.numbered("place"))
 
     keepers = placed.where(F.col("place") <= fresh).withColumnRenamed(key, name)
     borrowers = placed.where(F.col("place") > fresh).withColumn(

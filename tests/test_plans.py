@@ -56,7 +56,6 @@ def test_only_the_leaders_names_cross_a_shuffle(spark, sample_dir):
     assert "ReusedExchange" in plan_of(report)
 
 
-def test_the_totals_of_a_paced_feed_sort_only_times_and_ids(tables):
+def test_the_totals_of_a_paced_feed_take_no_pass_of_their_own(tables):
     plan = plan_of(paced_feed(*tables))
-    totals = plan[plan.index("partial_sum") :]
-    assert "item_name" not in totals[: totals.index("SortAggregate")]
+    assert plan.count("Scan") == 1 and not re.search("Aggregate|Exchange|Sort|Join", plan)

@@ -9,9 +9,11 @@ import pytest
 from camtally import jobs, run_report
 from camtally.plans.synthetic.extracts import extract_sample, scramble
 from camtally.plans.synthetic.load_tests import with_test_ids
+from camtally.statements import result_statements
 from tests.support import (
     LOCATION_SCHEMA,
     NEW_YEAR_MS,
+    assert_matches_statement,
     frame,
     in_order,
     kept_rows,
@@ -129,7 +131,8 @@ def test_a_ratio_outside_zero_to_one_is_refused(spark, ratio):
 
 
 def test_the_replay_files_are_in_replay_order(spark, sample_dir, tmp_path):
-    jobs.replay_timeline(spark, sample_dir, tmp_path)
+    feed = jobs.replay_timeline(spark, sample_dir, tmp_path)
+    assert_matches_statement(feed, sample_dir, result_statements()["replay_timeline"])
     assert len(list(tmp_path.glob("*.parquet"))) > 1
     assert_paced(row["timestamp_replayed"] for row in rows_in_file_order(tmp_path))
 
