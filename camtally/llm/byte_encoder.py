@@ -18,7 +18,7 @@ from camtally.llm.words import ASCII_SPACE, Alphabet, as_strings, utf8_bytes
 
 CACHE_BYTES = 12 * 2**20
 
-_CALL_BYTES = 2**15
+_CALL_BYTES = 2**18
 _SPACE, _MAYBE_SPACE, _LETTER, _STOP, _OTHER = range(5)
 _STOPS = ".,;:!?"
 
@@ -88,11 +88,18 @@ class ByteEncoder:
             # Frequent pieces are met early, so the older half is the one worth keeping.
             self._pieces = self._pieces[: len(self._pieces) // 2]
             self._ids = self._ids.take(np.arange(len(self._pieces)))
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._ids = self._ids.followed_by(self._encode(numbered.dictionary[known:]))
-        self._pieces = numbered.dictionary
-        return numbered.indices.to_numpy()[known:]
+
+        # The hash table is built from the block, which has far fewer pieces than the cache.
+        numbered = pieces.dictionary_encode()
+        in_block = pc.index_in(self._pieces, numbered.dictionary).fill_null(-1).to_numpy()
+        places, known = np.full(len(numbered.dictionary), -1), np.flatnonzero(in_block >= 0)
+        places[in_block[known]] = known
+
+        unseen = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(unseen))
+        self._ids = self._ids.followed_by(self._encode(unseen))
+        self._pieces = pa.concat_arrays([self._pieces, unseen])
+        return places[numbered.indices.to_numpy()]
 
     def _encode(self, pieces: pa.Array) -> Ragged:
         """Ask the library, then part its ids at the bytes where the pieces end."""
