@@ -1,10 +1,12 @@
 """Finding credentials: by their known forms, and by looking random.
 
-Texts are read once and never shuffled. What the corpus contributes is a histogram of p-values per
-encoding and length, from which each such class gets its own cut-off. Short strings, whose tests
-are weak, thus need more evidence wherever ordinary text is apt to pass for random.
+Texts are read once and never shuffled. What the corpus contributes is a histogram of the p-values
+of its distinct strings per encoding and length, from which each such class gets its own cut-off.
+Short strings, whose tests are weak, thus need more evidence wherever ordinary text is apt to pass
+for random.
 """
 
+import hashlib
 import math
 import re
 from collections import defaultdict
@@ -36,14 +38,17 @@ KINDS = (*FORMS, RANDOM)
 CUT_OFFS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.4, 0.5)
 
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
-_FINDINGS = "array<struct<kind: string, start: long, end: long, stratum: string, p_value: double>>"
+_RATING = "struct<stratum: string, p_value: double, token_hash: long>"
+_RATING_TYPE = pa.struct(
+    {"stratum": pa.string(), "p_value": pa.float64(), "token_hash": pa.int64()}
+)
+_FINDINGS = f"array<struct<kind: string, start: long, end: long, rating: {_RATING}>>"
 _FINDING_TYPE = pa.struct(
     {
         "kind": pa.string(),
         "start": pa.int64(),
         "end": pa.int64(),
-        "stratum": pa.string(),
-        "p_value": pa.float64(),
+        "rating": _RATING_TYPE,
     }
 )
 
@@ -59,7 +64,8 @@ def find_secrets(
     Positions are code points, the end exclusive; spans are ordered by start and then as in `KINDS`.
     Each kind gives its leftmost matches, and only different kinds overlap. Kind `random` has the
     strings of `min_length` or more that pass the test battery, such that at most an estimated
-    `false_discovery_rate` of them are ordinary text. Null and empty texts have no secrets.
+    `false_discovery_rate` of the distinct ones are ordinary text. How often a string is copied
+    changes no verdict. Null and empty texts have no secrets.
     """
     if min_length < 2:
         raise ValueError(f"strings of {min_length} characters cannot be tested")
@@ -69,12 +75,11 @@ def find_secrets(
     cut_offs = _cut_offs(found.select(F.inline("secrets")), false_discovery_rate)
 
     def is_reported(span: Column) -> Column:
-        return (span["kind"] != RANDOM) | (span["p_value"] >= cut_offs[span["stratum"]])
+        rating = span["rating"]
+        return (span["kind"] != RANDOM) | (rating["p_value"] >= cut_offs[rating["stratum"]])
 
     secrets = F.filter("secrets", is_reported)
-    return found.withColumn(
-        "secrets", F.transform(secrets, lambda span: span.dropFields("stratum", "p_value"))
-    )
+    return found.withColumn("secrets", F.transform(secrets, lambda span: span.dropFields("rating")))
 
 
 def choose_cut_off(histogram: dict[float, int], false_discovery_rate: float) -> float:
@@ -96,7 +101,9 @@ def choose_cut_off(histogram: dict[float, int], false_discovery_rate: float) ->
 def _cut_offs(spans: DataFrame, false_discovery_rate: float) -> Column:
     """A map from stratum to cut-off. Strata and bins are few, whatever the size of the corpus."""
     bin_start = F.array_max(F.filter(F.lit(list(CUT_OFFS)), lambda cut: cut <= F.col("p_value")))
-    counts = spans.where(F.col("kind") == RANDOM).groupBy("stratum", bin_start).count()
+    # Copies share one p-value. Counted one by one, they would pass for a surplus of ordinary text.
+    strings = spans.where(F.col("kind") == RANDOM).select("rating.*").distinct()
+    counts = strings.groupBy("stratum", bin_start).count()
     histograms = defaultdict(dict)
     for stratum, start, count in counts.collect():
         histograms[stratum][start] = count
@@ -124,7 +131,7 @@ class _Scanner:
         return pa.array(by_start, pa.list_(_FINDING_TYPE))
 
 
-def _span(kind: str, match: re.Match, **evidence: str | float) -> dict:
+def _span(kind: str, match: re.Match, **evidence: dict) -> dict:
     return {"kind": kind, "start": match.start(), "end": match.end(), **evidence}
 
 
@@ -139,4 +146,7 @@ def _random_spans(matches: Iterator[re.Match]) -> Iterator[dict]:
         encoding = infer_encoding(token)
         if encoding and (p_value := randomness(token, encoding)) >= CUT_OFFS[0]:
             stratum = f"{encoding}, length class {int(2 * math.log2(len(token)))}"
-            yield _span(RANDOM, match, stratum=stratum, p_value=p_value)
+            digest = hashlib.blake2b(token.encode(), digest_size=8).digest()
+            token_hash = int.from_bytes(digest, "big", signed=True)
+            rating = {"stratum": stratum, "p_value": p_value, "token_hash": token_hash}
+            yield _span(RANDOM, match, rating=rating)

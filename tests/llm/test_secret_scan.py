@@ -68,6 +68,20 @@ def test_keys_of_no_known_form_are_found_among_identifiers(spark):
     assert {row.findings for row in found} == {"mine"}
 
 
+def test_a_key_copied_thousands_of_times_is_reported_and_changes_no_verdict(spark):
+    chance = random.Random(5)
+    keys = [key(chance, "base62", 40) for _ in range(300)]
+    copied = next(token for token in keys if 0.1 < randomness(token, "base62") < 0.3)
+
+    def reported(tokens):
+        found = find_secrets(documents(spark, list(enumerate(tokens))))
+        return {row.doc_id for row in found.collect() if row.secrets}
+
+    alone = reported(keys)
+    assert len(alone) >= 290
+    assert reported(keys + [copied] * 3000) == alone | set(range(300, 3300))
+
+
 def test_the_battery_tells_a_real_key_from_a_placeholder_of_the_same_form(spark):
     rows = [(1, f"token={key(random.Random(4), 'hex', 40)}"), (2, f"token={'deadbeef' * 5}")]
     found = find_secrets(documents(spark, rows)).select("doc_id", "secrets.kind")
