@@ -38,6 +38,10 @@ KINDS = (*FORMS, RANDOM)
 CUT_OFFS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.3, 0.4, 0.5)
 
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
+
+# Either pair of signs may belong to a key or set it apart, so a run is split at each, and at both.
+_PART_CHARS = "[A-Za-z0-9_-]", "[A-Za-z0-9+/]", "[A-Za-z0-9]"
+
 _RATING = "struct<stratum: string, p_value: double, token_hash: long>"
 _RATING_TYPE = pa.struct(
     {"stratum": pa.string(), "p_value": pa.float64(), "token_hash": pa.int64()}
@@ -56,7 +60,7 @@ _FINDING_TYPE = pa.struct(
 def find_secrets(
     docs: DataFrame,
     carry: Sequence[str] = (DOC_ID,),
-    min_length: int = 20,
+    min_length: int = 12,
     false_discovery_rate: float = 0.05,
 ) -> DataFrame:
     """For every row, the columns `carry` and its `secrets`: `kind`, `start` and `end` of each.
@@ -65,7 +69,8 @@ def find_secrets(
     Each kind gives its leftmost matches, and only different kinds overlap. Kind `random` has the
     strings of `min_length` or more that pass the test battery, such that at most an estimated
     `false_discovery_rate` of the distinct ones are ordinary text. How often a string is copied
-    changes no verdict. Null and empty texts have no secrets.
+    changes no verdict. A string with separators, such as a path, is also tested part by part, and
+    what passes is joined where it overlaps. Null and empty texts have no secrets.
     """
     if min_length < 2:
         raise ValueError(f"strings of {min_length} characters cannot be tested")
@@ -74,12 +79,20 @@ def find_secrets(
     found = materialize(unpack(rows, secrets=F.col("findings")).select(*carry, "secrets"))
     cut_offs = _cut_offs(found.select(F.inline("secrets")), false_discovery_rate)
 
-    def is_reported(span: Column) -> Column:
+    def passes(span: Column) -> Column:
         rating = span["rating"]
-        return (span["kind"] != RANDOM) | (rating["p_value"] >= cut_offs[rating["stratum"]])
-
-    secrets = F.filter("secrets", is_reported)
-    return found.withColumn("secrets", F.transform(secrets, lambda span: span.dropFields("rating")))
+        return (span["kind"] == RANDOM) & (rating["p_value"] >= cut_offs[rating["stratum"]])
+
+    known = F.filter("secrets", lambda span: span["kind"] != RANDOM)
+    passed = F.filter("secrets", passes)
+    judged = pack(
+        found,
+        known=F.transform(known, lambda span: span.dropFields("rating")),
+        starts=F.sort_array(passed["start"]),
+        ends=F.sort_array(passed["end"]),
+    )
+    secrets = F.concat("known", _joined(F.col("starts"), F.col("ends")))
+    return unpack(judged, secrets=F.array_sort(secrets, _compare_spans))
 
 
 def choose_cut_off(histogram: dict[float, int], false_discovery_rate: float) -> float:
@@ -113,23 +126,53 @@ def _cut_offs(spans: DataFrame, false_discovery_rate: float) -> Column:
     )
 
 
+def _joined(starts: Column, ends: Column) -> Column:
+    """One `random` span for each group of overlapping ones, given their sorted starts and ends."""
+
+    def as_span(start: Column, end: Column) -> Column:
+        return F.struct(F.lit(RANDOM).alias("kind"), start.alias("start"), end.alias("end"))
+
+    opening = F.filter(starts, lambda start, at: start >= F.coalesce(F.get(ends, at - 1), start))
+    closing = F.filter(ends, lambda end, at: end <= F.coalesce(F.get(starts, at + 1), end))
+    return F.zip_with(opening, closing, as_span)
+
+
+def _compare_spans(left: Column, right: Column) -> Column:
+    def place(span: Column) -> Column:
+        return span["start"] * len(KINDS) + F.array_position(F.lit(list(KINDS)), span["kind"])
+
+    return F.signum(place(left) - place(right)).cast("int")
+
+
 class _Scanner:
     """Lists the findings of each text. A fast first pass picks the texts that can have any."""
 
     def __init__(self, min_length: int):
         self._patterns = {kind: pattern for kind, (pattern, _) in FORMS.items()}
-        self._patterns[RANDOM] = f"{_TOKEN_CHAR}{{{min_length},}}={{0,2}}"
+        repeated = f"{{{min_length},}}={{0,2}}"
+        self._patterns[RANDOM] = _TOKEN_CHAR + repeated
+        self._parts = [re.compile(char + repeated) for char in _PART_CHARS]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         findings = [[] for _ in range(len(texts))]
         for kind, pattern in self._patterns.items():
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
                 matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-                spans = _random_spans(matches) if kind == RANDOM else _known_spans(matches, kind)
-                findings[row] += spans
+                findings[row] += (
+                    self._random_spans(matches) if kind == RANDOM else _known_spans(matches, kind)
+                )
         by_start = [sorted(spans, key=lambda span: span["start"]) for spans in findings]
         return pa.array(by_start, pa.list_(_FINDING_TYPE))
 
+    def _random_spans(self, runs: Iterator[re.Match]) -> Iterator[dict]:
+        """Parts have strata of their own, so that they cannot lift the cut-offs of whole runs."""
+        for run in runs:
+            yield from _rated(run, "whole")
+            splits = (pattern.finditer(run.string, *run.span()) for pattern in self._parts)
+            for span, part in {part.span(): part for split in splits for part in split}.items():
+                if span != run.span():
+                    yield from _rated(part, "part")
+
 
 def _span(kind: str, match: re.Match, **evidence: dict) -> dict:
     return {"kind": kind, "start": match.start(), "end": match.end(), **evidence}
@@ -140,13 +183,13 @@ def _known_spans(matches: Iterator[re.Match], kind: str) -> list[dict]:
     return [_span(kind, m) for m in matches if len(m[m.lastindex or 0]) >= min_length]
 
 
-def _random_spans(matches: Iterator[re.Match]) -> Iterator[dict]:
-    for match in matches:
-        token = match[0].rstrip("=")
-        encoding = infer_encoding(token)
-        if encoding and (p_value := randomness(token, encoding)) >= CUT_OFFS[0]:
-            stratum = f"{encoding}, length class {int(2 * math.log2(len(token)))}"
-            digest = hashlib.blake2b(token.encode(), digest_size=8).digest()
-            token_hash = int.from_bytes(digest, "big", signed=True)
-            rating = {"stratum": stratum, "p_value": p_value, "token_hash": token_hash}
-            yield _span(RANDOM, match, rating=rating)
+def _rated(match: re.Match, extent: str) -> Iterator[dict]:
+    """The match as a span with its rating, unless it cannot be a secret."""
+    token = match[0].rstrip("=")
+    encoding = infer_encoding(token)
+    if encoding and (p_value := randomness(token, encoding)) >= CUT_OFFS[0]:
+        stratum = f"{extent}, {encoding}, length class {int(2 * math.log2(len(token)))}"
+        digest = hashlib.blake2b(token.encode(), digest_size=8).digest()
+        token_hash = int.from_bytes(digest, "big", signed=True)
+        rating = {"stratum": stratum, "p_value": p_value, "token_hash": token_hash}
+        yield _span(RANDOM, match, rating=rating)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import pairwise
 from statistics import mean
 
 import pytest
@@ -82,6 +83,25 @@ def test_a_key_copied_thousands_of_times_is_reported_and_changes_no_verdict(spar
     assert reported(keys + [copied] * 3000) == alone | set(range(300, 3300))
 
 
+def test_short_keys_and_keys_in_paths_are_found(spark):
+    chance = random.Random(6)
+    cases = [("see ", "base62", length) for length in (12, 15, 19)] + [
+        ("https://example.test/v1/sk_live_", "base62", 32),
+        ("https://example.test/account/settings/download/", "base62", 24),
+        ("https://example.test/my-account/reset/", "url base64", 43),
+        ("default_session_handler_", "base64", 40),
+    ]
+    texts = [(before, key(chance, *form)) for before, *form in cases for _ in range(50)]
+    rows = [(n, f"{before}{token} end") for n, (before, token) in enumerate(texts)]
+    found = dict(find_secrets(documents(spark, rows)).collect())
+    covered = []
+    for n, (before, token) in enumerate(texts):
+        spans = [span for span in found[n] if span.kind == "random"]
+        assert all(left.end <= right.start for left, right in pairwise(spans))
+        covered.append(any(s.start <= len(before) and s.end == len(before + token) for s in spans))
+    assert min(sum(covered[at : at + 50]) for at in range(0, len(texts), 50)) >= 45
+
+
 def test_the_battery_tells_a_real_key_from_a_placeholder_of_the_same_form(spark):
     rows = [(1, f"token={key(random.Random(4), 'hex', 40)}"), (2, f"token={'deadbeef' * 5}")]
     found = find_secrets(documents(spark, rows)).select("doc_id", "secrets.kind")
