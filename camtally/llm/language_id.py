@@ -3,12 +3,15 @@
 A word that some language knows is scored by its log frequency in each language. Any other word
 is scored by the mean over its longest n-grams that some language knows. A language that lacks a
 word or n-gram gets a fixed penalty for it, and a text's score is the mean over its words.
+
+A small model goes to every task whole. Of a larger one, tasks get only the frequent words, and all
+other words are scored by joins against the stored counts, with the same result.
 """
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from camtally.llm.arrays import Ragged, distinct, find_sorted, offsets_of, ranges, salted
-from camtally.llm.blocks import block_slices, map_texts, structs
-from camtally.llm.documents import TEXT, pack, unpack, whole_text, with_fields
+from camtally.llm.blocks import block_slices, lists, map_texts, structs
+from camtally.llm.documents import DIGEST, DOC_ID, TEXT, pack, unpack, whole_text
 from camtally.llm.words import GAP, LETTER, Alphabet, as_strings, hash_spans, utf8_bytes
 from camtally.operators.joins import Lookup
 from camtally.sources.workspace import materialize
@@ -30,6 +33,9 @@ UNDETERMINED = "und"
 _WORDS = 0
 _COUNTING_BLOCK_BYTES = 2**21
 
+# Multiples of this add up exactly, in whatever order a shuffle delivers them.
+_GAIN_STEP = 2.0**-30
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -46,10 +52,15 @@ class FeatureTable:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in sorted order, and the tables by order of n-gram, words first."""
+    """The learned languages in sorted order, and the tables by order of n-gram, words first.
+
+    If the tables hold only the frequent words, `stored` has the gains of all words and n-grams.
+    It lasts until the application ends.
+    """
 
     languages: tuple[str, ...]
     tables: tuple[FeatureTable, ...]
+    stored: DataFrame | None = None
 
 
 def learn_languages(
@@ -57,25 +68,33 @@ def learn_languages(
 ) -> LanguageModel:
     """Count the words and n-grams of all rows with a `lang`; repeated rows count each time.
 
-    Words are runs of letters and marks, in lower case. The model keeps what has `min_frequency`
-    in a language, and of that the `max_entries` most frequent, which bounds what tasks receive.
-    Unknown features count as a tenth of `min_frequency`. Without any word, no language is learned.
+    Words are runs of letters and marks, in lower case. Everything counted is kept. Tasks receive
+    at most `max_entries`: the whole model, or else the most frequent words that have
+    `min_frequency` in a language. Unknown features count as a tenth of `min_frequency`, or of the
+    least frequency seen if that is lower. Without any word, no language is learned.
     """
     labelled = docs.where(F.col(LANG).isNotNull()).select(LANG, whole_text().alias(TEXT))
     words = _summed(labelled.mapInArrow(_count_words, f"{LANG} string, word string, count long"))
     hashed = f"{LANG} string, order int, feature long, count long"
     features = materialize(_summed(words.mapInArrow(partial(_count_features, max_ngram), hashed)))
 
-    totals = features.groupBy(LANG, "order").agg(F.sum("count").alias("total"))
-    entries = (
-        Lookup(totals, [LANG, "order"])
-        .attach(features, "inner")
-        .select(LANG, "order", "feature", (F.col("count") / F.col("total")).alias("frequency"))
-        .where(F.col("frequency") >= min_frequency)
-        .orderBy(F.desc("frequency"), LANG, "order", "feature")
-        .limit(max_entries)
+    sizes = F.sum("count").alias("total"), F.min("count").alias("least"), F.count("*").alias("size")
+    totals = Lookup(features.groupBy(LANG, "order").agg(*sizes), [LANG, "order"])
+    summary = totals.rows.collect()
+    languages = tuple(sorted({row[LANG] for row in summary}))
+    unknown_frequency = min([min_frequency, *(row.least / row.total for row in summary)]) / 10
+    frequency = F.col("count") / F.col("total")
+    entries = totals.attach(features, "inner").select(
+        LANG,
+        "order",
+        "feature",
+        frequency.alias("frequency"),
+        F.log10(frequency / unknown_frequency).alias("gain"),
     )
-    return _as_model(entries.toArrow(), max_ngram, unknown_frequency=min_frequency / 10)
+    if sum(row.size for row in summary) <= max_entries:
+        return _as_model(entries.toArrow(), languages, max_ngram)
+    frequent = _frequent_words(entries, min_frequency, max_entries)
+    return replace(_as_model(frequent, languages, max_ngram), stored=entries)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -84,18 +103,97 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, as is every text if the model has
     no language. Ties go to the first language by name.
     """
-    return with_fields(docs, _identified(model))
+    return unpack(_identified(docs, model), lang_pred=F.col("lang_pred"), score=F.col("score"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose language is determined with at least `min_score`."""
-    rows = pack(docs, found=_identified(model))
-    is_known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
-    return unpack(rows.where(is_known))
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    return unpack(_identified(docs, model).where(is_known))
+
+
+def _identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The packed rows, with `lang_pred` and `score`."""
+    identifier = partial(_Identifier, replace(model, stored=None))
+    if model.stored is None:
+        found = map_texts(identifier, "lang_pred string, score double")
+        return pack(docs, found=found).select("*", "found.*")
+
+    # With the id in it, the digest spreads the copies of a text over many tasks.
+    digest = F.xxhash64(*{DOC_ID}.intersection(docs.columns), whole_text())
+    tally = map_texts(
+        lambda: identifier().tally,
+        "n_words long, has_letter boolean, sums array<double>, rare array<string>",
+    )
+    tallies = docs.select(digest.alias(DIGEST), tally.alias("tally")).select(DIGEST, "tally.*")
+    verdicts = Lookup(_verdicts(materialize(tallies), model), [DIGEST], store=materialize)
+    return verdicts.attach_to_wide(pack(docs, digest=digest))
+
+
+def _verdicts(tallies: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the gains of each text's rare words to those of its frequent ones, and choose.
+
+    Repeated rows multiply gains and number of words alike, which leaves the mean as it is.
+    """
+    gains = [f"gain_{number}" for number in range(len(model.languages))]
+    rare = tallies.select(DIGEST, F.explode("rare").alias(TEXT))
+    rare = rare.withColumn("word", F.xxhash64(TEXT))
+    known = _word_gains(materialize(rare.select("word", TEXT).distinct()), model, gains)
+    of_rare = Lookup(known, ["word"], at_most=known.count()).attach(rare.drop(TEXT), "inner")
+    sums = (_in_steps(F.col("sums")[number]).alias(gain) for number, gain in enumerate(gains))
+    n_words = F.greatest(F.sum("n_words"), F.lit(1))
+    texts = (
+        tallies.select(DIGEST, "n_words", "has_letter", *sums)
+        .unionByName(of_rare, allowMissingColumns=True)
+        .groupBy(DIGEST)
+        .agg(
+            F.max("has_letter").alias("has_letter"),
+            F.array(*(F.pow(10.0, F.sum(gain) / n_words) for gain in gains)).alias("likelihoods"),
+        )
+    )
+    best, has_letter = F.array_max("likelihoods"), F.col("has_letter")
+    name = F.lit(list(model.languages))[F.array_position("likelihoods", best) - 1]
+    score = best / F.aggregate("likelihoods", F.lit(0.0), lambda total, share: total + share)
+    return texts.select(
+        DIGEST,
+        F.when(has_letter, name).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_letter, score).otherwise(0.0).alias("score"),
+    )
+
+
+def _word_gains(words: DataFrame, model: LanguageModel, gains: list[str]) -> DataFrame:
+    """The `gains` of each word, one per language, from the first order that knows any of it."""
+    by_language = [
+        F.sum(F.when(F.col(LANG) == name, _in_steps(F.col("gain"))).otherwise(0.0)).alias(gain)
+        for name, gain in zip(model.languages, gains)
+    ]
+    means = [_in_steps(F.avg(gain)).alias(gain) for gain in gains]
+    found = []
+    for order in (_WORDS, *range(len(model.tables) - 1, _WORDS, -1)):
+        features = materialize(words.select("word", _listed_features(order).alias("features")))
+        entries = model.stored.where(F.col("order") == order).groupBy("feature").agg(*by_language)
+        known = Lookup(entries, ["feature"], store=materialize).attach(
+            features.select("word", F.explode("features").alias("feature")), "inner"
+        )
+        found.append(materialize(known.groupBy("word").agg(*means)))
+        words = materialize(words.join(found[-1], "word", "left_anti"))
+        if words.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
 
 
-def _identified(model: LanguageModel) -> Column:
-    return map_texts(partial(_Identifier, model), "lang_pred string, score double")
+def _listed_features(order: int) -> Column:
+    """The hashes of the features of a text that is a single word."""
+
+    def listed(words: pa.Array) -> pa.Array:
+        features = _feature_hashes(utf8_bytes(words), order)
+        return lists(features.values.view(np.int64), features.offsets)
+
+    return map_texts(lambda: listed, "array<long>")
+
+
+def _in_steps(gain: Column) -> Column:
+    return F.rint(gain / _GAIN_STEP) * _GAIN_STEP
 
 
 def _letters(char: str) -> int:
@@ -143,8 +241,18 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
 
 
-def _as_model(entries: pa.Table, max_ngram: int, unknown_frequency: float) -> LanguageModel:
-    names = entries[LANG].unique().sort()
+def _frequent_words(entries: DataFrame, min_frequency: float, max_entries: int) -> pa.Table:
+    """The entries of the most frequent words. A word comes with all of its languages, or none."""
+    words = entries.where(F.col("order") == _WORDS)
+    frequent = words.where(F.col("frequency") >= min_frequency)
+    peaks = Lookup(frequent.groupBy("feature").agg(F.max("frequency").alias("peak")), ["feature"])
+    ranked = peaks.attach(words, "inner").orderBy(F.desc("peak"), "feature")
+    top = ranked.limit(max_entries + 1).toArrow()
+    return top if len(top) <= max_entries else top.filter(pc.field("feature") != top["feature"][-1])
+
+
+def _as_model(entries: pa.Table, known_languages: tuple[str, ...], max_ngram: int) -> LanguageModel:
+    names = pa.array(known_languages, entries[LANG].type)
     tables = []
     for order in range(max_ngram + 1):
         rows = entries.filter(pc.field("order") == order)
@@ -152,9 +260,9 @@ def _as_model(entries: pa.Table, max_ngram: int, unknown_frequency: float) -> La
         known, sizes = np.unique(hashes, return_counts=True)
         by_hash = np.argsort(hashes)
         languages = pc.index_in(rows[LANG], names).to_numpy()[by_hash]
-        gains = np.log10(rows["frequency"].to_numpy() / unknown_frequency)[by_hash]
+        gains = rows["gain"].to_numpy()[by_hash]
         tables.append(FeatureTable(known, offsets_of(sizes), languages, gains))
-    return LanguageModel(tuple(names.to_pylist()), tuple(tables))
+    return LanguageModel(known_languages, tuple(tables))
 
 
 class _Identifier:
@@ -185,6 +293,25 @@ class _Identifier:
         scores = is_determined * likelihoods.max(axis=0) / likelihoods.sum(axis=0)
         return structs(lang_pred=pa.array(names, pa.string()), score=scores)
 
+    def tally(self, texts: pa.Array) -> pa.Array:
+        """Per text, the `sums` of gains of the words in the table, and the `rare` other words."""
+        words = self._alphabet.words(pc.utf8_lower(texts))
+        hashes = words.hashes()
+        examples, numbers = distinct(hashes.values)
+        one_each = Ragged(hashes.values[examples], np.arange(len(examples) + 1))
+        gains, unseen = self._mean_gains(_WORDS, one_each)
+        owners, rare = hashes.owners(), np.flatnonzero(np.isin(numbers, unseen))
+        sums = [np.bincount(owners, language[numbers], len(texts)) for language in gains.T]
+        return structs(
+            n_words=hashes.sizes(),
+            has_letter=pc.match_substring_regex(texts, r"\pL"),
+            sums=lists(np.array(sums, float).T.ravel(), np.arange(len(texts) + 1) * len(sums)),
+            rare=lists(
+                as_strings(words.spellings(rare)).cast(texts.type),
+                np.searchsorted(rare, words.offsets),
+            ),
+        )
+
     def _mean_gains(self, order: int, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """By word and language, the mean gain of its known features; and the words with none."""
         table, width = self._tables[order], len(self._names)

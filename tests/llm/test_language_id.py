@@ -53,6 +53,27 @@ def test_words_come_first_and_unseen_ones_back_off(spark, model):
     assert [row.lang_pred for row in found[:5]] == ["en", "en", "de", "en", "ru"]
 
 
+def test_entries_that_tasks_do_not_receive_still_count(spark, lookup_plan):
+    taught = documents(spark, [(None, text, lang, None) for lang, text in TAUGHT.items()])
+    texts = ["the cat cat", "see", "katze", "schlafender", "xß", "漢", "der dog кошками qq"]
+    rows = [*enumerate(texts), (0, texts[0]), (None, "домик"), (None, None), (9, "42")]
+    docs = with_clashes(documents(spark, rows))
+    result = identify_language(docs, learn_languages(taught, max_entries=3))
+    found = result.collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    for row in found:
+        expected = ("und", 0.0) if row.text in (None, "42") else plain_prediction(row.text)
+        assert (row.lang_pred, row.score) == expected
+    assert_clashes_survive(result)
+
+
+@pytest.mark.parametrize("max_entries", [2, 500_000])
+def test_a_very_rare_word_speaks_for_its_language(spark, max_entries):
+    taught = documents(spark, [(1, "the " * 999 + "hunde", "en", "a"), (2, "hund", "de", "a")])
+    model = learn_languages(taught, min_frequency=0.1, max_entries=max_entries)
+    assert identify_language(documents(spark, [(1, "hunde")]), model).first().lang_pred == "en"
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     docs = with_clashes(documents(spark, [(1, "42 !"), (2, "\u0301"), *ODD_ROWS]))
     result = identify_language(docs.withColumnRenamed("source", "score"), model)
