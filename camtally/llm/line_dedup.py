@@ -10,6 +10,8 @@
    compares all positions of a fingerprint at once, so a passage in a million documents costs a
    million rows and not their pairs.
 4. Extensions of neighbouring fingerprints overlap, and merge into the runs that are deleted.
+
+A text shorter than one window has no fingerprint. It joins step 3 as a run of its own.
 """
 
 from dataclasses import dataclass
@@ -58,7 +60,8 @@ def remove_repeated_runs(docs: DataFrame, min_run: RunLength = RunLength()) -> D
 
     Before means in a document with a lesser id, or higher up in the same text; different texts
     under one id are ordered by their hash. Lines are compared without surrounding white space.
-    Blank lines neither count in a run nor interrupt it, and stay.
+    Blank lines neither count in a run nor interrupt it, and stay. A whole text below `min_run`
+    is deleted if an earlier text consists of the same lines.
 
     Adds `n_lines_removed` and `removed_runs`, the `first` and `last` line number of each deleted
     stretch, counted from 0. Null and empty texts are unchanged. Repeated rows are one document,
@@ -73,7 +76,8 @@ def remove_repeated_runs(docs: DataFrame, min_run: RunLength = RunLength()) -> D
     fingerprints = _winnowed(profiles, min_run)
     shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1)
     matches = Lookup(shared.drop("count"), ["fingerprint"]).attach(fingerprints, "left_semi")
-    repeats = _later_occurrences(materialize(_extended(matches, min_run)))
+    runs = _extended(matches, min_run).unionByName(_short_texts(profiles, min_run))
+    repeats = _later_occurrences(materialize(runs))
 
     deletions = Lookup(_merged(repeats), DOCUMENT_KEY)
     return unpack(
@@ -149,6 +153,19 @@ def _extended(matches: DataFrame, min_run: RunLength) -> DataFrame:
     )
 
 
+def _short_texts(profiles: DataFrame, min_run: RunLength) -> DataFrame:
+    """Each text that has lines but no whole window, as one run."""
+    lines = F.col("lines")
+    is_short = (F.size(lines) > 0) & ~min_run.is_reached(lines, F.lit(0), F.size(lines))
+    return profiles.where(is_short).select(
+        *DOCUMENT_KEY,
+        F.array_min(lines["hash"]).alias("fingerprint"),
+        F.xxhash64(lines["hash"], lines["length"]).alias("extension"),
+        F.lit(0).alias("start"),
+        lines["number"].alias("numbers"),
+    )
+
+
 def _later_occurrences(runs: DataFrame) -> DataFrame:
     """The runs that begin after the end of the earliest equal one."""
     match = ["fingerprint", "extension"]

@@ -18,6 +18,7 @@ def brute_force(rows, min_run):
             for end in range(start + 1, len(numbers) + 1):
                 run = tuple(lines[n].strip() for n in numbers[start:end])
                 counts = len(run) >= min_run.lines or len("".join(run)) >= min_run.chars
+                counts |= len(run) == len(numbers)
                 if counts and earliest_end.setdefault(run, (doc_id, end)) <= (doc_id, start):
                     deleted.update(numbers[start:end])
         kept = "\n".join(line for n, line in enumerate(lines) if n not in deleted)
@@ -36,6 +37,14 @@ def test_exactly_the_later_runs_are_deleted(spark, min_run):
     assert_same_rows(found, brute_force(rows, min_run))
 
 
+def test_later_copies_of_a_short_text_are_deleted(spark):
+    texts = ["one\ntwo", "one\ntwo", " one\n\ntwo", "one", "one", "two\none", "one\ntwo\nsix"]
+    texts += [" ", " "]
+    kept = ["one\ntwo", "", "", "one", "", *texts[5:]]
+    result = remove_repeated_runs(documents(spark, [*enumerate(texts), (0, texts[0])]))
+    assert_same_rows(result.select("doc_id", "text").collect(), [*enumerate(kept), (0, kept[0])])
+
+
 def test_a_popular_passage_stays_once_and_odd_rows_are_unharmed(spark, lookup_plan):
     passage = "one\ntwo\n\nthree\nfour\nfive"
     ids = [*range(1, 40), None]
