@@ -22,6 +22,10 @@ from camtally.sources.workspace import checkpoint_counted, checkpoint_measured
 
 ROWS_PER_RANGE = 4_000_000
 
+# A task holds its range twice, in a sort and in a window. So that it need not spill, rows with
+# more columns than this get ranges that are shorter in proportion.
+_NARROW_COLUMNS = 2
+
 # Part files are numbered with five digits, so with no more ranges their names sort in order.
 _MAX_RANGES = 50_000
 _SAMPLES_PER_RANGE = 200
@@ -52,20 +56,26 @@ class OrderedRows:
         within: Sequence[str] = (),
         size: int | None = None,
         identity: str | None = None,
+        keys_from: DataFrame | None = None,
     ) -> "OrderedRows":
         """Order the rows of each group `within` by the ascending keys `order`, without ties.
 
         The rows are read more than once, so they are checkpointed. A caller who knows their
         rough `size` can skip that, and name a unique `identity` column to sample by: Spark then
         applies the sample's filter at the scan, ahead of any work that is grouped by it.
+
+        If the rows merely add columns to a stored table, take the sampled `keys_from` that table.
+        It must have exactly the same keys.
         """
         if size is None:
             rows, size = checkpoint_counted(rows)
         parallelism = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(max(parallelism, math.ceil(size / ROWS_PER_RANGE)), _MAX_RANGES)
+        width = max(len(rows.columns) / _NARROW_COLUMNS, 1)
+        wanted = min(max(parallelism, math.ceil(size * width / ROWS_PER_RANGE)), _MAX_RANGES)
         chance = min(wanted * _SAMPLES_PER_RANGE, _MAX_SAMPLES, size) / max(size, 1)
         key = F.struct(*within, F.struct(*order).alias("order"))
-        sample = rows.where(draw_chance(chance, DEFAULT_SEED, "range ends", identity or key))
+        source = rows if keys_from is None else keys_from
+        sample = source.where(draw_chance(chance, DEFAULT_SEED, "range ends", identity or key))
         keys = sample.select(key.alias("key"))
         ends, kind = _evenly_spaced(keys, wanted), keys.schema["key"].dataType
         ranged = _with_range(rows, key, ends, kind)

@@ -36,10 +36,13 @@ def paced_feed(detections: DataFrame, locations: DataFrame) -> DataFrame:
 def staging_feed(
     detections: DataFrame, locations: DataFrame, ratio: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The paced feed in the layout of `detections`, with the share `ratio` of its ids repeated."""
-    kept = materialize(_of_listed_locations(detections, locations))
-    changes = repeated_ids(kept, DETECTION, ratio, seed, "test_oid")
-    paced = _paced(kept.join(changes, DETECTION, "left"), kept.count())
+    """The paced feed in the layout of `detections`, with the share `ratio` of its ids repeated.
+
+    The unique rows stay grouped by id, so only the changed ids are shuffled to meet them.
+    """
+    kept = materialize(_of_listed_locations(detections, locations), bucket_by=[DETECTION])
+    changes = repeated_ids(kept, DETECTION, ratio, seed, "test_oid").hint("shuffle_hash")
+    paced = _paced(kept.join(changes, DETECTION, "left"), kept.count(), keys_from=kept)
     staged = {DETECTION: F.coalesce("test_oid", DETECTION), TIME: F.col(_REPLAYED)}
     return paced.withColumns(staged).select(*detections.columns)
 
@@ -49,8 +52,10 @@ def _of_listed_locations(detections: DataFrame, locations: DataFrame) -> DataFra
     return listed.attach(unique_detections(detections), "left_semi", like=detections)
 
 
-def _paced(kept: DataFrame, size: int) -> DataFrame:
-    timeline = OrderedRows.of(kept, [TIME, DETECTION], size=size, identity=DETECTION)
+def _paced(kept: DataFrame, size: int, keys_from: DataFrame | None = None) -> DataFrame:
+    timeline = OrderedRows.of(
+        kept, [TIME, DETECTION], size=size, identity=DETECTION, keys_from=keys_from
+    )
     real_gap = F.col(TIME) - F.col("before")[TIME]
     gap = F.least(F.greatest(real_gap, F.lit(MIN_GAP_MS)), F.lit(MAX_GAP_MS))
     paced = timeline.with_previous("before").summed("elapsed", gap)

@@ -4,13 +4,14 @@ import queue
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from camtally.session import is_single_machine
+from camtally.session import is_single_machine, shuffle_tasks
+from camtally.sources.buckets import read_bucketed, write_bucketed
 from camtally.sources.folders import discard_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -67,13 +68,24 @@ def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint_measured(rows, F.count("*"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a scratch table and read them back.
 
     Suits large results: later readers prune its columns, and the planner knows its true size.
     The table lasts until the application ends.
+
+    Joins and groupings on the keys `bucket_by` need not shuffle the table. Nor does writing it,
+    if the rows were last grouped by these keys.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder)
-    discard_at_exit(rows.sparkSession, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    if bucket_by:
+        buckets = shuffle_tasks(spark)
+        writer = rows.repartition(buckets, *bucket_by).write
+        write_bucketed(spark, writer, folder, bucket_by, buckets)
+        stored = read_bucketed(spark, rows.schema, folder, bucket_by, buckets)
+    else:
+        rows.write.parquet(folder)
+        stored = spark.read.schema(rows.schema).parquet(folder)
+    discard_at_exit(spark, folder)
+    return stored

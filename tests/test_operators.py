@@ -49,6 +49,23 @@ def test_positions_totals_and_predecessors_cross_range_borders(spark, chance, mo
     assert largest_partition(summed) < 100
 
 
+def test_wide_rows_get_shorter_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 200)
+    narrow = spark.range(1000)
+    wide = narrow.withColumns({f"value_{at}": F.col("id") + at for at in range(7)})
+    totals = [OrderedRows.of(rows, ["id"]).summed("total", F.col("id")) for rows in (narrow, wide)]
+    assert [largest_partition(rows) for rows in totals] == pytest.approx([200, 50], abs=1)
+    assert rows_of(totals[1].select("id", "total")) == rows_of(totals[0])
+
+
+def test_ranges_are_cut_without_computing_rows_whose_keys_are_stored(spark):
+    stored = spark.range(100)
+    unready = stored.where(F.assert_true(F.col("id") < 0).isNull())
+    ordered = OrderedRows.of(unready, ["id"], size=100, keys_from=stored)
+    with pytest.raises(Exception, match="is not true"):
+        ordered.rows().collect()
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, chance, monkeypatch, how):
     facts = [(chance.choice([7, 7, None, chance.randrange(300)]), at % 3) for at in range(900)]

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from camtally import jobs, overall_report, per_location_report
+from camtally.operators import ordering
 from camtally.plans.reports.top_items import CAMERA_ROLES
-from camtally.plans.synthetic.load_tests import paced_feed
+from camtally.plans.synthetic.load_tests import paced_feed, staging_feed
 from camtally.sources.tables import read_detections, read_table
+from camtally.sources.workspace import checkpoint_measured
 from tests.support import plan_of, without_broadcasts
 
 
@@ -59,3 +61,18 @@ def test_only_the_leaders_names_cross_a_shuffle(spark, sample_dir):
 def test_the_totals_of_a_paced_feed_take_no_pass_of_their_own(tables):
     plan = plan_of(paced_feed(*tables))
     assert plan.count("Scan") == 1 and not re.search("Aggregate|Exchange|Sort|Join", plan)
+
+
+def test_the_staging_feed_shuffles_unique_rows_only_to_order_them(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def note_plan(rows, measure):
+        plans.append(plan_of(rows, "formatted"))
+        return checkpoint_measured(rows, measure)
+
+    monkeypatch.setattr(ordering, "checkpoint_measured", note_plan)
+    session = without_broadcasts(spark)
+    locations = read_table(session, sample_dir, "geo_locations")
+    staging_feed(read_detections(session, sample_dir), locations, 0.2)
+    (plan,) = plans
+    assert len(re.findall(r"\) Exchange\nInput .*item_name", plan)) == 1

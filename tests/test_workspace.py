@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import Observation
 
-from camtally.sources.workspace import checkpoint_counted, shared_folder
-from tests.support import session_without_checkpoints
+from camtally.sources.workspace import checkpoint_counted, materialize, shared_folder
+from tests.support import frame, in_order, plan_of, rows_of, session_without_checkpoints
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -29,3 +29,10 @@ def test_a_measure_whose_event_is_dropped_is_computed_again(spark, monkeypatch):
     monkeypatch.setattr("camtally.sources.workspace._EVENT_WAIT_SECONDS", 0.1)
     stored, count = checkpoint_counted(spark.range(7))
     assert count == stored.count() == 7
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "cat"), (1, "cat"), (None, "dog"), (2, None)]])
+def test_a_bucketed_scratch_table_keeps_its_rows_and_is_grouped_in_place(spark, rows):
+    stored = materialize(frame(spark, rows, "key bigint, item string"), bucket_by=["key"])
+    assert rows_of(stored) == in_order(rows)
+    assert "Exchange" not in plan_of(stored.groupBy("key").count())
